@@ -1,0 +1,101 @@
+"""Positioned text from plain generated PDF files. This runs inside tasks.
+
+It covers upright text in single-byte fonts, in plain or deflated content streams. For anything
+else, such as scans or composite fonts, give ``decode_documents`` a decoder built on a PDF library.
+"""
+
+import re
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_TOKEN = re.compile(
+    rb"\((?P<text>(?:[^()\\]|\\.|\([^()]*\))*)\)|<(?P<hex>[0-9A-Fa-f\s]*)>|(?P<number>[+-]?(?:\d+\.?\d*|\.\d+))"
+    rb"|/[^\s/<(\[]*|%[^\r\n]*|(?P<operator>[A-Za-z*'\"]+)",
+    re.DOTALL,
+)
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+_SPACE_IN_THOUSANDTHS = 500
+
+
+class TextRun(NamedTuple):
+    """Text drawn from one point. ``y`` grows upwards, and all lengths are in points."""
+
+    page_no: int
+    x: float
+    y: float
+    font_size: float
+    text: str
+
+
+def text_runs(content: bytes) -> Iterator[TextRun]:
+    """All text of a document, page by page. Raises ``ValueError`` if it cannot be read."""
+    objects = {int(number): (head, stream) for number, head, stream in _OBJECT.findall(content)}
+    try:
+        catalog = objects[_linked(b"Root", content)[0]][0]
+        pending, page_no = _linked(b"Pages", catalog), 0
+        while pending:
+            node, _ = objects.pop(pending.pop())
+            if b"/Kids" in node:
+                pending += reversed(_linked(b"Kids", node))
+                continue
+            page_no += 1
+            streams = [objects[number] for number in _linked(b"Contents", node)]
+            drawing = [zlib.decompress(data) if b"/FlateDecode" in head else data for head, data in streams]
+            yield from _drawn_text(page_no, b"\n".join(drawing))
+    except (LookupError, TypeError, zlib.error) as fault:
+        raise ValueError("Not a readable PDF document.") from fault
+
+
+def _linked(key: bytes, source: bytes) -> list[int]:
+    """The numbers of the objects that a dictionary entry points to."""
+    entries = re.findall(rb"/%b\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, source)
+    return [int(number) for entry in entries[-1:] for number in re.findall(rb"(\d+)\s+\d+\s+R", entry)]
+
+
+def _drawn_text(page_no: int, drawing: bytes) -> Iterator[TextRun]:
+    x = y = leading = 0.0
+    scale = font_size = 1.0
+    operands, runs = [], {}
+    for token in _TOKEN.finditer(drawing):
+        if token.lastgroup != "operator":
+            operands += [_operand(token)] if token.lastgroup else []
+            continue
+        operator = token[0].decode()
+        if operator == "BT":
+            x, y, scale = 0.0, 0.0, 1.0
+        elif operator == "Tm":
+            scale, _, _, _, x, y = operands
+        elif operator == "Tf":
+            font_size = operands[0]
+        elif operator == "TL":
+            leading = operands[0]
+        elif operator in ("Td", "TD"):
+            x, y = x + operands[0] * scale, y + operands[1] * scale
+            leading = -operands[1] if operator == "TD" else leading
+        elif operator in ("T*", "'", '"'):
+            y -= leading * scale
+        if operator in ("Tj", "TJ", "'", '"'):
+            place = (x, y, font_size * scale)
+            runs[place] = runs.get(place, "") + "".join(map(_spelled, operands if operator == "TJ" else operands[-1:]))
+        operands = []
+    return (TextRun(page_no, *place, text) for place, text in runs.items())
+
+
+def _operand(token: re.Match) -> float | str:
+    if token.lastgroup == "number":
+        return float(token[0])
+    if token.lastgroup == "hex":
+        return bytes.fromhex(token["hex"].decode()).decode("cp1252", "replace")
+    return re.sub(rb"(?s)\\(?:([0-7]{1,3})|(.))", _unescaped, token["text"]).decode("cp1252", "replace")
+
+
+def _unescaped(escape: re.Match) -> bytes:
+    octal, character = escape.groups()
+    return bytes([int(octal, 8) % 256]) if octal else _ESCAPES.get(character, character)
+
+
+def _spelled(piece: float | str) -> str:
+    """Text as it is, and a step to the right as the spaces that it stands for."""
+    return piece if isinstance(piece, str) else " " * int(-piece / _SPACE_IN_THOUSANDTHS + 0.6)

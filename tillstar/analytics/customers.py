@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import ratio, sum_money
 from tillstar.functions.retail import OFFLINE
+from tillstar.functions.times import quarter_number
 from tillstar.operators.ordering import count_ahead
 from tillstar.operators.sessions import merge_into_sessions
 from tillstar.schemas import MONEY
@@ -65,7 +66,7 @@ def cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
     activity = (
         star.order_lines("user_uuid", "sale_time")
         .groupBy("user_uuid")
-        .agg(F.collect_set(_quarter_number("sale_time")).alias("quarters"))
+        .agg(F.collect_set(quarter_number("sale_time")).alias("quarters"))
     )
     # The extra null quarter counts every user once, which gives the size of the cohort.
     quarters = F.array_append(F.coalesce("quarters", F.array()), None)
@@ -74,7 +75,7 @@ def cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
         .withColumn("quarter", F.explode(quarters))
         .groupBy(
             F.trunc("join_date", "quarter").alias("cohort_start"),
-            (F.col("quarter") - _quarter_number("join_date")).alias("quarters_since"),
+            (F.col("quarter") - quarter_number("join_date")).alias("quarters_since"),
         )
         .agg(F.count("*").alias("active_users"))
     )
@@ -83,10 +84,6 @@ def cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
     return sized.where(F.col("quarters_since") >= 0).withColumn("retention", retention)
 
 
-def _quarter_number(time: str) -> Column:
-    return F.year(time) * 4 + F.quarter(time)
-
-
 def customer_visits(spark: SparkSession, source: StarSource, max_pause_seconds: int = VISIT_PAUSE_SECONDS) -> DataFrame:
     """Each buyer's sales, across stores, grouped into visits that end at a longer pause."""
     sales = Star.open(spark, source).sales_by("user_uuid", revenue=True).withColumn("sale_count", F.lit(1))

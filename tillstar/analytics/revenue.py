@@ -4,12 +4,12 @@ Orders are aggregated before any window runs, so a window sees one row per day o
 many orders a store or country has. Unknown revenue counts as zero.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import ratio, sum_money
 from tillstar.functions.retail import OFFLINE, WEB
-from tillstar.functions.times import month_start
+from tillstar.functions.times import month_number, month_start
 from tillstar.star import Star, StarSource
 
 
@@ -46,7 +46,7 @@ def monthly_revenue_growth(spark: SparkSession, source: StarSource) -> DataFrame
     next_traded = F.lead("traded").over(Window.partitionBy("store_country").orderBy("traded"))
     months = (
         trading.withColumn("until", F.coalesce(F.add_months(next_traded, -1), "traded"))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), _month_number("until") - _month_number("traded"))))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), month_number("until") - month_number("traded"))))
         .select(
             "store_country",
             F.add_months("traded", "later").alias("month_start"),
@@ -54,7 +54,7 @@ def monthly_revenue_growth(spark: SparkSession, source: StarSource) -> DataFrame
         )
     )
     this_year = Window.partitionBy("store_country", F.year("month_start")).orderBy("month_start")
-    a_year_ago = Window.partitionBy("store_country").orderBy(_month_number("month_start")).rangeBetween(-12, -12)
+    a_year_ago = Window.partitionBy("store_country").orderBy(month_number("month_start")).rangeBetween(-12, -12)
     compared = months.withColumns(
         {"year_to_date": F.sum("revenue").over(this_year), "previous_year_revenue": F.sum("revenue").over(a_year_ago)}
     )
@@ -62,10 +62,6 @@ def monthly_revenue_growth(spark: SparkSession, source: StarSource) -> DataFrame
     return compared.withColumn("growth", F.when(previous > 0, ratio(F.col("revenue") - previous, previous)))
 
 
-def _month_number(date: str) -> Column:
-    return F.year(date) * 12 + F.month(date)
-
-
 def _daily_revenue(lines: DataFrame, key: str) -> DataFrame:
     return lines.groupBy(key, F.to_date("sale_time").alias("sale_date")).agg(sum_money().alias("revenue"))
 

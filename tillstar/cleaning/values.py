@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import retail
-from tillstar.functions.cells import without_letters
+from tillstar.functions.cells import first_label, without_letters
 from tillstar.functions.dates import parse_date
-from tillstar.functions.free_form_dates import read_free_form_date
+from tillstar.functions.free_form_dates import parse_free_form_date
 from tillstar.functions.numbers import (
     parse_card_number,
     parse_number,
@@ -26,12 +26,11 @@ DATE_COLUMNS = {
 
 
 def _date_cells(spark: SparkSession, landed: Location) -> DataFrame:
-    return union_by_name(
-        *[
-            read_input(spark, landed, table).unpivot("row_index", columns, "column_name", "raw_text")
-            for table, columns in DATE_COLUMNS.items()
-        ]
-    )
+    cells = [
+        read_input(spark, landed, table).unpivot("row_index", columns, "column_name", "raw_text")
+        for table, columns in DATE_COLUMNS.items()
+    ]
+    return union_by_name(*cells).select("column_name", "row_index", "raw_text")
 
 
 def normalize_dates(spark: SparkSession, landed: Location) -> DataFrame:
@@ -42,18 +41,17 @@ def normalize_dates(spark: SparkSession, landed: Location) -> DataFrame:
 def parse_free_form_dates(spark: SparkSession, landed: Location) -> DataFrame:
     """Every cell of the five date columns, read forgivingly.
 
-    ``precision`` is ``month`` where the text names no day, and ``rescued`` marks the dates that the
-    fixed formats would have lost.
+    ``read_as`` is ``fixed_format``, or ``free_form`` for a date that the fixed formats would have
+    lost, or ``month_only`` where the text names no day; it is null where there is no date.
     """
-    read = _date_cells(spark, landed).withColumn("reading", read_free_form_date(F.col("raw_text")))
-    return read.select(
-        "column_name",
-        "row_index",
-        "raw_text",
-        F.col("reading.date").alias("parsed_date"),
-        "reading.precision",
-        (F.isnotnull("reading") & parse_date(F.col("raw_text")).isNull()).alias("rescued"),
-    )
+    text = F.col("raw_text")
+    readings = {
+        "fixed_format": parse_date(text),
+        "free_form": parse_free_form_date(text, require_day=True),
+        "month_only": F.col("parsed_date"),
+    }
+    parsed = _date_cells(spark, landed).withColumn("parsed_date", parse_free_form_date(text))
+    return parsed.withColumn("read_as", first_label({name: date.isNotNull() for name, date in readings.items()}))
 
 
 def _cells(spark: SparkSession, landed: Location, table: str, column: str) -> tuple[DataFrame, Column]:

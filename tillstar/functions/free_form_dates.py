@@ -43,31 +43,17 @@ _DAY_FORMATS = (
 _MONTH_FORMATS = ("yyyy M", "M yyyy", "MMMM yyyy", "yyyy MMMM")
 
 
-def read_free_form_date(text: Column, latest_year: int = 2030) -> Column:
-    """A struct of the ``date`` in the text and its ``precision``, ``day`` or ``month``; else null.
+def parse_free_form_date(text: Column, require_day: bool = False, latest_year: int = 2030) -> Column:
+    """A more forgiving ``parse_date``. Text that the fixed formats can read keeps their reading.
 
     Weekdays, ordinal endings, times of day, zones and punctuation are ignored, and months may be
-    English or German. A month without a day gives its first day. A two-digit year is the last such
-    year up to ``latest_year``. Text that the fixed formats can read keeps their reading.
+    English or German. A month without a day gives its first day, unless ``require_day``. A two-digit
+    year is the last such year up to ``latest_year``.
     """
-
-    def known_to(precision: str, date: Column) -> Column:
-        return F.when(date.isNotNull(), F.struct(date.alias("date"), F.lit(precision).alias("precision")))
-
-    def read(words: Column) -> Column:
-        return F.coalesce(
-            known_to("day", parse_date(words, _DAY_FORMATS)),
-            known_to("month", parse_date(words, _MONTH_FORMATS)),
-        )
-
+    formats = _DAY_FORMATS if require_day else _DAY_FORMATS + _MONTH_FORMATS
     # The one-element array makes Spark simplify the text once rather than once per format.
-    rescued = F.transform(F.array(_date_words(text, latest_year)), read)[0]
-    return F.coalesce(known_to("day", parse_date(text)), rescued)
-
-
-def parse_free_form_date(text: Column) -> Column:
-    """The date alone; a more forgiving stand-in for ``parse_date``."""
-    return read_free_form_date(text)["date"]
+    rescued = F.transform(F.array(_date_words(text, latest_year)), lambda words: parse_date(words, formats))
+    return F.coalesce(parse_date(text), rescued[0])
 
 
 def _date_words(text: Column, latest_year: int) -> Column:

@@ -45,6 +45,16 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def month_number(time: Column | str) -> Column:
+    """Months since the start of the year 0, so that neighbouring months differ by one."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
+def quarter_number(time: Column | str) -> Column:
+    """Quarters since the start of the year 0, so that neighbouring quarters differ by one."""
+    return F.year(time) * 4 + F.quarter(time) - 1
+
+
 def hour_start(time: Column | str) -> Column:
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +36,8 @@ def predict_repeat_purchase(spark: SparkSession, source: StarSource, year: int =
     if 0 < returned < seen:
         # The penalty fades as examples accumulate, like a fixed prior on the coefficients.
         model = LogisticRegression(regParam=1 / seen, tol=1e-5).fit(examples)
-        buyers = model.transform(buyers.withColumn("features", array_to_vector(F.col("habits"))))
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        terms = [F.col("habits")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist())]
+        probability = F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)
     else:
         probability = F.lit((returned + 1) / (seen + 2))
     return buyers.select("user_uuid", "bought_again", probability.alias("probability"))

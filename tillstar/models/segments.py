@@ -45,6 +45,9 @@ def _grid_cells(customers: DataFrame, axes: list[Column]) -> DataFrame:
 
 def _best_fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
     def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="customers", predictionCol="segment", maxIter=100, tol=0.005, seed=seed + attempt).fit(cells)
+        # The block solver fails when there are fewer cells than segments.
+        kmeans = KMeans(k=segments, solver="row", maxIter=100, tol=0.005, seed=seed + attempt)
+        return kmeans.setWeightCol("customers").setPredictionCol("segment").fit(cells)
 
-    return min(in_parallel(cells.sparkSession, fit, range(RESTARTS)).values(), key=lambda model: model.summary.trainingCost)
+    models = in_parallel(cells.sparkSession, fit, range(RESTARTS)).values()
+    return min(models, key=lambda model: model.summary.trainingCost)

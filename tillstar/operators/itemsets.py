@@ -20,21 +20,30 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     items = F.when(a_is_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
     pairs = baskets.pairs(min_baskets).select(items.alias("items"), F.col("pair_baskets").alias("basket_count"))
     levels = [checkpoint(pairs)]
-    occurrences = baskets.members.select("basket", "size", F.array("item").alias("items"))
+    single_items = baskets.members.select("basket", "size", F.array("item").alias("items"))
 
     for size in range(3, max_size + 1):
-        candidates = _candidates(levels[-1], pairs=levels[0])
-        proposed = occurrences.where(F.col("size") >= size).join(candidates, "items")
-        present = proposed.join(baskets.members.where(F.col("size") >= size), ["basket", "item"], "semi")
-        occurrences = checkpoint(present.select("basket", "size", F.array_append("items", F.col("item")).alias("items")))
-        if occurrences.isEmpty():
+        candidates = checkpoint(_candidates(levels[-1], pairs=levels[0]))
+        if candidates.isEmpty():
             break
+        if size == 3:
+            stems = candidates.select(_without_last(F.col("items")).alias("items"), F.col("items")[1].alias("item"))
+            occurrences = _extended(single_items, stems.distinct(), baskets, size)
+        occurrences = checkpoint(_extended(occurrences, candidates, baskets, size))
         counts = occurrences.groupBy("items").agg(F.count("*").alias("basket_count"))
         levels.append(counts.where(F.col("basket_count") >= min_baskets))
 
     return union_by_name(*levels).withColumn("items", F.sort_array("items"))
 
 
+def _extended(occurrences: DataFrame, candidates: DataFrame, baskets: Baskets, min_size: int) -> DataFrame:
+    """Where a basket of at least ``min_size`` holds a set and a candidate's item, the larger set."""
+    roomy = F.col("size") >= min_size
+    proposed = occurrences.where(roomy).join(candidates, "items")
+    present = proposed.join(baskets.members.where(roomy), ["basket", "item"], "semi")
+    return present.select("basket", "size", F.array_append("items", F.col("item")).alias("items"))
+
+
 def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     """Frequent sets of ``items`` with an ``item`` that may extend them.
 

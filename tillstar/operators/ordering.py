@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import look_up
-from tillstar.workspace import checkpoint
+from tillstar.workspace import checkpoint, shuffle_tasks
 
 _SLICE = "_slice"
 
@@ -29,8 +29,8 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> "OrderedRows":
         """Slice ``rows``. The cuts come from a sample, so a checkpoint fixes them for all later reads."""
-        sliced = rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), order_by, group_by)
+        ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *group_by, *order_by)
+        return cls(checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())), order_by, group_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -72,7 +72,9 @@ class OrderedRows:
         # Structs compare null fields as equal, so a null group is carried like any other.
         piece = F.struct(_SLICE, *self._group_by)
         carries = summary.select(piece.alias("_piece"), carry.alias("_carry")).where(F.isnotnull("_carry"))
-        return self._sliced.withColumn("_piece", piece).join(F.broadcast(carries), "_piece", "left").drop("_piece")
+        carried = self._sliced.withColumn("_piece", piece).join(F.broadcast(carries), "_piece", "left")
+        # One slice per task. Hashing the slice numbers would pile several onto some tasks.
+        return carried.drop("_piece").repartitionById(shuffle_tasks(carried.sparkSession), _SLICE)
 
 
 def with_row_index(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tillstar.functions.cells import all_null, any_null, null_if_in, recode, unfuse
 from tillstar.schemas import require_columns
+from tillstar.workspace import shuffle_tasks
 
 _NUMBERS_PER_BLOCK = 10_000
 
@@ -85,6 +86,6 @@ def count_out(rows: DataFrame, count: str, output: str) -> DataFrame:
     last = F.col(count) - 1
     block_starts = F.sequence(F.lit(0), last, F.lit(_NUMBERS_PER_BLOCK))
     blocks = rows.withColumn("_block", F.explode(F.when(last >= 0, block_starts)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.repartition(shuffle_tasks(rows.sparkSession), *blocks.columns)
     numbers = F.sequence("_block", F.least(F.col("_block") + (_NUMBERS_PER_BLOCK - 1), last))
-    return blocks.repartition(tasks, *blocks.columns).select(*rows.columns, F.explode(numbers).alias(output))
+    return dealt.select(*rows.columns, F.explode(numbers).alias(output))

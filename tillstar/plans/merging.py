@@ -31,12 +31,11 @@ def upsert_products(spark: SparkSession, source: Location, target: FolderPath |
     The table starts as the cleaned landed products. Returns it, with the winning ``file_id`` and
     whether each product was ``inserted``, ``replaced`` or ``kept`` relative to that start.
     """
-
-    def landed_products() -> DataFrame:
+    table = KeyedTable(open_target(spark, target, "products"), "merged_products", "product_code")
+    if not table.exists():
         current = latest_per_key(clean_products(spark, source), ["product_code"])
-        return current.withColumns(_undelivered() | {"landed": F.lit(True)})
+        table.create(current.withColumns(_undelivered() | {"landed": F.lit(True)}))
 
-    table = KeyedTable(open_target(spark, target, "products"), "merged_products", "product_code", landed_products)
     changes = cleaner_for("legacy_products").clean(read_csv(spark, source), keep=["file_id", "delivered_at"])
     table.merge(changes.withColumn("landed", F.lit(False)), lambda rows: _winners(rows, "product_code", DELIVERY_ORDER))
     values = ["product_name", "product_price", "weight", "category", "ean", "date_added", "uuid", "availability"]
@@ -49,12 +48,11 @@ def upsert_cards(spark: SparkSession, source: Location, target: FolderPath | Non
     The table starts as the cleaned landed cards, and on equal dates a delivered card wins. Returns
     the table, with whether each card was ``inserted``, ``replaced`` or ``kept`` relative to that start.
     """
-
-    def landed_cards() -> DataFrame:
+    table = KeyedTable(open_target(spark, target, "cards"), "merged_cards", "card_number")
+    if not table.exists():
         current = latest_per_key(clean_cards(spark, source), ["card_number"])
-        return current.withColumns({"delivered": F.lit(False), "landed": F.lit(True)})
+        table.create(current.withColumns({"delivered": F.lit(False), "landed": F.lit(True)}))
 
-    table = KeyedTable(open_target(spark, target, "cards"), "merged_cards", "card_number", landed_cards)
     changes = cleaner_for("legacy_card_details").clean(read_paged_tables(spark, source))
     table.merge(
         changes.withColumns({"delivered": F.lit(True), "landed": F.lit(False)}),
@@ -66,12 +64,11 @@ def upsert_cards(spark: SparkSession, source: Location, target: FolderPath | Non
 
 def open_sale_times(star: Star, target: Folder) -> KeyedTable:
     """The table ``merged_sale_times``, which starts as the star's current sale times."""
-
-    def landed_times() -> DataFrame:
+    table = KeyedTable(target, "merged_sale_times", "date_uuid")
+    if not table.exists():
         current = star.current("dim_date_times", "sale_time")
-        return current.withColumns(_undelivered() | {"row_index": F.lit(None).cast("bigint")})
-
-    return KeyedTable(target, "merged_sale_times", "date_uuid", landed_times)
+        table.create(current.withColumns(_undelivered() | {"row_index": F.lit(None).cast("bigint")}))
+    return table
 
 
 def delivered_sale_times(files: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.times import month_start
+from tillstar.operators.rows import union_by_name
 from tillstar.plans.merging import delivered_sale_times, newest_sale_times
-from tillstar.sinks.partitioned import PartitionedTable
+from tillstar.sinks.partitioned import KeyedTable, PartitionedTable
+from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, Location, open_target, read_input
 from tillstar.star import Star
 from tillstar.workspace import checkpoint
@@ -16,8 +18,8 @@ def restate_monthly_revenue(spark: SparkSession, source: Location, target: Folde
     """Each month's orders and revenue before and after the delivered sale-time files are applied.
 
     The first run stores every sale's totals and ``restated_months`` as they were before. Each run
-    then looks only at the sales that the files name, moves them between months, and rewrites the
-    years in which a month changed. Moves are counted from "before", so no file is applied twice.
+    adds its files to the corrections known so far, moves only the corrected sales between months,
+    and rewrites the years that changed. Moves are counted from "before", so no file applies twice.
     """
     target = open_target(spark, target, "restated")
     months = PartitionedTable(target, "restated_months")
@@ -25,26 +27,30 @@ def restate_monthly_revenue(spark: SparkSession, source: Location, target: Folde
         sales = target.replace(_sale_totals(Star.open(spark, source)), "sales_before_restating")
         months.create(_by_month(_posting(sales, "sale_time", before=1, after=1)))
 
-    corrections = newest_sale_times(delivered_sale_times(read_input(spark, source, "date_files")))
-    moved = checkpoint(
-        target.read("sales_before_restating").join(
-            corrections.select("date_uuid", F.col("sale_time").alias("corrected_time")), "date_uuid"
-        )
-    )
+    moved = checkpoint(target.read("sales_before_restating").join(_corrections(source, target), "date_uuid"))
     stored = months.read()
     as_before = stored.withColumns({"rows_after": F.col("rows_before"), "revenue_after": F.col("revenue_before")})
-    restated = checkpoint(
-        _by_month(
-            as_before.drop("year")
-            .unionByName(_posting(moved, "sale_time", before=0, after=-1))
-            .unionByName(_posting(moved, "corrected_time", before=0, after=1))
-        )
+    postings = union_by_name(
+        as_before.drop("year"),
+        _posting(moved, "sale_time", before=0, after=-1),
+        _posting(moved, "corrected_time", before=0, after=1),
     )
-    changed_years = restated.subtract(stored).select("year")
-    months.replace_partitions(restated.join(changed_years, "year", "semi"))
+    restated = checkpoint(_by_month(postings))
+    months.replace_partitions(restated.join(restated.subtract(stored).select("year"), "year", "semi"))
     return months.read().where(F.col("rows_before") + F.col("rows_after") > 0).drop("year")
 
 
+def _corrections(source: Location, target: Folder) -> DataFrame:
+    """The ``corrected_time`` of every sale named by this run's files or by those of earlier runs."""
+    delivered = delivered_sale_times(read_input(target.spark, source, "date_files"))
+    table = KeyedTable(target, "sale_time_corrections", "date_uuid")
+    if table.exists():
+        table.merge(delivered, newest_sale_times)
+    else:
+        table.create(newest_sale_times(delivered))
+    return table.read().select("date_uuid", F.col("sale_time").alias("corrected_time"))
+
+
 def _sale_totals(star: Star) -> DataFrame:
     lines = star.order_lines("date_uuid", optional=["revenue"])
     totals = lines.groupBy("date_uuid").agg(F.count("*").alias("rows"), sum_money().alias("revenue"))

@@ -98,18 +98,21 @@ def _by_partition(rows: DataFrame) -> DataFrameWriter:
 class KeyedTable:
     """A table with one row per key, hashed into buckets so that a small merge rewrites little."""
 
-    def __init__(self, folder: Folder, name: str, key: str, starting_rows: Callable[[], DataFrame]):
-        """Open the table, first storing ``starting_rows()`` if it does not exist."""
+    def __init__(self, folder: Folder, name: str, key: str):
         self._key = key
         self._table = PartitionedTable(folder, name)
-        if not self._table.exists():
-            rows = checkpoint(starting_rows())
-            buckets = max(MIN_BUCKETS, math.ceil(rows.count() / ROWS_PER_BUCKET))
-            self._table.create(self._bucketed(rows, f"bucket_of_{buckets}"))
-        self._bucket_column = self._table.partition_column
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows. Their number decides the number of buckets."""
+        rows = checkpoint(rows)
+        buckets = max(MIN_BUCKETS, math.ceil(rows.count() / ROWS_PER_BUCKET))
+        self._table.create(self._bucketed(rows, f"bucket_of_{buckets}"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(self._bucket_column)
+        return self._table.read().drop(self._table.partition_column)
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes``, which have the table's columns.
@@ -117,12 +120,10 @@ class KeyedTable:
         ``resolve`` gets the changes stacked on the stored rows of the same buckets and returns one
         row per key. It must give the same rows when changes come again, as they do after a stop.
         """
-        changes = checkpoint(self._bucketed(changes, self._bucket_column))
-        if changes.isEmpty():
-            return
-        candidates = self._table.read_partitions_of(changes).unionByName(changes).drop(self._bucket_column)
-        merged = self._bucketed(resolve(candidates), self._bucket_column)
-        self._table.replace_partitions(merged)
+        bucket = self._table.partition_column
+        changes = checkpoint(self._bucketed(changes, bucket))
+        candidates = self._table.read_partitions_of(changes).unionByName(changes)
+        self._table.replace_partitions(self._bucketed(resolve(candidates.drop(bucket)), bucket))
 
     def _bucketed(self, rows: DataFrame, bucket_column: str) -> DataFrame:
         """Add the partition column. Its name holds the bucket count, which so stays with the table."""

@@ -1,6 +1,7 @@
 """Whole tables in and out of a relational database, over JDBC."""
 
 import math
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -43,6 +44,7 @@ _DERBY = _Dialect(
 _DIALECTS = {"derby": _DERBY, "mariadb": _MYSQL, "mysql": _MYSQL}
 
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+_QUALIFIED_NAME = re.compile(r'(.*?)((?:"[^"]*")+|(?:`[^`]*`)+|[^.]+)')
 _MIN_ROWS_PER_READ = 10_000
 _WRITE_ATTEMPTS = 3
 
@@ -110,14 +112,12 @@ class Database:
         The rows go to a staging table that then takes the name in one transaction, so a failed load
         leaves the old table in place.
         """
-        schema, dot, table = name.rpartition(".")
+        schema, table = _QUALIFIED_NAME.fullmatch(name).groups()
         staging = f"staging_{uuid.uuid5(uuid.NAMESPACE_OID, name).hex}"
-        self._load_exactly_once(rows, f"{schema}{dot}{staging}")
+        self._load_exactly_once(rows, schema + staging)
         # Making sure that the name exists lets the same two statements create and replace.
         rows.limit(0).write.jdbc(self.address, name, mode="ignore", properties=self._options)
-        self._execute(
-            f"DROP TABLE {name}", self._dialect.rename.format(schema=schema + dot, old=staging, new=table)
-        )
+        self._execute(f"DROP TABLE {name}", self._dialect.rename.format(schema=schema, old=staging, new=table))
         return self.read(name)
 
     def _load_exactly_once(self, rows: DataFrame, table: str) -> None:

@@ -34,7 +34,7 @@ def stream_load_orders(spark: SparkSession, landed: FolderPath, target: FolderPa
     def load(batch: DataFrame, batch_id: int) -> None:
         lowest, highest = batch.agg(F.min("row_index"), F.max("row_index")).first()
         loaded = table.read(before_batch=batch_id).where(F.col("row_index").between(lowest, highest))
-        table.write(batch.distinct().join(loaded, "row_index", "anti"), batch_id)
+        table.write(batch.dropDuplicates(["row_index"]).join(loaded, "row_index", "anti"), batch_id)
 
     run_batches(orders, load, target, table.name, pace)
     return table.read()

@@ -1,9 +1,10 @@
 """Buyers' visits, kept current as orders arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import VISIT_PAUSE_SECONDS, as_visit_spans, as_visits
+from tillstar.functions.times import quarter_number
 from tillstar.operators.rows import no_rows
 from tillstar.schemas import FACT
 from tillstar.sinks.partitioned import PartitionedTable
@@ -53,17 +54,13 @@ def stream_customer_visits(
 
 
 def _with_quarter(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("end_quarter", _quarter(F.col("visit_end")))
-
-
-def _quarter(time: Column) -> Column:
-    return F.trunc(F.to_date(time), "quarter")
+    return visits.withColumn("end_quarter", quarter_number("visit_end"))
 
 
 def _merge_arrivals(table: PartitionedTable, arrived: DataFrame, step: str, max_pause_seconds: int) -> None:
     """Rewrite every quarter in which the ``arrived`` visits add, extend or absorb a visit."""
     pause = F.make_dt_interval(secs=F.lit(max_pause_seconds))
-    [reach] = arrived.agg(_quarter(F.min("visit_start") - pause)).first()
+    [reach] = arrived.agg(quarter_number(F.min("visit_start") - pause)).first()
     recent = table.read().where(F.col("end_quarter") >= F.lit(reach))
     buyers = arrived.select("user_uuid").distinct()
 
@@ -71,7 +68,7 @@ def _merge_arrivals(table: PartitionedTable, arrived: DataFrame, step: str, max_
     spans = stored.unionByName(arrived.withColumn("arrivals", F.lit(1)))
     merged = checkpoint(_with_quarter(as_visits(spans, [*_SUMS, "arrivals"], max_pause_seconds)))
 
-    spanned = F.sequence(_quarter(F.col("visit_start")), "end_quarter", F.make_ym_interval(months=F.lit(3)))
+    spanned = F.sequence(quarter_number("visit_start"), "end_quarter")
     changed = merged.where(F.col("arrivals") > 0).select(F.explode(spanned)).distinct()
     quarters = [quarter for (quarter,) in changed.collect()]
     visits = recent.join(buyers, "user_uuid", "anti").unionByName(merged.drop("arrivals"))

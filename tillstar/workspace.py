@@ -43,6 +43,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> dict[Item, Result]:

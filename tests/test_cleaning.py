@@ -80,7 +80,9 @@ def test_the_country_is_repaired_before_phones_are_checked(spark, tmp_path):
 
 
 def test_only_known_continent_typos_are_repaired(spark, tmp_path):
-    landed = write_tables(tmp_path, legacy_store_details=[store("S", continent=text) for text in ("eeEurope", "eeAsia")])
+    landed = write_tables(
+        tmp_path, legacy_store_details=[store("S", continent=text) for text in ("eeEurope", "eeAsia")]
+    )
     assert rows_of(tables.clean_stores(spark, landed).select("continent")) == [("Europe",), ("eeAsia",)]
 
 
@@ -102,5 +104,7 @@ def test_strict_cleaning_fails_only_on_rows_that_would_stay(spark, tmp_path):
 
 def test_product_labels_are_parameters(spark, tmp_path):
     landed = write_tables(tmp_path, legacy_products=[product("P", availability="in stock")])
-    labelled = tables.conform_products(spark, landed, available="in stock", weight_bounds=[2], weight_labels=["light", "heavy"])
+    labelled = tables.conform_products(
+        spark, landed, available="in stock", weight_bounds=[2], weight_labels=["light", "heavy"]
+    )
     assert rows_of(labelled.select("still_available", "weight_class")) == [(True, "light")]

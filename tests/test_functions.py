@@ -77,7 +77,8 @@ def test_free_form_dates_fill_in_days_and_centuries_but_refuse_junk(evaluate):
     whole |= dict.fromkeys([None, "", "unknown", "QX7ZK2LM9P", "3K4M1999XZ", "30th February 2001", "31/31/2010"])
     expected = whole | dict.fromkeys(["October 2011", "2011-10"], date(2011, 10, 1))
     assert evaluate(parse_free_form_date, expected) == expected
-    assert evaluate(lambda text: parse_free_form_date(text, require_day=True), expected) == dict.fromkeys(expected) | whole
+    with_days = evaluate(lambda text: parse_free_form_date(text, require_day=True), expected)
+    assert with_days == dict.fromkeys(expected) | whole
 
 
 def test_weights(evaluate):

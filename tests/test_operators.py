@@ -49,7 +49,9 @@ def by_key(rows: list[tuple]) -> dict:
 
 
 def test_the_latest_row_wins_even_where_it_is_null(spark):
-    rows = frame_of(spark, [("a", 1, "old"), ("a", 2, None), ("b", 0, "only")], "key string, row_index int, value string")
+    rows = frame_of(
+        spark, [("a", 1, "old"), ("a", 2, None), ("b", 0, "only")], "key string, row_index int, value string"
+    )
     assert_same_rows(rows_of(latest_per_key(rows, ["key"])), [("a", 2, None), ("b", 0, "only")])
 
 
@@ -89,7 +91,9 @@ def test_ranks_are_shared_by_ties(spark, chance):
         (key, value, None if value is None else 1 + sum(k == key and v is not None and v > value for k, v in rows))
         for key, value in rows
     ]
-    assert_same_rows(rows_of(with_rank(frame_of(spark, rows, "key string, value int"), "value", ["key"], "rank")), expected)
+    assert_same_rows(
+        rows_of(with_rank(frame_of(spark, rows, "key string, value int"), "value", ["key"], "rank")), expected
+    )
 
 
 def test_versions(spark, chance):
@@ -128,13 +132,17 @@ def test_gap_statistics_span_months_and_count_simultaneous_sales(spark, chance):
         gaps = [(later - earlier).total_seconds() for (earlier,), (later,) in pairwise(group)]
         figures = (statistics.mean(gaps), statistics.median(gaps), int(max(gaps))) if gaps else (None,) * 3
         expected.append((key, len(group), *figures))
-    assert_same_rows(rows_of(gap_statistics(frame_of(spark, rows, "key string, sale_time timestamp_ntz"), "key")), expected)
+    assert_same_rows(
+        rows_of(gap_statistics(frame_of(spark, rows, "key string, sale_time timestamp_ntz"), "key")), expected
+    )
 
 
 def test_as_of_join_keeps_every_event_once(spark, chance):
     starts = {(skewed_key(chance), at(chance.randrange(100, 400))) for _ in range(150)}
     periods = [
-        (key, start, end) for key, group in by_key(sorted(starts)).items() for (start,), (end,) in pairwise([*group, (None,)])
+        (key, start, end)
+        for key, group in by_key(sorted(starts)).items()
+        for (start,), (end,) in pairwise([*group, (None,)])
     ]
     events = [(skewed_key(chance), at(chance.randrange(500))) for _ in range(400)] + [(None, START), ("hot", None)]
 
@@ -232,7 +240,7 @@ def test_pagerank(shopping):
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(3):
         scores = {
-            item: 0.15 / len(weights) + 0.85 * sum(scores[n] * weight / weights[n].total() for n, weight in links.items())
+            item: 0.15 / len(weights) + 0.85 * sum(scores[n] * links[n] / weights[n].total() for n in links)
             for item, links in weights.items()
         }
     expected = [(item, len(weights[item]), score) for item, score in scores.items()]

@@ -63,7 +63,9 @@ def test_unknown_totals_rank_first_and_a_zero_total_has_no_shares(spark, tmp_pat
         legacy_products=[product("priced"), product("unpriced", product_price="ask")],
         legacy_orders=[order(1, "A", "priced", 1), order(1, "B", "priced", -1), order(1, "C", "unpriced", 1)],
     )
-    assert rows_of(business.revenue_by_store_type(spark, landed)) == [("C", None, None), ("A", 10, None), ("B", -10, None)]
+    assert rows_of(business.revenue_by_store_type(spark, landed)) == [
+        ("C", None, None), ("A", 10, None), ("B", -10, None)
+    ]
 
 
 def test_a_gap_reaches_over_a_year_without_sales(spark, tmp_path):

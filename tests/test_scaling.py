@@ -6,14 +6,22 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tillstar import Star
+from tillstar.analytics.products import revenue_at_historic_prices
+from tillstar.analytics.sql import REVENUE_AT_HISTORIC_PRICES
 from tillstar.cleaning.tables import clean_table
 from tillstar.operators.baskets import Baskets
+from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.pagerank import co_occurrence_pagerank
 from tillstar.operators.similar_text import similar_pairs
+from tillstar.plans.building import enrich_orders
 from tillstar.plans.publishing import publish_star
 from tillstar.reports import business
+from tillstar.reports.sql import WIDE_ORDERS
 from tillstar.schemas import LANDED
+from tillstar.streaming.monthly_revenue import stream_monthly_revenue
+from tillstar.streaming.sql import MONTHLY_REVENUE
 from tillstar.workspace import shared_folder
 
 
@@ -38,7 +46,26 @@ def test_published_dimensions_are_not_deduplicated_again(spark, tiny_shop, tmp_p
     assert "Exchange" not in final_plan(Star.open(spark, tmp_path / "star").sale_times())
 
 
-def test_spark_can_split_a_hot_key_in_a_dimension_join(spark, awkward, many_partitions, configure):
+@pytest.fixture
+def hot_facts(spark) -> DataFrame:
+    """A third of the rows have the key 7 and a third have none."""
+    line = F.col("id")
+    return spark.range(90_000).withColumn("key", F.when(line % 3 == 0, 7).when(line % 3 == 1, line % 1000))
+
+
+@pytest.fixture
+def grouped_dimension(spark) -> DataFrame:
+    return spark.range(1800).groupBy((F.col("id") % 900).alias("key")).agg(F.max("id").alias("value"))
+
+
+def test_hot_and_null_keys_are_salted_over_the_tasks(hot_facts, grouped_dimension, many_partitions):
+    joined = look_up(hot_facts, grouped_dimension, "key", "left", HotKeys(hot_facts, "key"))
+    assert_same_rows(rows_of(joined), rows_of(hot_facts.join(grouped_dimension, "key", "left")))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value"))
+    assert max(count for _, count, _ in rows_of(per_task)) < 20_000
+
+
+def test_adaptive_execution_can_split_an_unsalted_key(hot_facts, grouped_dimension, many_partitions, configure):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -47,23 +74,48 @@ def test_spark_can_split_a_hot_key_in_a_dimension_join(spark, awkward, many_part
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    star = Star.open(spark, awkward)
-    lines = star.with_table("orders_table", star.orders.repartition(8)).order_lines(optional=["revenue"])
-    assert "skew=true" in final_plan(lines.groupBy("product_code").agg(F.sum("revenue"), F.max("date_uuid")))
+    joined = look_up(hot_facts, grouped_dimension, "key")
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("value"))))
+
+
+def test_small_dimensions_are_broadcast_and_large_ones_salted(spark, awkward, configure):
+    plan = final_plan(business.revenue_by_store_type(spark, awkward))
+    assert plan.count("BroadcastHashJoin") == 2 and "_salt" not in plan
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(business.revenue_by_store_type(spark, awkward))
+    assert "Broadcast" not in plan and "_salt" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (enrich_orders, WIDE_ORDERS),
+        (revenue_at_historic_prices, REVENUE_AT_HISTORIC_PRICES),
+        (stream_monthly_revenue, MONTHLY_REVENUE),
+    ],
+    ids=["wide orders", "as-of join", "stream"],
+)
+def test_salting_changes_no_result(spark, awkward, many_partitions, query, statement):
+    assert_matches_sql(query(spark, awkward), statement, awkward)
 
 
 def test_a_basket_with_five_billion_pairs_is_never_listed(spark):
     giant = spark.range(100_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
-    twice_together = spark.range(4).select((F.col("id") / 2).cast("int").alias("basket"), (F.col("id") % 2).alias("item"))
+    twice_together = spark.range(4).select(
+        (F.col("id") / 2).cast("int").alias("basket"), (F.col("id") % 2).alias("item")
+    )
     baskets = Baskets(giant.union(twice_together))
     assert [tuple(row) for row in baskets.pairs(3).collect()] == [(0, 1, 3, 3, 3)]
     ranks = co_occurrence_pagerank(baskets, iterations=2, damping=0.85)
-    assert tuple(ranks.agg(F.min("neighbours"), F.max("neighbours"), F.sum("score")).first()) == pytest.approx((99_999, 99_999, 1))
+    figures = ranks.agg(F.min("neighbours"), F.max("neighbours"), F.sum("score")).first()
+    assert tuple(figures) == pytest.approx((99_999, 99_999, 1))
 
 
 def test_a_crowd_with_one_birth_date_and_first_name_is_not_compared_pair_by_pair(spark):
     surname = F.substring(F.md5((F.col("id") % 29_990).cast("string")), 1, 14)
-    crowd = spark.range(30_000).select("id", F.lit(0).alias("group"), F.concat(F.lit("josephine "), surname).alias("text"))
+    crowd = spark.range(30_000).select(
+        "id", F.lit(0).alias("group"), F.concat(F.lit("josephine "), surname).alias("text")
+    )
     assert similar_pairs(crowd, max_edits=2).count() == 10
 
 

@@ -39,6 +39,9 @@ def frequent_product_sets(
     return sets.withColumn("support", ratio(F.col("basket_count"), F.lit(baskets.count)))
 
 
-def product_affinity_rank(spark: SparkSession, source: StarSource, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_affinity_rank(
+    spark: SparkSession, source: StarSource, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Every product's PageRank in the network of products bought together, and its number of neighbours."""
-    return co_occurrence_pagerank(_baskets(spark, source), iterations, damping).withColumnRenamed("item", "product_code")
+    ranks = co_occurrence_pagerank(_baskets(spark, source), iterations, damping)
+    return ranks.withColumnRenamed("item", "product_code")

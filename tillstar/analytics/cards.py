@@ -22,7 +22,9 @@ def card_usage_by_provider(spark: SparkSession, source: StarSource) -> DataFrame
     )
 
 
-def card_travel_alerts(spark: SparkSession, source: StarSource, max_seconds: int = 3600, min_km: float = 200) -> DataFrame:
+def card_travel_alerts(
+    spark: SparkSession, source: StarSource, max_seconds: int = 3600, min_km: float = 200
+) -> DataFrame:
     """Uses of a card in a physical store at most ``max_seconds`` after, and over ``min_km`` from, its last.
 
     Stores without plausible coordinates are left out.
@@ -32,7 +34,9 @@ def card_travel_alerts(spark: SparkSession, source: StarSource, max_seconds: int
         (F.col("location") == OFFLINE) & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
     )
     use = ["sale_time", "date_uuid", *place]
-    ordered = OrderedRows.of(uses.select("card_number", *use), ["sale_time", "date_uuid", "store_code"], ["card_number"])
+    ordered = OrderedRows.of(
+        uses.select("card_number", *use), ["sale_time", "date_uuid", "store_code"], ["card_number"]
+    )
     previous = F.col("previous")
     distance = great_circle_km(previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude"))
     hops = ordered.with_previous(use).rows.select(

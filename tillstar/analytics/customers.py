@@ -12,7 +12,7 @@ from tillstar.operators.ordering import count_ahead
 from tillstar.operators.sessions import merge_into_sessions
 from tillstar.schemas import MONEY
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 AS_OF = date(2025, 1, 1)
 VISIT_PAUSE_SECONDS = 1800
@@ -36,7 +36,7 @@ def customer_value(spark: SparkSession, source: StarSource, as_of: date = AS_OF)
     A score rises by one for each fifth of the customers who are strictly worse, so equal values get
     equal scores. The exact values at which the scores rise are found first and then applied per row.
     """
-    customers = checkpoint(customer_measures(Star.open(spark, source), as_of))
+    customers = materialize(customer_measures(Star.open(spark, source), as_of))
     merits = {
         "recency_score": -F.col("days_since"),
         "frequency_score": F.col("sale_count"),

@@ -69,7 +69,8 @@ def approx_sale_value_quantiles(spark: SparkSession, source: StarSource) -> Data
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return sales.groupBy("store_type").agg(
-        F.count("*").alias("sale_count"), *[quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)]
+        F.count("*").alias("sale_count"),
+        *[quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)],
     )
 
 
@@ -83,10 +84,11 @@ def approx_hot_keys(spark: SparkSession, source: StarSource, one_in: int = 200)
         raise ValueError(f"Keys rarer than one in {TRACKED_VALUES // 10} are lost in the sketch's error.")
     keys = Star.open(spark, source).orders.unpivot([], HOT_KEY_COLUMNS, "column_name", "key_value").dropna()
     tracked = F.lit(TRACKED_VALUES)
+    sketch = F.call_function("approx_top_k_accumulate", "key_value", tracked)
     partial = (
         keys.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("column_name", "merge_group")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "key_value", tracked).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
     merged = partial.groupBy("column_name").agg(
         F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")

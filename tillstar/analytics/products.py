@@ -13,7 +13,7 @@ from tillstar.operators.ordering import OrderedRows
 from tillstar.sources.locations import Location
 from tillstar.sources.product_files import read_csv
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 
 def top_products_per_category(spark: SparkSession, source: StarSource, k: int = 5) -> DataFrame:
@@ -74,15 +74,18 @@ def product_price_history(spark: SparkSession, source: Location) -> DataFrame:
     return periods.select("product_code", "valid_from", "valid_to", "product_price")
 
 
-def revenue_at_historic_prices(spark: SparkSession, source: StarSource, deliveries: Location | None = None) -> DataFrame:
+def revenue_at_historic_prices(
+    spark: SparkSession, source: StarSource, deliveries: Location | None = None
+) -> DataFrame:
     """Yearly revenue per category at catalogue prices and at the delivered price in force at each sale.
 
     A sale before its product's first delivered price keeps the catalogue price. The product files
     are read from ``deliveries``, or else from ``source``.
     """
     periods = product_price_history(spark, deliveries or source).withColumnRenamed("product_price", "delivered_price")
-    lines = Star.open(spark, source).order_lines("sale_time", "revenue", optional=["category"])
-    priced = as_of_join(lines, checkpoint(periods), "product_code", "sale_time")
+    star = Star.open(spark, source)
+    lines = star.order_lines("sale_time", "revenue", optional=["category"])
+    priced = as_of_join(lines, materialize(periods), "product_code", "sale_time", star.hot_keys("product_code"))
     historic_price = F.coalesce("delivered_price", "product_price")
     return priced.groupBy(F.year("sale_time").alias("year"), "category").agg(
         F.count("*").alias("order_rows"),

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.cells import all_null, any_null, any_of, first_label, null_if_in, recode, unfuse
+from tillstar.functions.cells import all_of, any_null, any_of, first_label, null_if_in, recode, unfuse
 from tillstar.functions.dates import parse_date
 from tillstar.functions.free_form_dates import parse_free_form_date
 from tillstar.functions.numbers import (
@@ -32,6 +32,7 @@ PLACEHOLDERS = {
     "legacy_store_details": ("NULL", "N/A"),
     "legacy_products": ("", "NULL", "null", "N/A", "NA", "NaN"),
     "legacy_dates": ("NULL",),
+    "legacy_orders": (),
 }
 
 # Known misspellings and their corrections.
@@ -66,11 +67,15 @@ STANDARD = CleaningOptions()
 
 
 class Cleaner:
-    """Reasons to reject a raw row, most telling first, and the columns made from an accepted one."""
+    """What a raw row must satisfy, and the columns made from a row that does.
 
-    def __init__(self, rejections: Mapping[str, Column], columns: Mapping[str, Column]):
-        self._rejections = rejections
-        self._accepted = ~any_of([F.lit(False), *rejections.values()])
+    Each requirement stands under the reason that is given when it is not met, most telling first.
+    """
+
+    def __init__(self, landed_table: str, requirements: Mapping[str, Column], columns: Mapping[str, Column]):
+        self._landed_table = landed_table
+        self._requirements = requirements
+        self._accepted = all_of([F.lit(True), *requirements.values()])
         self._columns = [column.alias(name) for name, column in columns.items()]
 
     def clean(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +84,14 @@ class Cleaner:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other rows as they came, with the first ``reason`` that applies."""
-        return raw.where(~self._accepted).withColumn("reason", first_label(self._rejections))
+        requirements = {"empty_row": any_of(_filled(self._landed_table).values()), **self._requirements}
+        reason = first_label({name: ~met.eqNullSafe(True) for name, met in requirements.items()})
+        return raw.where(~self._accepted.eqNullSafe(True)).withColumn("reason", reason)
+
+
+def _filled(landed_table: str) -> dict[str, Column]:
+    """For each data column, a condition that is true unless its cell is null or a placeholder."""
+    return {name: ~F.col(name).isin(*PLACEHOLDERS[landed_table]) for name in data_columns(landed_table)}
 
 
 def cells_of(landed_table: str) -> dict[str, Column]:
@@ -87,22 +99,24 @@ def cells_of(landed_table: str) -> dict[str, Column]:
     return {name: null_if_in(F.col(name), PLACEHOLDERS[landed_table]) for name in data_columns(landed_table)}
 
 
+def _unchanged(landed_table: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in data_columns(landed_table)}
+
+
 def _users(options: CleaningOptions) -> Cleaner:
     """Users need every cell and a readable birth date. An unreadable join date only becomes null."""
-    cells = cells_of("legacy_users")
-    columns = {name: F.col(name) for name in cells} | {
+    columns = _unchanged("legacy_users") | {
         "date_of_birth": options.read_date(F.col("date_of_birth")),
         "join_date": options.read_date(F.col("join_date")),
         "country_code": recode(F.col("country_code"), COUNTRY_CODE_FIXES),
     }
     if options.validate_phones:
         columns["phone_number"] = valid_phone(F.col("phone_number"), columns["country_code"])
-    rejections = {
-        "empty_row": all_null(cells.values()),
-        "bad_birth_date": columns["date_of_birth"].isNull(),
-        "missing_value": any_null(cells.values()),
+    requirements = {
+        "bad_birth_date": columns["date_of_birth"].isNotNull(),
+        "missing_value": all_of(_filled("legacy_users").values()),
     }
-    return Cleaner(rejections, columns)
+    return Cleaner("legacy_users", requirements, columns)
 
 
 def _cards(options: CleaningOptions) -> Cleaner:
@@ -117,12 +131,11 @@ def _cards(options: CleaningOptions) -> Cleaner:
         "card_provider": F.col("card_provider"),
         "date_payment_confirmed": options.read_date(F.col("date_payment_confirmed")),
     }
-    rejections = {
-        "empty_row": all_null(cells.values()),
-        "bad_card_number": columns["card_number"].isNull(),
-        "missing_value": any_null([expiry, cells["card_provider"], cells["date_payment_confirmed"]]),
+    requirements = {
+        "bad_card_number": columns["card_number"].isNotNull(),
+        "missing_value": ~any_null([expiry, cells["card_provider"], cells["date_payment_confirmed"]]),
     }
-    return Cleaner(rejections, columns)
+    return Cleaner("legacy_card_details", requirements, columns)
 
 
 def _stores(options: CleaningOptions) -> Cleaner:
@@ -141,38 +154,37 @@ def _stores(options: CleaningOptions) -> Cleaner:
         "country_code": cells["country_code"],
         "continent": recode(cells["continent"], CONTINENT_FIXES),
     }
-    return Cleaner({"empty_row": all_null(cells.values()), "junk_marker": cells["lat"].isNotNull()}, columns)
+    requirements = {
+        "empty_row": any_of(_filled("legacy_store_details").values()),
+        "junk_marker": cells["lat"].isNull(),
+    }
+    return Cleaner("legacy_store_details", requirements, columns)
 
 
 def _products(options: CleaningOptions) -> Cleaner:
     """Products need every cell and a readable weight. An unreadable price or date only becomes null."""
-    cells = cells_of("legacy_products")
-    columns = {name: F.col(name) for name in cells} | {
+    columns = _unchanged("legacy_products") | {
         "product_price": parse_price(F.col("product_price"), strict=options.strict_numbers),
         "weight": parse_weight(F.col("weight")),
         "date_added": options.read_date(F.col("date_added")),
     }
-    rejections = {
-        "empty_row": all_null(cells.values()),
-        "bad_weight": ~is_weight(F.col("weight")),
-        "missing_value": any_null(cells.values()),
+    requirements = {
+        "bad_weight": is_weight(F.col("weight")),
+        "missing_value": all_of(_filled("legacy_products").values()),
     }
-    return Cleaner(rejections, columns)
+    return Cleaner("legacy_products", requirements, columns)
 
 
 def _sale_times(_: CleaningOptions) -> Cleaner:
     """Placeholder and junk rows are told by the length of their id. No value is changed."""
-    cells = cells_of("legacy_dates")
-    bad_id = ~F.length("date_uuid").eqNullSafe(UUID_LENGTH)
-    rejections = {"empty_row": bad_id & all_null(cells.values()), "bad_id": bad_id}
-    return Cleaner(rejections, {name: F.col(name) for name in cells})
+    return Cleaner("legacy_dates", {"bad_id": F.length("date_uuid") == UUID_LENGTH}, _unchanged("legacy_dates"))
 
 
 def _orders(_: CleaningOptions) -> Cleaner:
     """Every order stays. The card number becomes text, to match the card dimension."""
     wanted = [name for name in data_columns("legacy_orders") if name not in UNWANTED_ORDER_COLUMNS]
     columns = {name: F.col(name) for name in wanted} | {"card_number": F.col("card_number").cast("string")}
-    return Cleaner({}, columns)
+    return Cleaner("legacy_orders", {}, columns)
 
 
 _RULES: dict[str, Callable[[CleaningOptions], Cleaner]] = {

@@ -69,7 +69,9 @@ _PLACEHOLDERS = {
 
 def nullified(landed_table: str, rows: str | None = None) -> str:
     """A landed table, or other ``rows`` with its columns, with null in place of its placeholders."""
-    cells = [f"if({name} IN ({_PLACEHOLDERS[landed_table]}), NULL, {name}) AS {name}" for name in data_columns(landed_table)]
+    cells = [
+        f"if({name} IN ({_PLACEHOLDERS[landed_table]}), NULL, {name}) AS {name}" for name in data_columns(landed_table)
+    ]
     return f"SELECT * REPLACE ({', '.join(cells)}) FROM {rows or landed_table}"
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.cells import matches_wholly
+
 # The formats found in the sources. Month-first comes before day-first, so it wins where both fit.
 DATE_FORMATS = (
     "yyyy-M-d",
@@ -24,9 +26,8 @@ DATE_FORMATS = (
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
 YEAR_PATTERN = r"(?!0000)\d{4}"
-HOUR_PATTERN = r"(?:[01]?\d|2[0-3])"
-SIXTIETHS_PATTERN = r"[0-5]?\d"
 
+_CASTABLE_FORMAT = "yyyy-M-d"
 _FIELD_PATTERNS = {
     "yyyy": f"({YEAR_PATTERN})",
     "MMMM": "((?i)" + "|".join(f"{name}|{name[:3]}" for name in MONTH_NAMES) + ")",
@@ -34,9 +35,9 @@ _FIELD_PATTERNS = {
     "M": r"(\d\d?)",
     "dd": r"(\d\d)",
     "d": r"(\d\d?)",
-    "H": HOUR_PATTERN,
-    "m": SIXTIETHS_PATTERN,
-    "s": SIXTIETHS_PATTERN,
+    "H": r"(?:[01]?\d|2[0-3])",
+    "m": r"[0-5]?\d",
+    "s": r"[0-5]?\d",
 }
 
 
@@ -50,7 +51,10 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     this throws no exception per miss and does not depend on the session's time zone.
     """
     text = F.trim(text)
-    return F.coalesce(*[_read_any(text, group) for group in _unambiguous_groups(formats)])
+    readings = [_as_year_month_day(text, group) for group in _unambiguous_groups(formats)]
+    if formats[0] == _CASTABLE_FORMAT:
+        readings.insert(0, F.when(matches_wholly(text, _shape(_CASTABLE_FORMAT)), text))
+    return F.coalesce(*[reading.try_cast("date") for reading in readings])
 
 
 def _shape(date_format: str) -> str:
@@ -73,7 +77,8 @@ def _unambiguous_groups(formats: Sequence[str]) -> list[list[str]]:
     return list(groups.values())
 
 
-def _read_any(text: Column, formats: Sequence[str]) -> Column:
+def _as_year_month_day(text: Column, formats: Sequence[str]) -> Column:
+    """The text rewritten from whichever of the formats it fits; null if it fits none."""
     fields = [field[0] for date_format in formats for field in re.findall("y+|M+|d+", date_format)]
 
     def captured(letter: str) -> str:
@@ -81,12 +86,9 @@ def _read_any(text: Column, formats: Sequence[str]) -> Column:
         return "".join(f"${number}" for number, field in enumerate(fields, 1) if field == letter)
 
     month = _named_month(text) if "MMMM" in formats[0] else F.lit(captured("M"))
-    rewritten = F.regexp_replace(
-        text,
-        F.lit(rf"\A(?:{'|'.join(map(_shape, formats))}|(?s:.*))\z"),
-        F.concat(F.lit(f"{captured('y')}-"), month, F.lit(f"-{captured('d')}")),
-    )
-    return F.rtrim(rewritten, F.lit("-")).try_cast("date")
+    pattern = rf"\A(?:{'|'.join(map(_shape, formats))})\z"
+    template = F.concat(F.lit(f"{captured('y')}-"), month, F.lit(f"-{captured('d')}"))
+    return F.when(text.rlike(pattern), F.rtrim(F.regexp_replace(text, pattern, template), F.lit("-")))
 
 
 def _named_month(text: Column) -> Column:

@@ -45,7 +45,8 @@ def parse_staff_count(text: Column, strict: bool = False) -> Column:
 
 def parse_card_number(text: Column) -> Column:
     """Up to 19 digits with ``?`` marks removed. They stay text, which keeps leading zeros."""
-    return F.regexp_substr(F.trim(F.replace(text, F.lit("?"))), F.lit(r"\A\d{1,19}\z"))
+    digits = F.trim(F.replace(text, F.lit("?")))
+    return F.when(matches_wholly(digits, r"\d{1,19}"), digits)
 
 
 def is_weight(text: Column) -> Column:
@@ -73,7 +74,7 @@ def sum_money(amount: Column | str = "revenue") -> Column:
 def divide_money(amount: Column, divisor: Column) -> Column:
     """A quotient to two places, halves away from zero; null when dividing by zero.
 
-    Decimal division would already round to six places, and rounding twice can be a cent off, so
+    A decimal quotient is already rounded to six places, and doing that twice can be a cent off, so
     the last cent is decided from the exact remainder.
     """
     cents = amount * 100

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.functions.cells import matches_wholly
-from tillstar.functions.dates import HOUR_PATTERN, SIXTIETHS_PATTERN, YEAR_PATTERN
+from tillstar.functions.dates import YEAR_PATTERN
 from tillstar.functions.numbers import whole_quotient
 
 MICROS_PER_SECOND = 1_000_000
@@ -17,7 +17,7 @@ MICROS_PER_SECOND = 1_000_000
 # The layout of a duration in the sale-gap report. Its readers expect the uneven spacing.
 DURATION_LAYOUT = '"hours": %d, "minutes": %d , "seconds": %d , "milliseconds": %d'
 
-_TIMESTAMP = rf"{YEAR_PATTERN}-\d\d?-\d\d? {HOUR_PATTERN}:{SIXTIETHS_PATTERN}:{SIXTIETHS_PATTERN}"
+_TIMESTAMP = rf"{YEAR_PATTERN}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
 
 
 def timestamp_from_parts(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.cleaning.rules import cells_of
 from tillstar.functions.numbers import is_weight
-from tillstar.operators.joins import look_up
+from tillstar.operators.joins import HotKeys, look_up, with_group_totals
 from tillstar.sources.locations import Location, read_input
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 
 def predict_product_category(spark: SparkSession, landed: Location, hold_out_every: int = 5) -> DataFrame:
@@ -26,8 +26,10 @@ def predict_product_category(spark: SparkSession, landed: Location, hold_out_eve
     is_example = F.isnotnull("category") & (F.col("row_index") % hold_out_every != 0)
     examples, unknown = products.where(is_example), products.where(~is_example)
     commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").select("category").limit(1)
-    predicted = look_up(unknown, classify_names(unknown, learn_word_evidence(examples)), "name")
-    return predicted.select("row_index", "category", F.coalesce("predicted_category", commonest.scalar()).alias("predicted_category"))
+    by_name = classify_names(unknown, learn_word_evidence(examples))
+    predicted = look_up(unknown, by_name, "name", "left", HotKeys(unknown, "name"))
+    prediction = F.coalesce("predicted_category", commonest.scalar())
+    return predicted.select("row_index", "category", prediction.alias("predicted_category"))
 
 
 def learn_word_evidence(examples: DataFrame) -> DataFrame:
@@ -36,19 +38,21 @@ def learn_word_evidence(examples: DataFrame) -> DataFrame:
     The ``evidence`` is minus the logarithm of the chance that the word misleads, smoothed so that
     a rare word is trusted less. Summing it over a name's words is a noisy-or of their votes.
     """
-    counts = checkpoint(_words(examples).groupBy("word", "category").agg(F.count("*").alias("together")))
-    totals = counts.groupBy("word").agg(F.sum("together").alias("seen"))
+    counts = materialize(_words(examples).groupBy("word", "category").agg(F.count("*").alias("together")))
+    counts = with_group_totals(counts, "word", F.sum("together").alias("seen"))
     evidence = -F.log1p(-F.col("together") / (F.col("seen") + 2))
     # Decimals add up to the same total in any order, so ties break the same way in every run.
-    return look_up(counts, totals, "word", "inner").select("word", "category", evidence.cast("decimal(12,8)").alias("evidence"))
+    return counts.select("word", "category", evidence.cast("decimal(12,8)").alias("evidence"))
 
 
 def classify_names(products: DataFrame, word_evidence: DataFrame) -> DataFrame:
     """The ``predicted_category`` of each distinct ``name`` that holds a known word."""
-    votes = _words(products.select("name").distinct()).join(word_evidence, "word")
+    words = _words(products.select("name").distinct())
+    votes = look_up(words, word_evidence, "word", "inner", HotKeys(_words(products), "word"))
     scores = votes.groupBy("name", "category").agg(F.sum("evidence").alias("score"))
     return scores.groupBy("name").agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
 
 
 def _words(products: DataFrame) -> DataFrame:
-    return products.withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all("name", F.lit(r"[\p{L}\p{N}]+"), 0))))
+    words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{N}]+"), 0)
+    return products.withColumn("word", F.explode(F.array_distinct(words)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 SERIES = ["store_country", "category"]
 
@@ -13,7 +13,9 @@ SERIES = ["store_country", "category"]
 OUTLIER_FACTOR = 10
 
 
-def forecast_category_demand(spark: SparkSession, source: StarSource, year: int = 2024, history_years: int = 9) -> DataFrame:
+def forecast_category_demand(
+    spark: SparkSession, source: StarSource, year: int = 2024, history_years: int = 9
+) -> DataFrame:
     """Each month of ``year`` for every series with orders in the years before: actual and forecast units.
 
     A single series is too noisy to show a shape. So all series together give one shape, a linear
@@ -21,7 +23,7 @@ def forecast_category_demand(spark: SparkSession, source: StarSource, year: int
     uses nothing from ``year`` or later.
     """
     lines = Star.open(spark, source).order_lines("sale_time", "store_country", "category")
-    monthly = checkpoint(
+    monthly = materialize(
         lines.where(F.year("sale_time").between(year - history_years, year))
         .groupBy(*SERIES, F.year("sale_time").alias("year"), F.month("sale_time").alias("month"))
         .agg(F.zeroifnull(F.sum("product_quantity")).alias("units"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import look_up
+from tillstar.operators.joins import HotKeys, look_up, with_group_totals
 from tillstar.operators.ordering import OrderedRows
 from tillstar.operators.rows import count_out
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 # A buyer's taste starts out as this many purchases spread like everybody's.
 PRIOR_PURCHASES = 2
@@ -25,14 +25,13 @@ def recommend_products(spark: SparkSession, source: StarSource, year: int = 2024
     """
     lines = Star.open(spark, source).order_lines("user_uuid", "sale_time", "category")
     bought = lines.where((F.col("product_quantity") > 0) & (F.year("sale_time") < year))
-    owned = checkpoint(bought.select("user_uuid", "category", "product_code").distinct())
+    owned = materialize(bought.select("user_uuid", "category", "product_code").distinct())
     # Each purchase counts on its category's shelf and on the shelf of everything, whose category is null.
     shelves = F.array(F.struct("category"), F.struct(F.lit(None).alias("category")))
     shelved = owned.withColumn("shelf", F.explode(shelves))
 
-    tastes = shelved.groupBy("user_uuid", "shelf").agg(F.count("*").alias("owned"))
-    wanted = count_out(tastes.withColumn("depth", F.col("owned") + k), "depth", "rank")
-    candidates = wanted.join(_ranked_shelves(shelved), ["shelf", "rank"]).join(owned, ["user_uuid", "product_code"], "anti")
+    tastes = materialize(shelved.groupBy("user_uuid", "shelf").agg(F.count("*").alias("owned")))
+    candidates = _leaders(tastes, _ranked_shelves(shelved), k).join(owned, ["user_uuid", "product_code"], "anti")
 
     on_own_shelf = F.when(F.isnotnull("shelf.category"), F.col("owned")).otherwise(0)
     weight = on_own_shelf * F.col("shelf_share") + PRIOR_PURCHASES * F.col("buyers") / max(owned.count(), 1)
@@ -40,15 +39,27 @@ def recommend_products(spark: SparkSession, source: StarSource, year: int = 2024
     best_first = Window.partitionBy("user_uuid").orderBy(F.desc("weight"), "product_code")
     best = weighted.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
 
-    totals = owned.groupBy("user_uuid").agg((F.count("*") + PRIOR_PURCHASES).alias("total_weight"))
-    score = F.col("weight") / F.col("total_weight")
+    totals = tastes.where(F.isnull("shelf.category"))
+    score = F.col("weight") / (F.col("owned") + PRIOR_PURCHASES)
     return best.join(totals, "user_uuid").select("user_uuid", "position", "product_code", score.alias("score"))
 
 
 def _ranked_shelves(shelved: DataFrame) -> DataFrame:
-    """Each shelf's products with their ``buyers``, their ``rank`` by that from 0, and their ``shelf_share``."""
-    products = shelved.groupBy("shelf", "product_code").agg(F.count("*").alias("buyers"))
+    """The product in each ``place``, a shelf and a rank by ``buyers`` from 0, with its ``shelf_share``."""
+    products = materialize(shelved.groupBy("shelf", "product_code").agg(F.count("*").alias("buyers")))
+    products = with_group_totals(products, "shelf", F.sum("buyers").alias("shelf_buyers"))
     ordered = OrderedRows.of(products, [F.desc("buyers"), "product_code"], ["shelf"])
-    totals = ordered.rows.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    ranked = look_up(ordered.with_running_totals({"rank": F.lit(1)}).rows, totals, "shelf", "inner")
-    return ranked.withColumns({"rank": F.col("rank") - 1, "shelf_share": F.col("buyers") / F.col("shelf_buyers")})
+    return ordered.with_running_totals({"number": F.lit(1)}).rows.select(
+        F.struct("shelf", (F.col("number") - 1).alias("rank")).alias("place"),
+        "product_code",
+        "buyers",
+        (F.col("buyers") / F.col("shelf_buyers")).alias("shelf_share"),
+    )
+
+
+def _leaders(tastes: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """For each buyer and shelf, as many leading products as they own of it and ``k`` more."""
+    wanted = count_out(tastes.withColumn("depth", F.col("owned") + k), "depth", "rank")
+    wanted = wanted.withColumn("place", F.struct("shelf", "rank"))
+    # Everybody asks for the first few places.
+    return look_up(wanted, ranked, "place", "inner", HotKeys(wanted, "place", ["user_uuid"]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 DAYS_PER_YEAR = 365.25
 
@@ -19,7 +19,7 @@ def predict_repeat_purchase(spark: SparkSession, source: StarSource, year: int =
     A logistic regression learns the same question one year earlier, so nothing from ``year`` or
     later affects a probability. One pass over the sales describes each buyer at both dates.
     """
-    buyers = checkpoint(
+    buyers = materialize(
         Star.open(spark, source)
         .sales_by("user_uuid")
         .groupBy("user_uuid")
@@ -31,7 +31,10 @@ def predict_repeat_purchase(spark: SparkSession, source: StarSource, year: int =
         )
         .where(F.isnotnull("habits"))
     )
-    examples = buyers.where(F.isnotnull("earlier_habits")).select(array_to_vector(F.col("earlier_habits")).alias("features"), "label")
+    earlier_habits = F.col("earlier_habits")
+    examples = buyers.where(earlier_habits.isNotNull()).select(
+        array_to_vector(earlier_habits).alias("features"), "label"
+    )
     seen, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < seen:
         # The penalty fades as examples accumulate, like a fixed prior on the coefficients.

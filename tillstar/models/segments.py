@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import AS_OF, customer_measures
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint, in_parallel
+from tillstar.workspace import in_parallel, materialize
 
 CELLS_PER_DEVIATION = 20
 RESTARTS = 3
 
 
-def segment_customers(spark: SparkSession, source: StarSource, segments: int = 5, as_of: date = AS_OF, seed: int = 0) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, source: StarSource, segments: int = 5, as_of: date = AS_OF, seed: int = 0
+) -> DataFrame:
     """Every customer's recency, frequency and spending, and the ``segment`` learned from them.
 
     Customers are compared by the standardised logarithms of the three figures. They are first
     counted into the cells of a fine grid, so the iterations cost the same for any number of
     customers. The best of a few restarts then labels every customer.
     """
-    customers = checkpoint(customer_measures(Star.open(spark, source), as_of))
+    customers = materialize(customer_measures(Star.open(spark, source), as_of))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     axes = _standardised_axes(customers)
@@ -40,7 +42,7 @@ def _grid_cells(customers: DataFrame, axes: list[Column]) -> DataFrame:
     cells = customers.groupBy([F.floor(axis * CELLS_PER_DEVIATION) for axis in axes]).agg(
         array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("customers")
     )
-    return checkpoint(cells.select("features", "customers"))
+    return materialize(cells.select("features", "customers"))
 
 
 def _best_fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:

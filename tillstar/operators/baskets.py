@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import look_up, tiled_join
-from tillstar.workspace import checkpoint
+from tillstar.operators.joins import HotKeys, look_up, tiled_join, with_group_totals
+from tillstar.workspace import materialize
 
 GIANT_SIZE = 256
 MAX_GIANTS = 16
@@ -20,13 +20,13 @@ class Baskets:
     of them hold it, so two items share as many giants as their masks share bits.
 
     ``members`` has one row per ``basket`` and ``item``, with the basket's ``size`` and its ``giant``
-    bit or 0. ``items`` has one row per ``item``, with its number of ``baskets`` and its mask.
+    bit or 0. ``items`` has one row per ``item``, with its mask, its number of ``baskets`` and its
+    ``partners``, the number of other items in those, counted once per basket.
     """
 
     def __init__(self, lines: DataFrame, giant_size: int = GIANT_SIZE):
-        members = lines.select("basket", "item").distinct()
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        members = checkpoint(look_up(members, sizes, "basket", "inner"))
+        members = materialize(lines.select("basket", "item").distinct())
+        members = materialize(with_group_totals(members, "basket", F.count("*").alias("size")))
 
         # There are fewer different sizes than the square root of twice the rows.
         rows_by_size = dict(members.groupBy("size").count().collect())
@@ -36,8 +36,12 @@ class Baskets:
 
         bits = [F.when(F.col("basket") == basket, 1 << rank) for rank, basket in enumerate(giants)]
         self.members = members.withColumn("giant", F.coalesce(*bits, F.lit(0)))
-        self.items = checkpoint(
-            self.members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("giant").alias("giants"))
+        self.items = materialize(
+            self.members.groupBy("item").agg(
+                F.count("*").alias("baskets"),
+                F.sum(F.col("size") - 1).alias("partners"),
+                F.bit_or("giant").alias("giants"),
+            )
         )
 
     def pairs(self, min_baskets: int) -> DataFrame:
@@ -48,7 +52,7 @@ class Baskets:
         ``min_baskets - 1`` largest, so it is enough to look for new pairs in those.
         """
         frequent = self.items.where(F.col("baskets") >= min_baskets)
-        members = look_up(self.members, frequent, "item", "inner")
+        members = look_up(self.members, frequent, "item", "inner", HotKeys(self.members, "item"))
         larger_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("giant") - 1))
         listed = members.where((F.col("giant") == 0) | (larger_giants >= min_baskets - 1))
         counted = self._with_item_facts(_ordinary_pair_counts(listed))

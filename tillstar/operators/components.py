@@ -7,14 +7,13 @@ connected and never add edges, and long chains shorten geometrically.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import look_up
-from tillstar.workspace import checkpoint
+from tillstar.operators.joins import HotKeys, look_up, with_group_totals
+from tillstar.workspace import materialize
 
 
 def link_through_tokens(holders: DataFrame) -> DataFrame:
     """Edges from each ``node`` to the smallest node with the same ``token``: linear, unlike all pairs."""
-    smallest = holders.groupBy("token").agg(F.min("node").alias("other"))
-    return look_up(holders, smallest, "token", "inner").select("node", "other")
+    return with_group_totals(holders, "token", F.min("node").alias("other")).select("node", "other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,13 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
     )
-    edges = checkpoint(downward.distinct())
+    edges = materialize(downward.distinct())
     while True:
-        nodes = checkpoint(_neighbourhoods(edges))
+        nodes = materialize(_neighbourhoods(edges))
         # In a forest of stars, a node with a smaller neighbour has no other neighbour.
         if nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.select("node", F.col("parent").alias("component"))
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges, nodes))))
+        edges = materialize(_small_star(materialize(_large_star(edges, nodes))))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -42,13 +41,13 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest one."""
-    handed = look_up(edges, nodes.select(F.col("node").alias("parent"), "smallest"), "parent", "inner")
+    parents = nodes.select(F.col("node").alias("parent"), "smallest")
+    handed = look_up(edges, parents, "parent", "inner", HotKeys(edges, "parent"))
     return handed.select("node", F.col("smallest").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours to its smallest one, and stays linked to that."""
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    handed = look_up(edges, smallest, "node", "inner")
+    handed = with_group_totals(edges, "node", F.min("parent").alias("smallest"))
     return handed.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()

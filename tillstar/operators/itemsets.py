@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.rows import union_by_name
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
@@ -19,17 +19,17 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
     items = F.when(a_is_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
     pairs = baskets.pairs(min_baskets).select(items.alias("items"), F.col("pair_baskets").alias("basket_count"))
-    levels = [checkpoint(pairs)]
+    levels = [materialize(pairs)]
     single_items = baskets.members.select("basket", "size", F.array("item").alias("items"))
 
     for size in range(3, max_size + 1):
-        candidates = checkpoint(_candidates(levels[-1], pairs=levels[0]))
+        candidates = materialize(_candidates(levels[-1], pairs=levels[0]))
         if candidates.isEmpty():
             break
         if size == 3:
             stems = candidates.select(_without_last(F.col("items")).alias("items"), F.col("items")[1].alias("item"))
             occurrences = _extended(single_items, stems.distinct(), baskets, size)
-        occurrences = checkpoint(_extended(occurrences, candidates, baskets, size))
+        occurrences = materialize(_extended(occurrences, candidates, baskets, size))
         counts = occurrences.groupBy("items").agg(F.count("*").alias("basket_count"))
         levels.append(counts.where(F.col("basket_count") >= min_baskets))
 

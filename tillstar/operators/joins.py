@@ -1,39 +1,94 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import whole_quotient
 from tillstar.functions.times import seconds_between
+from tillstar.workspace import shuffle_tasks
 
+PROBE_FRACTION = 0.01
+MIN_SIGHTINGS = 5
+MAX_HOT_KEYS = 1000
+MIN_SALTS = 128
 TILE_SIDE = 256
 PERIODS_PER_SLOT = 8
 
+_SALT = "_salt"
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join many facts to one dimension row per key, in a form whose hot keys Spark can split.
 
-    Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution splits
-    an oversized partition of facts across tasks, but only if both sides come straight from a
-    shuffle and nothing later relies on the join's partitioning. A dimension that was just grouped
-    by the key would break that, so the key passes through an expression that returns it unchanged.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key, null included, that hold more of ``rows`` than half a task's fair share.
+
+    They are looked for only when a join has to shuffle, and only once, in a sample of ``rows``,
+    which should be cheap to read. The sample steers where rows are sent and never changes a result.
+    A hot key's rows are spread by the columns ``spread_by``, or else by all their columns. Unlike a
+    random salt, that sends a row to the same place when a lost task is run again.
+    """
+
+    rows: DataFrame
+    key: str
+    spread_by: Sequence[str] = ()
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        probe = self.rows.select(F.xxhash64(self.key).alias("hash")).sample(PROBE_FRACTION, seed=0)
+        counts = probe.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+        sightings = dict(counts.collect())
+        enough = max(MIN_SIGHTINGS, sightings.pop(None, 0) / (2 * shuffle_tasks(probe.sparkSession)))
+        return [key_hash for key_hash, count in sightings.items() if count >= enough]
+
+
+def is_broadcast_sized(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def look_up(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join many facts to the one or few dimension rows of their key, without overloading a task.
+
+    Spark broadcasts a dimension that is small enough. Otherwise the facts of the ``hot`` keys are
+    salted over all tasks, each of which gets a copy of those keys' dimension rows.
+
+    Lesser skew is left to adaptive execution. That can only split a partition if both sides come
+    straight from a shuffle and nothing later relies on the join's partitioning, so the key passes
+    through an expression that returns it unchanged but hides how it is partitioned.
     """
     same_key = F.greatest(key, key)
-    return facts.join(dimension.withColumn(key, same_key), key, how).withColumn(key, same_key)
+    facts, dimension, keys = _salted(facts, dimension.withColumn(key, same_key), key, hot)
+    return facts.join(dimension, keys, how).drop(_SALT).withColumn(key, same_key)
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and the columns to join them on."""
+    if hot is None or is_broadcast_sized(dimension) or not hot.hashes:
+        return facts, dimension, [key]
+    is_hot, salts = F.xxhash64(key).isin(hot.hashes), max(MIN_SALTS, shuffle_tasks(facts.sparkSession))
+    own_salt = F.pmod(F.hash(*(hot.spread_by or facts.columns)), F.lit(salts))
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        facts.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0)),
+        dimension.withColumn(_SALT, F.explode(all_salts)),
+        [key, _SALT],
+    )
 
 
-def with_unmatched_keys(facts: DataFrame, known_keys: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """Add the sorted names of the key columns whose non-null value is not among the known keys.
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates over all rows with the same non-null key.
 
-    ``known_keys`` maps each key column to a table that holds every known value once.
+    A window would do that by gathering each group in one task. ``rows`` should be cheap to read.
     """
-    flagged = facts
-    for key, known in known_keys.items():
-        flagged = look_up(flagged, known.select(key, F.lit(True).alias(f"_has_{key}")), key)
-    unmatched = [F.when(F.isnotnull(key) & F.isnull(f"_has_{key}"), key) for key in sorted(known_keys)]
-    return flagged.select(*facts.columns, F.nullif(F.concat_ws(",", *unmatched), F.lit("")).alias(output))
+    return look_up(rows, rows.groupBy(key).agg(*totals), key, "inner", HotKeys(rows, key))
 
 
 def tiled_join(
@@ -63,32 +118,28 @@ def tiled_join(
     return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
 
 
-def as_of_join(events: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
+def as_of_join(events: DataFrame, periods: DataFrame, key: str, time: str, hot: HotKeys | None = None) -> DataFrame:
     """Give each event the columns of its key's period in force at ``time``, or nulls if there is none.
 
     A key's periods do not overlap. Each runs from ``valid_from`` to just before ``valid_to``, which
     is null for an open end. Each key's history is cut into slots of a few periods, so a busy key's
-    events are not compared with all of its many periods. ``periods`` is read three times.
+    events are not compared with all of its many periods. ``periods`` should be cheap to read.
     """
     first, last = F.min("valid_from"), F.max("valid_from")
-    slot_seconds = whole_quotient(seconds_between(first, last) * PERIODS_PER_SLOT, F.count("*")) + 1
-    grids = periods.groupBy(key).agg(first.alias("_first"), last.alias("_last"), slot_seconds.alias("_width"))
+    width = whole_quotient(seconds_between(first, last) * PERIODS_PER_SLOT, F.count("*")) + 1
+    grid = {"_first": first, "_last": last, "_width": width}
+    grids = periods.groupBy(key).agg(*[measure.alias(name) for name, measure in grid.items()])
 
     def slot(instant: str) -> Column:
         return whole_quotient(seconds_between(F.col("_first"), F.least(instant, "_last")), F.col("_width"))
 
-    grid_columns = ("_first", "_last", "_width")
-    slotted_events = look_up(events, grids, key).withColumn("_slot", slot(time)).drop(*grid_columns)
-    slotted_periods = (
-        look_up(periods, grids, key, "inner")
-        .withColumn("_period_slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to"))))
-        .withColumnRenamed(key, "_period_key")
-        .drop(*grid_columns)
-    )
-    in_force = (
-        (F.col(key) == F.col("_period_key"))
-        & (F.col("_slot") == F.col("_period_slot"))
-        & (F.col("valid_from") <= F.col(time))
-        & (F.isnull("valid_to") | (F.col(time) < F.col("valid_to")))
-    )
-    return slotted_events.join(slotted_periods, in_force, "left").drop("_slot", "_period_key", "_period_slot")
+    events = look_up(events, grids, key, "left", hot).withColumn("_slot", slot(time))
+    periods = look_up(periods, grids, key, "inner", HotKeys(periods, key))
+    periods = periods.withColumn("_slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to"))))
+    events, periods, keys = _salted(events.drop(*grid), periods.drop(*grid), key, hot)
+
+    renamed = {name: f"_period_{name}" for name in [*keys, "_slot"]}
+    same_slot = [F.col(name) == F.col(counterpart) for name, counterpart in renamed.items()]
+    in_force = [F.col("valid_from") <= F.col(time), F.isnull("valid_to") | (F.col(time) < F.col("valid_to"))]
+    joined = events.join(periods.withColumnsRenamed(renamed), same_slot + in_force, "left")
+    return joined.drop(_SALT, "_slot", *renamed.values())

@@ -6,8 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import look_up
-from tillstar.workspace import checkpoint, shuffle_tasks
+from tillstar.operators.joins import HotKeys, look_up
+from tillstar.workspace import materialize, shuffle_tasks
 
 _SLICE = "_slice"
 
@@ -28,9 +28,9 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> "OrderedRows":
-        """Slice ``rows``. The cuts come from a sample, so a checkpoint fixes them for all later reads."""
+        """Slice ``rows``. The cuts come from a sample, so the slices are stored to fix them."""
         ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *group_by, *order_by)
-        return cls(checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())), order_by, group_by)
+        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), order_by, group_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -95,8 +95,9 @@ def count_ahead(rows: DataFrame, value: str, group_by: Sequence[str], descending
 
 def with_rank(rows: DataFrame, value: str, group_by: Sequence[str], output: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater value; null where the value is."""
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     standing = F.struct(*group_by, value).alias("_standing")
     counted = count_ahead(rows.where(F.isnotnull(value)), value, group_by, descending=True)
     ranks = counted.select(standing, (F.col("ahead") + 1).cast("int").alias(output))
-    return look_up(rows.select("*", standing), ranks, "_standing").drop("_standing")
+    placed = rows.select("*", standing)
+    return look_up(placed, ranks, "_standing", "left", HotKeys(placed, "_standing")).drop("_standing")

@@ -4,41 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.joins import look_up
-from tillstar.workspace import checkpoint
+from tillstar.operators.joins import HotKeys, look_up
+from tillstar.workspace import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+LINKS_PER_CHUNK = 1024
+_ITERATIONS_PER_PLAN = 5
 
 
 def co_occurrence_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item`` that shares a basket, with its ``neighbours`` and its ``score``. Scores add up to 1.
 
     Ordinary baskets pass scores along explicit links. A giant basket needs none: each of its items
-    receives what all of them send, less its own contribution.
+    receives what all of them send, less its own contribution. Items are numbered, and each one's
+    links are packed into chunks, so an iteration joins few rows and a hub's links are shared out.
     """
-    pairs = checkpoint(baskets.ordinary_pairs())
-    nodes = checkpoint(
-        baskets.members.where(F.col("size") > 1)
-        .groupBy("item")
-        .agg(F.sum(F.col("size") - 1).alias("total_weight"), F.bit_or("giant").alias("giants"))
+    pairs = materialize(baskets.ordinary_pairs())
+    nodes = materialize(
+        baskets.items.where(F.col("partners") > 0).withColumns(
+            {"node": F.monotonically_increasing_id(), "chunks": F.ceil(F.col("partners") / LINKS_PER_CHUNK)}
+        )
     )
-    links = checkpoint(_links(pairs, nodes))
+    links = materialize(_link_chunks(pairs, nodes))
     even_share = 1 / max(nodes.count(), 1)
 
-    scores = nodes.select("item", F.lit(even_share).alias("score"))
+    scores = nodes.select("node", "chunks", F.lit(even_share).alias("score"))
+    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+    amount = (F.col("score") * F.col("link.share")).alias("amount")
+    new_score = ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
     for done in range(1, iterations + 1):
-        sent = look_up(links, scores, "item", "inner")
-        received = sent.select(F.col("target").alias("item"), (F.col("score") * F.col("share")).alias("amount"))
+        senders = links.join(scores.select("node", "score", chunk).hint("shuffle_hash"), ["node", "chunk"])
+        received = senders.withColumn("link", F.explode("links")).select("link.node", "link.chunks", amount)
         if baskets.giant_count:
             received = received.unionByName(_received_through_giants(nodes, scores, baskets.giant_count))
-        scores = received.groupBy("item").agg(((1 - damping) * even_share + damping * F.sum("amount")).alias("score"))
-        if baskets.giant_count or done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return baskets.neighbour_counts(pairs).join(scores, "item")
+        scores = received.groupBy("node", "chunks").agg(new_score)
+        if baskets.giant_count or done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return baskets.neighbour_counts(pairs).join(nodes.join(scores, "node").select("item", "score"), "item")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of each item's score that goes to a ``target``. Negative loops undo self-payments."""
+def _link_chunks(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per ``node`` and ``chunk``, some ``links``: a receiving node and its ``share`` of the sender's score.
+
+    Negative loops take back what an item sends to itself through giant baskets.
+    """
     both_ways = pairs.select(
         F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "target"),
         F.col("ordinary_baskets").alias("weight"),
@@ -46,13 +54,18 @@ def _links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     loops = nodes.where(F.col("giants") != 0).select(
         "item", F.col("item").alias("target"), (-F.bit_count("giants")).alias("weight")
     )
-    weighted = look_up(both_ways.unionByName(loops), nodes, "item", "inner")
-    return weighted.select("item", "target", (F.col("weight") / F.col("total_weight")).alias("share"))
+    receivers = nodes.select(F.col("item").alias("target"), F.struct("node", "chunks").alias("receiver"))
+    addressed = look_up(both_ways.unionByName(loops), receivers, "target", "inner", HotKeys(both_ways, "target"))
+    sent = look_up(addressed, nodes, "item", "inner", HotKeys(both_ways, "item"))
+    link = F.col("receiver").withField("share", F.col("weight") / F.col("partners"))
+    chunk = F.pmod(F.xxhash64("target"), "chunks").alias("chunk")
+    return sent.groupBy("node", chunk).agg(F.collect_list(link).alias("links"))
 
 
 def _received_through_giants(nodes: DataFrame, scores: DataFrame, giant_count: int) -> DataFrame:
     members = nodes.where(F.col("giants") != 0)
     holds = [F.getbit("giants", F.lit(bit)) for bit in range(giant_count)]
-    sent = F.col("score") / F.col("total_weight")
-    pools = members.join(scores, "item").agg(*[F.sum(held * sent) for held in holds]).first()
-    return members.select("item", sum(held * pool for held, pool in zip(holds, pools, strict=True)).alias("amount"))
+    sent = F.col("score") / F.col("partners")
+    pools = members.join(scores, "node").agg(*[F.sum(held * sent) for held in holds]).first()
+    amount = sum(held * pool for held, pool in zip(holds, pools, strict=True))
+    return members.select("node", "chunks", amount.alias("amount"))

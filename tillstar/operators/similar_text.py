@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import whole_quotient
-from tillstar.operators.joins import look_up, tiled_join
+from tillstar.operators.joins import HotKeys, look_up, tiled_join
 from tillstar.operators.rows import union_by_name
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 CROWDED = 32
 
@@ -24,12 +24,12 @@ def similar_pairs(rows: DataFrame, max_edits: int, crowded: int = CROWDED) -> Da
     Rows have a unique ``id``. The result has ``id_a`` < ``id_b``, their ``group`` and their ``edits``.
     A block is refined while both its sides exceed ``crowded`` texts, which only affects speed.
     """
-    rows = checkpoint(rows.select("id", F.struct("group", "text").alias("entry")))
-    entries = checkpoint(rows.groupBy("entry").agg(F.count("*").alias("copies")))
+    rows = materialize(rows.select("id", F.struct("group", "text").alias("entry")))
+    entries = materialize(rows.groupBy("entry").agg(F.count("*").alias("copies")))
     identical = entries.where(F.col("copies") > 1).select(
         *_as_side("a"), *_as_side("b"), F.lit(0).alias("edits")
     )
-    matches = checkpoint(_similar_entries(entries, max_edits, crowded).unionByName(identical))
+    matches = materialize(_similar_entries(entries, max_edits, crowded).unionByName(identical))
 
     def holders(side: str) -> DataFrame:
         return matches.join(rows.toDF(f"id_{side}", f"entry_{side}"), f"entry_{side}")
@@ -51,11 +51,11 @@ def _similar_entries(entries: DataFrame, max_edits: int, crowded: int) -> DataFr
     splittable = _longer_length() > max_edits
     too_full = (F.least("longer_count", "shorter_count") > crowded) & splittable
     while True:
-        blocks = checkpoint(_with_block_sizes(blocks))
+        blocks = materialize(_with_block_sizes(blocks))
         settled.append(blocks.where(~too_full))
         if blocks.where(too_full).isEmpty():
             break
-        blocks = _segment_blocks(blocks.where(too_full), max_edits)
+        blocks = materialize(_segment_blocks(blocks.where(too_full), max_edits))
 
     blocks, shared = union_by_name(*settled), ["block", "longer_count", "shorter_count"]
     longer = blocks.where("is_longer").select(*shared, "surplus", *_as_side("a"))
@@ -93,7 +93,7 @@ def _with_block_sizes(blocks: DataFrame) -> DataFrame:
         (F.min(fingerprint) != F.max(fingerprint)).alias("varied"),
     )
     useful = sizes.where(F.col("varied") & (F.least("longer_count", "shorter_count") > 0))
-    return look_up(blocks, useful.drop("varied"), "block", "inner")
+    return look_up(blocks, useful.drop("varied"), "block", "inner", HotKeys(blocks, "block"))
 
 
 def _segment_blocks(blocks: DataFrame, max_edits: int) -> DataFrame:

@@ -24,6 +24,10 @@ class StoragePath:
     def touch(self) -> None:
         self._file_system.create(self._path).close()
 
+    def discard_at_exit(self) -> None:
+        """Have the path removed when the application ends. Only for what this application wrote there."""
+        self._file_system.deleteOnExit(self._path)
+
     def rename_to(self, target: "StoragePath") -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.qualified()} to {target.qualified()}.")

@@ -11,7 +11,7 @@ from tillstar.reports import business
 from tillstar.schemas import FACT, MONEY
 from tillstar.sources.locations import Location, open_target
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint, in_parallel
+from tillstar.workspace import in_parallel, materialize
 
 
 class _Report(NamedTuple):
@@ -40,7 +40,7 @@ _COLUMNS_READ = {
     "dim_store_details": ["locality", "staff_numbers", "store_type", "country_code"],
     "dim_products": ["product_price"],
     "dim_date_times": ["sale_year", "sale_month", "sale_day", "time_of_day"],
-    FACT: ["date_uuid", "store_code", "product_code", "product_quantity"],
+    FACT: ["row_index", "date_uuid", "store_code", "product_code", "product_quantity"],
 }
 
 
@@ -57,7 +57,7 @@ def run_business_reports(spark: SparkSession, source: StarSource, target: Locati
         report = _REPORTS[name]
         # A report is a short sorted list. In one partition, the generated ids count its rows in order.
         listed = report.run(spark, star).coalesce(1)
-        rows = checkpoint(listed.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int")))
+        rows = materialize(listed.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int")))
         target.replace(report.present(rows.drop("position")), name)
         return rows.select(
             F.lit(name).alias("report"),

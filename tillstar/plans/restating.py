@@ -11,7 +11,7 @@ from tillstar.sinks.partitioned import KeyedTable, PartitionedTable
 from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, Location, open_target, read_input
 from tillstar.star import Star
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 
 def restate_monthly_revenue(spark: SparkSession, source: Location, target: FolderPath | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def restate_monthly_revenue(spark: SparkSession, source: Location, target: Folde
         sales = target.replace(_sale_totals(Star.open(spark, source)), "sales_before_restating")
         months.create(_by_month(_posting(sales, "sale_time", before=1, after=1)))
 
-    moved = checkpoint(target.read("sales_before_restating").join(_corrections(source, target), "date_uuid"))
+    moved = materialize(target.read("sales_before_restating").join(_corrections(source, target), "date_uuid"))
     stored = months.read()
     as_before = stored.withColumns({"rows_after": F.col("rows_before"), "revenue_after": F.col("revenue_before")})
     postings = union_by_name(
@@ -35,7 +35,7 @@ def restate_monthly_revenue(spark: SparkSession, source: Location, target: Folde
         _posting(moved, "sale_time", before=0, after=-1),
         _posting(moved, "corrected_time", before=0, after=1),
     )
-    restated = checkpoint(_by_month(postings))
+    restated = materialize(_by_month(postings))
     months.replace_partitions(restated.join(restated.subtract(stored).select("year"), "year", "semi"))
     return months.read().where(F.col("rows_before") + F.col("rows_after") > 0).drop("year")
 

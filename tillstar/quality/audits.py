@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillstar.functions.numbers import sum_money
-from tillstar.operators.joins import look_up
 from tillstar.operators.rows import union_by_name
-from tillstar.schemas import DIMENSIONS, LANDED
+from tillstar.schemas import LANDED
 from tillstar.sources.locations import Location, read_input
 from tillstar.star import Star, StarSource
 
@@ -44,21 +43,12 @@ def profile_raw_columns(spark: SparkSession, landed: Location) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, source: StarSource) -> DataFrame:
     """Orders, units and revenue by the dimensions that they match, which is why report totals differ."""
-    star = Star.open(spark, source)
-
-    def flagged(lines: DataFrame, dimension: str, flag: str, *attributes: str) -> DataFrame:
-        rows = star.current(dimension, *attributes).withColumn(flag, F.lit(True))
-        return look_up(lines, rows, DIMENSIONS[dimension].key).withColumn(flag, F.isnotnull(flag))
-
-    lines = (
-        star.orders.transform(flagged, "dim_store_details", "has_store")
-        .transform(flagged, "dim_products", "has_product", "product_price")
-        .transform(flagged, "dim_date_times", "has_date")
-    )
-    return lines.groupBy("has_date", "has_store", "has_product").agg(
+    flags = ["has_date", "has_store", "has_product"]
+    lines = Star.open(spark, source).order_lines(optional=[*flags, "revenue"])
+    return lines.groupBy([F.isnotnull(flag).alias(flag) for flag in flags]).agg(
         F.count("*").alias("order_rows"),
         F.zeroifnull(F.sum("product_quantity")).alias("units"),
-        sum_money(F.col("product_quantity") * F.col("product_price")).alias("revenue"),
+        sum_money().alias("revenue"),
     )
 
 

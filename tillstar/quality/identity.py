@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.components import connected_components, link_through_tokens
-from tillstar.operators.joins import look_up
+from tillstar.operators.joins import HotKeys, look_up, with_group_totals
 from tillstar.operators.similar_text import similar_pairs
 from tillstar.star import Star, StarSource
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 
 def match_duplicate_users(spark: SparkSession, source: StarSource, max_edits: int = 2) -> DataFrame:
@@ -29,18 +29,20 @@ def customer_identity_clusters(spark: SparkSession, source: StarSource) -> DataF
     A cluster is named after its smallest ``user_uuid``.
     """
     star = Star.open(spark, source)
-    users = checkpoint(star.current("dim_users", "email_address").withColumnRenamed("user_uuid", "node"))
+    users = materialize(star.current("dim_users", "email_address").withColumnRenamed("user_uuid", "node"))
 
     email = F.translate(F.trim("email_address"), ascii_uppercase, ascii_lowercase)
     by_email = users.where(F.col("email_address").contains("@")).select("node", email.alias("token"))
     payments = star.orders.select(F.col("user_uuid").alias("node"), F.col("card_number").alias("token"))
-    by_card = checkpoint(look_up(payments.dropna().distinct(), users.select("node"), "node", "inner"))
+    payments = materialize(payments.dropna().distinct())
+    by_card = materialize(look_up(payments, users.select("node"), "node", "inner", HotKeys(payments, "node")))
     components = connected_components(link_through_tokens(by_email).unionByName(link_through_tokens(by_card)))
 
-    sizes = components.groupBy(F.col("component").alias("cluster_id")).agg(F.count("*").alias("others"))
-    clustered = users.join(components, "node", "left").select(
-        F.col("node").alias("user_uuid"), F.coalesce("component", "node").alias("cluster_id")
-    )
-    return look_up(clustered, sizes, "cluster_id").select(
-        "user_uuid", "cluster_id", (F.zeroifnull("others") + 1).alias("cluster_size")
+    members = with_group_totals(components, "component", (F.count("*") + 1).alias("size"))
+    founders = components.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    clustered = members.unionByName(founders.withColumn("node", F.col("component")))
+    return users.join(clustered, "node", "left").select(
+        F.col("node").alias("user_uuid"),
+        F.coalesce("component", "node").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )

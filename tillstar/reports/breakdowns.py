@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import divide_money, ratio
 from tillstar.functions.retail import WEB_STORE_TYPE
-from tillstar.operators.joins import look_up
 from tillstar.operators.ranking import sort_rows, top_k, with_share_of_total
 from tillstar.schemas import DIMENSIONS
-from tillstar.star import Star, StarSource
+from tillstar.star import MATCH_FLAGS, Star, StarSource
 
 
 def physical_stores_in_country(spark: SparkSession, source: StarSource, country_code: str = "DE") -> DataFrame:
@@ -35,35 +34,31 @@ def products_by_price(spark: SparkSession, source: StarSource) -> DataFrame:
     return sort_rows(products, "product_price", ["product_code"])
 
 
-def _matched_orders(star: Star, **attributes: list[str]) -> DataFrame:
-    """The orders that have a row in each named dimension, with the given attributes of those rows."""
-    keys = [DIMENSIONS[dimension].key for dimension in attributes]
-    lines = star.orders
-    for key, (dimension, names) in zip(keys, attributes.items(), strict=True):
-        lines = look_up(lines, star.current(dimension, *names), key, "inner")
-    found = [name for names in attributes.values() for name in names]
-    return lines.select("row_index", *keys, "product_quantity", *found)
+def _matched_orders(star: Star, dimensions: list[str], attributes: list[str]) -> DataFrame:
+    """The orders that have a row in each of the dimensions, with their keys and some attributes."""
+    lines = star.order_lines(*[MATCH_FLAGS[name] for name in dimensions], optional=attributes)
+    return lines.select("row_index", *[DIMENSIONS[name].key for name in dimensions], "product_quantity", *attributes)
 
 
 def dated_orders(spark: SparkSession, source: StarSource) -> DataFrame:
     """The orders whose sale is in the time dimension, with its year, month and period as written."""
-    return _matched_orders(Star.open(spark, source), dim_date_times=["sale_year", "sale_month", "time_period"])
+    return _matched_orders(Star.open(spark, source), ["dim_date_times"], ["sale_year", "sale_month", "time_period"])
 
 
 def priced_orders(spark: SparkSession, source: StarSource) -> DataFrame:
     """The orders whose product is known, with its category and price."""
-    return _matched_orders(Star.open(spark, source), dim_products=["category", "product_price"])
+    return _matched_orders(Star.open(spark, source), ["dim_products"], ["category", "product_price"])
 
 
 def located_orders(spark: SparkSession, source: StarSource) -> DataFrame:
     """The orders whose store is known, with its type and country."""
-    return _matched_orders(Star.open(spark, source), dim_store_details=["store_type", "store_country"])
+    return _matched_orders(Star.open(spark, source), ["dim_store_details"], ["store_type", "store_country"])
 
 
 def reportable_orders(spark: SparkSession, source: StarSource) -> DataFrame:
     """The orders behind the store-type reports: those with a known store and a known product."""
-    star = Star.open(spark, source)
-    return _matched_orders(star, dim_store_details=["store_type", "store_country"], dim_products=["product_price"])
+    attributes = ["store_type", "store_country", "product_price"]
+    return _matched_orders(Star.open(spark, source), ["dim_store_details", "dim_products"], attributes)
 
 
 def order_counts_by_store(spark: SparkSession, source: StarSource) -> DataFrame:

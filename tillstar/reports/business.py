@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import duration_text, mean_micros
 from tillstar.operators.gaps import sale_spans, with_gap_totals
-from tillstar.operators.joins import look_up
 from tillstar.operators.ranking import sort_rows, top_k, with_share_of_total
-from tillstar.schemas import MONEY
 from tillstar.star import Star, StarSource
 
 
@@ -43,8 +41,7 @@ def sales_by_channel(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def revenue_by_store_type(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each store type's revenue and its percentage of the total; most first."""
-    star = Star.open(spark, source)
-    lines = _priced(star, star.order_lines("location", optional=["store_type"]))
+    lines = Star.open(spark, source).order_lines("has_store", "has_product", optional=["store_type", "revenue"])
     totals = lines.groupBy("store_type").agg(_total_sales())
     return sort_rows(with_share_of_total(totals, "total_sales", "percentage_total"), "total_sales", ["store_type"])
 
@@ -64,9 +61,8 @@ def staff_by_country(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def country_store_revenue(spark: SparkSession, source: StarSource, country_code: str = "DE") -> DataFrame:
     """Each store type's revenue in one country; least first."""
-    star = Star.open(spark, source)
-    lines = star.order_lines("store_country", optional=["store_type"]).where(F.col("store_country") == country_code)
-    totals = _priced(star, lines).groupBy("store_type").agg(_total_sales())
+    lines = Star.open(spark, source).order_lines("store_country", "has_product", optional=["store_type", "revenue"])
+    totals = lines.where(F.col("store_country") == country_code).groupBy("store_type").agg(_total_sales())
     report = totals.select("total_sales", "store_type", F.lit(country_code).alias("country_code"))
     return sort_rows(report, "total_sales", ["store_type"], descending=False)
 
@@ -103,13 +99,9 @@ def channel_totals(star: Star) -> DataFrame:
     return totals.select("number_of_sales", "product_quantity_count", "location")
 
 
-def _priced(star: Star, lines: DataFrame) -> DataFrame:
-    """The lines whose product is known, with its price, which may still be null."""
-    return look_up(lines, star.current("dim_products", "product_price"), "product_code", "inner")
-
-
 def _total_sales() -> Column:
-    return F.sum(F.col("product_quantity") * F.col("product_price")).cast(MONEY).alias("total_sales")
+    """The revenue of a group; null, not zero, if none of its orders has a known amount."""
+    return F.sum("revenue").alias("total_sales")
 
 
 def _sales_by_date_parts(star: Star, **parts: str) -> DataFrame:
@@ -118,7 +110,7 @@ def _sales_by_date_parts(star: Star, **parts: str) -> DataFrame:
     That dimension grows with the orders and cannot be broadcast. Summing per sale first shuffles
     each side once, by the same key, and leaves one row for even the largest sale.
     """
-    sales = _priced(star, star.orders).groupBy("date_uuid").agg(_total_sales())
+    sales = star.order_lines("has_product", optional=["revenue"]).groupBy("date_uuid").agg(_total_sales())
     dated = sales.join(star.current("dim_date_times", *parts.values()), "date_uuid")
     groups = [F.col(column).alias(name) for name, column in parts.items()]
     return dated.groupBy(*groups).agg(F.sum("total_sales").alias("total_sales")).select("total_sales", *parts)

@@ -1,6 +1,13 @@
 """The reports stated a second time, in plain DuckDB SQL, for the tests to compare with."""
 
-from tillstar.cleaning.sql import CLEAN_CARDS, CLEAN_ORDERS, CLEAN_SALE_TIMES, CLEAN_STORES, CLEAN_USERS, CONFORMED_PRODUCTS
+from tillstar.cleaning.sql import (
+    CLEAN_CARDS,
+    CLEAN_ORDERS,
+    CLEAN_SALE_TIMES,
+    CLEAN_STORES,
+    CLEAN_USERS,
+    CONFORMED_PRODUCTS,
+)
 
 
 def current(rows: str, key: str, order: str = "row_index DESC") -> str:
@@ -26,7 +33,9 @@ USERS = current(CLEAN_USERS, "user_uuid")
 CARDS = current(CLEAN_CARDS, "card_number")
 PRODUCTS = current(CONFORMED_PRODUCTS, "product_code")
 DATES = current(f"SELECT *, {SALE_TIME} AS sale_time FROM ({CLEAN_SALE_TIMES})", "date_uuid")
-STORES = current(f"SELECT *, if(store_type = 'Web Portal', 'Web', 'Offline') AS location FROM ({CLEAN_STORES})", "store_code")
+STORES = current(
+    f"SELECT *, if(store_type = 'Web Portal', 'Web', 'Offline') AS location FROM ({CLEAN_STORES})", "store_code"
+)
 
 _TOTAL_SALES = "sum(product_quantity * product_price) AS total_sales"
 

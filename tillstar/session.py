@@ -10,6 +10,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sorts where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, and the wide cleaners would otherwise become one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -53,10 +53,10 @@ class RunningSummary:
     Readers get the latest one, shaped by ``present``, as the table ``name``.
     """
 
-    def __init__(self, folder: Folder, name: str, schema: StructType, present: Callable[[DataFrame], DataFrame]):
+    def __init__(self, folder: Folder, name: str, schema: str, present: Callable[[DataFrame], DataFrame]):
         self.name = name
         self._folder = folder
-        self._versions = BatchedTable(folder, f"{name}_versions", schema)
+        self._versions = BatchedTable(folder, f"{name}_versions", StructType.fromDDL(schema))
         self._present = present
 
     def before(self, batch_id: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.paths import StoragePath
 from tillstar.sources.folder import Folder
-from tillstar.workspace import checkpoint
+from tillstar.workspace import checkpoint, materialize
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
@@ -107,7 +107,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows. Their number decides the number of buckets."""
-        rows = checkpoint(rows)
+        rows = materialize(rows)
         buckets = max(MIN_BUCKETS, math.ceil(rows.count() / ROWS_PER_BUCKET))
         self._table.create(self._bucketed(rows, f"bucket_of_{buckets}"))
 

@@ -111,7 +111,9 @@ def _with_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def parse_card_documents(documents: DataFrame, decoder: Decoder = text_runs, skip_unreadable: bool = False) -> DataFrame:
+def parse_card_documents(
+    documents: DataFrame, decoder: Decoder = text_runs, skip_unreadable: bool = False
+) -> DataFrame:
     """The card rows of binary documents, numbered from 0 by path, page and line."""
     rows = detect_card_tables(decode_documents(documents, decoder, skip_unreadable))
     return with_row_index(rows, [*_PAGE, "line_no"])

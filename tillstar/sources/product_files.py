@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.rules import PLACEHOLDERS
-from tillstar.functions.cells import null_if_in
 from tillstar.functions.numbers import parse_whole_number
 from tillstar.operators.rows import nullify_sentinels
 from tillstar.schemas import LANDED
 from tillstar.sources.locations import Location, read_input
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
@@ -28,17 +27,20 @@ def parse_product_files(files: DataFrame) -> DataFrame:
         "delivered_at",
         F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD))).alias("position", "record"),
     ).where(F.col("position") > 0)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
-    values = F.transform(fields, lambda field: null_if_in(_unquoted(field), PLACEHOLDERS["legacy_products"]))
     # Passing through a generator keeps later filters from splitting the record once per column.
-    split = records.select("file_id", "delivered_at", F.explode(F.array(values)).alias("values"))
+    split = records.select("file_id", "delivered_at", F.explode(F.array(_fields(F.col("record")))).alias("values"))
     rows = split.where(F.size("values") == 1 + len(names)).select(
         "file_id",
         "delivered_at",
         parse_whole_number(F.get("values", 0)).alias(label),
         *[F.get("values", place).alias(name) for place, name in enumerate(names, 1)],
     )
-    return rows.where(F.isnotnull(label))
+    return nullify_sentinels(rows.where(F.isnotnull(label)), PLACEHOLDERS["legacy_products"])
+
+
+def _fields(record: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

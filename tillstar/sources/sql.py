@@ -23,7 +23,9 @@ cells AS (
     SELECT *, nullif(trim(line[start:stop - 1], ' '), '') AS cell
     FROM table_lines LEFT JOIN spans USING (page_id))
 SELECT row_index, document_id, page_no, {cells} FROM cells GROUP BY ALL
-""".format(cells=", ".join(f"max(cell) FILTER (name = '{name}') AS {name}" for name in data_columns("legacy_card_details")))
+""".format(
+    cells=", ".join(f"max(cell) FILTER (name = '{name}') AS {name}" for name in data_columns("legacy_card_details"))
+)
 
 STORE_PULLS = r"""
 WITH answers AS (

@@ -12,7 +12,7 @@ from tillstar.schemas import DELIVERED
 from tillstar.sources import http_client
 from tillstar.sources.http_client import HttpClient
 from tillstar.sources.store_responses import COUNT_ENDPOINT, DETAILS_ENDPOINT, store_counts
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize
 
 # Tasks carry the client's code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(http_client)
@@ -44,7 +44,7 @@ class StoreService:
     def pull(self, spark: SparkSession, pull_id: int = 0) -> DataFrame:
         """Ask for the count and then for every store, and return all answers as ``store_responses``.
 
-        The answers are checkpointed, so using them does not call the service again.
+        The answers are stored, so using them does not call the service again.
         """
         counts = self._call_for(spark.range(-1, 0, numPartitions=1), self.count_url, pull_id)
         count = store_counts(counts).first()
@@ -75,4 +75,4 @@ class StoreService:
                 "store_no": F.when(~is_count, F.col("id")).cast("int"),
             }
         )
-        return checkpoint(responses.select(DELIVERED["store_responses"].names))
+        return materialize(responses.select(DELIVERED["store_responses"].names))

@@ -11,17 +11,25 @@ from tillstar.functions.cells import all_of
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
-from tillstar.operators.joins import look_up
+from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.latest import latest_per_key
 from tillstar.schemas import DIMENSIONS, FACT, MONEY, STAR_TABLES
-from tillstar.sources.folder import Folder
 from tillstar.sources.locations import Location, open_location
-from tillstar.workspace import in_parallel, new_folder
+from tillstar.workspace import in_parallel, materialize
 
 # Column metadata by which a published dimension declares its key unique and never null.
 PRIMARY_KEY = {"primary_key": True}
 
-# What each dimension can tell about an order, in the order of joining: the usually small ones first.
+# The attribute that is true for an order with a row in the dimension, and null for any other.
+MATCH_FLAGS = {
+    "dim_store_details": "has_store",
+    "dim_products": "has_product",
+    "dim_users": "has_user",
+    "dim_card_details": "has_card",
+    "dim_date_times": "has_date",
+}
+
+# What else each dimension can tell about an order, in the order of joining: the usually small ones first.
 ATTRIBUTES = {
     "dim_store_details": ("store_type", "store_country", "location", "opening_date", "latitude", "longitude"),
     "dim_products": ("category", "product_price", "weight", "date_added"),
@@ -32,22 +40,23 @@ ATTRIBUTES = {
 
 
 @cache
-def _attribute(name: str) -> Column:
-    """An attribute that is not stored, as an expression over its dimension's columns."""
-    derived = {
-        "store_country": lambda: F.col("country_code"),
-        "user_country": lambda: F.col("country_code"),
-        "location": lambda: sales_channel(F.col("store_type")),
-        "sale_time": timestamp_from_parts,
+def _derived_attributes() -> dict[str, Column]:
+    """The attributes that are not stored, as expressions over their dimension's columns."""
+    expressions = dict.fromkeys(MATCH_FLAGS.values(), F.lit(True)) | {
+        "store_country": F.col("country_code"),
+        "user_country": F.col("country_code"),
+        "location": sales_channel(F.col("store_type")),
+        "sale_time": timestamp_from_parts(),
     }
-    return derived[name]().alias(name)
+    return {name: expression.alias(name) for name, expression in expressions.items()}
 
 
 class Star:
     """The six cleaned tables, read on first use, and the joins between them."""
 
-    def __init__(self, read_table: Callable[[str], DataFrame]):
+    def __init__(self, read_table: Callable[[str], DataFrame], typical_orders: DataFrame | None = None):
         self._read_table = cache(read_table)
+        self._typical_orders = typical_orders
 
     @classmethod
     def open(cls, spark: SparkSession, source: "StarSource") -> "Star":
@@ -80,6 +89,10 @@ class Star:
         """This star with one table swapped, for instance for a batch of arriving orders."""
         return Star(lambda wanted: rows if wanted == name else self.table(wanted))
 
+    def with_order_stream(self, stream: DataFrame, typical_orders: DataFrame) -> "Star":
+        """This star over streaming orders. Hot keys are taken from ``typical_orders``, which stand still."""
+        return Star(self.with_table(FACT, stream).table, typical_orders)
+
     @cached_property
     def labelled(self) -> "Star":
         """This star with ``still_available`` and ``weight_class`` on its products."""
@@ -91,7 +104,7 @@ class Star:
     def current(self, dimension: str, *attributes: str) -> DataFrame:
         """One row per non-null key, with the ``attributes`` or columns of its highest ``row_index``."""
         rows, key = self.table(dimension), DIMENSIONS[dimension].key
-        columns = [name if name in rows.columns else _attribute(name) for name in attributes]
+        columns = [name if name in rows.columns else _derived_attributes()[name] for name in attributes]
         if rows.schema[key].metadata == PRIMARY_KEY:
             return rows.select(key, *columns)
         keyed = rows.where(F.isnotnull(key)).select("row_index", key, *columns)
@@ -103,18 +116,20 @@ class Star:
         Queries on the result all see the same data, and none repeats the cleaning.
         """
         spark = self.table(next(iter(columns))).sparkSession
-        folder = Folder(spark, new_folder(spark, "snapshot"))
 
         def store(name: str) -> DataFrame:
             if name == FACT:
-                return folder.replace(self.orders.select(*columns[name]), name)
-            current = self.current(name, *columns[name])
-            return folder.replace(current.withMetadata(DIMENSIONS[name].key, PRIMARY_KEY), name)
+                return materialize(self.orders.select(*columns[name]))
+            return materialize(self.current(name, *columns[name]).withMetadata(DIMENSIONS[name].key, PRIMARY_KEY))
 
         return Star.of(in_parallel(spark, store, columns))
 
+    def hot_keys(self, key: str, spread_by: Sequence[str] = ("row_index",)) -> HotKeys:
+        """The values of a key column that dominate the orders."""
+        return HotKeys(self._typical_orders or self.orders, key, spread_by)
+
     def order_lines(self, *required: str, optional: Sequence[str] = ()) -> DataFrame:
-        """The orders with some ``ATTRIBUTES`` or their ``revenue``, which is quantity times price.
+        """The orders with some ``MATCH_FLAGS``, ``ATTRIBUTES`` or ``revenue``, which is quantity times price.
 
         Only the dimensions that are needed are joined. Orders in which a ``required`` attribute or
         order column is null are left out; an ``optional`` attribute is null where it is unknown.
@@ -124,13 +139,21 @@ class Star:
             wanted.add("product_price")
         lines = self.orders
         for dimension, offered in ATTRIBUTES.items():
-            if attributes := [name for name in offered if name in wanted]:
-                lines = look_up(lines, self.current(dimension, *attributes), DIMENSIONS[dimension].key)
+            if attributes := [name for name in (MATCH_FLAGS[dimension], *offered) if name in wanted]:
+                key = DIMENSIONS[dimension].key
+                lines = look_up(lines, self.current(dimension, *attributes), key, "left", self.hot_keys(key))
         if "revenue" in wanted:
             revenue = F.col("product_quantity") * F.col("product_price")
             lines = lines.withColumn("revenue", revenue.cast(MONEY))
         return lines.where(all_of(map(F.isnotnull, required))) if required else lines
 
+    def orders_with_failed_links(self) -> DataFrame:
+        """The orders with ``failed_links``: the key columns whose value their dimension lacks, or null."""
+        flags = {DIMENSIONS[dimension].key: flag for dimension, flag in MATCH_FLAGS.items()}
+        failed = [F.when(F.isnotnull(key) & F.isnull(flags[key]), key) for key in sorted(flags)]
+        listed = F.nullif(F.concat_ws(",", *failed), F.lit("")).alias("failed_links")
+        return self.order_lines(optional=list(flags.values())).select(*self.orders.columns, listed)
+
     def sales_by(self, *columns: str, revenue: bool = False) -> DataFrame:
         """The order lines summed per timed sale and per non-null value of the given columns or attributes.
 
@@ -141,7 +164,7 @@ class Star:
         lines = self.order_lines("date_uuid", *columns, optional=["revenue"] if revenue else [])
         amounts = [sum_money().alias("revenue")] if revenue else []
         sales = lines.groupBy("date_uuid", *columns).agg(F.count("*").alias("order_rows"), *amounts)
-        return look_up(sales, self.sale_times(), "date_uuid", "inner")
+        return look_up(sales, self.sale_times(), "date_uuid", "inner", self.hot_keys("date_uuid", columns))
 
     def sale_times(self) -> DataFrame:
         """The ``date_uuid`` and ``sale_time`` of every sale whose current row gives a valid time."""

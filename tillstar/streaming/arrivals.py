@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,7 @@ class Pace:
     With an ``interval``, such as ``"5 minutes"``, it keeps running until it is stopped.
     """
 
-    max_bytes: int = 256 * 2**30
+    max_bytes: int = 32 * 2**30
     max_files: int | None = None
     interval: str | None = None
 
@@ -33,6 +34,12 @@ def arriving(landed: Folder, name: str, pace: Pace) -> DataFrame:
     return landed.spark.readStream.schema(INPUTS[name]).options(**limit).parquet(landed.table_path(f"{{{name}}}"))
 
 
+def some_arrived(landed: Folder, name: str, files: int = 32) -> DataFrame:
+    """The rows of a few files that have already arrived, to show what the stream is like."""
+    paths = sorted(landed.read_input(name).inputFiles())[-files:]
+    return landed.spark.read.schema(INPUTS[name]).parquet(*map(unquote, paths))
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -5,62 +5,49 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.times import month_start
-from tillstar.operators.rows import no_rows, union_by_name
-from tillstar.schemas import FACT
-from tillstar.sinks.batched import BatchedTable, RunningSummary
+from tillstar.operators.rows import union_by_name
+from tillstar.sinks.batched import RunningSummary
 from tillstar.sources.locations import FolderPath, open_location, open_target
-from tillstar.star import Star
-from tillstar.streaming.arrivals import DRAIN, Pace, run_batches
-from tillstar.streaming.orders import arriving_orders
+from tillstar.streaming.arrivals import DRAIN, Pace
+from tillstar.streaming.orders import streaming_star
+from tillstar.streaming.revisions import RevisedAggregate
 from tillstar.streaming.sale_times import arriving_sale_times
 
+_MONTHS = "month_start date, order_rows bigint, revenue decimal(38,2)"
 
-def stream_monthly_revenue(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+
+def stream_monthly_revenue(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep each month's orders and revenue in ``monthly_revenue``, and return it.
 
-    A stream-stream join cannot take a match back when a time is corrected. So each batch appends
-    what it learned about each sale to ``sale_ledger``, where orders wait for their time. The sales
-    that it touched are then taken out of the months as they stood and put back as they now stand.
-    The products are read once per call.
+    A stream-stream join cannot take a match back when a time is corrected. Instead both streams feed
+    one aggregate per sale, in which orders wait for their time. The sales that a batch touches are
+    taken out of the months as they stood and put back as they now stand. The products are read once
+    per call.
     """
     landed, target = open_location(spark, landed), open_target(spark, target, "revenue")
-    products = Star.open(spark, landed).snapshot({"dim_products": ["product_price"]})
+    star = streaming_star(landed, {"dim_products": ["product_price"]}, pace)
+    orders = star.order_lines("date_uuid", optional=["revenue"])
     events = union_by_name(
-        arriving_orders(landed, pace).select("date_uuid", "product_code", "product_quantity", F.lit(1).alias("order_rows")),
-        arriving_sale_times(landed, pace).select("date_uuid", "row_index", "sale_time"),
-    )
-
-    def learned(batch: DataFrame) -> DataFrame:
-        return _per_sale(products.with_table(FACT, batch).order_lines("date_uuid", optional=["revenue"]))
-
-    blank = learned(no_rows(spark, events.schema))
-    ledger = BatchedTable(target, "sale_ledger", blank.schema)
-    months = RunningSummary(
-        target, "monthly_revenue", _postings(blank, 1).schema, present=lambda rows: rows.where(F.col("order_rows") > 0)
+        orders.select("date_uuid", "revenue", F.lit(True).alias("is_order")), arriving_sale_times(landed, pace)
     )
+    per_sale = [
+        F.count("is_order").alias("order_rows"),
+        sum_money().alias("revenue"),
+        F.max_by("sale_time", "row_index").alias("sale_time"),
+    ]
+    months = RunningSummary(target, "monthly_revenue", _MONTHS, lambda rows: rows.where(F.col("order_rows") > 0))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        news = ledger.write(learned(batch), batch_id)
-        earlier = _per_sale(ledger.read(before_batch=batch_id).join(news, "date_uuid", "semi"))
-        now = _per_sale(earlier.unionByName(news))
-        postings = union_by_name(months.before(batch_id), _postings(earlier, -1), _postings(now, 1))
-        totals = postings.groupBy("month_start").agg(F.sum("order_rows").alias("order_rows"), sum_money().alias("revenue"))
-        months.write(totals, batch_id)
+    def revise(old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        postings = union_by_name(months.before(batch_id), _postings(old, -1), _postings(new, 1))
+        totals = [F.sum("order_rows").alias("order_rows"), sum_money().alias("revenue")]
+        months.write(postings.groupBy("month_start").agg(*totals), batch_id)
 
-    run_batches(events, update, target, months.name, pace)
+    RevisedAggregate(events, "date_uuid", per_sale, target, "sale_totals").run(revise, pace)
     return months.read()
 
 
-def _per_sale(entries: DataFrame) -> DataFrame:
-    """Each sale's totals and its latest time. Entries about orders alone have no ``row_index``."""
-    return entries.groupBy("date_uuid").agg(
-        F.zeroifnull(F.sum("order_rows")).alias("order_rows"),
-        sum_money().alias("revenue"),
-        F.max("row_index").alias("row_index"),
-        F.max_by("sale_time", "row_index").alias("sale_time"),
-    )
-
-
 def _postings(sales: DataFrame, sign: int) -> DataFrame:
     return sales.where(F.isnotnull("sale_time")).select(
         month_start("sale_time").alias("month_start"),

@@ -1,10 +1,11 @@
 """Jobs that load, check and total orders as they arrive in ``legacy_orders``."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.rules import cleaner_for
-from tillstar.operators.joins import with_unmatched_keys
 from tillstar.operators.rows import no_rows
 from tillstar.reports.business import channel_totals
 from tillstar.schemas import DIMENSIONS, FACT
@@ -12,7 +13,7 @@ from tillstar.sinks.batched import BatchedTable
 from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, open_location, open_target
 from tillstar.star import Star
-from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches
+from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches, some_arrived
 from tillstar.workspace import checkpoint
 
 
@@ -20,7 +21,16 @@ def arriving_orders(landed: Folder, pace: Pace) -> DataFrame:
     return cleaner_for("legacy_orders").clean(arriving(landed, "legacy_orders", pace))
 
 
-def stream_load_orders(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+def streaming_star(landed: Folder, dimensions: Mapping[str, Sequence[str]], pace: Pace) -> Star:
+    """A star of the arriving orders and some columns of some dimensions as they are now."""
+    typical = cleaner_for("legacy_orders").clean(some_arrived(landed, "legacy_orders"))
+    standing = Star.open(landed.spark, landed).snapshot(dimensions)
+    return standing.with_order_stream(arriving_orders(landed, pace), typical)
+
+
+def stream_load_orders(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Append each cleaned order to ``loaded_orders`` once, however late a copy arrives, and return that table.
 
     Copies share their ``row_index``. No watermark could bound them, so instead of keeping every label
@@ -40,20 +50,21 @@ def stream_load_orders(spark: SparkSession, landed: FolderPath, target: FolderPa
     return table.read()
 
 
-def stream_orphan_orders(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_orphan_orders(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Append each order to ``accepted_orders`` or, if a dimension lacks one of its keys, ``orphan_orders``.
 
     The dimensions are read once per call. Returns each orphan's label and its ``failed_links``.
     """
     landed, target = open_location(spark, landed), open_target(spark, target, "orphans")
     dimensions = Star.open(spark, landed).snapshot({name: [] for name in DIMENSIONS})
-    known_keys = {key: dimensions.current(name) for name, (_, key) in DIMENSIONS.items()}
     orders = arriving_orders(landed, pace)
     accepted = BatchedTable(target, "accepted_orders", orders.schema)
     orphans = BatchedTable(target, "orphan_orders", orders.withColumn("failed_links", F.lit("")).schema)
 
     def divert(batch: DataFrame, batch_id: int) -> None:
-        checked = checkpoint(with_unmatched_keys(batch, known_keys, "failed_links"))
+        checked = checkpoint(dimensions.with_table(FACT, batch).orders_with_failed_links())
         accepted.write(checked.where(F.isnull("failed_links")), batch_id)
         orphans.write(checked.where(F.isnotnull("failed_links")), batch_id)
 
@@ -61,14 +72,15 @@ def stream_orphan_orders(spark: SparkSession, landed: FolderPath, target: Folder
     return orphans.read().select("row_index", "failed_links")
 
 
-def stream_sales_by_channel(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_sales_by_channel(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep ``live_sales_by_channel`` equal to the ``sales_by_channel`` report, and return it.
 
     The running totals are streaming state of two rows. The stores are read once per call.
     """
     landed, target = open_location(spark, landed), open_target(spark, target, "channels")
-    stores = Star.open(spark, landed).snapshot({"dim_store_details": ["location"]})
-    totals = channel_totals(stores.with_table(FACT, arriving_orders(landed, pace)))
+    totals = channel_totals(streaming_star(landed, {"dim_store_details": ["location"]}, pace))
     name = "live_sales_by_channel"
     run_batches(totals, lambda figures, _: target.replace(figures, name), target, name, pace, "complete")
     stored = target.read(name, totals.schema) if target.has(name) else no_rows(spark, totals.schema)

@@ -7,17 +7,19 @@ from tillstar.cleaning.rules import cleaner_for
 from tillstar.functions.numbers import ratio
 from tillstar.functions.times import hour_start, timestamp_from_parts
 from tillstar.operators.gaps import sale_spans, with_gap_totals
-from tillstar.operators.latest import latest_per_key
-from tillstar.operators.rows import no_rows
+from tillstar.operators.rows import no_rows, union_by_name
 from tillstar.plans.merging import delivered_sale_times, newest_sale_times, open_sale_times
-from tillstar.sinks.batched import BatchedTable, RunningSummary
+from tillstar.sinks.batched import RunningSummary
 from tillstar.sinks.partitioned import PartitionedTable
 from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, open_location, open_target
 from tillstar.star import Star
 from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches
+from tillstar.streaming.revisions import RevisedAggregate
 from tillstar.workspace import checkpoint
 
+_YEARS = "year int, sale_count bigint, first_sale timestamp_ntz, last_sale timestamp_ntz"
+
 
 def arriving_sale_times(landed: Folder, pace: Pace) -> DataFrame:
     """The ``date_uuid``, ``row_index`` and ``sale_time``, null if invalid, of each accepted row."""
@@ -25,7 +27,9 @@ def arriving_sale_times(landed: Folder, pace: Pace) -> DataFrame:
     return rows.select("date_uuid", "row_index", timestamp_from_parts().alias("sale_time"))
 
 
-def stream_merge_sale_times(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_merge_sale_times(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Merge the files arriving in ``date_files`` into ``merged_sale_times``, and return that table.
 
     The newest delivery wins, so an old file that arrives late overwrites nothing.
@@ -40,7 +44,9 @@ def stream_merge_sale_times(spark: SparkSession, landed: FolderPath, target: Fol
     return table.read().select("date_uuid", "sale_time", "file_id")
 
 
-def stream_hourly_sales(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_hourly_sales(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep each clock hour's distinct sales and first and last time in ``hourly_sales``, and return it.
 
     There is no watermark, because no row may be lost for being late. Each batch emits only the
@@ -74,68 +80,48 @@ def stream_hourly_sales(spark: SparkSession, landed: FolderPath, target: FolderP
     return table.read().drop("year")
 
 
-def stream_sale_gap_by_year(spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_sale_gap_by_year(
+    spark: SparkSession, landed: FolderPath, target: FolderPath | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep each year's sales and mean seconds between them in ``sale_gaps``, and return it.
 
-    The mean needs only each year's count and its first and last sale. ``time_changes`` records every
-    time that took effect and the one it replaced. A year is recounted from there only when its very
-    first or last sale is withdrawn; otherwise a batch just adjusts the three figures.
+    The mean needs only each year's count and its first and last sale. A batch just adjusts those
+    three figures, unless it withdraws a year's very first or last sale; only then are all years
+    counted again.
     """
     target = open_target(spark, target, "gaps")
     times = arriving_sale_times(open_location(spark, landed), pace)
-    ledger = BatchedTable(target, "time_changes", times.withColumn("replaced_time", F.col("sale_time")).schema)
-    year = F.year("sale_time").alias("year")
-    years = RunningSummary(target, "sale_gaps", sale_spans(times, year).schema, present=_mean_gaps)
+    latest_time = F.max_by("sale_time", "row_index").alias("sale_time")
+    sales = RevisedAggregate(times, "date_uuid", [latest_time], target, "current_sale_times")
+    years = RunningSummary(target, "sale_gaps", _YEARS, _mean_gaps)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(latest_per_key(batch, ["date_uuid"]))
-        changes = ledger.write(_effective_changes(arrived, ledger.read(before_batch=batch_id)), batch_id)
+    def revise(old: DataFrame, new: DataFrame, batch_id: int) -> None:
         before = years.before(batch_id)
-        edges = before.select("year", F.explode(F.array("first_sale", "last_sale")).alias("replaced_time"))
-        stale = [row.year for row in edges.join(changes, "replaced_time", "semi").collect()]
-
-        parts = before.unionByName(_adjustments(changes)).where(~F.col("year").isin(stale))
-        if stale:
-            parts = parts.unionByName(_recounted(ledger.read(before_batch=batch_id + 1), stale))
-        after = parts.groupBy("year").agg(
-            F.sum("sale_count").alias("sale_count"),
-            F.min("first_sale").alias("first_sale"),
-            F.max("last_sale").alias("last_sale"),
-        )
-        years.write(after, batch_id)
-
-    run_batches(times, update, target, years.name, pace)
+        withdrawn = old.join(new, ["date_uuid", "sale_time"], "anti")
+        edges = before.select(F.explode(F.array("first_sale", "last_sale")).alias("sale_time"))
+        if withdrawn.join(edges, "sale_time", "semi").isEmpty():
+            years.write(_adjusted(before, old, new), batch_id)
+        else:
+            years.write(_yearly_spans(sales.all_values()), batch_id)
+
+    sales.run(revise, pace)
     return years.read()
 
 
-def _effective_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The arrived rows that outrank their sale's earlier ones, each with the ``replaced_time``."""
-    known = latest_per_key(earlier.join(arrived, "date_uuid", "semi"), ["date_uuid"]).select(
-        "date_uuid", F.col("row_index").alias("known_index"), F.col("sale_time").alias("replaced_time")
-    )
-    compared = arrived.join(known, "date_uuid", "left")
-    return compared.where(F.isnull("known_index") | (F.col("row_index") > F.col("known_index")))
-
-
-def _signed_times(changes: DataFrame) -> DataFrame:
-    signed = F.stack(F.lit(2), "sale_time", F.lit(1), "replaced_time", F.lit(-1)).alias("time", "sale_count")
-    return changes.select(signed).dropna().withColumn("year", F.year("time"))
+def _yearly_spans(sales: DataFrame) -> DataFrame:
+    return sale_spans(sales.where(F.isnotnull("sale_time")), F.year("sale_time").alias("year"))
 
 
-def _as_spans(signed_times: DataFrame) -> DataFrame:
-    standing = F.when(F.col("sale_count") > 0, F.col("time"))
-    return signed_times.select("year", "sale_count", standing.alias("first_sale"), standing.alias("last_sale"))
-
-
-def _adjustments(changes: DataFrame) -> DataFrame:
-    return _as_spans(_signed_times(changes))
-
-
-def _recounted(ledger: DataFrame, years: list[int]) -> DataFrame:
-    signed = _signed_times(ledger).where(F.col("year").isin(years))
-    return _as_spans(signed.groupBy("year", "time").agg(F.sum("sale_count").alias("sale_count")))
+def _adjusted(years: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    taken_back = _yearly_spans(old).select("year", (-F.col("sale_count")).alias("sale_count"))
+    parts = union_by_name(years, taken_back, _yearly_spans(new))
+    return parts.groupBy("year").agg(
+        F.sum("sale_count").alias("sale_count"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+    )
 
 
 def _mean_gaps(years: DataFrame) -> DataFrame:
-    gaps = with_gap_totals(years.where(F.col("sale_count") > 0))
+    gaps = with_gap_totals(years)
     return gaps.select("year", "sale_count", ratio(F.col("gap_seconds"), F.col("gap_count")).alias("mean_gap_seconds"))

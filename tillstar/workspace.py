@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.paths import StoragePath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -37,8 +39,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, which lasts as long as the application.
+
+    This cuts the lineage, and later steps read only the columns they need and are planned with the
+    table's true size. A checkpoint would keep the old estimate, which compounds in a loop of joins.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    StoragePath(spark, path).discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute ``rows`` once into the shared folder, for as long as they are in use.
+
+    Spark's cleaner removes checkpoints as it goes, which suits the micro-batches of an endless stream.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

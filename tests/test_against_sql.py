@@ -9,7 +9,7 @@ from tillstar.cleaning import previews, tables, values
 from tillstar.cleaning import sql as cleaning_sql
 from tillstar.plans import building, landing, merging, publishing, reporting, restating
 from tillstar.plans import sql as plans_sql
-from tillstar.quality import audits, constraints, identity
+from tillstar.quality import audits, constraints, deliveries, identity
 from tillstar.quality import sql as quality_sql
 from tillstar.reports import breakdowns, business, timeline
 from tillstar.reports import sql as reports_sql
@@ -101,6 +101,10 @@ UNSORTED = {
     audits.check_sale_chronology: quality_sql.PREMATURE_SALES,
     identity.match_duplicate_users: quality_sql.DUPLICATE_USERS,
     identity.customer_identity_clusters: quality_sql.IDENTITY_CLUSTERS,
+    constraints.suggest_key_repairs: quality_sql.KEY_REPAIRS,
+    audits.profile_value_shapes: quality_sql.VALUE_SHAPES,
+    deliveries.audit_delivered_files: quality_sql.DELIVERED_FILE_AUDIT,
+    deliveries.store_service_health: quality_sql.STORE_SERVICE_HEALTH,
     revenue.revenue_rollup: analytics_sql.REVENUE_ROLLUP,
     revenue.monthly_revenue_growth: analytics_sql.MONTHLY_REVENUE_GROWTH,
     revenue.rolling_store_revenue: analytics_sql.ROLLING_STORE_REVENUE,
@@ -113,6 +117,7 @@ UNSORTED = {
     products.top_products_per_category: analytics_sql.TOP_PRODUCTS_PER_CATEGORY,
     products.product_abc_classes: analytics_sql.PRODUCT_ABC_CLASSES,
     products.shipping_weight_by_class: analytics_sql.SHIPPING_WEIGHT_BY_CLASS,
+    products.return_rates: analytics_sql.RETURN_RATES,
     products.unsold_products: analytics_sql.UNSOLD_PRODUCTS,
     products.product_price_history: analytics_sql.PRODUCT_PRICE_HISTORY,
     products.revenue_at_historic_prices: analytics_sql.REVENUE_AT_HISTORIC_PRICES,

@@ -9,6 +9,7 @@ from tests.made_up import order, product, sale, store, write_tables
 from tillstar.plans.building import build_star
 from tillstar.plans.publishing import publish_star
 from tillstar.reports import business
+from tillstar.reports.ad_hoc import query_star
 
 BY_HAND = {
     business.stores_by_country: [("GB", 3), ("DE", 2)],
@@ -49,6 +50,13 @@ def test_reports_on_a_star_in_a_database(spark, tiny_shop, database):
     assert all_reports(spark, database) == BY_HAND
 
 
+def test_sql_over_the_star_agrees_with_the_reports(spark, tiny_shop):
+    sql = """SELECT sum(product_quantity * product_price), month
+             FROM orders_table JOIN dim_products USING (product_code) JOIN dim_date_times USING (date_uuid)
+             GROUP BY month ORDER BY 1 DESC"""
+    assert rows_of(query_star(spark, tiny_shop, sql, source_names=True)) == BY_HAND[business.top_months]
+
+
 def test_report_parameters(spark, tiny_shop):
     assert rows_of(business.top_localities(spark, tiny_shop, min_stores=2)) == [("Bonn", 2), ("Leeds", 2)]
     assert rows_of(business.top_months(spark, tiny_shop, k=1)) == [(35, "1")]

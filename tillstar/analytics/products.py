@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.rules import cleaner_for
-from tillstar.functions.numbers import sum_money
+from tillstar.functions.numbers import ratio, sum_money
 from tillstar.functions.retail import weight_class
 from tillstar.operators.history import versions
 from tillstar.operators.joins import as_of_join
@@ -55,6 +55,19 @@ def shipping_weight_by_class(spark: SparkSession, source: StarSource) -> DataFra
     )
 
 
+def return_rates(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Units sold and returned per category, channel and year, with the amount refunded."""
+    lines = Star.open(spark, source).order_lines("sale_time", "location", "category", optional=["revenue"])
+    quantity = F.col("product_quantity")
+    sold, returned = F.sum(F.greatest(quantity, F.lit(0))), F.sum(F.greatest(-quantity, F.lit(0)))
+    return lines.groupBy("category", "location", F.year("sale_time").alias("year")).agg(
+        sold.alias("units_sold"),
+        returned.alias("units_returned"),
+        sum_money(F.when(quantity < 0, -F.col("revenue"))).alias("refunded"),
+        ratio(returned, sold).alias("return_rate"),
+    )
+
+
 def unsold_products(spark: SparkSession, source: StarSource, year: int = 2024) -> DataFrame:
     """The products still on offer that nobody bought in ``year``, and when they last sold before it."""
     star = Star.open(spark, source)

@@ -140,6 +140,15 @@ SELECT location, year(sale_time)::INT AS year, {weight_class_of("weight")} AS we
 FROM {orders_with("sale_time", "location", "weight")} WHERE product_quantity > 0 GROUP BY ALL
 """
 
+RETURN_RATES = f"""
+SELECT *, units_returned / nullif(units_sold, 0) AS return_rate FROM (
+    SELECT category, location, year(sale_time)::INT AS year,
+           sum(if(product_quantity > 0, product_quantity, 0))::BIGINT AS units_sold,
+           sum(if(product_quantity < 0, -product_quantity, 0))::BIGINT AS units_returned,
+           coalesce(-sum(revenue) FILTER (product_quantity < 0), 0) AS refunded
+    FROM {orders_with("sale_time", "location", "category")} GROUP BY ALL)
+"""
+
 UNSOLD_PRODUCTS = f"""
 WITH purchases AS (SELECT product_code, sale_time FROM {orders_with("sale_time")} WHERE product_quantity > 0)
 SELECT product_code, category, max(sale_time) FILTER (year(sale_time) < 2024) AS last_sold

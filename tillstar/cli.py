@@ -12,8 +12,8 @@ from tillstar.analytics import affinity, cards, customers, estimates, products,
 from tillstar.cleaning import previews, tables, values
 from tillstar.models import categories, demand, recommendations, repeat_purchase, segments
 from tillstar.plans import building, landing, merging, publishing, reporting, restating
-from tillstar.quality import audits, constraints, identity
-from tillstar.reports import breakdowns, business, timeline
+from tillstar.quality import audits, constraints, deliveries, identity
+from tillstar.reports import ad_hoc, breakdowns, business, timeline
 from tillstar.session import build_session
 from tillstar.settings import open_place
 from tillstar.sources import card_pages, product_files, sale_time_files, store_responses
@@ -22,7 +22,7 @@ from tillstar.streaming import monthly_revenue, orders, sale_times, visits
 
 _MODULES = (
     *(landing, building, publishing, reporting, merging, restating),
-    *(business, timeline, breakdowns, constraints, audits, identity),
+    *(business, timeline, breakdowns, ad_hoc, constraints, audits, deliveries, identity),
     *(card_pages, store_responses, product_files, sale_time_files, tables, values, previews),
     *(revenue, stores, products, customers, cards, affinity, estimates),
     *(orders, sale_times, monthly_revenue, visits),

@@ -44,10 +44,18 @@ class HotKeys:
         return [key_hash for key_hash, count in sightings.items() if count >= enough]
 
 
-def is_broadcast_sized(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _input_bytes(table: DataFrame) -> int:
+    """The whole size of the files that a table is computed from."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def look_up(
@@ -55,23 +63,30 @@ def look_up(
 ) -> DataFrame:
     """Join many facts to the one or few dimension rows of their key, without overloading a task.
 
-    Spark broadcasts a dimension that is small enough. Otherwise the facts of the ``hot`` keys are
-    salted over all tasks, each of which gets a copy of those keys' dimension rows.
+    A dimension whose files are within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to
+    broadcast. Any other is shuffled, and the facts of the ``hot`` keys are salted over all tasks,
+    each of which gets a copy of those keys' dimension rows.
 
     Lesser skew is left to adaptive execution. That can only split a partition if both sides come
     straight from a shuffle and nothing later relies on the join's partitioning, so the key passes
     through an expression that returns it unchanged but hides how it is partitioned.
     """
     same_key = F.greatest(key, key)
-    facts, dimension, keys = _salted(facts, dimension.withColumn(key, same_key), key, hot)
+    facts, dimension, keys = _join_sides(facts, dimension.withColumn(key, same_key), key, hot)
     return facts.join(dimension, keys, how).drop(_SALT).withColumn(key, same_key)
 
 
-def _salted(
+def _join_sides(
     facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join and the columns to join them on."""
-    if hot is None or is_broadcast_sized(dimension) or not hot.hashes:
+    """Both sides of a lookup, salted if need be, and the columns to join them on."""
+    limit = _broadcast_limit(dimension)
+    if _input_bytes(dimension) <= limit:
+        return facts, dimension, [key]
+    if _estimated_bytes(dimension) <= limit:
+        # Spark would broadcast on this guess, which is ten times too low for a column of UUIDs.
+        dimension = dimension.hint("merge")
+    if hot is None or not hot.hashes:
         return facts, dimension, [key]
     is_hot, salts = F.xxhash64(key).isin(hot.hashes), max(MIN_SALTS, shuffle_tasks(facts.sparkSession))
     own_salt = F.pmod(F.hash(*(hot.spread_by or facts.columns)), F.lit(salts))
@@ -136,7 +151,7 @@ def as_of_join(events: DataFrame, periods: DataFrame, key: str, time: str, hot:
     events = look_up(events, grids, key, "left", hot).withColumn("_slot", slot(time))
     periods = look_up(periods, grids, key, "inner", HotKeys(periods, key))
     periods = periods.withColumn("_slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to"))))
-    events, periods, keys = _salted(events.drop(*grid), periods.drop(*grid), key, hot)
+    events, periods, keys = _join_sides(events.drop(*grid), periods.drop(*grid), key, hot)
 
     renamed = {name: f"_period_{name}" for name in [*keys, "_slot"]}
     same_slot = [F.col(name) == F.col(counterpart) for name, counterpart in renamed.items()]

@@ -12,6 +12,14 @@ from tillstar.star import Star, StarSource
 
 COMMON_PLACEHOLDERS = ("NULL", "NULL NULL", "N/A")
 
+PARSED_COLUMNS = {
+    "legacy_users": ["date_of_birth", "join_date"],
+    "legacy_card_details": ["expiry_date", "date_payment_confirmed"],
+    "legacy_store_details": ["latitude", "longitude", "staff_numbers", "opening_date"],
+    "legacy_products": ["product_price", "weight", "date_added"],
+    "legacy_dates": ["time_of_day"],
+}
+
 # Each chronology rule, and the date before which no sale should lie.
 EARLIEST_DATES = {"before_opening": "opening_date", "before_added": "date_added", "before_joining": "join_date"}
 
@@ -63,3 +71,19 @@ def check_sale_chronology(spark: SparkSession, source: StarSource) -> DataFrame:
     days_early = F.datediff("earliest_date", "sale_date")
     early = limits.where(days_early > 0).distinct()
     return early.select("row_index", "rule_name", "sale_date", "earliest_date", days_early.alias("days_early"))
+
+
+def profile_value_shapes(spark: SparkSession, landed: Location) -> DataFrame:
+    """The shapes in which the parsed columns are written, to spot a format that no rule covers.
+
+    In a shape, ``9`` stands for a run of digits and ``a`` for a run of letters, so ``12 x 100g`` is
+    ``9 a 9a``. Each shape comes with its number of cells and its smallest example.
+    """
+    cells = union_by_name(
+        *[
+            read_input(spark, landed, table).unpivot([], columns, "column_name", "cell")
+            for table, columns in PARSED_COLUMNS.items()
+        ]
+    )
+    shape = F.regexp_replace(F.regexp_replace("cell", r"\p{L}+", "a"), r"\d+", "9").alias("shape")
+    return cells.dropna().groupBy("column_name", shape).agg(F.count("*").alias("cells"), F.min("cell").alias("example"))

@@ -1,8 +1,10 @@
 """The quality checks stated a second time, in plain DuckDB SQL, for the tests to compare with."""
 
 from tillstar.cleaning.sql import CLEANED_STAR
+from tillstar.quality.audits import PARSED_COLUMNS
 from tillstar.reports.sql import DATES, ORDERS, PRODUCTS, STORES, USERS, WIDE_ORDERS
 from tillstar.schemas import DIMENSIONS, LANDED
+from tillstar.sources.sql import PRODUCT_FILE_RECORDS, SALE_TIME_FILE_RECORDS, STORE_PULLS
 
 _CLEANED_CELLS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, * FROM (
@@ -107,3 +109,47 @@ reach AS (
     UNION SELECT user_uuid, further FROM reach JOIN links USING (reached))
 SELECT user_uuid, min(reached) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY ALL
 """
+
+KEY_REPAIRS = f"WITH broken AS ({BROKEN_FOREIGN_KEYS}) " + " UNION ALL ".join(
+    f"""SELECT column_name, key_value, any_value({key}) AS repaired_key, order_rows
+        FROM broken JOIN ({CLEANED_STAR[table]})
+          ON ltrim(lower(trim({key}, ' ')), '0') = ltrim(lower(trim(key_value, ' ')), '0')
+        WHERE column_name = '{key}' GROUP BY ALL HAVING count(DISTINCT {key}) = 1"""
+    for table, (_, key) in DIMENSIONS.items()
+)
+
+VALUE_SHAPES = " UNION ALL ".join(
+    rf"""SELECT '{name}' AS column_name,
+                regexp_replace(regexp_replace({name}, '[0-9]+', '9', 'g'), '\pL+', 'a', 'g') AS shape,
+                count(*) AS cells, min({name}) AS example
+         FROM {table} WHERE {name} IS NOT NULL GROUP BY shape"""
+    for table, columns in PARSED_COLUMNS.items()
+    for name in columns
+)
+
+DELIVERED_FILE_AUDIT = rf"""
+WITH files AS (
+    SELECT 'product_files' AS table_name, *,
+           len(regexp_extract_all(regexp_replace(file_text, '"[^"]*"', 'x', 'g'), '[^\r\n]+')) - 1 AS sent
+    FROM product_files UNION ALL SELECT 'date_files', *, 0 FROM date_files),
+records AS (
+    SELECT 'product_files' AS table_name, file_id, count(*) AS found FROM ({PRODUCT_FILE_RECORDS}) GROUP BY ALL
+    UNION ALL SELECT 'date_files', file_id, count(*) FROM ({SALE_TIME_FILE_RECORDS}) GROUP BY ALL)
+SELECT table_name, file_id, object_key, coalesce(found, 0) AS records_read,
+       greatest(sent - records_read, 0) AS records_skipped, CASE
+           WHEN coalesce(file_text, '') = '' THEN 'empty'
+           WHEN row_number() OVER (PARTITION BY table_name, file_text ORDER BY delivered_at, file_id) > 1
+               THEN 'resent'
+           WHEN records_read = 0 THEN 'no_records'
+           WHEN records_skipped > 0 THEN 'incomplete' ELSE 'ok' END AS status
+FROM files LEFT JOIN records USING (table_name, file_id)
+"""
+
+STORE_SERVICE_HEALTH = f"""
+SELECT * FROM (
+    SELECT pull_id, min(received_at) AS started_at, count(*) AS calls,
+           count(*) - count(http_status) AS timeouts, count(*) FILTER (http_status <> 200) AS refusals
+    FROM store_responses GROUP BY ALL)
+LEFT JOIN (SELECT pull_id, count(*) AS store_count, count(*) FILTER (NOT fetched) AS stores_missing
+           FROM ({STORE_PULLS}) GROUP BY ALL) USING (pull_id)
+"""

@@ -11,7 +11,12 @@ from tillstar.sources.locations import Location, read_input
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV file, header first. Blank lines are skipped, and quoted line breaks kept."""
+    return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
 def parse_product_files(files: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def parse_product_files(files: DataFrame) -> DataFrame:
     records = files.select(
         "file_id",
         "delivered_at",
-        F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD))).alias("position", "record"),
+        F.posexplode(csv_records(F.col("file_text"))).alias("position", "record"),
     ).where(F.col("position") > 0)
     # Passing through a generator keeps later filters from splitting the record once per column.
     split = records.select("file_id", "delivered_at", F.explode(F.array(_fields(F.col("record")))).alias("values"))

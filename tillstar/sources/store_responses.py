@@ -57,7 +57,7 @@ def latest_pull(responses: DataFrame) -> DataFrame:
 def parse_store_responses(responses: DataFrame) -> DataFrame:
     """One row per pull and store number below its count. ``fetched`` is false if no call succeeded."""
     expected = count_out(store_counts(responses), "store_count", "store_no")
-    return expected.join(_store_records(responses), ["pull_id", "store_no"], "left").select(
+    return expected.join(_store_records(responses).hint("merge"), ["pull_id", "store_no"], "left").select(
         "pull_id",
         F.col("store_no").cast("int"),
         F.isnotnull("received_at").alias("fetched"),

@@ -13,7 +13,7 @@ from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
 from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.latest import latest_per_key
-from tillstar.schemas import DIMENSIONS, FACT, MONEY, STAR_TABLES
+from tillstar.schemas import DIMENSIONS, FACT, MONEY, SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.locations import Location, open_location
 from tillstar.workspace import in_parallel, materialize
 
@@ -51,6 +51,10 @@ def _derived_attributes() -> dict[str, Column]:
     return {name: expression.alias(name) for name, expression in expressions.items()}
 
 
+def _has_primary_key(rows: DataFrame, key: str) -> bool:
+    return rows.schema[key].metadata == PRIMARY_KEY
+
+
 class Star:
     """The six cleaned tables, read on first use, and the joins between them."""
 
@@ -105,7 +109,7 @@ class Star:
         """One row per non-null key, with the ``attributes`` or columns of its highest ``row_index``."""
         rows, key = self.table(dimension), DIMENSIONS[dimension].key
         columns = [name if name in rows.columns else _derived_attributes()[name] for name in attributes]
-        if rows.schema[key].metadata == PRIMARY_KEY:
+        if _has_primary_key(rows, key):
             return rows.select(key, *columns)
         keyed = rows.where(F.isnotnull(key)).select("row_index", key, *columns)
         return latest_per_key(keyed, [key]).drop("row_index")
@@ -124,6 +128,17 @@ class Star:
 
         return Star.of(in_parallel(spark, store, columns))
 
+    def create_views(self, source_names: bool = False) -> None:
+        """Register the orders and each dimension's current rows as temporary views, for Spark SQL.
+
+        With ``source_names``, columns are called as in the sources, such as ``month`` and ``EAN``.
+        """
+        for name, (_, key) in STAR_TABLES.items():
+            rows = self.labelled.table(name)
+            if name in DIMENSIONS and not _has_primary_key(rows, key):
+                rows = latest_per_key(rows.where(F.isnotnull(key)), [key])
+            rows.withColumnsRenamed(SOURCE_NAMES if source_names else {}).createOrReplaceTempView(name)
+
     def hot_keys(self, key: str, spread_by: Sequence[str] = ("row_index",)) -> HotKeys:
         """The values of a key column that dominate the orders."""
         return HotKeys(self._typical_orders or self.orders, key, spread_by)

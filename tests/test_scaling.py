@@ -111,10 +111,11 @@ def test_a_basket_with_five_billion_pairs_is_never_listed(spark):
     assert tuple(figures) == pytest.approx((99_999, 99_999, 1))
 
 
-def test_a_crowd_with_one_birth_date_and_first_name_is_not_compared_pair_by_pair(spark):
+@pytest.mark.parametrize("first_name", ["josephine ", "josephine " * 30], ids=["short", "long"])
+def test_a_crowd_with_one_birth_date_and_first_name_is_not_compared_pair_by_pair(spark, first_name):
     surname = F.substring(F.md5((F.col("id") % 29_990).cast("string")), 1, 14)
     crowd = spark.range(30_000).select(
-        "id", F.lit(0).alias("group"), F.concat(F.lit("josephine "), surname).alias("text")
+        "id", F.lit(0).alias("group"), F.concat(F.lit(first_name), surname).alias("text")
     )
     assert similar_pairs(crowd, max_edits=2).count() == 10
 

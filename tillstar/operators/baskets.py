@@ -51,24 +51,26 @@ class Baskets:
         reaches the minimum through giants alone shares one that is not among either item's
         ``min_baskets - 1`` largest, so it is enough to look for new pairs in those.
         """
-        frequent = self.items.where(F.col("baskets") >= min_baskets)
-        members = look_up(self.members, frequent, "item", "inner", HotKeys(self.members, "item"))
+        members = self._described_members(self.items.where(F.col("baskets") >= min_baskets))
         larger_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("giant") - 1))
         listed = members.where((F.col("giant") == 0) | (larger_giants >= min_baskets - 1))
-        counted = self._with_item_facts(_ordinary_pair_counts(listed))
+        counted = _pair_counts(listed, ["item", "baskets", "giants"])
         pair_baskets = F.col("ordinary_baskets") + F.bit_count(_shared_giants())
         pairs = counted.select("item_a", "item_b", pair_baskets.alias("pair_baskets"), "baskets_a", "baskets_b")
         return pairs.where(F.col("pair_baskets") >= min_baskets)
 
     def ordinary_pairs(self) -> DataFrame:
-        """All pairs ``item_a`` < ``item_b`` outside the giants, with their number of ``ordinary_baskets``."""
-        return _ordinary_pair_counts(self.members.where(F.col("giant") == 0))
+        """All pairs ``item_a`` < ``item_b`` outside the giants, with their ``ordinary_baskets`` and masks."""
+        if self.giant_count:
+            members = self._described_members(self.items)
+        else:
+            members = self.members.withColumn("giants", F.lit(0))
+        return _pair_counts(members.where(F.col("giant") == 0), ["item", "giants"])
 
     def neighbour_counts(self, ordinary_pairs: DataFrame) -> DataFrame:
         """For every item that shares a basket, its number of different ``neighbours``."""
-        if self.giant_count:
-            ordinary_pairs = self._with_item_facts(ordinary_pairs).where(_shared_giants() == 0)
-        counts = ordinary_pairs.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("found"))
+        only_ordinary = ordinary_pairs.where(_shared_giants() == 0)
+        counts = only_ordinary.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("found"))
         if self.giant_count:
             through_giants = self.items.join(F.broadcast(self._giant_neighbours()), "giants")
             counts = counts.unionByName(through_giants.select("item", "found"))
@@ -86,11 +88,8 @@ class Baskets:
         found = pd.DataFrame({"giants": masks, "found": counts.sum() - strangers - 1})
         return self.items.sparkSession.createDataFrame(found[masks > 0], "giants int, found bigint")
 
-    def _with_item_facts(self, pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            facts = self.items.toDF(*[f"{name}_{side}" for name in self.items.columns])
-            pairs = look_up(pairs, facts, f"item_{side}", "inner")
-        return pairs
+    def _described_members(self, items: DataFrame) -> DataFrame:
+        return look_up(self.members, items, "item", "inner", HotKeys(self.members, "item"))
 
 
 def _largest_baskets(members: DataFrame, above_size: int) -> list:
@@ -102,9 +101,14 @@ def _shared_giants() -> Column:
     return F.col("giants_a").bitwiseAND(F.col("giants_b"))
 
 
-def _ordinary_pair_counts(members: DataFrame) -> DataFrame:
+def _pair_counts(members: DataFrame, item_columns: list[str]) -> DataFrame:
+    """The pairs among ``members``, with both sides' ``item_columns``, and how many non-giants hold each."""
+
+    def side(letter: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{letter}") for name in item_columns]
+
     shared = members.where(F.col("size") > 1)
-    left = shared.select("basket", "size", "giant", F.col("item").alias("item_a"))
-    right = shared.select("basket", "size", F.col("item").alias("item_b"))
+    left, right = shared.select("basket", "size", "giant", *side("a")), shared.select("basket", "size", *side("b"))
     pairs = tiled_join(left, right, ["basket"], "size", "size").where(F.col("item_a") < F.col("item_b"))
-    return pairs.groupBy("item_a", "item_b").agg(F.count_if(F.col("giant") == 0).alias("ordinary_baskets"))
+    both_sides = [f"{name}_{letter}" for name in item_columns for letter in "ab"]
+    return pairs.groupBy(*both_sides).agg(F.count_if(F.col("giant") == 0).alias("ordinary_baskets"))

@@ -129,7 +129,8 @@ def tiled_join(
     tile = ["_left_strip", "_right_strip"]
     left = spread(left, tile[0], left_count, tile[1], right_count)
     right = spread(right, tile[1], right_count, tile[0], left_count).drop(left_count, right_count)
-    # Spark's size estimate misses the copies, and a broadcast would undo the spreading.
+    # The input is far smaller than the output, so a broadcast or merged partitions would undo the spreading.
+    left, right = (side.repartition(shuffle_tasks(side.sparkSession), *keys, *tile) for side in (left, right))
     return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
 
 

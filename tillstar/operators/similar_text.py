@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import whole_quotient
-from tillstar.operators.joins import HotKeys, look_up, tiled_join
+from tillstar.operators.joins import HotKeys, look_up, tiled_join, with_group_totals
 from tillstar.operators.rows import union_by_name
 from tillstar.workspace import materialize
 
@@ -55,7 +55,7 @@ def _similar_entries(entries: DataFrame, max_edits: int, crowded: int) -> DataFr
         settled.append(blocks.where(~too_full))
         if blocks.where(too_full).isEmpty():
             break
-        blocks = materialize(_segment_blocks(blocks.where(too_full), max_edits))
+        blocks = _without_common_ends(materialize(_segment_blocks(blocks.where(too_full), max_edits)))
 
     blocks, shared = union_by_name(*settled), ["block", "longer_count", "shorter_count"]
     longer = blocks.where("is_longer").select(*shared, "surplus", *_as_side("a"))
@@ -120,3 +120,19 @@ def _segment_blocks(blocks: DataFrame, max_edits: int) -> DataFrame:
         "is_longer",
         F.xxhash64("block", segment, F.substring("rest", start + 1, end - start)).alias("block"),
     ).distinct()
+
+
+def _without_common_ends(blocks: DataFrame) -> DataFrame:
+    """Cut off the start and end that all of a block's ``rest`` share; segments there would split nothing."""
+    shortest = F.min(F.length("rest"))
+
+    def common_start(text: Column) -> Column:
+        # What the first and the last text in sorted order share, all share.
+        agreeing = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+        return F.least(F.array_position(F.array_append(agreeing, False), False).cast("int") - 1, shortest)
+
+    head = common_start(F.col("rest"))
+    tail = F.least(common_start(F.reverse("rest")), shortest - head)
+    measured = with_group_totals(blocks, "block", head.alias("head"), tail.alias("tail"))
+    middle = F.substring("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    return measured.withColumn("rest", middle).drop("head", "tail")

@@ -18,6 +18,12 @@ def test_help_lists_jobs_and_reports(capsys):
     assert all(name in listed for name in ("refresh_star_from_sources", "top_months", "stream_load_orders"))
 
 
+def test_a_misspelt_parameter_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["top_months", "anywhere", "--set", "kk=3"])
+    assert "unexpected keyword argument 'kk'" in capsys.readouterr().err
+
+
 def test_a_report_is_printed_and_stored(spark, tiny_shop, tmp_path, capsys):
     main(["country_store_revenue", str(tiny_shop), "--set", "country_code=GB", "--target", str(tmp_path)])
     assert "Web Portal" in capsys.readouterr().out

@@ -40,6 +40,7 @@ def test_far_more_buyers_than_the_sketches_hold(spark, tmp_path):
     line = F.col("id")
     buyer = F.when(line < 400_000, line).when(line < 1_000_000, line - 100_000).otherwise(500_000)
     orders = spark.range(1_010_000).select(
+        line.alias("row_index"),
         F.lit(sale_id(1)).alias("date_uuid"),
         F.when(line < 400_000, "web").otherwise("shop").alias("store_code"),
         buyer.cast("string").alias("user_uuid"),

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.made_up import order, product, sale, store, write_tables
+from tillstar import Catalog
 from tillstar.plans.building import build_star
 from tillstar.plans.publishing import publish_star
 from tillstar.reports import business
@@ -50,6 +51,12 @@ def test_reports_on_a_star_in_a_database(spark, tiny_shop, database):
     assert all_reports(spark, database) == BY_HAND
 
 
+def test_reports_on_a_star_in_a_catalog(spark, tiny_shop):
+    spark.sql("CREATE NAMESPACE shop")
+    publish_star(spark, tiny_shop, Catalog(spark, "shop"))
+    assert all_reports(spark, Catalog(spark, "shop")) == BY_HAND
+
+
 def test_sql_over_the_star_agrees_with_the_reports(spark, tiny_shop):
     sql = """SELECT sum(product_quantity * product_price), month
              FROM orders_table JOIN dim_products USING (product_code) JOIN dim_date_times USING (date_uuid)

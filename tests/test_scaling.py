@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.made_up import order, product, write_tables
 from tillstar import Star
 from tillstar.analytics.products import revenue_at_historic_prices
-from tillstar.analytics.sql import REVENUE_AT_HISTORIC_PRICES
+from tillstar.analytics.revenue import peak_trading_hours, revenue_rollup
+from tillstar.analytics.sql import PEAK_TRADING_HOURS, REVENUE_AT_HISTORIC_PRICES, REVENUE_ROLLUP
 from tillstar.cleaning.tables import clean_table
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import HotKeys, look_up
@@ -99,6 +101,25 @@ def test_salting_changes_no_result(spark, awkward, many_partitions, query, state
     assert_matches_sql(query(spark, awkward), statement, awkward)
 
 
+def test_exact_copies_of_one_order_are_spread_too(spark, tmp_path, many_partitions):
+    copies = [order(1, "S", "P", 1, row_index=0)] * 8000
+    landed = write_tables(tmp_path, legacy_orders=copies, legacy_products=[product("P")])
+    lines = Star.open(spark, landed).order_lines("revenue")
+    per_task = rows_of(lines.groupBy(F.spark_partition_id()).agg(F.count("revenue")))
+    assert sum(count for _, count in per_task) == 8000 and max(count for _, count in per_task) < 2000
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(revenue_rollup, REVENUE_ROLLUP), (peak_trading_hours, PEAK_TRADING_HOURS)],
+    ids=["per line", "per sale"],
+)
+def test_the_wide_table_spares_analyses_their_joins(spark, small, query, statement):
+    result = query(spark, Star.open(spark, small).with_wide_orders(enrich_orders(spark, small)))
+    assert "Join" not in final_plan(result)
+    assert_matches_sql(result, statement, small)
+
+
 def test_a_basket_with_five_billion_pairs_is_never_listed(spark):
     giant = spark.range(100_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
     twice_together = spark.range(4).select(

@@ -56,7 +56,7 @@ def stop_after_each_batch_is_written(patch: pytest.MonkeyPatch) -> None:
 @pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_arrivals_with_a_stop_and_a_replay(spark, awkward, tmp_path, monkeypatch, job):
     statement, streamed = STREAMS[job]
-    landed, target = tmp_path / "landed", tmp_path / "target"
+    landed, target = tmp_path / "landed tables", tmp_path / "target tables"
     tables = {name: read_rows(awkward, name) for name in INPUTS}
     for name, rows in tables.items():
         random.Random(name).shuffle(rows)
@@ -81,6 +81,14 @@ def test_a_single_empty_file(spark, empty, job):
     assert_matches_sql(job(spark, empty), STREAMS[job][0], empty)
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_before_anything_has_arrived(spark, tmp_path, job):
+    landed = tmp_path / "landed tables"
+    for name in INPUTS:
+        (landed / f"{name}.parquet").mkdir(parents=True)
+    assert rows_of(job(spark, landed)) == []
+
+
 def test_a_late_order_joins_two_visits_across_new_year(spark, tmp_path):
     times = ["2021-12-31 23:40:00", "2022-1-1 00:10:00", "2022-1-1 00:40:00"]
     deliver(tmp_path, "legacy_dates", [sale(number, time) for number, time in enumerate(times)])

@@ -1,8 +1,9 @@
 """Turn scattered, dirty retail records into a sales star schema on Apache Spark."""
 
 from tillstar.session import build_session
+from tillstar.sources.catalog import Catalog
 from tillstar.sources.database import Database
 from tillstar.sources.folder import Folder
 from tillstar.star import Star
 
-__all__ = ["Database", "Folder", "Star", "build_session"]
+__all__ = ["Catalog", "Database", "Folder", "Star", "build_session"]

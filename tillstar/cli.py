@@ -6,7 +6,7 @@ import inspect
 import tomllib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import affinity, cards, customers, estimates, products, revenue, stores
 from tillstar.cleaning import previews, tables, values
@@ -18,6 +18,7 @@ from tillstar.session import build_session
 from tillstar.settings import open_place
 from tillstar.sources import card_pages, product_files, sale_time_files, store_responses
 from tillstar.sources.locations import open_location
+from tillstar.star import Star
 from tillstar.streaming import monthly_revenue, orders, sale_times, visits
 
 _MODULES = (
@@ -57,33 +58,51 @@ def _parameter(assignment: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("source", help="a folder of tables, or a .toml file with [database] or [sources]")
-    shared.add_argument("--target", help="where to write: a folder, or a .toml file with [database]")
+    shared.add_argument("source", help="a folder of tables, or a .toml file that describes the source")
+    shared.add_argument("--target", help="where to write: a folder, or a .toml file that describes the target")
+    shared.add_argument("--wide", help="where enrich_orders wrote its table, to spare an analysis the joins")
     shared.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     shared.add_argument("--show", type=int, default=60, metavar="ROWS", help="how many result rows to print")
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
         summary = inspect.getdoc(function).replace("``", "")
-        choices.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary)
+        settable = list(inspect.signature(function).parameters.values())[2:]
+        defaults = ", ".join(f"{p.name}={p.default!r}" for p in settable if p.default is not p.empty)
+        epilog = defaults and f"Parameters: {defaults}"
+        choices.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary, epilog=epilog)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    request = _parser().parse_args(arguments)
-    function = commands()[request.command]
-    signature = inspect.signature(function).parameters
-    spark = build_session()
+def _keyword_arguments(function: Callable, assignments: dict[str, object]) -> dict[str, object]:
+    """The ``--set`` values. A TOML table changes fields of a default such as ``CleaningOptions``."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
+    return {
+        name: dataclasses.replace(defaults[name], **value) if dataclasses.is_dataclass(defaults.get(name)) else value
+        for name, value in assignments.items()
+    }
+
+
+def _run(spark: SparkSession, function: Callable[..., DataFrame], request: argparse.Namespace) -> DataFrame:
+    source = open_place(spark, request.source)
     target = request.target and open_place(spark, request.target)
+    if request.wide:
+        wide_orders = open_location(spark, open_place(spark, request.wide)).read(building.WIDE_TABLE)
+        source = Star.open(spark, source).with_wide_orders(wide_orders)
 
-    parameters = dict(request.set)
-    for name, value in parameters.items():
-        if isinstance(value, dict) and name in signature and dataclasses.is_dataclass(signature[name].default):
-            parameters[name] = dataclasses.replace(signature[name].default, **value)
-    if "target" in signature:
-        parameters["target"] = target
-
-    result = function(spark, open_place(spark, request.source), **parameters)
-    if target and "target" not in signature:
-        result = open_location(spark, target).replace(result, request.command)
-    result.show(request.show, truncate=False)
+    arguments = _keyword_arguments(function, dict(request.set))
+    if "target" in inspect.signature(function).parameters:
+        return function(spark, source, target=target, **arguments)
+    result = function(spark, source, **arguments)
+    return open_location(spark, target).replace(result, request.command) if target else result
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    request = parser.parse_args(arguments)
+    function = commands()[request.command]
+    try:
+        inspect.signature(function).bind_partial(**dict(request.set))
+    except TypeError as mistake:
+        parser.error(f"{request.command} {mistake}")
+    _run(build_session(), function, request).show(request.show, truncate=False)

@@ -48,14 +48,21 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _input_bytes(table: DataFrame) -> int:
-    """The whole size of the files that a table is computed from."""
+def _is_small(table: DataFrame) -> bool:
+    """Whether the files that a table is computed from are, as a whole, small enough to broadcast."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())) <= _broadcast_limit(table)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _only_seems_small(table: DataFrame) -> bool:
+    """Whether Spark would broadcast on its estimate, which is ten times too low for a column of UUIDs."""
+    if _is_small(table):
+        return False
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
+
+
+def needs_salt(dimension: DataFrame, hot: HotKeys | None) -> bool:
+    return hot is not None and not _is_small(dimension) and bool(hot.hashes)
 
 
 def look_up(
@@ -80,13 +87,9 @@ def _join_sides(
     facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a lookup, salted if need be, and the columns to join them on."""
-    limit = _broadcast_limit(dimension)
-    if _input_bytes(dimension) <= limit:
-        return facts, dimension, [key]
-    if _estimated_bytes(dimension) <= limit:
-        # Spark would broadcast on this guess, which is ten times too low for a column of UUIDs.
+    if _only_seems_small(dimension):
         dimension = dimension.hint("merge")
-    if hot is None or not hot.hashes:
+    if not needs_salt(dimension, hot):
         return facts, dimension, [key]
     is_hot, salts = F.xxhash64(key).isin(hot.hashes), max(MIN_SALTS, shuffle_tasks(facts.sparkSession))
     own_salt = F.pmod(F.hash(*(hot.spread_by or facts.columns)), F.lit(salts))

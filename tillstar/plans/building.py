@@ -14,6 +14,7 @@ from tillstar.sources.locations import Location, open_location, open_target
 from tillstar.star import Star, StarSource
 from tillstar.workspace import in_parallel
 
+WIDE_TABLE = "enriched_orders"
 WIDE_ATTRIBUTES = (
     "sale_time",
     "store_type",
@@ -105,4 +106,4 @@ def enrich_orders(spark: SparkSession, source: StarSource, target: Location | No
     """
     star = Star.open(spark, source)
     wide = star.order_lines(optional=WIDE_ATTRIBUTES).select(*star.orders.columns, *WIDE_ATTRIBUTES)
-    return open_target(spark, target, "enriched").replace(wide, "enriched_orders")
+    return open_target(spark, target, "enriched").replace(wide, WIDE_TABLE)

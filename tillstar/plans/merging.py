@@ -16,7 +16,7 @@ from tillstar.operators.latest import latest_per_key
 from tillstar.sinks.partitioned import KeyedTable
 from tillstar.sources.card_pages import read_paged_tables
 from tillstar.sources.folder import Folder
-from tillstar.sources.locations import FolderPath, Location, open_target
+from tillstar.sources.locations import FolderPath, Location, open_folder
 from tillstar.sources.product_files import read_csv
 from tillstar.sources.sale_time_files import parse_sale_time_files
 from tillstar.star import Star
@@ -31,7 +31,7 @@ def upsert_products(spark: SparkSession, source: Location, target: FolderPath |
     The table starts as the cleaned landed products. Returns it, with the winning ``file_id`` and
     whether each product was ``inserted``, ``replaced`` or ``kept`` relative to that start.
     """
-    table = KeyedTable(open_target(spark, target, "products"), "merged_products", "product_code")
+    table = KeyedTable(open_folder(spark, target, "products"), "merged_products", "product_code")
     if not table.exists():
         current = latest_per_key(clean_products(spark, source), ["product_code"])
         table.create(current.withColumns(_undelivered() | {"landed": F.lit(True)}))
@@ -48,7 +48,7 @@ def upsert_cards(spark: SparkSession, source: Location, target: FolderPath | Non
     The table starts as the cleaned landed cards, and on equal dates a delivered card wins. Returns
     the table, with whether each card was ``inserted``, ``replaced`` or ``kept`` relative to that start.
     """
-    table = KeyedTable(open_target(spark, target, "cards"), "merged_cards", "card_number")
+    table = KeyedTable(open_folder(spark, target, "cards"), "merged_cards", "card_number")
     if not table.exists():
         current = latest_per_key(clean_cards(spark, source), ["card_number"])
         table.create(current.withColumns({"delivered": F.lit(False), "landed": F.lit(True)}))

@@ -9,7 +9,7 @@ from tillstar.operators.rows import union_by_name
 from tillstar.plans.merging import delivered_sale_times, newest_sale_times
 from tillstar.sinks.partitioned import KeyedTable, PartitionedTable
 from tillstar.sources.folder import Folder
-from tillstar.sources.locations import FolderPath, Location, open_target, read_input
+from tillstar.sources.locations import FolderPath, Location, open_folder, read_input
 from tillstar.star import Star
 from tillstar.workspace import materialize
 
@@ -21,7 +21,7 @@ def restate_monthly_revenue(spark: SparkSession, source: Location, target: Folde
     adds its files to the corrections known so far, moves only the corrected sales between months,
     and rewrites the years that changed. Moves are counted from "before", so no file applies twice.
     """
-    target = open_target(spark, target, "restated")
+    target = open_folder(spark, target, "restated")
     months = PartitionedTable(target, "restated_months")
     if not months.exists():
         sales = target.replace(_sale_totals(Star.open(spark, source)), "sales_before_restating")

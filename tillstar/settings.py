@@ -7,14 +7,16 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillstar.sources.catalog import Catalog
 from tillstar.sources.database import Database
 from tillstar.sources.extraction import Sources
 from tillstar.sources.http_client import HttpClient
+from tillstar.sources.locations import Location
 from tillstar.sources.store_service import StoreService
 
 
-def open_place(spark: SparkSession, place: str) -> str | Database | Sources:
-    """A folder path as it is, or what a ``.toml`` file describes under ``[database]`` or ``[sources]``."""
+def open_place(spark: SparkSession, place: str) -> Location | Sources:
+    """A folder path, or what a ``.toml`` file describes as ``[database]``, ``[catalog]`` or ``[sources]``."""
     if not place.endswith(".toml"):
         return place
     with open(place, "rb") as file:
@@ -22,9 +24,11 @@ def open_place(spark: SparkSession, place: str) -> str | Database | Sources:
     match settings:
         case {"database": database}:
             return Database(spark, **database)
+        case {"catalog": catalog}:
+            return Catalog(spark, **catalog)
         case {"sources": sources}:
             return _sources(spark, **sources)
-    raise ValueError(f"{place} has neither a [database] nor a [sources] table.")
+    raise ValueError(f"{place} has no [database], [catalog] or [sources] table.")
 
 
 def _sources(spark: SparkSession, database: dict | None = None, store_service: dict | None = None, **others) -> Sources:

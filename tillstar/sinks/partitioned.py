@@ -62,7 +62,8 @@ class PartitionedTable:
         """
         step = step or uuid.uuid4().hex
         staged = self._journal.replace(rows.select(self.schema.names), "last_step")
-        for value in set(covering) - set(self._partitions_of(staged)) if covering else ():
+        emptied = set(covering) - set(self._partitions_of(staged)) if covering else set()
+        for value in emptied:
             self._marker(step, f"empties={value}").touch()
         self._marker(step, "staged").touch()
         self._copy_in(staged, step)

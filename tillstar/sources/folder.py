@@ -32,7 +32,7 @@ class Folder:
         return reader.parquet(self.table_path(name))
 
     def read_input(self, name: str) -> DataFrame:
-        """A landed or delivered table with its declared schema. No file is opened until it is used."""
+        """A landed or delivered table with its declared schema, which is trusted rather than checked."""
         return self.read(name, INPUTS[name])
 
     def replace(self, rows: DataFrame, name: str) -> DataFrame:

@@ -1,26 +1,36 @@
-"""Places that hold tables. Jobs treat folders and databases alike."""
+"""Places that hold tables. Jobs treat folders, catalogs and databases alike."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.catalog import Catalog
 from tillstar.sources.database import Database
 from tillstar.sources.folder import Folder
 from tillstar.workspace import new_folder
 
 FolderPath = str | os.PathLike
-Location = FolderPath | Folder | Database
+TableStore = Folder | Catalog | Database
+Location = FolderPath | TableStore
 
 
-def open_location(spark: SparkSession, location: Location) -> Folder | Database:
+def open_location(spark: SparkSession, location: Location) -> TableStore:
     return Folder(spark, os.fspath(location)) if isinstance(location, FolderPath) else location
 
 
-def open_target(spark: SparkSession, target: Location | None, purpose: str) -> Folder | Database:
+def open_target(spark: SparkSession, target: Location | None, purpose: str) -> TableStore:
     """Where a job writes. Without a ``target`` it is a new folder in the session's shared folder."""
     return open_location(spark, new_folder(spark, purpose) if target is None else target)
 
 
+def open_folder(spark: SparkSession, location: Location | None, purpose: str = "tables") -> Folder:
+    """As ``open_target``, for merges and streams, which work on files."""
+    folder = open_target(spark, location, purpose)
+    if not isinstance(folder, Folder):
+        raise TypeError(f"This job needs a folder, not a {type(folder).__name__.lower()}.")
+    return folder
+
+
 def read_input(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """A landed or delivered table with its declared schema."""
     return open_location(spark, location).read_input(name)

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
+from itertools import starmap
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillstar.functions.cells import all_of
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
-from tillstar.operators.joins import HotKeys, look_up
+from tillstar.operators.joins import HotKeys, look_up, needs_salt
 from tillstar.operators.latest import latest_per_key
 from tillstar.schemas import DIMENSIONS, FACT, MONEY, SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.locations import Location, open_location
@@ -20,6 +22,8 @@ from tillstar.workspace import in_parallel, materialize
 # Column metadata by which a published dimension declares its key unique and never null.
 PRIMARY_KEY = {"primary_key": True}
 
+_POSITION = "_position"
+
 # The attribute that is true for an order with a row in the dimension, and null for any other.
 MATCH_FLAGS = {
     "dim_store_details": "has_store",
@@ -55,6 +59,14 @@ def _has_primary_key(rows: DataFrame, key: str) -> bool:
     return rows.schema[key].metadata == PRIMARY_KEY
 
 
+def _with_position(orders: DataFrame) -> DataFrame:
+    """Add a number to salt by. A row's place in its Parquet file tells even exact copies apart."""
+    try:
+        return orders.withColumn(_POSITION, orders.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return orders.withColumn(_POSITION, F.col("row_index"))
+
+
 class Star:
     """The six cleaned tables, read on first use, and the joins between them."""
 
@@ -68,13 +80,9 @@ class Star:
         if isinstance(source, Star):
             return source
         location = open_location(spark, source)
-
-        def read_table(name: str) -> DataFrame:
-            if location.has(name):
-                return location.read(name)
-            return clean_table(spark, location, STAR_TABLES[name].landed)
-
-        return cls(read_table)
+        if location.has(FACT):
+            return cls(location.read)
+        return cls(lambda name: clean_table(spark, location, STAR_TABLES[name].landed))
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Star":
@@ -93,6 +101,10 @@ class Star:
         """This star with one table swapped, for instance for a batch of arriving orders."""
         return Star(lambda wanted: rows if wanted == name else self.table(wanted))
 
+    def with_wide_orders(self, wide_orders: DataFrame) -> "Star":
+        """This star over the table that ``enrich_orders`` wrote, whose attributes then need no join."""
+        return self.with_table(FACT, wide_orders)
+
     def with_order_stream(self, stream: DataFrame, typical_orders: DataFrame) -> "Star":
         """This star over streaming orders. Hot keys are taken from ``typical_orders``, which stand still."""
         return Star(self.with_table(FACT, stream).table, typical_orders)
@@ -149,14 +161,12 @@ class Star:
         Only the dimensions that are needed are joined. Orders in which a ``required`` attribute or
         order column is null are left out; an ``optional`` attribute is null where it is unknown.
         """
-        wanted = {*required, *optional}
+        wanted = {*required, *optional} - set(self.orders.columns)
+        if unknown := wanted.difference(["revenue"], MATCH_FLAGS.values(), *ATTRIBUTES.values()):
+            raise ValueError(f"Orders have no attribute {', '.join(sorted(unknown))}.")
         if "revenue" in wanted:
             wanted.add("product_price")
-        lines = self.orders
-        for dimension, offered in ATTRIBUTES.items():
-            if attributes := [name for name in (MATCH_FLAGS[dimension], *offered) if name in wanted]:
-                key = DIMENSIONS[dimension].key
-                lines = look_up(lines, self.current(dimension, *attributes), key, "left", self.hot_keys(key))
+        lines = self._joined(wanted)
         if "revenue" in wanted:
             revenue = F.col("product_quantity") * F.col("product_price")
             lines = lines.withColumn("revenue", revenue.cast(MONEY))
@@ -177,13 +187,26 @@ class Star:
         meet the time dimension, the one join that is as large as the orders.
         """
         lines = self.order_lines("date_uuid", *columns, optional=["revenue"] if revenue else [])
-        amounts = [sum_money().alias("revenue")] if revenue else []
-        sales = lines.groupBy("date_uuid", *columns).agg(F.count("*").alias("order_rows"), *amounts)
+        totals = [F.count("*").alias("order_rows"), *([sum_money().alias("revenue")] if revenue else [])]
+        if "sale_time" in lines.columns:
+            return lines.where(F.isnotnull("sale_time")).groupBy("date_uuid", "sale_time", *columns).agg(*totals)
+        sales = lines.groupBy("date_uuid", *columns).agg(*totals)
         return look_up(sales, self.sale_times(), "date_uuid", "inner", self.hot_keys("date_uuid", columns))
 
     def sale_times(self) -> DataFrame:
         """The ``date_uuid`` and ``sale_time`` of every sale whose current row gives a valid time."""
         return self.current("dim_date_times", "sale_time").where(F.isnotnull("sale_time"))
 
+    def _joined(self, attributes: set[str]) -> DataFrame:
+        lookups = []
+        for dimension, offered in ATTRIBUTES.items():
+            if wanted := [name for name in (MATCH_FLAGS[dimension], *offered) if name in attributes]:
+                hot = self.hot_keys(DIMENSIONS[dimension].key, spread_by=[_POSITION])
+                lookups.append((self.current(dimension, *wanted), hot))
+        lines = _with_position(self.orders) if any(starmap(needs_salt, lookups)) else self.orders
+        for rows, hot in lookups:
+            lines = look_up(lines, rows, hot.key, "left", hot)
+        return lines.drop(_POSITION)
+
 
 StarSource = Location | Star

@@ -7,7 +7,7 @@ from tillstar.functions.numbers import sum_money
 from tillstar.functions.times import month_start
 from tillstar.operators.rows import union_by_name
 from tillstar.sinks.batched import RunningSummary
-from tillstar.sources.locations import FolderPath, open_location, open_target
+from tillstar.sources.locations import FolderPath, open_folder
 from tillstar.streaming.arrivals import DRAIN, Pace
 from tillstar.streaming.orders import streaming_star
 from tillstar.streaming.revisions import RevisedAggregate
@@ -26,7 +26,7 @@ def stream_monthly_revenue(
     taken out of the months as they stood and put back as they now stand. The products are read once
     per call.
     """
-    landed, target = open_location(spark, landed), open_target(spark, target, "revenue")
+    landed, target = open_folder(spark, landed), open_folder(spark, target, "revenue")
     star = streaming_star(landed, {"dim_products": ["product_price"]}, pace)
     orders = star.order_lines("date_uuid", optional=["revenue"])
     events = union_by_name(

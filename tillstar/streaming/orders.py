@@ -11,7 +11,7 @@ from tillstar.reports.business import channel_totals
 from tillstar.schemas import DIMENSIONS, FACT
 from tillstar.sinks.batched import BatchedTable
 from tillstar.sources.folder import Folder
-from tillstar.sources.locations import FolderPath, open_location, open_target
+from tillstar.sources.locations import FolderPath, open_folder
 from tillstar.star import Star
 from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches, some_arrived
 from tillstar.workspace import checkpoint
@@ -37,8 +37,8 @@ def stream_load_orders(
     in streaming state, each batch is checked against the table itself. Labels mostly rise, and
     Parquet statistics let that check skip the files outside the batch's range.
     """
-    target = open_target(spark, target, "orders")
-    orders = arriving_orders(open_location(spark, landed), pace)
+    target = open_folder(spark, target, "orders")
+    orders = arriving_orders(open_folder(spark, landed), pace)
     table = BatchedTable(target, "loaded_orders", orders.schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +57,7 @@ def stream_orphan_orders(
 
     The dimensions are read once per call. Returns each orphan's label and its ``failed_links``.
     """
-    landed, target = open_location(spark, landed), open_target(spark, target, "orphans")
+    landed, target = open_folder(spark, landed), open_folder(spark, target, "orphans")
     dimensions = Star.open(spark, landed).snapshot({name: [] for name in DIMENSIONS})
     orders = arriving_orders(landed, pace)
     accepted = BatchedTable(target, "accepted_orders", orders.schema)
@@ -79,7 +79,7 @@ def stream_sales_by_channel(
 
     The running totals are streaming state of two rows. The stores are read once per call.
     """
-    landed, target = open_location(spark, landed), open_target(spark, target, "channels")
+    landed, target = open_folder(spark, landed), open_folder(spark, target, "channels")
     totals = channel_totals(streaming_star(landed, {"dim_store_details": ["location"]}, pace))
     name = "live_sales_by_channel"
     run_batches(totals, lambda figures, _: target.replace(figures, name), target, name, pace, "complete")

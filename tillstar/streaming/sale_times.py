@@ -12,7 +12,7 @@ from tillstar.plans.merging import delivered_sale_times, newest_sale_times, open
 from tillstar.sinks.batched import RunningSummary
 from tillstar.sinks.partitioned import PartitionedTable
 from tillstar.sources.folder import Folder
-from tillstar.sources.locations import FolderPath, open_location, open_target
+from tillstar.sources.locations import FolderPath, open_folder
 from tillstar.star import Star
 from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches
 from tillstar.streaming.revisions import RevisedAggregate
@@ -34,7 +34,7 @@ def stream_merge_sale_times(
 
     The newest delivery wins, so an old file that arrives late overwrites nothing.
     """
-    landed, target = open_location(spark, landed), open_target(spark, target, "sale-times")
+    landed, target = open_folder(spark, landed), open_folder(spark, target, "sale-times")
     table = open_sale_times(Star.open(spark, landed), target)
 
     def merge(files: DataFrame, _: int) -> None:
@@ -52,8 +52,8 @@ def stream_hourly_sales(
     There is no watermark, because no row may be lost for being late. Each batch emits only the
     hours that it changed, and only their years are rewritten.
     """
-    target = open_target(spark, target, "hours")
-    rows = arriving_sale_times(open_location(spark, landed), pace).where(F.isnotnull("sale_time"))
+    target = open_folder(spark, target, "hours")
+    rows = arriving_sale_times(open_folder(spark, landed), pace).where(F.isnotnull("sale_time"))
     rows = rows.withColumn("hour_start", hour_start("sale_time"))
     # Only a sale's first row in an hour adds to the count, but every row can move the first or last time.
     firsts = rows.dropDuplicates(["hour_start", "date_uuid"]).withColumn("first", F.lit(True))
@@ -89,8 +89,8 @@ def stream_sale_gap_by_year(
     three figures, unless it withdraws a year's very first or last sale; only then are all years
     counted again.
     """
-    target = open_target(spark, target, "gaps")
-    times = arriving_sale_times(open_location(spark, landed), pace)
+    target = open_folder(spark, target, "gaps")
+    times = arriving_sale_times(open_folder(spark, landed), pace)
     latest_time = F.max_by("sale_time", "row_index").alias("sale_time")
     sales = RevisedAggregate(times, "date_uuid", [latest_time], target, "current_sale_times")
     years = RunningSummary(target, "sale_gaps", _YEARS, _mean_gaps)

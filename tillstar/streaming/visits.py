@@ -8,7 +8,7 @@ from tillstar.functions.times import quarter_number
 from tillstar.operators.rows import no_rows
 from tillstar.schemas import FACT
 from tillstar.sinks.partitioned import PartitionedTable
-from tillstar.sources.locations import FolderPath, open_location, open_target
+from tillstar.sources.locations import FolderPath, open_folder
 from tillstar.star import Star
 from tillstar.streaming.arrivals import DRAIN, Pace, run_batches
 from tillstar.streaming.orders import arriving_orders
@@ -31,7 +31,7 @@ def stream_customer_visits(
     order reaches, and rewrites only the quarters that its changed visits span. Sale times and
     products are read once per call.
     """
-    landed, target = open_location(spark, landed), open_target(spark, target, "visits")
+    landed, target = open_folder(spark, landed), open_folder(spark, target, "visits")
     dimensions = Star.open(spark, landed).snapshot({"dim_products": ["product_price"], "dim_date_times": ["sale_time"]})
     orders = arriving_orders(landed, pace)
 

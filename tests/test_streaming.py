@@ -89,6 +89,21 @@ def test_before_anything_has_arrived(spark, tmp_path, job):
     assert rows_of(job(spark, landed)) == []
 
 
+def test_a_batch_reads_only_the_earlier_batches_whose_sales_it_revisits(spark, tmp_path):
+    target = tmp_path / "target"
+    for label, time in enumerate(["2020-1-1 12:00:00", "2021-1-1 12:00:00"]):
+        deliver(tmp_path, "legacy_dates", [sale(label, time, row_index=label)])
+        deliver(tmp_path, "legacy_orders", [order(label, "S", "P", 1)])
+        deliver(tmp_path, "legacy_products", [product("P", row_index=label)])
+        stream_monthly_revenue(spark, tmp_path, target)
+    for file in min(target.glob("sale_totals.parquet/batch_time=*")).glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+
+    deliver(tmp_path, "legacy_dates", [sale(1, "2022-1-1 12:00:00", row_index=2)])
+    months = rows_of(stream_monthly_revenue(spark, tmp_path, target))
+    assert sorted((month.year, revenue) for month, _, revenue in months) == [(2020, 10), (2022, 10)]
+
+
 def test_a_late_order_joins_two_visits_across_new_year(spark, tmp_path):
     times = ["2021-12-31 23:40:00", "2022-1-1 00:10:00", "2022-1-1 00:40:00"]
     deliver(tmp_path, "legacy_dates", [sale(number, time) for number, time in enumerate(times)])

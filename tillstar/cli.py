@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 
@@ -105,4 +106,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inspect.signature(function).bind_partial(**dict(request.set))
     except TypeError as mistake:
         parser.error(f"{request.command} {mistake}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.INFO)
     _run(build_session(), function, request).show(request.show, truncate=False)

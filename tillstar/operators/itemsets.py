@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
+from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.rows import union_by_name
 from tillstar.workspace import materialize
 
@@ -20,15 +21,16 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     items = F.when(a_is_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
     pairs = baskets.pairs(min_baskets).select(items.alias("items"), F.col("pair_baskets").alias("basket_count"))
     levels = [materialize(pairs)]
-    single_items = baskets.members.select("basket", "size", F.array("item").alias("items"))
+    occurrences = baskets.members.select("basket", "size", F.array("item").alias("items"))
 
     for size in range(3, max_size + 1):
         candidates = materialize(_candidates(levels[-1], pairs=levels[0]))
         if candidates.isEmpty():
             break
         if size == 3:
+            # Pairs were counted without noting where they occur, so find those that may still grow.
             stems = candidates.select(_without_last(F.col("items")).alias("items"), F.col("items")[1].alias("item"))
-            occurrences = _extended(single_items, stems.distinct(), baskets, size)
+            occurrences = _extended(occurrences, stems.distinct(), baskets, size)
         occurrences = materialize(_extended(occurrences, candidates, baskets, size))
         counts = occurrences.groupBy("items").agg(F.count("*").alias("basket_count"))
         levels.append(counts.where(F.col("basket_count") >= min_baskets))
@@ -39,7 +41,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
 def _extended(occurrences: DataFrame, candidates: DataFrame, baskets: Baskets, min_size: int) -> DataFrame:
     """Where a basket of at least ``min_size`` holds a set and a candidate's item, the larger set."""
     roomy = F.col("size") >= min_size
-    proposed = occurrences.where(roomy).join(candidates, "items")
+    proposed = look_up(occurrences.where(roomy), candidates, "items", "inner", HotKeys(occurrences, "items"))
     present = proposed.join(baskets.members.where(roomy), ["basket", "item"], "semi")
     return present.select("basket", "size", F.array_append("items", F.col("item")).alias("items"))
 

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,6 +21,8 @@ PERIODS_PER_SLOT = 8
 
 _SALT = "_salt"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,7 +44,9 @@ class HotKeys:
         counts = probe.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
         sightings = dict(counts.collect())
         enough = max(MIN_SIGHTINGS, sightings.pop(None, 0) / (2 * shuffle_tasks(probe.sparkSession)))
-        return [key_hash for key_hash, count in sightings.items() if count >= enough]
+        hot = [key_hash for key_hash, count in sightings.items() if count >= enough]
+        _log.info("Found %d hot values of %s", len(hot), self.key)
+        return hot
 
 
 def _broadcast_limit(table: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """A Parquet table that is changed by replacing only the partitions that a step touches."""
 
+import logging
 import math
 import uuid
 from collections.abc import Callable, Collection
@@ -18,6 +19,8 @@ MIN_BUCKETS = 8
 
 _CREATION = "creation"
 
+_log = logging.getLogger(__name__)
+
 
 class PartitionedTable:
     """An ordinary partitioned Parquet table, with one writer, whose steps survive a stop.
@@ -32,6 +35,7 @@ class PartitionedTable:
         self._path = folder.table_path(name)
         self._journal = Folder(folder.spark, f"{folder.path}/{name}.journal")
         for marker in self._marker("*", "staged").matching_names():
+            _log.warning("Finishing an interrupted step of %s", self._path)
             self._copy_in(self._journal.read("last_step"), marker.removesuffix(".staged"))
 
     def exists(self) -> bool:

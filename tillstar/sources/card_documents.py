@@ -4,6 +4,7 @@ Tasks only turn each document into positioned text. Finding the lines, the heade
 table and each cell's column is done by Spark over all pages at once, with one shuffle by page.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -44,6 +45,7 @@ def decode_documents(documents: DataFrame, decoder: Decoder = text_runs, skip_un
                 except ValueError as fault:
                     if not skip_unreadable:
                         raise ValueError(f"Cannot decode {path}: {fault}") from fault
+                    logging.getLogger(__name__).warning("Skipped the unreadable document %s", path)
             yield pd.DataFrame(runs, columns=["path", *TextRun._fields])
 
     schema = "path string, page_no int, x double, y double, font_size double, text string"

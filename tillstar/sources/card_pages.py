@@ -25,7 +25,7 @@ def parse_card_pages(pages: DataFrame) -> DataFrame:
     """One uncleaned row per table line, with each page's cells placed by that page's own header.
 
     ``row_index`` numbers the rows from 0 by document, page and line. It comes from a running total
-    over the pages, so the lines themselves are never shuffled.
+    over the pages, which are cut into rows only after they have been put in order.
     """
     lines = F.regexp_extract_all("page_text", F.lit(_FILLED_LINE), 0)
     tables = pages.select("document_id", "page_no", "page_id", lines.alias("lines"))

@@ -1,11 +1,14 @@
 """A namespace in one of the session's catalogs."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schemas import as_declared
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -31,6 +34,7 @@ class Catalog:
     def replace(self, rows: DataFrame, name: str) -> DataFrame:
         """Create or replace a table, schema and rows, and return it as stored."""
         rows.write.saveAsTable(self._identifier(name), mode="overwrite")
+        _log.info("Replaced %s", self._identifier(name))
         return self.read(name)
 
     def _identifier(self, name: str) -> str:

@@ -1,5 +1,6 @@
 """Whole tables in and out of a relational database, over JDBC."""
 
+import logging
 import math
 import re
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql.types import IntegralType
 
 from tillstar.schemas import as_declared
 
+_log = logging.getLogger(__name__)
+
 
 class _Dialect(NamedTuple):
     """The few statements that differ between databases."""
@@ -118,6 +121,7 @@ class Database:
         # Making sure that the name exists lets the same two statements create and replace.
         rows.limit(0).write.jdbc(self.address, name, mode="ignore", properties=self._options)
         self._execute(f"DROP TABLE {name}", self._dialect.rename.format(schema=schema, old=staging, new=table))
+        _log.info("Replaced the database table %s", name)
         return self.read(name)
 
     def _load_exactly_once(self, rows: DataFrame, table: str) -> None:
@@ -129,6 +133,7 @@ class Database:
             [(stored,)] = self._ask(f"SELECT COUNT(*) AS row_count FROM {table}")
             if stored == expected:
                 return
+            _log.warning("A load of %s stored %d rows instead of %d", table, stored, expected)
         raise RuntimeError(f"{table} holds {stored} rows instead of {expected}.")
 
     def _range_predicates(self, table: str, column: str) -> list[str]:

@@ -81,5 +81,5 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.col("_metadata.file_path").alias("object_key"),
-        F.col("value").alias("file_text"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("file_text"),
     )

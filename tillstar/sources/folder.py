@@ -1,5 +1,6 @@
 """A folder of Parquet tables."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from tillstar.paths import StoragePath
 from tillstar.schemas import INPUTS
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -38,4 +41,5 @@ class Folder:
     def replace(self, rows: DataFrame, name: str) -> DataFrame:
         """Create or replace a table, schema and rows, and return it as stored."""
         rows.write.mode("overwrite").parquet(self.table_path(name))
+        _log.info("Replaced %s", self.table_path(name))
         return self.read(name, rows.schema)

@@ -64,7 +64,8 @@ def read_product_exports(spark: SparkSession, path: str, line_breaks_in_fields:
     Pass ``line_breaks_in_fields=False`` where that is so, and Spark splits large files across tasks.
     """
     label, *names = LANDED["legacy_products"].names
-    records = spark.read.csv(
+    # A parser that skips unused fields cannot count them.
+    records = spark.read.option("columnPruning", False).csv(
         path,
         schema=", ".join(f"{name} string" for name in [label, *names, "misshapen"]),
         columnNameOfCorruptRecord="misshapen",
@@ -72,7 +73,5 @@ def read_product_exports(spark: SparkSession, path: str, line_breaks_in_fields:
         escape='"',
         multiLine=line_breaks_in_fields,
     )
-    # Testing every field keeps Spark from pruning any, after which it could not count them.
-    well_shaped = F.isnull("misshapen") & F.coalesce(label, *names).isNotNull()
-    rows = nullify_sentinels(records.where(well_shaped).drop("misshapen"), PLACEHOLDERS["legacy_products"])
+    rows = nullify_sentinels(records.where(F.isnull("misshapen")).drop("misshapen"), PLACEHOLDERS["legacy_products"])
     return rows.withColumn(label, parse_whole_number(F.col(label))).where(F.isnotnull(label))

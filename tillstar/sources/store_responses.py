@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.functions.numbers import parse_whole_number
-from tillstar.operators.joins import look_up
+from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.latest import latest_per_key
 from tillstar.operators.rows import count_out
 from tillstar.schemas import data_columns
@@ -44,7 +44,8 @@ def _store_records(responses: DataFrame) -> DataFrame:
 
 def fetched_stores(responses: DataFrame) -> DataFrame:
     """The uncleaned record of every store number that is within its pull's count and was answered."""
-    counted = look_up(_store_records(responses), store_counts(responses), "pull_id", "inner")
+    large_pulls = HotKeys(responses, "pull_id", ["store_no"])
+    counted = look_up(_store_records(responses), store_counts(responses), "pull_id", "inner", large_pulls)
     return counted.where((F.col("store_no") >= 0) & (F.col("store_no") < F.col("store_count"))).drop("store_count")
 
 

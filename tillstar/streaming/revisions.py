@@ -10,14 +10,17 @@ from tillstar.operators.rows import no_rows
 from tillstar.sources.folder import Folder
 from tillstar.streaming.arrivals import Pace, run_batches
 
+# A key's last value is in its batch with the latest time, unless a restart set the clock back.
+CLOCK_TOLERANCE_MILLIS = 15 * 60 * 1000
+
 
 class RevisedAggregate:
     """A streaming aggregate whose consumer can take back a key's old value when it changes.
 
     Spark's state holds each key's value, but emits only the new one. So every emitted value is also
     kept in the table ``name``, one partition per micro-batch, and the state remembers in which
-    batches a key was emitted. A batch then reads just the earlier batches whose keys it revisits,
-    however long the stream has run. There is no watermark, so no row is ever too late.
+    batches a key was emitted. A batch then reads just the earlier batches that last emitted its
+    keys, however long the stream has run. There is no watermark, so no row is ever too late.
     """
 
     def __init__(self, rows: DataFrame, key: str, aggregates: list[Column], target: Folder, name: str):
@@ -51,7 +54,9 @@ class RevisedAggregate:
 
     def _old_values(self, new: DataFrame) -> DataFrame:
         returning = new.where(F.size("emitted_at") > 1)
-        revisited = returning.select(F.explode(F.array_remove("emitted_at", F.col("batch_time")))).distinct()
+        before = F.array_remove("emitted_at", F.col("batch_time"))
+        emissions = returning.withColumn("last", F.array_max(before)).withColumn("time", F.explode(before))
+        revisited = emissions.where(F.col("time") >= F.col("last") - CLOCK_TOLERANCE_MILLIS).select("time").distinct()
         earlier = self._emitted_at([time for (time,) in revisited.collect()])
         return latest_per_key(earlier.join(returning, self._key, "semi"), [self._key], ["batch_id"])
 

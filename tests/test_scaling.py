@@ -13,6 +13,7 @@ from tillstar.analytics.products import revenue_at_historic_prices
 from tillstar.analytics.revenue import peak_trading_hours, revenue_rollup
 from tillstar.analytics.sql import PEAK_TRADING_HOURS, REVENUE_AT_HISTORIC_PRICES, REVENUE_ROLLUP
 from tillstar.cleaning.tables import clean_table
+from tillstar.operators import joins
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.pagerank import co_occurrence_pagerank
@@ -67,6 +68,19 @@ def test_hot_and_null_keys_are_salted_over_the_tasks(hot_facts, grouped_dimensio
     assert max(count for _, count, _ in rows_of(per_task)) < 20_000
 
 
+def test_hot_keys_are_found_in_a_few_of_many_files(spark, hot_facts, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "PROBE_FILES", 20)
+    hot_facts.write.option("maxRecordsPerFile", 900).parquet(str(tmp_path / "facts"))
+    stored = spark.read.parquet(str(tmp_path / "facts"))
+    assert len(HotKeys(stored, "key").hashes) == 2
+
+    probed = {name for (name,) in rows_of(joins._from_some_files(stored, 20).select("_metadata.file_name"))}
+    others = [file for file in tmp_path.glob("facts/*.parquet") if file.name not in probed]
+    for file in others:
+        file.write_text("made unreadable for the test")
+    assert len(others) > 50 and len(HotKeys(stored, "key").hashes) == 2
+
+
 def test_adaptive_execution_can_split_an_unsalted_key(hot_facts, grouped_dimension, many_partitions, configure):
     configure(
         {

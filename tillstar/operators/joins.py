@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tillstar.functions.numbers import whole_quotient
 from tillstar.functions.times import seconds_between
 from tillstar.workspace import shuffle_tasks
 
+PROBE_FILES = 500
 PROBE_FRACTION = 0.01
 MIN_SIGHTINGS = 5
 MAX_HOT_KEYS = 1000
@@ -40,7 +42,8 @@ class HotKeys:
 
     @cached_property
     def hashes(self) -> list[int]:
-        probe = self.rows.select(F.xxhash64(self.key).alias("hash")).sample(PROBE_FRACTION, seed=0)
+        some_rows = _from_some_files(self.rows, PROBE_FILES)
+        probe = some_rows.select(F.xxhash64(self.key).alias("hash")).sample(PROBE_FRACTION, seed=0)
         counts = probe.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
         sightings = dict(counts.collect())
         enough = max(MIN_SIGHTINGS, sightings.pop(None, 0) / (2 * shuffle_tasks(probe.sparkSession)))
@@ -49,6 +52,21 @@ class HotKeys:
         return hot
 
 
+def file_metadata(rows: DataFrame) -> Column | None:
+    """Spark's hidden struct about the file that each row is in, if the rows come straight from files."""
+    try:
+        return rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+
+
+def _from_some_files(rows: DataFrame, files: int) -> DataFrame:
+    """The rows of about that many files, so that probing a huge table costs no more than a large one."""
+    one_in = len(rows.inputFiles()) // files
+    metadata = file_metadata(rows) if one_in > 1 else None
+    return rows if metadata is None else rows.where(F.xxhash64(metadata["file_name"]) % one_in == 0)
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
 from itertools import starmap
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from tillstar.functions.cells import all_of
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
-from tillstar.operators.joins import HotKeys, look_up, needs_salt
+from tillstar.operators.joins import HotKeys, file_metadata, look_up, needs_salt
 from tillstar.operators.latest import latest_per_key
 from tillstar.schemas import DIMENSIONS, FACT, MONEY, SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.locations import Location, open_location
@@ -61,10 +60,9 @@ def _has_primary_key(rows: DataFrame, key: str) -> bool:
 
 def _with_position(orders: DataFrame) -> DataFrame:
     """Add a number to salt by. A row's place in its Parquet file tells even exact copies apart."""
-    try:
-        return orders.withColumn(_POSITION, orders.metadataColumn("_metadata")["row_index"])
-    except AnalysisException:
-        return orders.withColumn(_POSITION, F.col("row_index"))
+    metadata = file_metadata(orders)
+    in_parquet = metadata is not None and "row_index" in orders.select(metadata).schema[0].dataType.names
+    return orders.withColumn(_POSITION, metadata["row_index"] if in_parquet else F.col("row_index"))
 
 
 class Star:

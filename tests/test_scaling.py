@@ -62,7 +62,7 @@ def grouped_dimension(spark) -> DataFrame:
 
 
 def test_hot_and_null_keys_are_salted_over_the_tasks(hot_facts, grouped_dimension, many_partitions):
-    joined = look_up(hot_facts, grouped_dimension, "key", "left", HotKeys(hot_facts, "key"))
+    joined = look_up(hot_facts, grouped_dimension, "key", "left")
     assert_same_rows(rows_of(joined), rows_of(hot_facts.join(grouped_dimension, "key", "left")))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value"))
     assert max(count for _, count, _ in rows_of(per_task)) < 20_000
@@ -81,17 +81,9 @@ def test_hot_keys_are_found_in_a_few_of_many_files(spark, hot_facts, tmp_path, m
     assert len(others) > 50 and len(HotKeys(stored, "key").hashes) == 2
 
 
-def test_adaptive_execution_can_split_an_unsalted_key(hot_facts, grouped_dimension, many_partitions, configure):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    joined = look_up(hot_facts, grouped_dimension, "key")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("value"))))
+def test_orders_and_sale_times_are_each_shuffled_once(spark, medium, many_partitions):
+    plan = final_plan(Star.open(spark, medium).sales_by("user_uuid"))
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(date_uuid") == 2
 
 
 def test_small_dimensions_are_broadcast_and_large_ones_salted(spark, awkward, configure):

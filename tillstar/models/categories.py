@@ -27,7 +27,7 @@ def predict_product_category(spark: SparkSession, landed: Location, hold_out_eve
     examples, unknown = products.where(is_example), products.where(~is_example)
     commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").select("category").limit(1)
     by_name = classify_names(unknown, learn_word_evidence(examples))
-    predicted = look_up(unknown, by_name, "name", "left", HotKeys(unknown, "name"))
+    predicted = look_up(unknown, by_name, "name", "left")
     prediction = F.coalesce("predicted_category", commonest.scalar())
     return predicted.select("row_index", "category", prediction.alias("predicted_category"))
 

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import HotKeys, look_up, tiled_join, with_group_totals
+from tillstar.operators.joins import look_up, tiled_join, with_group_totals
 from tillstar.workspace import materialize
 
 GIANT_SIZE = 256
@@ -51,7 +51,7 @@ class Baskets:
         reaches the minimum through giants alone shares one that is not among either item's
         ``min_baskets - 1`` largest, so it is enough to look for new pairs in those.
         """
-        members = self._described_members(self.items.where(F.col("baskets") >= min_baskets))
+        members = look_up(self.members, self.items.where(F.col("baskets") >= min_baskets), "item", "inner")
         larger_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("giant") - 1))
         listed = members.where((F.col("giant") == 0) | (larger_giants >= min_baskets - 1))
         counted = _pair_counts(listed, ["item", "baskets", "giants"])
@@ -62,7 +62,7 @@ class Baskets:
     def ordinary_pairs(self) -> DataFrame:
         """All pairs ``item_a`` < ``item_b`` outside the giants, with their ``ordinary_baskets`` and masks."""
         if self.giant_count:
-            members = self._described_members(self.items)
+            members = look_up(self.members, self.items, "item", "inner")
         else:
             members = self.members.withColumn("giants", F.lit(0))
         return _pair_counts(members.where(F.col("giant") == 0), ["item", "giants"])
@@ -88,9 +88,6 @@ class Baskets:
         found = pd.DataFrame({"giants": masks, "found": counts.sum() - strangers - 1})
         return self.items.sparkSession.createDataFrame(found[masks > 0], "giants int, found bigint")
 
-    def _described_members(self, items: DataFrame) -> DataFrame:
-        return look_up(self.members, items, "item", "inner", HotKeys(self.members, "item"))
-
 
 def _largest_baskets(members: DataFrame, above_size: int) -> list:
     large = members.where(F.col("size") > above_size).select("basket", "size").distinct()

@@ -7,7 +7,7 @@ connected and never add edges, and long chains shorten geometrically.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import HotKeys, look_up, with_group_totals
+from tillstar.operators.joins import look_up, with_group_totals
 from tillstar.workspace import materialize
 
 
@@ -42,7 +42,7 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest one."""
     parents = nodes.select(F.col("node").alias("parent"), "smallest")
-    handed = look_up(edges, parents, "parent", "inner", HotKeys(edges, "parent"))
+    handed = look_up(edges, parents, "parent", "inner")
     return handed.select("node", F.col("smallest").alias("parent"))
 
 

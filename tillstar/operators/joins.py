@@ -84,30 +84,24 @@ def _only_seems_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
 
 
-def needs_salt(dimension: DataFrame, hot: HotKeys | None) -> bool:
-    return hot is not None and not _is_small(dimension) and bool(hot.hashes)
+def needs_salt(dimension: DataFrame, hot: HotKeys) -> bool:
+    return not _is_small(dimension) and bool(hot.hashes)
 
 
-def look_up(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
-) -> DataFrame:
+def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: HotKeys | None = None) -> DataFrame:
     """Join many facts to the one or few dimension rows of their key, without overloading a task.
 
     A dimension whose files are within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to
-    broadcast. Any other is shuffled, and the facts of the ``hot`` keys are salted over all tasks,
-    each of which gets a copy of those keys' dimension rows.
-
-    Lesser skew is left to adaptive execution. That can only split a partition if both sides come
-    straight from a shuffle and nothing later relies on the join's partitioning, so the key passes
-    through an expression that returns it unchanged but hides how it is partitioned.
+    broadcast. Any other is shuffled, and the facts of hot keys are salted over all tasks, each of
+    which gets a copy of those keys' dimension rows. Hot keys are sought in ``facts`` unless ``hot``
+    names a cheaper place. Without any, this is a plain join, which can reuse a partitioning.
     """
-    same_key = F.greatest(key, key)
-    facts, dimension, keys = _join_sides(facts, dimension.withColumn(key, same_key), key, hot)
-    return facts.join(dimension, keys, how).drop(_SALT).withColumn(key, same_key)
+    facts, dimension, keys = _join_sides(facts, dimension, key, hot or HotKeys(facts, key))
+    return facts.join(dimension, keys, how).drop(_SALT)
 
 
 def _join_sides(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None
+    facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a lookup, salted if need be, and the columns to join them on."""
     if _only_seems_small(dimension):
@@ -129,7 +123,7 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
 
     A window would do that by gathering each group in one task. ``rows`` should be cheap to read.
     """
-    return look_up(rows, rows.groupBy(key).agg(*totals), key, "inner", HotKeys(rows, key))
+    return look_up(rows, rows.groupBy(key).agg(*totals), key, "inner")
 
 
 def tiled_join(
@@ -167,6 +161,7 @@ def as_of_join(events: DataFrame, periods: DataFrame, key: str, time: str, hot:
     is null for an open end. Each key's history is cut into slots of a few periods, so a busy key's
     events are not compared with all of its many periods. ``periods`` should be cheap to read.
     """
+    hot = hot or HotKeys(events, key)
     first, last = F.min("valid_from"), F.max("valid_from")
     width = whole_quotient(seconds_between(first, last) * PERIODS_PER_SLOT, F.count("*")) + 1
     grid = {"_first": first, "_last": last, "_width": width}
@@ -176,7 +171,7 @@ def as_of_join(events: DataFrame, periods: DataFrame, key: str, time: str, hot:
         return whole_quotient(seconds_between(F.col("_first"), F.least(instant, "_last")), F.col("_width"))
 
     events = look_up(events, grids, key, "left", hot).withColumn("_slot", slot(time))
-    periods = look_up(periods, grids, key, "inner", HotKeys(periods, key))
+    periods = look_up(periods, grids, key, "inner")
     periods = periods.withColumn("_slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to"))))
     events, periods, keys = _join_sides(events.drop(*grid), periods.drop(*grid), key, hot)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import HotKeys, look_up
+from tillstar.operators.joins import look_up
 from tillstar.workspace import materialize, shuffle_tasks
 
 _SLICE = "_slice"
@@ -99,5 +99,4 @@ def with_rank(rows: DataFrame, value: str, group_by: Sequence[str], output: str)
     standing = F.struct(*group_by, value).alias("_standing")
     counted = count_ahead(rows.where(F.isnotnull(value)), value, group_by, descending=True)
     ranks = counted.select(standing, (F.col("ahead") + 1).cast("int").alias(output))
-    placed = rows.select("*", standing)
-    return look_up(placed, ranks, "_standing", "left", HotKeys(placed, "_standing")).drop("_standing")
+    return look_up(rows.select("*", standing), ranks, "_standing", "left").drop("_standing")

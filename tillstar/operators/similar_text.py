@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import whole_quotient
-from tillstar.operators.joins import HotKeys, look_up, tiled_join, with_group_totals
+from tillstar.operators.joins import look_up, tiled_join, with_group_totals
 from tillstar.operators.rows import union_by_name
 from tillstar.workspace import materialize
 
@@ -93,7 +93,7 @@ def _with_block_sizes(blocks: DataFrame) -> DataFrame:
         (F.min(fingerprint) != F.max(fingerprint)).alias("varied"),
     )
     useful = sizes.where(F.col("varied") & (F.least("longer_count", "shorter_count") > 0))
-    return look_up(blocks, useful.drop("varied"), "block", "inner", HotKeys(blocks, "block"))
+    return look_up(blocks, useful.drop("varied"), "block", "inner")
 
 
 def _segment_blocks(blocks: DataFrame, max_edits: int) -> DataFrame:

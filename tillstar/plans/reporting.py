@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.rows import union_by_name
 from tillstar.reports import business
-from tillstar.schemas import FACT, MONEY
+from tillstar.schemas import MONEY
 from tillstar.sources.locations import Location, open_target
 from tillstar.star import Star, StarSource
 from tillstar.workspace import in_parallel, materialize
@@ -39,19 +39,22 @@ _REPORTS = {
 _COLUMNS_READ = {
     "dim_store_details": ["locality", "staff_numbers", "store_type", "country_code"],
     "dim_products": ["product_price"],
-    "dim_date_times": ["sale_year", "sale_month", "sale_day", "time_of_day"],
-    FACT: ["date_uuid", "store_code", "product_code", "product_quantity"],
+    "dim_date_times": ["sale_year", "sale_month", "sale_time"],
 }
+_ORDER_ATTRIBUTES_READ = (
+    *("has_store", "has_product", "has_date"),
+    *("location", "store_type", "store_country", "sale_year", "sale_month"),
+)
 
 
 def run_business_reports(spark: SparkSession, source: StarSource, target: Location | None = None) -> DataFrame:
     """Replace one table per business report in ``target``.
 
-    The reports share one snapshot of the cleaned tables, so they agree even if the source changes
-    meanwhile. Returns a digest: every report row's position, label and amount.
+    The reports share one snapshot of the dimensions and one pass over the orders, so they agree even
+    if the source changes meanwhile. Returns a digest: every report row's position, label and amount.
     """
     target = open_target(spark, target, "reports")
-    star = Star.open(spark, source).snapshot(_COLUMNS_READ)
+    star = Star.open(spark, source).snapshot(_COLUMNS_READ).summed_by(*_ORDER_ATTRIBUTES_READ)
 
     def write(name: str) -> DataFrame:
         report = _REPORTS[name]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.components import connected_components, link_through_tokens
-from tillstar.operators.joins import HotKeys, look_up, with_group_totals
+from tillstar.operators.joins import look_up, with_group_totals
 from tillstar.operators.similar_text import similar_pairs
 from tillstar.star import Star, StarSource
 from tillstar.workspace import materialize
@@ -35,7 +35,7 @@ def customer_identity_clusters(spark: SparkSession, source: StarSource) -> DataF
     by_email = users.where(F.col("email_address").contains("@")).select("node", email.alias("token"))
     payments = star.orders.select(F.col("user_uuid").alias("node"), F.col("card_number").alias("token"))
     payments = materialize(payments.dropna().distinct())
-    by_card = materialize(look_up(payments, users.select("node"), "node", "inner", HotKeys(payments, "node")))
+    by_card = materialize(look_up(payments, users.select("node"), "node", "inner"))
     components = connected_components(link_through_tokens(by_email).unionByName(link_through_tokens(by_card)))
 
     members = with_group_totals(components, "component", (F.count("*") + 1).alias("size"))

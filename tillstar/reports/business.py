@@ -89,10 +89,10 @@ def describe_gaps(years: DataFrame, raw_fraction: bool = False) -> DataFrame:
 def channel_totals(star: Star) -> DataFrame:
     """The unsorted rows of ``sales_by_channel``. The star's orders may be a stream."""
     totals = (
-        star.order_lines("location")
+        star.order_lines("location", optional=["product_lines"])
         .groupBy("location")
         .agg(
-            F.count("product_code").alias("number_of_sales"),
+            F.sum("product_lines").alias("number_of_sales"),
             F.sum("product_quantity").alias("product_quantity_count"),
         )
     )
@@ -105,12 +105,7 @@ def _total_sales() -> Column:
 
 
 def _sales_by_date_parts(star: Star, **parts: str) -> DataFrame:
-    """Total sales by columns of the time dimension, given under their output names.
-
-    That dimension grows with the orders and cannot be broadcast. Summing per sale first shuffles
-    each side once, by the same key, and leaves one row for even the largest sale.
-    """
-    sales = star.order_lines("has_product", optional=["revenue"]).groupBy("date_uuid").agg(_total_sales())
-    dated = sales.join(star.current("dim_date_times", *parts.values()), "date_uuid")
+    """Total sales by columns of the time dimension, given under their output names."""
+    lines = star.order_lines("has_product", "has_date", optional=[*parts.values(), "revenue"])
     groups = [F.col(column).alias(name) for name, column in parts.items()]
-    return dated.groupBy(*groups).agg(F.sum("total_sales").alias("total_sales")).select("total_sales", *parts)
+    return lines.groupBy(*groups).agg(_total_sales()).select("total_sales", *parts)

@@ -41,6 +41,9 @@ ATTRIBUTES = {
     "dim_date_times": ("sale_time", "sale_year", "sale_month", "time_period"),
 }
 
+# Amounts per order: its quantity times its product's price, and 1 if it names a product at all.
+MEASURES = ("revenue", "product_lines")
+
 
 @cache
 def _derived_attributes() -> dict[str, Column]:
@@ -125,18 +128,17 @@ class Star:
         return latest_per_key(keyed, [key]).drop("row_index")
 
     def snapshot(self, columns: Mapping[str, Sequence[str]]) -> "Star":
-        """Store some columns of some tables in the shared folder, each dimension with its current rows only.
+        """This star with some dimensions fixed as they are now: some columns of their current rows.
 
-        Queries on the result all see the same data, and none repeats the cleaning.
+        They are stored in the shared folder, so all queries see the same rows and none cleans them again.
         """
         spark = self.table(next(iter(columns))).sparkSession
 
         def store(name: str) -> DataFrame:
-            if name == FACT:
-                return materialize(self.orders.select(*columns[name]))
             return materialize(self.current(name, *columns[name]).withMetadata(DIMENSIONS[name].key, PRIMARY_KEY))
 
-        return Star.of(in_parallel(spark, store, columns))
+        stored = in_parallel(spark, store, columns)
+        return Star(lambda name: stored[name] if name in stored else self.table(name))
 
     def create_views(self, source_names: bool = False) -> None:
         """Register the orders and each dimension's current rows as temporary views, for Spark SQL.
@@ -154,13 +156,13 @@ class Star:
         return HotKeys(self._typical_orders or self.orders, key, spread_by)
 
     def order_lines(self, *required: str, optional: Sequence[str] = ()) -> DataFrame:
-        """The orders with some ``MATCH_FLAGS``, ``ATTRIBUTES`` or ``revenue``, which is quantity times price.
+        """The orders with some ``MATCH_FLAGS``, ``ATTRIBUTES`` or ``MEASURES``.
 
         Only the dimensions that are needed are joined. Orders in which a ``required`` attribute or
         order column is null are left out; an ``optional`` attribute is null where it is unknown.
         """
         wanted = {*required, *optional} - set(self.orders.columns)
-        if unknown := wanted.difference(["revenue"], MATCH_FLAGS.values(), *ATTRIBUTES.values()):
+        if unknown := wanted.difference(MEASURES, MATCH_FLAGS.values(), *ATTRIBUTES.values()):
             raise ValueError(f"Orders have no attribute {', '.join(sorted(unknown))}.")
         if "revenue" in wanted:
             wanted.add("product_price")
@@ -168,6 +170,8 @@ class Star:
         if "revenue" in wanted:
             revenue = F.col("product_quantity") * F.col("product_price")
             lines = lines.withColumn("revenue", revenue.cast(MONEY))
+        if "product_lines" in wanted:
+            lines = lines.withColumn("product_lines", F.isnotnull("product_code").cast("int"))
         return lines.where(all_of(map(F.isnotnull, required))) if required else lines
 
     def orders_with_failed_links(self) -> DataFrame:
@@ -181,15 +185,22 @@ class Star:
         """The order lines summed per timed sale and per non-null value of the given columns or attributes.
 
         Rows have the sale's ``date_uuid`` and ``sale_time``, their ``order_rows`` and, if asked for,
-        their ``revenue``, in which unknown amounts count as zero. The lines are summed before they
-        meet the time dimension, the one join that is as large as the orders.
+        their ``revenue``, in which unknown amounts count as zero. The join with the time dimension has
+        already brought each sale's lines together, so this needs no shuffle of its own.
+        """
+        lines = self.order_lines("sale_time", *columns, optional=["revenue"] if revenue else [])
+        amounts = [sum_money().alias("revenue")] if revenue else []
+        return lines.groupBy("date_uuid", "sale_time", *columns).agg(F.count("*").alias("order_rows"), *amounts)
+
+    def summed_by(self, *attributes: str) -> "Star":
+        """This star with its orders reduced, in one stored pass, to totals per value of some attributes.
+
+        Queries that only filter and group by those, and sum quantities and ``MEASURES``, give the same
+        results on it without reading the orders again.
         """
-        lines = self.order_lines("date_uuid", *columns, optional=["revenue"] if revenue else [])
-        totals = [F.count("*").alias("order_rows"), *([sum_money().alias("revenue")] if revenue else [])]
-        if "sale_time" in lines.columns:
-            return lines.where(F.isnotnull("sale_time")).groupBy("date_uuid", "sale_time", *columns).agg(*totals)
-        sales = lines.groupBy("date_uuid", *columns).agg(*totals)
-        return look_up(sales, self.sale_times(), "date_uuid", "inner", self.hot_keys("date_uuid", columns))
+        sums = [F.sum(name).alias(name) for name in ("product_quantity", *MEASURES)]
+        totals = self.order_lines(optional=[*attributes, *MEASURES]).groupBy(*attributes).agg(*sums)
+        return self.with_table(FACT, materialize(totals))
 
     def sale_times(self) -> DataFrame:
         """The ``date_uuid`` and ``sale_time`` of every sale whose current row gives a valid time."""

@@ -108,21 +108,22 @@ def test_versions(spark, chance):
     assert_same_rows(rows_of(versions(observed, "key", ["value"], "time", ["turn"])), expected)
 
 
-def test_sessions_merge_instants_and_longer_spans(spark, chance):
-    starts = [5 * chance.randrange(900) for _ in range(500)]
-    rows = [(skewed_key(chance), at(start), at(start + chance.choice([0, 0, 0, 45])), 1) for start in starts]
+@pytest.mark.parametrize("unit", [1, 86_400, 400_000], ids=["seconds", "days", "pauses of over a month"])
+def test_sessions_merge_instants_and_longer_spans(spark, chance, unit):
+    starts = [5 * unit * chance.randrange(900) for _ in range(500)]
+    rows = [(skewed_key(chance), at(start), at(start + chance.choice([0, 0, 0, 45 * unit])), 1) for start in starts]
     expected = []
     for key, group in by_key(rows).items():
         sessions = []
         for start, end, _ in group:
-            if sessions and start - sessions[-1][1] <= timedelta(seconds=10):
+            if sessions and start - sessions[-1][1] <= timedelta(seconds=10 * unit):
                 first, last, count = sessions.pop()
                 sessions.append((first, max(last, end), count + 1))
             else:
                 sessions.append((start, end, 1))
         expected += [(key, *session) for session in sessions]
     spans = frame_of(spark, rows, "key string, start timestamp_ntz, end timestamp_ntz, count int")
-    assert_same_rows(rows_of(merge_into_sessions(spans, "key", "start", "end", ["count"], 10)), expected)
+    assert_same_rows(rows_of(merge_into_sessions(spans, "key", "start", "end", ["count"], 10 * unit)), expected)
 
 
 def test_gap_statistics_span_months_and_count_simultaneous_sales(spark, chance):

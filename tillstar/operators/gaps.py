@@ -51,19 +51,21 @@ def gap_statistics(sales: DataFrame, key: str) -> DataFrame:
 def _gap_histogram(sales: DataFrame, key: str) -> DataFrame:
     """Rows that say how many ``sales`` of a key came a ``gap`` after the one before; null for its first.
 
-    However many sales a key has, its first window holds at most the seconds of one month, and its
-    second at most the 2,300 different gaps that fit into each month.
+    However many sales a key has, its first window holds at most the seconds of one month. Its second
+    holds one row per month and one per different gap, of which at most 25,200 fit into ten years.
     """
     seconds = sales.groupBy(key, "sale_time").count().withColumn("month", month_start("sale_time"))
-    earlier_in_month = F.lag("sale_time").over(Window.partitionBy(key, "month").orderBy("sale_time"))
-    monthly = (
-        seconds.withColumn("gap", seconds_between(earlier_in_month, F.col("sale_time")))
-        .groupBy(key, "month", "gap")
-        .agg(F.count("*").alias("seconds"), F.sum("count").alias("sales"), F.max("sale_time").alias("latest"))
+    month = Window.partitionBy(key, "month")
+    in_month = seconds_between(F.lag("sale_time").over(month.orderBy("sale_time")), F.col("sale_time"))
+    # A month's opening second has no gap yet, and stays apart until it meets the month before.
+    opening = F.when(F.isnull("gap"), F.struct("sale_time", "month_end")).alias("opening")
+    counted = (
+        seconds.withColumns({"gap": in_month, "month_end": F.max("sale_time").over(month)})
+        .groupBy(key, "gap", opening)
+        .agg(F.count("*").alias("seconds"), F.sum("count").alias("sales"))
     )
-    # A month's first second has no gap yet. In order of time it follows the last of the month before.
-    month_before = F.lag("latest").over(Window.partitionBy(key).orderBy("latest"))
-    linked = monthly.withColumn("gap", F.coalesce("gap", seconds_between(month_before, F.col("latest"))))
+    month_before = F.lag("opening.month_end").over(Window.partitionBy(key).orderBy("opening"))
+    linked = counted.withColumn("gap", F.coalesce("gap", seconds_between(month_before, F.col("opening.sale_time"))))
     first_of_second = F.struct("gap", F.col("seconds").alias("sales"))
     rest_of_second = F.struct(F.lit(0).alias("gap"), (F.col("sales") - F.col("seconds")).alias("sales"))
     return linked.select(key, F.inline(F.array(first_of_second, rest_of_second))).where(F.col("sales") > 0)

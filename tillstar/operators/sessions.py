@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import whole_quotient
-from tillstar.functions.times import calendar_seconds, seconds_between
+from tillstar.functions.times import calendar_seconds, month_number, seconds_between
 
 
 def merge_into_sessions(
@@ -15,15 +15,26 @@ def merge_into_sessions(
     """Merge each key's time spans that overlap or lie at most ``max_pause_seconds`` apart.
 
     A span may be a single instant or an earlier result, so sessions can be extended step by step.
-    Spans that start in the same pause-long slot always merge, and are aggregated before the window.
-    The window thus sees at most one row per slot, 48 a day for half an hour, however busy a key is.
+    Spans that start in the same pause-long slot always merge and are aggregated first. Each month of
+    a key is then merged on its own, and only the sessions that run over a month's end are brought
+    together, so a busy key is never gathered in one task.
     """
-    merged = [F.min(start).alias(start), F.max(end).alias(end), *[F.sum(name).alias(name) for name in sums]]
-    slot = whole_quotient(calendar_seconds(F.col(start)), max(max_pause_seconds, 1))
-    slots = spans.groupBy(key, slot.alias("_slot")).agg(*merged)
+    totals = [F.min(start).alias(start), F.max(end).alias(end), *[F.sum(name).alias(name) for name in sums]]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(key, "_month").orderBy(start, end)
+        active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        marked = rows.withColumn("_after_pause", seconds_between(active_until, F.col(start)) > max_pause_seconds)
+        numbered = marked.withColumn("_session", F.count_if("_after_pause").over(in_time))
+        return numbered.groupBy(key, "_month", "_session").agg(*totals).drop("_session")
 
-    in_time = Window.partitionBy(key).orderBy("_slot")
-    active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("_after_pause", seconds_between(active_until, F.col(start)) > max_pause_seconds)
-    session = F.count_if("_after_pause").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-    return marked.withColumn("_session", session).groupBy(key, "_session").agg(*merged).drop("_session")
+    # A span also appears, with nothing to sum, in every later month that it or the pause after it reaches.
+    first_month = month_number(start)
+    last_month = month_number(F.col(end) + F.make_dt_interval(secs=F.lit(max_pause_seconds)))
+    copies = spans.withColumn("_month", F.explode(F.sequence(first_month, last_month))).withColumns(
+        {name: F.when(F.col("_month") == first_month, F.col(name)).otherwise(0) for name in sums}
+    )
+    slot = whole_quotient(calendar_seconds(F.col(start)), max(max_pause_seconds, 1))
+    monthly = merged(copies.groupBy(key, "_month", slot.alias("_slot")).agg(*totals))
+    regrouped = monthly.withColumn("_month", F.when(first_month == last_month, first_month))
+    return merged(regrouped).drop("_month")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import VISIT_PAUSE_SECONDS, as_visit_spans, as_visits
 from tillstar.functions.times import quarter_number
+from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.rows import no_rows
 from tillstar.schemas import FACT
 from tillstar.sinks.partitioned import PartitionedTable
@@ -62,14 +63,14 @@ def _merge_arrivals(table: PartitionedTable, arrived: DataFrame, step: str, max_
     pause = F.make_dt_interval(secs=F.lit(max_pause_seconds))
     [reach] = arrived.agg(quarter_number(F.min("visit_start") - pause)).first()
     recent = table.read().where(F.col("end_quarter") >= F.lit(reach))
-    buyers = arrived.select("user_uuid").distinct()
+    buyers, busy = arrived.select("user_uuid").distinct(), HotKeys(recent, "user_uuid", ["visit_start"])
 
-    stored = recent.join(buyers, "user_uuid", "semi").withColumn("arrivals", F.lit(0))
+    stored = look_up(recent, buyers, "user_uuid", "semi", busy).withColumn("arrivals", F.lit(0))
     spans = stored.unionByName(arrived.withColumn("arrivals", F.lit(1)))
     merged = checkpoint(_with_quarter(as_visits(spans, [*_SUMS, "arrivals"], max_pause_seconds)))
 
     spanned = F.sequence(quarter_number("visit_start"), "end_quarter")
     changed = merged.where(F.col("arrivals") > 0).select(F.explode(spanned)).distinct()
     quarters = [quarter for (quarter,) in changed.collect()]
-    visits = recent.join(buyers, "user_uuid", "anti").unionByName(merged.drop("arrivals"))
+    visits = look_up(recent, buyers, "user_uuid", "anti", busy).unionByName(merged.drop("arrivals"))
     table.replace_partitions(visits.where(F.col("end_quarter").isin(quarters)), step, covering=quarters)

@@ -32,6 +32,8 @@ class TextRun(NamedTuple):
 def text_runs(content: bytes) -> Iterator[TextRun]:
     """All text of a document, page by page. Raises ``ValueError`` if it cannot be read."""
     objects = {int(number): (head, stream) for number, head, stream in _OBJECT.findall(content)}
+    if _linked(b"Encrypt", content) or any(b"/Type0" in head for head, _ in objects.values()):
+        raise ValueError("Encrypted documents and composite fonts need another decoder.")
     try:
         catalog = objects[_linked(b"Root", content)[0]][0]
         pending, page_no = _linked(b"Pages", catalog), 0

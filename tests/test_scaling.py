@@ -2,22 +2,26 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.conftest import AS_IF_LARGE
 from tests.made_up import order, product, write_tables
 from tillstar import Star
 from tillstar.analytics.products import revenue_at_historic_prices
 from tillstar.analytics.revenue import peak_trading_hours, revenue_rollup
 from tillstar.analytics.sql import PEAK_TRADING_HOURS, REVENUE_AT_HISTORIC_PRICES, REVENUE_ROLLUP
 from tillstar.cleaning.tables import clean_table
-from tillstar.operators import joins
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.joins import HotKeys, look_up
+from tillstar.operators.components import connected_components
+from tillstar.operators.joins import look_up
 from tillstar.operators.pagerank import co_occurrence_pagerank
 from tillstar.operators.similar_text import similar_pairs
+from tillstar.paths import StoragePath
 from tillstar.plans.building import enrich_orders
 from tillstar.plans.publishing import publish_star
 from tillstar.reports import business
@@ -68,17 +72,25 @@ def test_hot_and_null_keys_are_salted_over_the_tasks(hot_facts, grouped_dimensio
     assert max(count for _, count, _ in rows_of(per_task)) < 20_000
 
 
-def test_hot_keys_are_found_in_a_few_of_many_files(spark, hot_facts, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "PROBE_FILES", 20)
-    hot_facts.write.option("maxRecordsPerFile", 900).parquet(str(tmp_path / "facts"))
-    stored = spark.read.parquet(str(tmp_path / "facts"))
-    assert len(HotKeys(stored, "key").hashes) == 2
+@pytest.mark.parametrize("hot_files", [range(1500), [777]], ids=["in every file", "in one file"])
+def test_a_hot_key_is_spread_whatever_its_files_are_called(spark, grouped_dimension, tmp_path, configure, hot_files):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000", **AS_IF_LARGE})
+    for day in range(1500):
+        keys = [7] * (15_000 // len(hot_files)) if day in hot_files else list(range(day, day + 10))
+        (tmp_path / f"day={day}").mkdir()
+        pq.write_table(pa.table({"id": range(len(keys)), "key": keys}), tmp_path / f"day={day}/part-0.parquet")
+    joined = look_up(spark.read.parquet(str(tmp_path)), grouped_dimension, "key", "left")
+    per_task = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value") == 907)))
+    assert sum(count for _, count in per_task) >= 15_000 and max(count for _, count in per_task) < 5000
 
-    probed = {name for (name,) in rows_of(joins._from_some_files(stored, 20).select("_metadata.file_name"))}
-    others = [file for file in tmp_path.glob("facts/*.parquet") if file.name not in probed]
-    for file in others:
-        file.write_text("made unreadable for the test")
-    assert len(others) > 50 and len(HotKeys(stored, "key").hashes) == 2
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_null_keys_cost_the_dimension_no_second_shuffle(hot_facts, grouped_dimension, many_partitions, how):
+    facts = hot_facts.where(~F.col("key").eqNullSafe(7))
+    joined = look_up(facts, grouped_dimension, "key", how)
+    plan = final_plan(joined)
+    assert plan.count("Exchange") == 2 and "_salt" not in plan
+    assert_same_rows(rows_of(joined), rows_of(facts.join(grouped_dimension, "key", how)))
 
 
 def test_orders_and_sale_times_are_each_shuffled_once(spark, medium, many_partitions):
@@ -147,6 +159,14 @@ def test_a_crowd_with_one_birth_date_and_first_name_is_not_compared_pair_by_pair
     assert similar_pairs(crowd, max_edits=2).count() == 10
 
 
+def test_a_loop_keeps_only_its_last_round(spark):
+    stored = StoragePath(spark, f"{shared_folder(spark)}/intermediate-*")
+    before = len(stored.matching_names())
+    chain = spark.range(40).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
+    assert connected_components(chain).where("component = 0").count() == 40
+    assert len(stored.matching_names()) == before + 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import look_up, with_group_totals
-from tillstar.workspace import materialize
+from tillstar.workspace import materialize, release
 
 
 def link_through_tokens(holders: DataFrame) -> DataFrame:
@@ -29,8 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes = materialize(_neighbourhoods(edges))
         # In a forest of stars, a node with a smaller neighbour has no other neighbour.
         if nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+            release(nodes)
             return edges.select("node", F.col("parent").alias("component"))
-        edges = materialize(_small_star(materialize(_large_star(edges, nodes))))
+        handed = materialize(_large_star(edges, nodes))
+        release(edges, nodes)
+        edges = materialize(_small_star(handed))
+        release(handed)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -13,25 +13,28 @@ from tillstar.functions.numbers import whole_quotient
 from tillstar.functions.times import seconds_between
 from tillstar.workspace import shuffle_tasks
 
-PROBE_FILES = 500
-PROBE_FRACTION = 0.01
-MIN_SIGHTINGS = 5
-MAX_HOT_KEYS = 1000
-MIN_SALTS = 128
+BINS_PER_TASK = 64
+MIN_CROWD = 200
+SALTS_PER_CROWD = 4
 TILE_SIDE = 256
 PERIODS_PER_SLOT = 8
 
 _SALT = "_salt"
+_ROUTE = "_route"
+_NULL_BIN = -1
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key, null included, that hold more of ``rows`` than half a task's fair share.
+    """The values of a key that are a crowd: they hold more of ``rows`` than half a task's fair share.
+
+    They are looked for only when a join has to shuffle, and only once, by counting the whole key
+    column, which should be cheap to read. Keys are counted in a fixed number of hash bins, so that
+    hardly anything is shuffled, and at most two bins per task can be crowded. The few other keys in
+    a crowded bin are treated like the hot one.
 
-    They are looked for only when a join has to shuffle, and only once, in a sample of ``rows``,
-    which should be cheap to read. The sample steers where rows are sent and never changes a result.
     A hot key's rows are spread by the columns ``spread_by``, or else by all their columns. Unlike a
     random salt, that sends a row to the same place when a lost task is run again.
     """
@@ -41,15 +44,42 @@ class HotKeys:
     spread_by: Sequence[str] = ()
 
     @cached_property
-    def hashes(self) -> list[int]:
-        some_rows = _from_some_files(self.rows, PROBE_FILES)
-        probe = some_rows.select(F.xxhash64(self.key).alias("hash")).sample(PROBE_FRACTION, seed=0)
-        counts = probe.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-        sightings = dict(counts.collect())
-        enough = max(MIN_SIGHTINGS, sightings.pop(None, 0) / (2 * shuffle_tasks(probe.sparkSession)))
-        hot = [key_hash for key_hash, count in sightings.items() if count >= enough]
-        _log.info("Found %d hot values of %s", len(hot), self.key)
-        return hot
+    def _tasks(self) -> int:
+        return shuffle_tasks(self.rows.sparkSession)
+
+    @property
+    def _bin(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(BINS_PER_TASK * self._tasks)).cast("int")
+
+    @cached_property
+    def _largest_bins(self) -> dict[int | None, int]:
+        """The sizes of all bins that could be crowded, largest first, and the total under ``None``."""
+        bins = self.rows.select(F.when(F.isnull(self.key), _NULL_BIN).otherwise(self._bin).alias("bin"))
+        return dict(bins.rollup("bin").count().orderBy(F.desc("count")).limit(2 * self._tasks + 1).collect())
+
+    @property
+    def crowd(self) -> int:
+        """The number of rows from which a key is hot."""
+        return max(MIN_CROWD, self._largest_bins.get(None, 0) // (2 * self._tasks) + 1)
+
+    @cached_property
+    def salts_by_bin(self) -> dict[int, int]:
+        sizes = {number: size for number, size in self._largest_bins.items() if number not in (None, _NULL_BIN)}
+        crowded = {number: SALTS_PER_CROWD * size // self.crowd for number, size in sizes.items() if size >= self.crowd}
+        _log.info("Found %d hot values of %s", len(crowded), self.key)
+        return crowded
+
+    @property
+    def has_many_nulls(self) -> bool:
+        return self._largest_bins.get(_NULL_BIN, 0) >= self.crowd
+
+    @property
+    def salts(self) -> Column:
+        """The number of pieces into which the rows of a key should be split: 1 unless it is hot."""
+        if not self.salts_by_bin:
+            return F.lit(1)
+        salts = F.map_from_arrays(F.lit(list(self.salts_by_bin)), F.lit(list(self.salts_by_bin.values())))
+        return F.when(self._bin.isin(*self.salts_by_bin), salts[self._bin]).otherwise(1)
 
 
 def file_metadata(rows: DataFrame) -> Column | None:
@@ -84,38 +114,54 @@ def _only_seems_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
 
 
-def needs_salt(dimension: DataFrame, hot: HotKeys) -> bool:
-    return not _is_small(dimension) and bool(hot.hashes)
+def needs_spreading(dimension: DataFrame, hot: HotKeys, how: str) -> bool:
+    """Whether a lookup would overload a task if the facts were shuffled by their key alone."""
+    return not _is_small(dimension) and (bool(hot.salts_by_bin) or _keeps_many_nulls(hot, how))
+
+
+def _keeps_many_nulls(hot: HotKeys, how: str) -> bool:
+    return how.endswith(("left", "anti")) and hot.has_many_nulls
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: HotKeys | None = None) -> DataFrame:
     """Join many facts to the one or few dimension rows of their key, without overloading a task.
 
     A dimension whose files are within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to
-    broadcast. Any other is shuffled, and the facts of hot keys are salted over all tasks, each of
+    broadcast. Any other is shuffled, and the facts of hot keys are salted over several tasks, each of
     which gets a copy of those keys' dimension rows. Hot keys are sought in ``facts`` unless ``hot``
-    names a cheaper place. Without any, this is a plain join, which can reuse a partitioning.
+    names a cheaper place. Without any, the dimension is joined by its key alone, which can reuse a
+    partitioning. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    facts, dimension, keys = _join_sides(facts, dimension, key, hot or HotKeys(facts, key))
-    return facts.join(dimension, keys, how).drop(_SALT)
+    return _spread_join(facts, dimension, key, how, hot or HotKeys(facts, key))
 
 
-def _join_sides(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a lookup, salted if need be, and the columns to join them on."""
+def _spread_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: HotKeys, conditions: Sequence[Column] = ()
+) -> DataFrame:
     if _only_seems_small(dimension):
         dimension = dimension.hint("merge")
-    if not needs_salt(dimension, hot):
-        return facts, dimension, [key]
-    is_hot, salts = F.xxhash64(key).isin(hot.hashes), max(MIN_SALTS, shuffle_tasks(facts.sparkSession))
-    own_salt = F.pmod(F.hash(*(hot.spread_by or facts.columns)), F.lit(salts))
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0)),
-        dimension.withColumn(_SALT, F.explode(all_salts)),
-        [key, _SALT],
-    )
+    facts, dimension, same_key = _join_sides(facts, dimension, key, how, hot)
+    joined = facts.join(dimension.withColumnRenamed(key, "_match"), [*same_key, *conditions], how)
+    return joined.select(key, *joined.drop(key, "_match", "_match_salt", _SALT, _ROUTE).columns)
+
+
+def _join_sides(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[Column]]:
+    """Both sides of a lookup, spread if need be, and the conditions to join them on."""
+    same_key = [F.col(key) == F.col("_match")]
+    if not needs_spreading(dimension, hot, how):
+        return facts, dimension, same_key
+    scatter = F.hash(*(hot.spread_by or facts.columns))
+    if _keeps_many_nulls(hot, how):
+        # Facts without a key match nothing wherever they go, so they travel under arbitrary keys.
+        facts = facts.withColumn(_ROUTE, F.coalesce(key, scatter.cast("string").try_cast(facts.schema[key].dataType)))
+        same_key = [F.col(_ROUTE) == F.col("_match"), F.isnotnull(key)]
+    if hot.salts_by_bin:
+        facts = facts.withColumn(_SALT, F.pmod(scatter, hot.salts))
+        dimension = dimension.withColumn("_match_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
+        same_key.append(F.col(_SALT) == F.col("_match_salt"))
+    return facts, dimension, same_key
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
@@ -172,11 +218,11 @@ def as_of_join(events: DataFrame, periods: DataFrame, key: str, time: str, hot:
 
     events = look_up(events, grids, key, "left", hot).withColumn("_slot", slot(time))
     periods = look_up(periods, grids, key, "inner")
-    periods = periods.withColumn("_slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to"))))
-    events, periods, keys = _join_sides(events.drop(*grid), periods.drop(*grid), key, hot)
-
-    renamed = {name: f"_period_{name}" for name in [*keys, "_slot"]}
-    same_slot = [F.col(name) == F.col(counterpart) for name, counterpart in renamed.items()]
-    in_force = [F.col("valid_from") <= F.col(time), F.isnull("valid_to") | (F.col(time) < F.col("valid_to"))]
-    joined = events.join(periods.withColumnsRenamed(renamed), same_slot + in_force, "left")
-    return joined.drop(_SALT, "_slot", *renamed.values())
+    periods = periods.withColumn("_period_slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to"))))
+    in_force = [
+        F.col("_slot") == F.col("_period_slot"),
+        F.col("valid_from") <= F.col(time),
+        F.isnull("valid_to") | (F.col(time) < F.col("valid_to")),
+    ]
+    joined = _spread_join(events.drop(*grid), periods.drop(*grid), key, "left", hot, in_force)
+    return joined.drop("_slot", "_period_slot")

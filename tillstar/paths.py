@@ -28,6 +28,11 @@ class StoragePath:
         """Have the path removed when the application ends. Only for what this application wrote there."""
         self._file_system.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove the path now. Only for what this application wrote there."""
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
     def rename_to(self, target: "StoragePath") -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.qualified()} to {target.qualified()}.")

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tillstar.functions.cells import all_of
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
-from tillstar.operators.joins import HotKeys, file_metadata, look_up, needs_salt
+from tillstar.operators.joins import HotKeys, file_metadata, look_up, needs_spreading
 from tillstar.operators.latest import latest_per_key
 from tillstar.schemas import DIMENSIONS, FACT, MONEY, SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.locations import Location, open_location
@@ -164,9 +163,8 @@ class Star:
         wanted = {*required, *optional} - set(self.orders.columns)
         if unknown := wanted.difference(MEASURES, MATCH_FLAGS.values(), *ATTRIBUTES.values()):
             raise ValueError(f"Orders have no attribute {', '.join(sorted(unknown))}.")
-        if "revenue" in wanted:
-            wanted.add("product_price")
-        lines = self._joined(wanted)
+        prices = {"product_price"} if "revenue" in wanted else set()
+        lines = self._joined(wanted | prices, {*required, *(prices if "revenue" in required else ())})
         if "revenue" in wanted:
             revenue = F.col("product_quantity") * F.col("product_price")
             lines = lines.withColumn("revenue", revenue.cast(MONEY))
@@ -206,15 +204,17 @@ class Star:
         """The ``date_uuid`` and ``sale_time`` of every sale whose current row gives a valid time."""
         return self.current("dim_date_times", "sale_time").where(F.isnotnull("sale_time"))
 
-    def _joined(self, attributes: set[str]) -> DataFrame:
+    def _joined(self, attributes: set[str], required: set[str]) -> DataFrame:
         lookups = []
         for dimension, offered in ATTRIBUTES.items():
             if wanted := [name for name in (MATCH_FLAGS[dimension], *offered) if name in attributes]:
                 hot = self.hot_keys(DIMENSIONS[dimension].key, spread_by=[_POSITION])
-                lookups.append((self.current(dimension, *wanted), hot))
-        lines = _with_position(self.orders) if any(starmap(needs_salt, lookups)) else self.orders
-        for rows, hot in lookups:
-            lines = look_up(lines, rows, hot.key, "left", hot)
+                how = "left" if required.isdisjoint(wanted) else "inner"
+                lookups.append((self.current(dimension, *wanted), hot, how))
+        spread = any(needs_spreading(*lookup) for lookup in lookups)
+        lines = _with_position(self.orders) if spread else self.orders
+        for rows, hot, how in lookups:
+            lines = look_up(lines, rows, hot.key, how, hot)
         return lines.drop(_POSITION)
 
 

@@ -1,11 +1,11 @@
 """Shared storage for intermediate results, which must outlive any one executor."""
 
-import re
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +17,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_intermediates: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then works beside the tables of its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if context.master.partition("[")[0] != "local":
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-            folder = tempfile.mkdtemp(prefix="tillstar-")
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -40,7 +42,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, which lasts as long as the application.
+    """Compute ``rows`` once into a Parquet table in the shared folder, until it is released or the application ends.
 
     This cuts the lineage, and later steps read only the columns they need and are planned with the
     table's true size. A checkpoint would keep the old estimate, which compounds in a loop of joins.
@@ -48,8 +50,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    StoragePath(spark, path).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _intermediates[table] = StoragePath(spark, path)
+    _intermediates[table].discard_at_exit()
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _intermediates.pop(table).discard()
+
+
+@contextmanager
+def without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of the actions inside as soon as each ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

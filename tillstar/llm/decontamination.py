@@ -46,6 +46,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[\p{{Sc}}%°{_UNSPACED}]"
 _BYTES_PER_TOKEN = 64
+_TITLE_CASE = 3
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13) -> DataFrame:
@@ -93,7 +94,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: in
         {"tokens": _covered(F.col("hits")), "verbatim_tokens": F.size(_covered(F.col("verbatim_hits")))}
     )
 
-    matched = F.when(_consistent(F.col("tokens")), F.size("tokens")).otherwise(F.col("verbatim_tokens"))
+    # In title case nearly every word looks like a name, so its template proves nothing.
+    reworded = (F.col("spelling") != _TITLE_CASE) & _consistent(F.col("tokens"))
+    matched = F.when(reworded, F.size("tokens")).otherwise(F.col("verbatim_tokens"))
     matches = lined_up.withColumn("matched_tokens", matched).where(F.col("matched_tokens") >= F.col("needed"))
     verbatim = (F.col("matched_tokens") == F.col("verbatim_tokens")).alias("verbatim")
     return matches.select("document", "item_id", "offset", "matched_tokens", verbatim)
@@ -128,8 +131,9 @@ def _windows(templates: DataFrame, window: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The windows of every item, also in lower and in upper case, where names cannot be told from other words."""
-    spellings = F.posexplode(F.array("text", F.lower("text"), F.upper("text"))).alias("spelling", "text")
+    """The windows of every item, also in the cases in which names cannot be told from other words."""
+    cased = F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))
+    spellings = F.posexplode(cased).alias("spelling", "text")
     templates = _templates(benchmark.select("item_id", spellings))
     distinct = templates.groupBy("values", "template").agg(F.min(F.struct("item_id", "spelling")).alias("item"))
     items = distinct.select("item.*", "values", "template", F.least(F.size("values"), F.lit(min_tokens)).alias("needed"))

@@ -140,7 +140,7 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frames(content: pa.Buffer) -> Iterator[tuple[bytes, bytes]]:
     """The header and the block of each record in a file. A block ends where its stated length says."""
     stream = pa.BufferReader(content)
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream)
+    stream = gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else io.BufferedReader(stream)
     try:
         while line := stream.readline():
             if line.isspace():

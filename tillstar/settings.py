@@ -1,6 +1,7 @@
 """Sources and databases described in TOML files. ``${NAME}`` in a value is taken from the environment."""
 
 import os
+import pkgutil
 import re
 import tomllib
 from typing import Any
@@ -35,6 +36,8 @@ def _sources(spark: SparkSession, database: dict | None = None, store_service: d
     if store_service:
         client = HttpClient(**store_service.get("client", {}))
         others["store_service"] = StoreService(**store_service | {"client": client})
+    if "card_pdf_decoder" in others:
+        others["card_pdf_decoder"] = pkgutil.resolve_name(others["card_pdf_decoder"])
     return Sources(database=Database(spark, **database) if database else None, **others)
 
 

@@ -1,40 +1,50 @@
-"""Card tables from binary PDF documents.
+"""Card tables from binary documents such as PDF files.
 
-Tasks only turn each document into positioned text. Finding the lines, the header, the end of the
-table and each cell's column is done by Spark over all pages at once, with one shuffle by page.
+A decoder that the caller supplies, typically a few lines around a PDF library, turns each document
+into positioned text. Finding the lines, the headers and each cell's column is done by Spark over
+all documents at once, with one shuffle by document.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.cells import first_label
 from tillstar.operators.ordering import with_row_index
-from tillstar.sources import pdf_text
 from tillstar.sources.card_pages import ALIGNED_PIECE, CARD_COLUMNS, plain_card_name
-from tillstar.sources.pdf_text import TextRun, text_runs
-
-# Tasks carry the decoder's code with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(pdf_text)
-
-Decoder = Callable[[bytes], Iterable[TextRun]]
+from tillstar.workspace import materialize
 
 # Lengths as multiples of the font size.
 CHARACTER_WIDTH = 0.6
 NEW_LINE_GAP = 0.5
-END_OF_TABLE_GAP = 6
+WIDE_GAP = 6
 
 _PAGE = ("path", "page_no")
 
 
-def decode_documents(documents: DataFrame, decoder: Decoder = text_runs, skip_unreadable: bool = False) -> DataFrame:
+class TextRun(NamedTuple):
+    """Text drawn from one point. ``y`` grows upwards, and all lengths are in points."""
+
+    page_no: int
+    x: float
+    y: float
+    font_size: float
+    text: str
+
+
+Decoder = Callable[[bytes], Iterable[TextRun]]
+
+
+def decode_documents(documents: DataFrame, decoder: Decoder, skip_unreadable: bool = False) -> DataFrame:
     """The text runs in each document's ``content``, with its ``path``.
 
     A document that makes the decoder raise ``ValueError`` fails the job, unless ``skip_unreadable``.
     """
+    columns = ["path", *TextRun._fields]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -46,39 +56,43 @@ def decode_documents(documents: DataFrame, decoder: Decoder = text_runs, skip_un
                     if not skip_unreadable:
                         raise ValueError(f"Cannot decode {path}: {fault}") from fault
                     logging.getLogger(__name__).warning("Skipped the unreadable document %s", path)
-            yield pd.DataFrame(runs, columns=["path", *TextRun._fields])
+            yield pd.DataFrame(runs, columns=columns)
 
     schema = "path string, page_no int, x double, y double, font_size double, text string"
     return documents.select("path", "content").mapInPandas(decode, schema)
 
 
 def detect_card_tables(runs: DataFrame) -> DataFrame:
-    """One uncleaned row per table line, with its ``path``, ``page_no`` and ``line_no`` from 1.
+    """One uncleaned row per line that is no header, with its ``path``, ``page_no``, ``line_no`` and ``line_text``.
 
-    A page's header is its first line with two known column names, and the table ends at the first
-    wide gap below, so titles and footers are left out. A cell belongs to the last heading that
-    starts left of its middle.
+    A header is a line with two known column names. It holds until the next one, across pages, and a
+    cell belongs to the last heading that starts left of its middle. No line is dropped for looking
+    like a title or a footer; its ``placement`` says how sure it is to be a row of the table:
+    ``under_header``, ``after_gap`` if a wide gap lies between, ``continued`` if the header is on an
+    earlier page, or ``no_header``, in which case it has no cells.
     """
-    page = Window.partitionBy(*_PAGE)
-    cells = _with_lines(_cells(runs)).withColumn("name", plain_card_name(F.col("text")))
-    known_names = F.count_if(F.col("name").isin(CARD_COLUMNS)).over(Window.partitionBy(*_PAGE, "line"))
-    first_header = F.min(F.when(F.col("known_names") >= 2, F.struct("line", "section"))).over(page)
-    heading = F.when(F.col("line") == F.col("header.line"), F.struct("left", "name"))
-    table = (
-        cells.withColumn("known_names", known_names)
-        .withColumn("header", first_header)
-        .withColumn("headings", F.collect_list(heading).over(page))
-        .where((F.col("section") == F.col("header.section")) & (F.col("line") > F.col("header.line")))
-    )
-    to_the_left = F.array_max(F.filter("headings", lambda candidate: candidate["left"] <= F.col("middle")))
-    placed = table.withColumn("column", F.coalesce(to_the_left, F.array_min("headings"))["name"])
+    downwards = Window.partitionBy("path").orderBy("page_no", "line_no")
+    is_header = F.size(F.filter("cells", lambda cell: cell["name"].isin(CARD_COLUMNS))) >= 2
+    header = F.last(F.when(is_header, F.struct("page_no", "section", "cells")), ignorenulls=True).over(downwards)
+    lines = _lines(_cells(runs).repartition("path")).withColumn("header", header).where(~is_header)
+
+    def heading_over(cell: Column) -> Column:
+        to_the_left = F.array_max(F.filter("header.cells", lambda heading: heading["left"] <= cell["middle"]))
+        return F.coalesce(to_the_left, F.array_min("header.cells"))["name"]
 
     def text_under(name: str) -> Column:
-        parts = F.collect_list(F.when(F.col("column") == name, F.struct("left", "text")))
-        return F.nullif(F.array_join(F.sort_array(parts)["text"], " "), F.lit("")).alias(name)
+        parts = F.filter("cells", lambda cell: heading_over(cell) == name)["text"]
+        return F.nullif(F.array_join(parts, " "), F.lit("")).alias(name)
 
-    line_no = (F.col("line") - F.col("header.line")).cast("int").alias("line_no")
-    return placed.groupBy(*_PAGE, line_no).agg(*map(text_under, CARD_COLUMNS))
+    placement = {
+        "no_header": F.isnull("header"),
+        "continued": F.col("header.page_no") < F.col("page_no"),
+        "after_gap": F.col("header.section") < F.col("section"),
+        "under_header": F.lit(True),
+    }
+    line_text = F.array_join("cells.text", " ").alias("line_text")
+    cells = map(text_under, CARD_COLUMNS)
+    return lines.select(*_PAGE, "line_no", line_text, first_label(placement).alias("placement"), *cells)
 
 
 def _cells(runs: DataFrame) -> DataFrame:
@@ -101,26 +115,26 @@ def _cells(runs: DataFrame) -> DataFrame:
     )
 
 
-def _with_lines(cells: DataFrame) -> DataFrame:
-    """Number each page's lines, and its sections between wide gaps, from the top."""
+def _lines(cells: DataFrame) -> DataFrame:
+    """Each page's lines, numbered from 1 at the top, with their ``section`` between wide gaps and their ``cells``."""
     downwards = Window.partitionBy(*_PAGE).orderBy(F.desc("y"))
     spaced = cells.withColumn("gap", F.try_divide(F.lag("y").over(downwards) - F.col("y"), "font_size"))
-    return spaced.withColumns(
+    numbered = spaced.withColumns(
         {
-            "line": F.count_if(F.col("gap") > NEW_LINE_GAP).over(downwards),
-            "section": F.count_if(F.col("gap") > END_OF_TABLE_GAP).over(downwards),
+            "line_no": (F.count_if(F.col("gap") > NEW_LINE_GAP).over(downwards) + 1).cast("int"),
+            "section": F.count_if(F.col("gap") > WIDE_GAP).over(downwards),
         }
     )
+    cell = F.struct("left", "middle", "text", plain_card_name(F.col("text")).alias("name"))
+    return numbered.groupBy(*_PAGE, "line_no", "section").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
 
 
-def parse_card_documents(
-    documents: DataFrame, decoder: Decoder = text_runs, skip_unreadable: bool = False
-) -> DataFrame:
+def parse_card_documents(documents: DataFrame, decoder: Decoder, skip_unreadable: bool = False) -> DataFrame:
     """The card rows of binary documents, numbered from 0 by path, page and line."""
-    rows = detect_card_tables(decode_documents(documents, decoder, skip_unreadable))
+    rows = materialize(detect_card_tables(decode_documents(documents, decoder, skip_unreadable)))
     return with_row_index(rows, [*_PAGE, "line_no"])
 
 
-def read_card_documents(spark: SparkSession, path: str, **decoding) -> DataFrame:
-    """The card rows of the PDF files at a path or glob. ``decoding`` goes to ``parse_card_documents``."""
-    return parse_card_documents(spark.read.format("binaryFile").load(path), **decoding)
+def read_card_documents(spark: SparkSession, path: str, decoder: Decoder, skip_unreadable: bool = False) -> DataFrame:
+    """The card rows of the files at a path or glob."""
+    return parse_card_documents(spark.read.format("binaryFile").load(path), decoder, skip_unreadable)

@@ -12,7 +12,7 @@ from tillstar.cleaning.rules import (
 from tillstar.operators import rows
 from tillstar.operators.ordering import with_row_index
 from tillstar.sources.locations import Location, read_input
-from tillstar.sources.product_files import read_csv
+from tillstar.sources.product_files import parse_product_files, read_csv
 
 
 def _without_placeholders(spark: SparkSession, landed: Location, table: str) -> DataFrame:
@@ -73,5 +73,6 @@ def all_product_records(spark: SparkSession, landed: Location) -> DataFrame:
 
 def renumbered_product_records(spark: SparkSession, landed: Location) -> DataFrame:
     """The delivered product records numbered in order of delivery, since each file starts again at 0."""
-    records = read_csv(spark, landed).withColumnRenamed("row_index", "label_in_file")
-    return with_row_index(records, ["delivered_at", "file_id", "label_in_file"])
+    records = parse_product_files(read_input(spark, landed, "product_files"))
+    labelled = records.withColumnRenamed("row_index", "label_in_file")
+    return with_row_index(labelled, ["delivered_at", "file_id", "position"]).drop("position")

@@ -1,7 +1,7 @@
 """The cleaning rules stated a second time, in plain DuckDB SQL, for the tests to compare with."""
 
 from tillstar.schemas import data_columns
-from tillstar.sources.sql import PRODUCT_FILE_RECORDS
+from tillstar.sources.sql import POSITIONED_PRODUCT_RECORDS, PRODUCT_FILE_RECORDS
 
 _DATE_FORMS = [
     (r"\d{4}-\d\d?-\d\d?", ["%Y-%m-%d"]),
@@ -163,12 +163,15 @@ CLEANED_STAR = {
     "orders_table": CLEAN_ORDERS,
 }
 
-# In this pattern, < and > stand for optional parentheses and _ for an optional separator.
+# A British number: its national or international prefix, its digit groups and any extension.
+_GAP = "[-[:space:]]?"
+_DIGIT_GROUPS = "|".join(
+    rf"\d{{{first}}}\)?" + "".join(rf"{_GAP}\d{{{digits}}}" for digits in others)
+    for first, *others in [(5, 4), (5, 5), (4, 5), (4, 3, 3), (3, 3, 3), (3, 3, 4), (2, 4, 4)]
+)
 _UK_PHONE = (
-    r"(<0|<(\+|00>_<|011>_<)44>_(<0>_)?)"
-    r"(\d{5}>_\d{4}|\d{5}>_\d{5}|\d{4}>_\d{5}|\d{4}>_\d{3}_\d{3}|\d{3}>_\d{3}_\d{3}|\d{3}>_\d{3}_\d{4}"
-    r"|\d{2}>_\d{4}_\d{4})(_(x|ext|ext\.|#)\d{3,4})?"
-).translate({ord("<"): r"\(?", ord(">"): r"\)?", ord("_"): "[-[:space:]]?"})
+    rf"\(?(0|(\+|(00|011)\)?{_GAP}\(?)44\)?{_GAP}(\(?0\)?{_GAP})?)({_DIGIT_GROUPS})({_GAP}(x|ext\.?|#)\d{{3,4}})?"
+)
 
 VALIDATED_PHONES = f"""
 SELECT row_index, user_uuid, country_code,
@@ -227,6 +230,6 @@ SELECT *, {_decimal_text("raw_text")}::DOUBLE AS degrees FROM (
 ALL_PRODUCT_RECORDS = f"SELECT * FROM legacy_products UNION ALL BY NAME SELECT * FROM ({PRODUCT_FILE_RECORDS})"
 
 RENUMBERED_PRODUCT_RECORDS = f"""
-SELECT row_number() OVER (ORDER BY delivered_at, file_id, label_in_file) - 1 AS row_index, *
-FROM (SELECT * RENAME (row_index AS label_in_file) FROM ({PRODUCT_FILE_RECORDS}))
+SELECT row_number() OVER (ORDER BY delivered_at, file_id, place) - 1 AS row_index, * EXCLUDE place
+FROM (SELECT * RENAME (row_index AS label_in_file) FROM ({POSITIONED_PRODUCT_RECORDS}))
 """

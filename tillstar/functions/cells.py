@@ -1,7 +1,7 @@
 """Tests and repairs that apply to text cells of any meaning."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -55,3 +55,13 @@ def unfuse(fused: Column, head: Column, tail: Column, tail_width: int) -> tuple[
         F.coalesce(F.left(fused, F.length(fused) - tail_width), head),
         F.coalesce(F.right(fused, F.lit(tail_width)), tail),
     )
+
+
+def using(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a costly ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), result)[0]
+
+
+def backquoted(name: str) -> str:
+    """A column name that came from a database, where it may hold dots."""
+    return "`" + name.replace("`", "``") + "`"

@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ("row_index",)
-) -> DataFrame:
-    """For each key, the row that comes last in ``order_by``. Of rows that tie, any one is kept.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("row_index",)) -> DataFrame:
+    """For each key, the row that comes last in ``order_by``, in which null comes first.
 
-    In an order of several columns null comes first; a single order column must not be null.
+    Of rows that tie, the one with the greatest values is kept, so the partitioning never decides.
     This is an aggregate, not a window, so every task reduces a much-repeated key to one row before
-    the shuffle, and columns that the caller does not use are never computed.
+    the shuffle.
     """
-    order = order_by[0] if len(order_by) == 1 else F.struct(*order_by)
-    latest = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*latest).select(rows.columns)
+    values = [name for name in rows.columns if name not in (*keys, *order_by)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *values)).alias("_latest"))
+    return latest.select([name if name in keys else f"_latest.{name}" for name in rows.columns])

@@ -139,11 +139,17 @@ _OPTIONAL_COLUMNS = {
 }
 
 
+def require_input_columns(rows: DataFrame, table_name: str) -> None:
+    optional = _OPTIONAL_COLUMNS.get(table_name, ())
+    require_columns(rows, [name for name in INPUTS[table_name].names if name not in optional], table_name)
+
+
 def as_declared(rows: DataFrame, table_name: str) -> DataFrame:
     """Give ``rows`` the names, order and types declared for an input table, or fail if they cannot."""
     schema = INPUTS[table_name]
+    if rows.schema == schema:
+        return rows
     rows = rows.withColumnsRenamed(PLAIN_NAMES)
-    optional = _OPTIONAL_COLUMNS.get(table_name, ())
-    require_columns(rows, [name for name in schema.names if name not in optional], table_name)
-    absent = {name: F.lit(None) for name in optional if name not in rows.columns}
+    require_input_columns(rows, table_name)
+    absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
     return rows.withColumns(absent).select([F.col(field.name).cast(field.dataType) for field in schema])

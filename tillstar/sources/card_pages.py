@@ -1,5 +1,7 @@
 """Card tables from pages of text in which the cells are aligned under a header line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from tillstar.sources.locations import Location, read_input
 
 CARD_COLUMNS = data_columns("legacy_card_details")
 
+_PAGE_ORDER = ["document_id", "page_no", "page_id"]
+LINE_ORDER = [*_PAGE_ORDER, "line_no"]
+
 _FILLED_LINE = r"(?<![^\n]) *+[^\n]+"
 # An aligned line is its indent, then texts with the spaces after them. A text may hold single spaces.
 ALIGNED_PIECE = r"\A +|[^ ]++(?: [^ ]++)*+ *"
@@ -21,34 +26,37 @@ def plain_card_name(heading: Column) -> Column:
     return recode(heading, {SOURCE_NAMES[name]: name for name in CARD_COLUMNS if name in SOURCE_NAMES})
 
 
-def parse_card_pages(pages: DataFrame) -> DataFrame:
+def card_page_lines(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One uncleaned row per table line, with each page's cells placed by that page's own header.
 
-    ``row_index`` numbers the rows from 0 by document, page and line. It comes from a running total
-    over the pages, which are cut into rows only after they have been put in order.
+    Each row has its ``LINE_ORDER`` columns and the page's columns in ``keep``.
     """
-    lines = F.regexp_extract_all("page_text", F.lit(_FILLED_LINE), 0)
-    tables = pages.select("document_id", "page_no", "page_id", lines.alias("lines"))
-    row_count = F.greatest(F.size("lines") - 1, F.lit(0))
-    counted = OrderedRows.of(tables, ["document_id", "page_no", "page_id"]).with_running_totals({"end": row_count})
+    page = [*_PAGE_ORDER, *keep]
     rows = (
-        counted.rows.withColumn("pieces", F.regexp_extract_all(F.get("lines", 0), F.lit(ALIGNED_PIECE), 0))
+        pages.select(*page, _filled_lines().alias("lines"))
+        .withColumn("pieces", F.regexp_extract_all(F.get("lines", 0), F.lit(ALIGNED_PIECE), 0))
         .withColumn("names", F.transform("pieces", lambda piece: plain_card_name(F.rtrim(piece))))
-        .select(
-            "document_id",
-            "page_no",
-            (F.col("end") - row_count).alias("start"),
-            F.array(*map(_cell_span, CARD_COLUMNS)).alias("spans"),
-            F.slice("lines", 2, row_count).alias("lines"),
-        )
-        .select("document_id", "page_no", "start", "spans", F.posexplode("lines").alias("offset", "line"))
-    )
-    return rows.select(
-        (F.col("start") + F.col("offset")).alias("row_index"),
-        "document_id",
-        "page_no",
-        *[_cell(F.col("spans")[number]).alias(name) for number, name in enumerate(CARD_COLUMNS)],
+        .select(*page, F.array(*map(_cell_span, CARD_COLUMNS)).alias("spans"), "lines")
+        .select(*page, "spans", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("line_no", "line"))
     )
+    cells = [_cell(F.col("spans")[number]).alias(name) for number, name in enumerate(CARD_COLUMNS)]
+    return rows.select(*page, "line_no", *cells)
+
+
+def parse_card_pages(pages: DataFrame) -> DataFrame:
+    """The ``card_page_lines``, with a ``row_index`` that numbers them from 0 by document, page and line.
+
+    It comes from a running total over the pages' keys and line counts, so no text is sorted.
+    """
+    counts = pages.select(*_PAGE_ORDER, F.greatest(F.size(_filled_lines()) - 1, F.lit(0)).alias("rows"))
+    ends = OrderedRows.of(counts, _PAGE_ORDER).with_running_totals({"end": F.col("rows")}).rows
+    starts = ends.select(*_PAGE_ORDER, (F.col("end") - F.col("rows")).alias("start"))
+    rows = card_page_lines(pages.join(starts, _PAGE_ORDER), keep=["start"])
+    return rows.select((F.col("start") + F.col("line_no")).alias("row_index"), "document_id", "page_no", *CARD_COLUMNS)
+
+
+def _filled_lines() -> Column:
+    return F.regexp_extract_all("page_text", F.lit(_FILLED_LINE), 0)
 
 
 def _cell_span(name: str) -> Column:

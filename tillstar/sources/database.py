@@ -5,14 +5,16 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
+from tillstar.functions.cells import backquoted
 from tillstar.schemas import as_declared
 
 _log = logging.getLogger(__name__)
@@ -27,6 +29,9 @@ class _Dialect(NamedTuple):
     )
     rename: str = "ALTER TABLE {schema}{old} RENAME TO {new}"
     quote: str = '"'
+    comparable_text: str = "{}"
+    uuid: str = "CHAR(36)"
+    ignores_trailing_spaces: bool = False
 
 
 _MYSQL = _Dialect(
@@ -36,6 +41,7 @@ _MYSQL = _Dialect(
     ),
     rename="RENAME TABLE {schema}{old} TO {schema}{new}",
     quote="`",
+    ignores_trailing_spaces=True,
 )
 _DERBY = _Dialect(
     user_tables=(
@@ -43,8 +49,10 @@ _DERBY = _Dialect(
         "JOIN sys.sysschemas s ON s.schemaid = t.schemaid WHERE t.tabletype = 'T'"
     ),
     rename="RENAME TABLE {schema}{old} TO {new}",
+    comparable_text="CAST({} AS VARCHAR(32672))",
+    ignores_trailing_spaces=True,
 )
-_DIALECTS = {"derby": _DERBY, "mariadb": _MYSQL, "mysql": _MYSQL}
+_DIALECTS = {"derby": _DERBY, "mariadb": _MYSQL, "mysql": _MYSQL, "postgresql": _Dialect(uuid="UUID")}
 
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 _QUALIFIED_NAME = re.compile(r'(.*?)((?:"[^"]*")+|(?:`[^`]*`)+|[^.]+)')
@@ -52,6 +60,25 @@ _MIN_ROWS_PER_READ = 10_000
 _WRITE_ATTEMPTS = 3
 
 
+class Layout(NamedTuple):
+    """What a table declares beyond Spark's types. ``foreign_keys`` maps a column to the table whose key it holds."""
+
+    max_lengths: Mapping[str, int] = {}
+    uuids: Sequence[str] = ()
+    primary_key: str | None = None
+    foreign_keys: Mapping[str, str] = {}
+
+
+class StoredColumn(NamedTuple):
+    """A column as the database describes it. ``max_length`` is null unless it is text of a declared length."""
+
+    column_name: str
+    position: int
+    max_length: int | None
+    primary_key: bool
+    referenced_table: str | None
+
+
 class _ValueRange(NamedTuple):
     low: int
     high: int
@@ -73,6 +100,11 @@ class Database:
         self._options = _DEFAULT_OPTIONS | options
         self._dialect = _DIALECTS.get(url.split(":")[1], _Dialect())
 
+    @property
+    def ignores_trailing_spaces(self) -> bool:
+        """Whether keys that differ only in those count as equal."""
+        return self._dialect.ignores_trailing_spaces
+
     def tables(self) -> dict[str, str]:
         """The user tables: each one's name in lower case, and the quoted identifier that reads it.
 
@@ -101,9 +133,33 @@ class Database:
         table = self.spark.read.jdbc(self.address, name, properties=self._options)
         split_column = split_column or _default_split_column(table)
         predicates = self._range_predicates(name, self._quoted(split_column)) if split_column else []
-        if not predicates:
-            return table
-        return self.spark.read.jdbc(self.address, name, predicates=predicates, properties=self._options)
+        # JDBC's dates lack ten days of October 1582, so dates travel as text.
+        dates = _date_columns(table)
+        as_text = {column: f"CAST({self._quoted(column)} AS CHAR(10)) AS {self._quoted(column)}" for column in dates}
+        cells = ", ".join(as_text.get(column, self._quoted(column)) for column in table.columns)
+        source = f"(SELECT {cells} FROM {name}) with_text_dates" if dates else name
+        rows = self.spark.read.jdbc(self.address, source, predicates=predicates or None, properties=self._options)
+        return rows.withColumns({column: F.col(backquoted(column)).cast("date") for column in dates})
+
+    def describe(self, name: str) -> list[StoredColumn]:
+        """The columns and keys of one of the ``tables``."""
+        qualified = _QUALIFIED_NAME.fullmatch(self.tables()[name]).groups()
+        where = [None, *[part.rstrip(".").strip(self._dialect.quote) for part in qualified]]
+        with self._connection() as connection:
+            catalogue = connection.getMetaData()
+            keys = [key for (key,) in _fetch(catalogue.getPrimaryKeys(*where), "COLUMN_NAME")]
+            parents = dict(_fetch(catalogue.getImportedKeys(*where), "FKCOLUMN_NAME", "PKTABLE_NAME"))
+            columns = _fetch(catalogue.getColumns(*where, None), "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE")
+        return [
+            StoredColumn(
+                column,
+                position,
+                size if kind.lower() == "varchar" else None,
+                column in keys,
+                parents[column].lower() if column in parents else None,
+            )
+            for position, (column, kind, size) in enumerate(columns, 1)
+        ]
 
     def read_input(self, name: str) -> DataFrame:
         """A landed or delivered table with its declared names and types."""
@@ -115,15 +171,65 @@ class Database:
         The rows go to a staging table that then takes the name in one transaction, so a failed load
         leaves the old table in place.
         """
-        schema, table = _QUALIFIED_NAME.fullmatch(name).groups()
-        staging = f"staging_{uuid.uuid5(uuid.NAMESPACE_OID, name).hex}"
-        self._load_exactly_once(rows, schema + staging)
-        # Making sure that the name exists lets the same two statements create and replace.
-        rows.limit(0).write.jdbc(self.address, name, mode="ignore", properties=self._options)
-        self._execute(f"DROP TABLE {name}", self._dialect.rename.format(schema=schema, old=staging, new=table))
-        _log.info("Replaced the database table %s", name)
+        self.replace_together({name: (rows, Layout())})
         return self.read(name)
 
+    def replace_together(self, tables: Mapping[str, tuple[DataFrame, Layout]]) -> None:
+        """Replace several tables, keys included, in one transaction. A table comes after those that it refers to."""
+        drops, renames, keys = [], [], []
+        for name, (rows, layout) in tables.items():
+            schema, table = _QUALIFIED_NAME.fullmatch(name).groups()
+            staging = f"staging_{uuid.uuid5(uuid.NAMESPACE_OID, name).hex}"
+            self._stage(rows, schema + staging, layout)
+            # Making sure that the name exists lets the same statements create and replace.
+            rows.limit(0).write.jdbc(self.address, name, mode="ignore", properties=self._options)
+            drops.insert(0, f"DROP TABLE {name}")
+            renames.append(self._dialect.rename.format(schema=schema, old=staging, new=table))
+            if layout.primary_key:
+                keys.append(f"ALTER TABLE {name} ADD PRIMARY KEY ({self._quoted(layout.primary_key)})")
+            for key, parent in layout.foreign_keys.items():
+                column = self._quoted(key)
+                keys.append(f"ALTER TABLE {name} ADD FOREIGN KEY ({column}) REFERENCES {parent} ({column})")
+        self._execute(*drops, *renames, *keys)
+        _log.info("Replaced the database tables %s", ", ".join(tables))
+
+    def _stage(self, rows: DataFrame, table: str, layout: Layout) -> None:
+        """Fill a table of the final types. Dates and limited texts are sent as plain text for the database to convert."""
+        dates = _date_columns(rows)
+        types = dict.fromkeys(dates, "DATE") | dict.fromkeys(layout.uuids, self._dialect.uuid)
+        types |= {column: f"VARCHAR({length})" for column, length in layout.max_lengths.items()}
+        if not types and not layout.primary_key:
+            self._load_exactly_once(rows, table)
+            return
+
+        def definition(field: StructField) -> str:
+            kind = types.get(field.name) or self._type_name(field)
+            return f"{self._quoted(field.name)} {kind}{' NOT NULL' * (field.name == layout.primary_key)}"
+
+        def converted(column: str) -> str:
+            text = self._dialect.comparable_text.format(self._quoted(column))
+            if column in dates:
+                return f"DATE({text})"
+            # A cast to a limited length would cut a longer text, whereas storing one fails.
+            return text if column in layout.max_lengths else f"CAST({text} AS {types[column]})"
+
+        sent = f"{table}_sent"
+        self._load_exactly_once(rows.withColumns({date: F.col(backquoted(date)).cast("string") for date in dates}), sent)
+        rows.limit(0).write.jdbc(self.address, table, mode="ignore", properties=self._options)
+        cells = ", ".join(converted(column) if column in types else self._quoted(column) for column in rows.columns)
+        self._execute(
+            f"DROP TABLE {table}",
+            f"CREATE TABLE {table} ({', '.join(map(definition, rows.schema))})",
+            f"INSERT INTO {table} SELECT {cells} FROM {sent}",
+            f"DROP TABLE {sent}",
+        )
+
+    def _type_name(self, field: StructField) -> str:
+        """The type that Spark's JDBC source gives a column in this database."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        kind, dialect = sql.types.DataType.fromJson(field.dataType.json()), sql.jdbc.JdbcDialects.get(self.address)
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, dialect).databaseTypeDefinition()
+
     def _load_exactly_once(self, rows: DataFrame, table: str) -> None:
         """Fill a table. A task that is lost after its commit runs again, so the count is verified."""
         options = self._options | {"numPartitions": str(self._connections)}
@@ -174,13 +280,18 @@ class Database:
         """The answer to a catalogue or summary query, which is a few rows long."""
         return self.spark.read.jdbc(self.address, f"({query}) answer", properties=self._options).collect()
 
-    def _execute(self, *statements: str) -> None:
-        """Run statements in one transaction, which Spark's JDBC source has no call for."""
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for option, value in self._options.items():
             properties.setProperty(option, value)
         with closing(java.sql.DriverManager.getConnection(self.address, properties)) as connection:
+            yield connection
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, which Spark's JDBC source has no call for."""
+        with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
@@ -194,6 +305,16 @@ class Database:
         return quote + identifier.replace(quote, quote * 2) + quote
 
 
+def _fetch(results: Any, *columns: str) -> list[tuple]:
+    """Some columns of all rows of a JDBC result set."""
+    with closing(results):
+        return [tuple(map(results.getObject, columns)) for _ in iter(results.next, False)]
+
+
+def _date_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "date"]
+
+
 def _default_split_column(table: DataFrame) -> str | None:
     whole_numbers = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
     row_labels = [name for name in whole_numbers if name in ("row_index", "index")]

@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.schemas import as_declared
-from tillstar.sources.card_documents import read_card_documents
+from tillstar.sources.card_documents import Decoder, read_card_documents
 from tillstar.sources.card_pages import parse_card_pages
 from tillstar.sources.database import Database
+from tillstar.sources.deliveries import in_delivery_order, read_whole_files
 from tillstar.sources.locations import Location, open_location, refuse_overwriting
 from tillstar.sources.product_files import parse_product_files, read_product_exports
 from tillstar.sources.sale_time_files import parse_sale_time_files
@@ -24,6 +24,7 @@ class Sources:
     ``recorded`` may hold ``legacy_users``, ``legacy_orders``, ``card_pages``, ``store_responses``,
     ``product_files`` and ``date_files``. ``database`` holds the users and orders, under those names
     unless ``database_tables`` maps them to others. The paths are Hadoop URIs or globs.
+    ``card_pdf_path`` needs a ``card_pdf_decoder``, a function that gives the text runs of one document.
     """
 
     recorded: Location | None = None
@@ -31,16 +32,22 @@ class Sources:
     database_tables: Mapping[str, str] = field(default_factory=dict)
     store_service: StoreService | None = None
     card_pdf_path: str | None = None
+    card_pdf_decoder: Decoder | None = None
     product_csv_path: str | None = None
     sale_time_json_path: str | None = None
 
+    def __post_init__(self):
+        if self.card_pdf_path and not self.card_pdf_decoder:
+            raise ValueError("card_pdf_path needs a card_pdf_decoder.")
+
     @classmethod
     def of(cls, sources: "Sources | Location") -> "Sources":
         return sources if isinstance(sources, Sources) else cls(recorded=sources)
 
     def extract(self, spark: SparkSession, landed_table: str) -> DataFrame:
         """The uncleaned rows of one data set, with the columns declared for its landed table."""
-        return as_declared(self._live(spark, landed_table) or self._recorded(spark, landed_table), landed_table)
+        rows = self._live(spark, landed_table) or self._recorded(spark, landed_table)
+        return as_declared(in_delivery_order(rows) if landed_table in _FROM_FILES else rows, landed_table)
 
     def refuse_as_target(self, spark: SparkSession, target: Location) -> None:
         for source in filter(None, (self.recorded, self.database)):
@@ -51,7 +58,7 @@ class Sources:
             case "legacy_users" | "legacy_orders" if self.database:
                 return self.database.read(self.database_tables.get(landed_table, landed_table))
             case "legacy_card_details" if self.card_pdf_path:
-                return read_card_documents(spark, self.card_pdf_path)
+                return read_card_documents(spark, self.card_pdf_path, self.card_pdf_decoder)
             case "legacy_store_details" if self.store_service:
                 return latest_pull(self.store_service.pull(spark))
             case "legacy_products" if self.product_csv_path:
@@ -67,19 +74,10 @@ class Sources:
         return parse(as_declared(open_location(spark, self.recorded).read(name), name))
 
 
+_FROM_FILES = ("legacy_products", "legacy_dates")
 _RECORDED_AS = {
     "legacy_card_details": ("card_pages", parse_card_pages),
     "legacy_store_details": ("store_responses", latest_pull),
     "legacy_products": ("product_files", parse_product_files),
     "legacy_dates": ("date_files", parse_sale_time_files),
 }
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a table of deliveries. A file's id is a hash of its path."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("_metadata.file_path").alias("object_key"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("file_text"),
-    )

@@ -1,13 +1,15 @@
 """A folder of Parquet tables."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.paths import StoragePath
-from tillstar.schemas import INPUTS
+from tillstar.schemas import INPUTS, as_declared
 
 _log = logging.getLogger(__name__)
 
@@ -35,11 +37,38 @@ class Folder:
         return reader.parquet(self.table_path(name))
 
     def read_input(self, name: str) -> DataFrame:
-        """A landed or delivered table with its declared schema, which is trusted rather than checked."""
-        return self.read(name, INPUTS[name])
+        """A landed or delivered table with its declared names and types. It fails if a column is missing."""
+        return as_declared(self.read_as_stored(name), name)
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """An input table with the columns in its files, or with the declared ones while it has no files."""
+        try:
+            return self.read(name)
+        except AnalysisException as fault:
+            if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.read(name, INPUTS[name])
 
     def replace(self, rows: DataFrame, name: str) -> DataFrame:
-        """Create or replace a table, schema and rows, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.table_path(name))
+        """Create or replace a table, schema and rows, and return it as stored.
+
+        The rows are written beside the table and moved in only when they are complete, so a failed
+        job leaves the old table as it was. A new table appears all at once.
+        """
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staged = StoragePath(self.spark, staging)
+        try:
+            rows.write.parquet(staging)
+            if self.has(name):
+                self._move_in(staging, self.table_path(name), rows.schema)
+            else:
+                staged.rename_to(StoragePath(self.spark, self.table_path(name)))
+        finally:
+            staged.discard()
         _log.info("Replaced %s", self.table_path(name))
         return self.read(name, rows.schema)
+
+    def _move_in(self, staging: str, table: str, schema: StructType) -> None:
+        self.spark.read.schema(schema).parquet(staging).limit(0).write.mode("overwrite").parquet(table)
+        for file in StoragePath(self.spark, f"{staging}/part-*").matching_names():
+            StoragePath(self.spark, f"{staging}/{file}").rename_to(StoragePath(self.spark, f"{table}/{file}"))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
+
+from tillstar.functions.cells import using
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -12,13 +14,20 @@ def parse_document(text: Column, schema: DataType) -> Column:
 
     ``from_json`` alone ignores whatever follows the first value and returns parts of a misshapen
     one. The text is therefore parsed inside an envelope whose end must be reached without error.
+    A text could close one envelope and open it again, but not both a list and an object.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("end", BooleanType()).add("error", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')), envelope, _STRICT)
+    ending = StructType().add("end", BooleanType()).add("error", StringType())
+    envelope = StructType([StructField("values", ArrayType(schema)), *ending])
+    in_list = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')), envelope, _STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), ending, _STRICT)
 
     def only_value(result: Column) -> Column:
-        intact = result["end"] & result["error"].isNull() & (F.size(result["values"]) == 1)
+        intact = result["end"] & result["error"].isNull() & (F.size(result["values"]) == 1) & in_object["end"]
         return F.when(intact, result["values"][0])
 
-    # The one-element array makes Spark parse the text once rather than once per field used.
-    return F.transform(F.array(parsed), only_value)[0]
+    return using(in_list, only_value)
+
+
+def whole_number_field(text: Column, name: str) -> Column:
+    """A field of a JSON object if it is a number written in digits alone. ``"7"`` and ``7.0`` give null."""
+    return F.from_json(text, StructType().add(name, LongType()))[name]

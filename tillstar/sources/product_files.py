@@ -7,6 +7,7 @@ from tillstar.cleaning.rules import PLACEHOLDERS
 from tillstar.functions.numbers import parse_whole_number
 from tillstar.operators.rows import nullify_sentinels
 from tillstar.schemas import LANDED
+from tillstar.sources.deliveries import delivery_columns
 from tillstar.sources.locations import Location, read_input
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
@@ -20,7 +21,7 @@ def csv_records(text: Column) -> Column:
 
 
 def parse_product_files(files: DataFrame) -> DataFrame:
-    """One uncleaned row per record of each ``file_text``, with the file's id and delivery time.
+    """One uncleaned row per record of each ``file_text``, with its ``position`` and the file's id and delivery time.
 
     The first record is the header. A record needs one field per declared column, the first being
     its label; others are skipped. Fields that only mark a missing value become null. Fields are cut
@@ -33,10 +34,11 @@ def parse_product_files(files: DataFrame) -> DataFrame:
         F.posexplode(csv_records(F.col("file_text"))).alias("position", "record"),
     ).where(F.col("position") > 0)
     # Passing through a generator keeps later filters from splitting the record once per column.
-    split = records.select("file_id", "delivered_at", F.explode(F.array(_fields(F.col("record")))).alias("values"))
+    split = records.withColumn("values", F.explode(F.array(_fields(F.col("record")))))
     rows = split.where(F.size("values") == 1 + len(names)).select(
         "file_id",
         "delivered_at",
+        "position",
         parse_whole_number(F.get("values", 0)).alias(label),
         *[F.get("values", place).alias(name) for place, name in enumerate(names, 1)],
     )
@@ -55,7 +57,7 @@ def _unquoted(field: Column) -> Column:
 
 def read_csv(spark: SparkSession, source: Location) -> DataFrame:
     """The records of all delivered product files. Files that were sent twice count twice."""
-    return parse_product_files(read_input(spark, source, "product_files"))
+    return parse_product_files(read_input(spark, source, "product_files")).drop("position")
 
 
 def read_product_exports(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
@@ -73,5 +75,6 @@ def read_product_exports(spark: SparkSession, path: str, line_breaks_in_fields:
         escape='"',
         multiLine=line_breaks_in_fields,
     )
-    rows = nullify_sentinels(records.where(F.isnull("misshapen")).drop("misshapen"), PLACEHOLDERS["legacy_products"])
+    well_shaped = records.where(F.isnull("misshapen")).select(*delivery_columns(), label, *names)
+    rows = nullify_sentinels(well_shaped, PLACEHOLDERS["legacy_products"])
     return rows.withColumn(label, parse_whole_number(F.col(label))).where(F.isnotnull(label))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from tillstar.functions.cells import using
 from tillstar.functions.numbers import parse_whole_number
 from tillstar.schemas import SOURCE_NAMES, data_columns
 from tillstar.sources.json_text import parse_document
@@ -17,37 +18,51 @@ def parse_sale_time_files(files: DataFrame) -> DataFrame:
     """One uncleaned row per record of each ``file_text``, with the file's id and delivery time.
 
     A document is either ``{"year": {"0": "2021"}}`` or ``[{"year": "2021"}]``. Any other text gives
-    no rows. Both layouts are taken apart into cells and grouped by label, since looking up every
-    label in Spark's maps would take quadratic time in a long file.
+    no rows. A file is taken apart where it is read, without a shuffle.
     """
     is_list = F.col("file_text").rlike(r"\A\s*\[")
-    objects = files.select(
-        "file_id", "delivered_at", is_list.alias("is_list"), _labelled_objects(is_list).alias("objects")
-    )
-    well_shaped = F.forall("objects", lambda entry: entry["value"].isNotNull())
-    file = ["file_id", "delivered_at"]
-    cells = objects.select(*file, "is_list", F.inline(F.when(well_shaped, F.col("objects")))).select(
-        *file, "is_list", F.col("key").alias("outer_key"), F.explode_outer("value").alias("inner_key", "cell")
-    )
-    label = F.when(F.col("is_list"), F.col("outer_key")).otherwise(F.col("inner_key"))
-    heading = F.when(F.col("is_list"), F.col("inner_key")).otherwise(F.col("outer_key"))
-    names = data_columns("legacy_dates")
-    rows = (
-        cells.where(label.isNotNull())
-        .groupBy(*file, label.alias("label"))
-        .agg(*[F.max(F.when(heading == SOURCE_NAMES.get(name, name), F.col("cell"))).alias(name) for name in names])
-    )
-    return rows.select(*file, parse_whole_number(F.col("label")).alias("row_index"), *names)
-
-
-def _labelled_objects(is_list: Column) -> Column:
-    """The document's flat objects as ``key`` and ``value``: by position in a list, else by name."""
-    text = F.col("file_text")
-    records = F.transform(
-        parse_document(text, ArrayType(_CELLS)),
-        lambda record, position: F.struct(position.cast("string").alias("key"), record.alias("value")),
-    )
-    return F.when(is_list, records).otherwise(F.map_entries(parse_document(text, MapType(StringType(), _CELLS))))
+    records = F.when(is_list, _records_of_list(F.col("file_text"))).otherwise(_records_of_columns(F.col("file_text")))
+    rows = files.select("file_id", "delivered_at", F.inline(records))
+
+    def cell(name: str) -> Column:
+        return F.array_max(F.filter("cells", lambda cell: cell["key"] == SOURCE_NAMES.get(name, name))["value"])
+
+    cells = [cell(name).alias(name) for name in data_columns("legacy_dates")]
+    return rows.select("file_id", "delivered_at", parse_whole_number(F.col("label")).alias("row_index"), *cells)
+
+
+def _records_of_list(text: Column) -> Column:
+    """Each element's position as its ``label``, and its ``cells``."""
+
+    def record(cells: Column, position: Column) -> Column:
+        return F.struct(position.cast("string").alias("label"), F.map_entries(cells).alias("cells"))
+
+    parsed = parse_document(text, ArrayType(_CELLS))
+    return using(parsed, lambda objects: F.when(F.forall(objects, F.isnotnull), F.transform(objects, record)))
+
+
+def _records_of_columns(text: Column) -> Column:
+    """Each ``label`` and its ``cells``. They are sorted together, since lookups in Spark's maps take linear time."""
+
+    def labelled(column: Column) -> Column:
+        def with_label(entry: Column) -> Column:
+            return F.struct(entry["key"].alias("label"), entry.withField("key", column["key"]).alias("cell"))
+
+        return F.transform(F.map_entries(column["value"]), with_label)
+
+    def grouped(cells: Column) -> Column:
+        def record(start: Column, stop: Column) -> Column:
+            own = F.slice(cells, start + 1, F.coalesce(stop, F.size(cells)) - start)
+            return F.struct(cells[start]["label"].alias("label"), own["cell"].alias("cells"))
+
+        def opening(cell: Column, place: Column) -> Column:
+            return F.when(~cell["label"].eqNullSafe(F.get(cells, place - 1)["label"]), place)
+
+        openings = F.array_compact(F.transform(cells, opening))
+        return using(openings, lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), record))
+
+    columns = F.map_entries(parse_document(text, MapType(StringType(), _CELLS)))
+    return using(F.sort_array(F.flatten(F.transform(columns, labelled))), grouped)
 
 
 def read_json(spark: SparkSession, source: Location) -> DataFrame:

@@ -32,7 +32,7 @@ WITH answers AS (
     SELECT *, if(json_valid(body_text), body_text, NULL) AS body FROM store_responses WHERE http_status = 200),
 good AS (SELECT * FROM answers WHERE json_type(body) = 'OBJECT'),
 counts AS (
-    SELECT pull_id, arg_max(body, response_id) ->> 'number_stores' AS stores
+    SELECT pull_id, (arg_max(body, response_id) -> 'number_stores')::VARCHAR AS stores
     FROM good WHERE endpoint = 'number_stores' GROUP BY pull_id),
 expected AS (
     SELECT pull_id, unnest(range(try_cast(stores AS BIGINT)))::INT AS store_no
@@ -41,22 +41,24 @@ records AS (
     SELECT * FROM good WHERE endpoint = 'store_details'
     QUALIFY row_number() OVER (PARTITION BY pull_id, store_no ORDER BY response_id DESC) = 1)
 SELECT pull_id, store_no, response_id IS NOT NULL AS fetched, received_at,
-       try_cast(regexp_extract(body ->> 'index', '^-?\d+$') AS BIGINT) AS row_index, {fields}
+       try_cast(regexp_extract((body -> 'index')::VARCHAR, '^-?\d+$') AS BIGINT) AS row_index, {fields}
 FROM expected LEFT JOIN records USING (pull_id, store_no)
 """.format(fields=", ".join(f"body ->> '{name}' AS {name}" for name in data_columns("legacy_store_details")))
 
-PRODUCT_FILE_RECORDS = r"""
-WITH records AS (
-    SELECT file_id, delivered_at, unnest(list_filter(
+POSITIONED_PRODUCT_RECORDS = r"""
+WITH files AS (
+    SELECT file_id, delivered_at, list_filter(
         regexp_extract_all(file_text, '("[^"]*"|[^"\n])+\n?'), lambda record: record <> chr(13) || chr(10)
-    )[2:]) AS record
+    )[2:] AS records
     FROM product_files),
+records AS (
+    SELECT file_id, delivered_at, generate_subscripts(records, 1) AS place, unnest(records) AS record FROM files),
 split AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || regexp_replace(record, '\r?\n$', ''), ',(("[^"]*")+|[^,]*)', 1),
         lambda field: if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)) AS fields
     FROM records)
-SELECT file_id, delivered_at, try_cast(regexp_extract(fields[1], '^-?\d+$') AS BIGINT) AS row_index, {fields}
+SELECT file_id, delivered_at, place, try_cast(regexp_extract(fields[1], '^-?\d+$') AS BIGINT) AS row_index, {fields}
 FROM split WHERE len(fields) = 10 AND row_index IS NOT NULL
 """.format(
     fields=", ".join(
@@ -65,6 +67,8 @@ FROM split WHERE len(fields) = 10 AND row_index IS NOT NULL
     )
 )
 
+PRODUCT_FILE_RECORDS = f"SELECT * EXCLUDE place FROM ({POSITIONED_PRODUCT_RECORDS})"
+
 SALE_TIME_FILE_RECORDS = r"""
 WITH documents AS (SELECT *, if(json_valid(file_text), file_text, 'null')::JSON AS document FROM date_files),
 objects AS (

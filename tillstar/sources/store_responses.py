@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstar.functions.numbers import parse_whole_number
 from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.latest import latest_per_key
 from tillstar.operators.rows import count_out
 from tillstar.schemas import data_columns
-from tillstar.sources.json_text import parse_document
+from tillstar.sources.json_text import parse_document, whole_number_field
 from tillstar.sources.locations import Location, read_input
 
 COUNT_ENDPOINT = "number_stores"
@@ -19,27 +18,29 @@ DETAILS_ENDPOINT = "store_details"
 STORE_COLUMNS = data_columns("legacy_store_details")
 
 
-def _good_answers(responses: DataFrame, endpoint: str, keys: list[str], fields: list[str]) -> DataFrame:
-    """Per key, the last answer of an endpoint that has status 200 and one JSON object as its ``body``."""
-    body = parse_document(F.col("body_text"), StructType([StructField(name, StringType()) for name in fields]))
+def _good_answers(responses: DataFrame, endpoint: str, keys: list[str], number: str, fields: list[str]) -> DataFrame:
+    """Per key, the last answer of an endpoint that has status 200 and one JSON object as its ``body``.
+
+    ``body`` has the ``fields`` as text. ``number`` is the field of that name if it is a whole number.
+    """
+    text = F.col("body_text")
+    body = parse_document(text, StructType([StructField(name, StringType()) for name in fields or [number]]))
     answered = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
     # Passing through a generator keeps the filter from parsing each body a second time.
-    parsed = answered.select(*keys, "response_id", "received_at", F.explode(F.array(body)).alias("body"))
+    contents = [whole_number_field(text, number).alias("number"), F.explode(F.array(body)).alias("body")]
+    parsed = answered.select(*keys, "response_id", "received_at", *contents)
     return latest_per_key(parsed.where(F.isnotnull("body")), keys, ["response_id"])
 
 
 def store_counts(responses: DataFrame) -> DataFrame:
     """The ``store_count`` of each pull that obtained one."""
-    answers = _good_answers(responses, COUNT_ENDPOINT, ["pull_id"], [COUNT_FIELD])
-    counts = answers.select("pull_id", parse_whole_number(F.col("body")[COUNT_FIELD]).alias("store_count"))
-    return counts.where(F.col("store_count") >= 0)
+    answers = _good_answers(responses, COUNT_ENDPOINT, ["pull_id"], COUNT_FIELD, [])
+    return answers.select("pull_id", F.col("number").alias("store_count")).where(F.col("store_count") >= 0)
 
 
 def _store_records(responses: DataFrame) -> DataFrame:
-    answers = _good_answers(responses, DETAILS_ENDPOINT, ["pull_id", "store_no"], ["index", *STORE_COLUMNS])
-    row_index = parse_whole_number(F.col("body.index")).alias("row_index")
-    fields = [f"body.{name}" for name in STORE_COLUMNS]
-    return answers.select("pull_id", "store_no", "received_at", row_index, *fields)
+    answers = _good_answers(responses, DETAILS_ENDPOINT, ["pull_id", "store_no"], "index", STORE_COLUMNS)
+    return answers.select("pull_id", "store_no", "received_at", F.col("number").alias("row_index"), "body.*")
 
 
 def fetched_stores(responses: DataFrame) -> DataFrame:

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.retail import OFFLINE, great_circle_km, last_valid_day
 from tillstar.functions.times import seconds_between
+from tillstar.operators.joins import look_up
 from tillstar.operators.ordering import OrderedRows
 from tillstar.star import Star, StarSource
 
 
 def card_usage_by_provider(spark: SparkSession, source: StarSource) -> DataFrame:
     """Cards, sales and revenue per provider, by whether the card was valid, expired or of unknown expiry."""
-    lines = Star.open(spark, source).order_lines("card_provider", "sale_time", optional=["expiry_date", "revenue"])
+    star = Star.open(spark, source)
+    cards = star.current("dim_card_details", "card_provider", "expiry_date").where(F.isnotnull("card_provider"))
+    busy_cards = star.hot_keys("card_number", spread_by=["date_uuid"])
+    payments = look_up(star.sales_by("card_number", revenue=True), cards, "card_number", "inner", busy_cards)
     in_time = F.to_date("sale_time") <= last_valid_day(F.col("expiry_date"))
     status = F.when(in_time, "valid").when(~in_time, "expired").otherwise("unknown")
-    return lines.groupBy("card_provider", status.alias("card_status")).agg(
+    return payments.groupBy("card_provider", status.alias("card_status")).agg(
         F.count_distinct("card_number").alias("cards"),
         F.count_distinct("date_uuid").alias("sale_count"),
         sum_money().alias("revenue"),

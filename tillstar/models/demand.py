@@ -8,10 +8,6 @@ from tillstar.workspace import materialize
 
 SERIES = ["store_country", "category"]
 
-# While fitting, a month counts for at most this many times its series' typical month, so that one
-# mistyped quantity cannot pass for a season or a trend.
-OUTLIER_FACTOR = 10
-
 
 def forecast_category_demand(
     spark: SparkSession, source: StarSource, year: int = 2024, history_years: int = 9
@@ -28,7 +24,7 @@ def forecast_category_demand(
         .groupBy(*SERIES, F.year("sale_time").alias("year"), F.month("sale_time").alias("month"))
         .agg(F.zeroifnull(F.sum("product_quantity")).alias("units"))
     )
-    history = _without_outliers(monthly.where(F.col("year") < year))
+    history = monthly.where(F.col("year") < year)
     months = (
         history.groupBy(*SERIES)
         .agg(F.sum("units").alias("history_units"))
@@ -40,16 +36,10 @@ def forecast_category_demand(
         *SERIES,
         F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
         F.zeroifnull("units").alias("actual_units"),
-        F.zeroifnull(F.col("history_units") * F.col("share")).alias("forecast_units"),
+        F.greatest(F.col("history_units") * F.col("share"), F.lit(0.0)).alias("forecast_units"),
     )
 
 
-def _without_outliers(history: DataFrame) -> DataFrame:
-    units = F.col("units")
-    typical = F.ceil(F.median(F.when(units > 0, units)).over(Window.partitionBy(*SERIES)))
-    return history.withColumn("units", F.greatest(F.lit(0), F.least(units, typical * OUTLIER_FACTOR)))
-
-
 def _shape(history: DataFrame, year: int, history_years: int) -> DataFrame:
     """At most twelve rows: each month's forecast for ``year`` as a ``share`` of all units in the history."""
     offsets = [past - (history_years - 1) / 2 for past in range(history_years)]

@@ -36,10 +36,11 @@ class HotKeys:
     a crowded bin are treated like the hot one.
 
     A hot key's rows are spread by the columns ``spread_by``, or else by all their columns. Unlike a
-    random salt, that sends a row to the same place when a lost task is run again.
+    random salt, that sends a row to the same place when a lost task is run again. Where no key can
+    be hot, ``rows`` is ``None`` and nothing is counted.
     """
 
-    rows: DataFrame
+    rows: DataFrame | None
     key: str
     spread_by: Sequence[str] = ()
 
@@ -54,13 +55,16 @@ class HotKeys:
     @cached_property
     def _largest_bins(self) -> dict[int | None, int]:
         """The sizes of all bins that could be crowded, largest first, and the total under ``None``."""
+        if self.rows is None:
+            return {}
         bins = self.rows.select(F.when(F.isnull(self.key), _NULL_BIN).otherwise(self._bin).alias("bin"))
         return dict(bins.rollup("bin").count().orderBy(F.desc("count")).limit(2 * self._tasks + 1).collect())
 
     @property
     def crowd(self) -> int:
         """The number of rows from which a key is hot."""
-        return max(MIN_CROWD, self._largest_bins.get(None, 0) // (2 * self._tasks) + 1)
+        total = self._largest_bins.get(None, 0)
+        return max(MIN_CROWD, total and total // (2 * self._tasks) + 1)
 
     @cached_property
     def salts_by_bin(self) -> dict[int, int]:

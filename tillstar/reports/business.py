@@ -41,8 +41,8 @@ def sales_by_channel(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def revenue_by_store_type(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each store type's revenue and its percentage of the total; most first."""
-    lines = Star.open(spark, source).order_lines("has_store", "has_product", optional=["store_type", "revenue"])
-    totals = lines.groupBy("store_type").agg(_total_sales())
+    sold = Star.open(spark, source).product_totals("has_store", "has_product", by=["store_type"])
+    totals = sold.groupBy("store_type").agg(_total_sales())
     return sort_rows(with_share_of_total(totals, "total_sales", "percentage_total"), "total_sales", ["store_type"])
 
 
@@ -61,8 +61,8 @@ def staff_by_country(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def country_store_revenue(spark: SparkSession, source: StarSource, country_code: str = "DE") -> DataFrame:
     """Each store type's revenue in one country; least first."""
-    lines = Star.open(spark, source).order_lines("store_country", "has_product", optional=["store_type", "revenue"])
-    totals = lines.where(F.col("store_country") == country_code).groupBy("store_type").agg(_total_sales())
+    sold = Star.open(spark, source).product_totals("store_country", "has_product", by=["store_country", "store_type"])
+    totals = sold.where(F.col("store_country") == country_code).groupBy("store_type").agg(_total_sales())
     report = totals.select("total_sales", "store_type", F.lit(country_code).alias("country_code"))
     return sort_rows(report, "total_sales", ["store_type"], descending=False)
 
@@ -87,7 +87,7 @@ def describe_gaps(years: DataFrame, raw_fraction: bool = False) -> DataFrame:
 
 
 def channel_totals(star: Star) -> DataFrame:
-    """The unsorted rows of ``sales_by_channel``. The star's orders may be a stream."""
+    """The unsorted rows of ``sales_by_channel``."""
     totals = (
         star.order_lines("location", optional=["product_lines"])
         .groupBy("location")
@@ -106,6 +106,6 @@ def _total_sales() -> Column:
 
 def _sales_by_date_parts(star: Star, **parts: str) -> DataFrame:
     """Total sales by columns of the time dimension, given under their output names."""
-    lines = star.order_lines("has_product", "has_date", optional=[*parts.values(), "revenue"])
+    sold = star.product_totals("has_product", "has_date", by=list(parts.values()))
     groups = [F.col(column).alias(name) for name, column in parts.items()]
-    return lines.groupBy(*groups).agg(_total_sales()).select("total_sales", *parts)
+    return sold.groupBy(*groups).agg(_total_sales()).select("total_sales", *parts)

@@ -13,7 +13,7 @@ from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
 from tillstar.operators.joins import HotKeys, file_metadata, look_up, needs_spreading
 from tillstar.operators.latest import latest_per_key
-from tillstar.schemas import DIMENSIONS, FACT, MONEY, SOURCE_NAMES, STAR_TABLES
+from tillstar.schemas import DIMENSIONS, FACT, MONEY, PLAIN_NAMES, SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.locations import Location, open_location
 from tillstar.workspace import in_parallel, materialize
 
@@ -70,9 +70,8 @@ def _with_position(orders: DataFrame) -> DataFrame:
 class Star:
     """The six cleaned tables, read on first use, and the joins between them."""
 
-    def __init__(self, read_table: Callable[[str], DataFrame], typical_orders: DataFrame | None = None):
+    def __init__(self, read_table: Callable[[str], DataFrame]):
         self._read_table = cache(read_table)
-        self._typical_orders = typical_orders
 
     @classmethod
     def open(cls, spark: SparkSession, source: "StarSource") -> "Star":
@@ -81,7 +80,7 @@ class Star:
             return source
         location = open_location(spark, source)
         if location.has(FACT):
-            return cls(location.read)
+            return cls(lambda name: location.read(name).withColumnsRenamed(PLAIN_NAMES))
         return cls(lambda name: clean_table(spark, location, STAR_TABLES[name].landed))
 
     @classmethod
@@ -105,10 +104,6 @@ class Star:
         """This star over the table that ``enrich_orders`` wrote, whose attributes then need no join."""
         return self.with_table(FACT, wide_orders)
 
-    def with_order_stream(self, stream: DataFrame, typical_orders: DataFrame) -> "Star":
-        """This star over streaming orders. Hot keys are taken from ``typical_orders``, which stand still."""
-        return Star(self.with_table(FACT, stream).table, typical_orders)
-
     @cached_property
     def labelled(self) -> "Star":
         """This star with ``still_available`` and ``weight_class`` on its products."""
@@ -152,7 +147,7 @@ class Star:
 
     def hot_keys(self, key: str, spread_by: Sequence[str] = ("row_index",)) -> HotKeys:
         """The values of a key column that dominate the orders."""
-        return HotKeys(self._typical_orders or self.orders, key, spread_by)
+        return HotKeys(self.orders, key, spread_by)
 
     def order_lines(self, *required: str, optional: Sequence[str] = ()) -> DataFrame:
         """The orders with some ``MATCH_FLAGS``, ``ATTRIBUTES`` or ``MEASURES``.
@@ -190,6 +185,28 @@ class Star:
         amounts = [sum_money().alias("revenue")] if revenue else []
         return lines.groupBy("date_uuid", "sale_time", *columns).agg(F.count("*").alias("order_rows"), *amounts)
 
+    def product_totals(self, *required: str, by: Sequence[str]) -> DataFrame:
+        """Rows that sum to the same quantities and ``MEASURES`` as the order lines, per value of ``by``.
+
+        The lines are first summed per product, and only those totals are joined to the products. So
+        no order line is shuffled by its product, and a bestseller has no more rows than any other.
+        Orders in which a ``required`` attribute is null are left out.
+        """
+        if "revenue" in self.orders.columns:
+            return self.order_lines(*required, optional=[*by, *MEASURES])
+        of_products = {MATCH_FLAGS["dim_products"], *ATTRIBUTES["dim_products"]}
+        groups = [name for name in by if name not in of_products]
+        lines = self.order_lines(*set(required) - of_products, optional=[*groups, "product_lines"])
+        totals = lines.groupBy("product_code", *groups).agg(
+            F.sum(F.col("product_quantity").cast("decimal(19,0)")).alias("units"),
+            F.sum("product_lines").alias("product_lines"),
+        )
+        products = self.current("dim_products", *sorted(of_products & {*required, *by, "product_price"}))
+        how = "left" if of_products.isdisjoint(required) else "inner"
+        revenue = (F.col("units") * F.col("product_price")).cast(MONEY)
+        priced = look_up(totals, products, "product_code", how, HotKeys(None, "product_code"))
+        return priced.withColumns({"product_quantity": F.col("units").cast("bigint"), "revenue": revenue})
+
     def summed_by(self, *attributes: str) -> "Star":
         """This star with its orders reduced, in one stored pass, to totals per value of some attributes.
 
@@ -197,8 +214,7 @@ class Star:
         results on it without reading the orders again.
         """
         sums = [F.sum(name).alias(name) for name in ("product_quantity", *MEASURES)]
-        totals = self.order_lines(optional=[*attributes, *MEASURES]).groupBy(*attributes).agg(*sums)
-        return self.with_table(FACT, materialize(totals))
+        return self.with_table(FACT, materialize(self.product_totals(by=attributes).groupBy(*attributes).agg(*sums)))
 
     def sale_times(self) -> DataFrame:
         """The ``date_uuid`` and ``sale_time`` of every sale whose current row gives a valid time."""

@@ -55,6 +55,13 @@ def test_the_latest_row_wins_even_where_it_is_null(spark):
     assert_same_rows(rows_of(latest_per_key(rows, ["key"])), [("a", 2, None), ("b", 0, "only")])
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_rows_that_tie_are_decided_by_their_values(spark, partitions):
+    tied = [("a", None, value, -value) for value in (3, 9, 4, 1)]
+    rows = frame_of(spark, tied, "key string, row_index long, value int, other int").repartition(partitions)
+    assert rows_of(latest_per_key(rows, ["key"])) == [("a", None, 9, -9)]
+
+
 def test_previous_rows_and_running_totals_cross_slices(spark, chance):
     rows = [
         (chance.choice([None, skewed_key(chance)]), turn, chance.choice([None, 1, 2]), chance.randint(-5, 5))
@@ -216,13 +223,13 @@ def test_similar_pairs_lose_nothing_to_blocking(spark, chance, max_edits, crowde
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.fixture(params=[0, 4, 20], ids=["no giants", "a few giants", "more giants than bits"])
+@pytest.fixture(params=[0, 4, 40], ids=["all small", "a few large", "many large"])
 def shopping(request, spark, chance) -> tuple[list[set], Baskets]:
-    """Small baskets and some above the giant size, the latter with items found nowhere else."""
+    """Small baskets and some large ones, the latter with items found nowhere else."""
     contents = [set(chance.choices(range(14), k=chance.randint(1, 5))) for _ in range(150)] + [{99}]
     contents += [set(chance.sample(range(8, 30), chance.randint(11, 16))) for _ in range(request.param)]
     lines = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    return contents, Baskets(frame_of(spark, lines + lines[:20], "basket int, item int"), giant_size=10)
+    return contents, Baskets(frame_of(spark, lines + lines[:20], "basket int, item int"))
 
 
 def test_frequent_sets(shopping):
@@ -233,6 +240,15 @@ def test_frequent_sets(shopping):
     assert_same_rows(rows_of(frequent_itemsets(baskets, min_baskets=3, max_size=4)), expected)
 
 
+@pytest.mark.parametrize("min_baskets", [1, 2, 5])
+def test_pairs_at_other_thresholds(spark, chance, min_baskets):
+    contents = [set(chance.choices(range(20), k=chance.randint(1, 9))) for _ in range(40)]
+    lines = frame_of(spark, [(n, item) for n, items in enumerate(contents) for item in items], "basket int, item int")
+    counts = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
+    found = Baskets(lines).pairs(min_baskets).select("item_a", "item_b", "pair_baskets")
+    assert_same_rows(rows_of(found), [(*pair, count) for pair, count in counts.items() if count >= min_baskets])
+
+
 def test_pagerank(shopping):
     contents, baskets = shopping
     weights = defaultdict(Counter)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of
 from tests.conftest import AS_IF_LARGE
-from tests.made_up import order, product, write_tables
+from tests.made_up import order, product, sale, write_tables
 from tillstar import Star
 from tillstar.analytics.products import revenue_at_historic_prices
 from tillstar.analytics.revenue import peak_trading_hours, revenue_rollup
@@ -32,11 +32,6 @@ from tillstar.streaming.sql import MONTHLY_REVENUE
 from tillstar.workspace import shared_folder
 
 
-def final_plan(frame: DataFrame) -> str:
-    frame.toArrow()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("table", LANDED)
 def test_cleaning_needs_no_shuffle_and_no_python(spark, small, table):
     plan = final_plan(clean_table(spark, small, table))
@@ -98,6 +93,30 @@ def test_orders_and_sale_times_are_each_shuffled_once(spark, medium, many_partit
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(date_uuid") == 2
 
 
+@pytest.mark.parametrize(
+    ("report", "time_shuffles"),
+    [
+        (business.top_months, 1),
+        (business.top_year_months, 1),
+        (business.revenue_by_store_type, 0),
+        (business.country_store_revenue, 0),
+    ],
+)
+def test_revenue_reports_shuffle_sale_times_once_and_salt_no_product(spark, tmp_path, configure, report, time_shuffles):
+    orders = [order(n, "S", "hot" if n % 3 else f"P{n}", 1) for n in range(6000)]
+    landed = write_tables(
+        tmp_path,
+        legacy_orders=orders + [order(0, "S", "hot", 1, date_uuid=None)] * 2000,
+        legacy_dates=[sale(n, "2021-1-1 12:00:00") for n in range(6000)],
+        legacy_products=[product(f"P{n}") for n in range(6000)],
+    )
+    configure({"spark.sql.shuffle.partitions": "2000", "spark.sql.autoBroadcastJoinThreshold": "20k"})
+    plan = report(spark, landed)._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" not in plan and "SortMergeJoin [product_code" in plan
+    assert plan.count("hashpartitioning(date_uuid") == 2 * time_shuffles and "hashpartitioning(_match" not in plan
+    assert plan.index("partial_sum(cast(product_quantity") > plan.index("SortMergeJoin [product_code")
+
+
 def test_small_dimensions_are_broadcast_and_large_ones_salted(spark, awkward, configure):
     plan = final_plan(business.revenue_by_store_type(spark, awkward))
     assert plan.count("BroadcastHashJoin") == 2 and "_salt" not in plan
@@ -150,6 +169,14 @@ def test_a_basket_with_five_billion_pairs_is_never_listed(spark):
     assert tuple(figures) == pytest.approx((99_999, 99_999, 1))
 
 
+def test_forty_large_baskets_are_not_listed_either(spark):
+    # Each has 4,000 items, eight million pairs, and half of its items in common with the next.
+    basket, place = F.floor(F.col("id") / 4000), F.col("id") % 4000
+    baskets = Baskets(spark.range(160_000).select(basket.alias("basket"), (basket * 2000 + place).alias("item")))
+    assert baskets.pairs(3).isEmpty()
+    assert sorted(rows_of(baskets.neighbour_counts().groupBy("neighbours").count())) == [(3999, 4000), (5999, 78_000)]
+
+
 @pytest.mark.parametrize("first_name", ["josephine ", "josephine " * 30], ids=["short", "long"])
 def test_a_crowd_with_one_birth_date_and_first_name_is_not_compared_pair_by_pair(spark, first_name):
     surname = F.substring(F.md5((F.col("id") % 29_990).cast("string")), 1, 14)

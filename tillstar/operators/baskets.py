@@ -1,111 +1,92 @@
-"""Which items occur together, counted exactly even when a basket holds a large part of the catalogue."""
+"""Which items occur together, counted exactly by one method for baskets of every size.
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+Listing a basket's pairs takes time quadratic in its size. So no item's pairs are listed in its own
+largest baskets. What those add is found by asking whether they hold a given other item.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import look_up, tiled_join, with_group_totals
-from tillstar.workspace import materialize
+from tillstar.workspace import materialize, release
 
-GIANT_SIZE = 256
-MAX_GIANTS = 16
+UNLISTED_BASKETS = 2
 
 
 class Baskets:
     """Sets of items, given as rows of ``basket`` and ``item`` in which repeats do not matter.
 
-    Listing a basket's pairs takes time quadratic in its size. The few largest baskets above
-    ``giant_size`` are therefore not listed but get a bit each. An item's ``giants`` mask says which
-    of them hold it, so two items share as many giants as their masks share bits.
-
-    ``members`` has one row per ``basket`` and ``item``, with the basket's ``size`` and its ``giant``
-    bit or 0. ``items`` has one row per ``item``, with its mask, its number of ``baskets`` and its
-    ``partners``, the number of other items in those, counted once per basket.
+    ``members`` has one row per ``basket``, which is now a number, and ``item``, with the basket's
+    ``size``. ``items`` has one row per ``item``, with its number of ``baskets`` and its ``partners``,
+    the number of other items in those, counted once per basket.
     """
 
-    def __init__(self, lines: DataFrame, giant_size: int = GIANT_SIZE):
-        members = materialize(lines.select("basket", "item").distinct())
-        members = materialize(with_group_totals(members, "basket", F.count("*").alias("size")))
-
-        # There are fewer different sizes than the square root of twice the rows.
-        rows_by_size = dict(members.groupBy("size").count().collect())
-        self.count = sum(rows // size for size, rows in rows_by_size.items())
-        giants = _largest_baskets(members, giant_size) if max(rows_by_size, default=0) > giant_size else []
-        self.giant_count = len(giants)
-
-        bits = [F.when(F.col("basket") == basket, 1 << rank) for rank, basket in enumerate(giants)]
-        self.members = members.withColumn("giant", F.coalesce(*bits, F.lit(0)))
-        self.items = materialize(
-            self.members.groupBy("item").agg(
-                F.count("*").alias("baskets"),
-                F.sum(F.col("size") - 1).alias("partners"),
-                F.bit_or("giant").alias("giants"),
-            )
-        )
+    def __init__(self, lines: DataFrame):
+        distinct = materialize(lines.select(F.col("basket").alias("name"), "item").distinct())
+        sizes = distinct.groupBy("name").agg(F.count("*").alias("size"))
+        baskets = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
+        self.count = baskets.count()
+        self.members = materialize(look_up(distinct, baskets, "name", "inner").drop("name"))
+        release(distinct, baskets)
+        partners = F.sum(F.col("size") - 1).alias("partners")
+        self.items = materialize(self.members.groupBy("item").agg(F.count("*").alias("baskets"), partners))
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
-        Each has its ``pair_baskets`` and its items' own ``baskets_a`` and ``baskets_b``. A pair that
-        reaches the minimum through giants alone shares one that is not among either item's
-        ``min_baskets - 1`` largest, so it is enough to look for new pairs in those.
+        Each has its ``pair_baskets`` and its items' own ``baskets_a`` and ``baskets_b``. Baskets have
+        one order of size, so if each item skips its two largest, a pair misses at most the two
+        largest that it shares. Every pair that shares three is therefore still listed.
+        """
+        skipped = min(max(min_baskets - 1, 0), UNLISTED_BASKETS)
+        frequent = self._with_largest(self.items.where(F.col("baskets") >= min_baskets), skipped)
+        listed = self._outside_largest(frequent).where(F.col("listed") > 1)
+
+        def side(letter: str) -> DataFrame:
+            return listed.select("basket", "listed", F.struct("item", "baskets", "largest").alias(letter))
+
+        proposed = tiled_join(side("a"), side("b"), ["basket"], "listed", "listed").where("a.item < b.item")
+        candidates = proposed.groupBy("a", "b").count().where(F.col("count") + skipped >= min_baskets)
+
+        # Each candidate asks for its own count, and for the other item in each basket that one item skipped.
+        def questions(baskets: Column, item: str) -> Column:
+            return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item")))
+
+        for_b = questions(F.col("a.largest"), "b.item")
+        for_a = questions(F.array_except("b.largest", "a.largest"), "a.item")
+        asked = F.explode(F.concat(F.array(F.lit(None)), for_b, for_a)).alias("member")
+        pair = {f"{name}_{letter}": F.col(f"{letter}.{name}") for name in ("item", "baskets") for letter in "ab"}
+        asking = materialize(candidates.withColumns(pair).select(*pair, "count", asked))
+        held = look_up(asking, self.members.select(F.struct("basket", "item").alias("member")), "member", "semi")
+        shared = asking.where(F.isnull("member")).unionByName(held.withColumn("count", F.lit(1)))
+        pairs = shared.groupBy(*pair).agg(F.sum("count").alias("pair_baskets"))
+        frequent_pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
+        return frequent_pairs.select("item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b")
+
+    def neighbour_counts(self) -> DataFrame:
+        """For every item that shares a basket, its number of different ``neighbours``.
+
+        They are the rest of its largest basket, and those of its other baskets' items that are not in it.
         """
-        members = look_up(self.members, self.items.where(F.col("baskets") >= min_baskets), "item", "inner")
-        larger_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("giant") - 1))
-        listed = members.where((F.col("giant") == 0) | (larger_giants >= min_baskets - 1))
-        counted = _pair_counts(listed, ["item", "baskets", "giants"])
-        pair_baskets = F.col("ordinary_baskets") + F.bit_count(_shared_giants())
-        pairs = counted.select("item_a", "item_b", pair_baskets.alias("pair_baskets"), "baskets_a", "baskets_b")
-        return pairs.where(F.col("pair_baskets") >= min_baskets)
-
-    def ordinary_pairs(self) -> DataFrame:
-        """All pairs ``item_a`` < ``item_b`` outside the giants, with their ``ordinary_baskets`` and masks."""
-        if self.giant_count:
-            members = look_up(self.members, self.items, "item", "inner")
-        else:
-            members = self.members.withColumn("giants", F.lit(0))
-        return _pair_counts(members.where(F.col("giant") == 0), ["item", "giants"])
-
-    def neighbour_counts(self, ordinary_pairs: DataFrame) -> DataFrame:
-        """For every item that shares a basket, its number of different ``neighbours``."""
-        only_ordinary = ordinary_pairs.where(_shared_giants() == 0)
-        counts = only_ordinary.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("found"))
-        if self.giant_count:
-            through_giants = self.items.join(F.broadcast(self._giant_neighbours()), "giants")
-            counts = counts.unionByName(through_giants.select("item", "found"))
-        return counts.groupBy("item").agg(F.sum("found").alias("neighbours"))
-
-    def _giant_neighbours(self) -> DataFrame:
-        """Per mask in use, how many other items share a giant with it. There are at most 2**16 masks."""
-        masks, counts = np.array(self.items.groupBy("giants").count().collect()).T
-        # Cumulative sums along every bit count the items whose mask is a subset of each mask.
-        within = np.zeros((2,) * self.giant_count, dtype=np.int64)
-        within.flat[masks] = counts
-        for bit in range(self.giant_count):
-            within = within.cumsum(axis=bit)
-        strangers = within.flat[within.size - 1 - masks]
-        found = pd.DataFrame({"giants": masks, "found": counts.sum() - strangers - 1})
-        return self.items.sparkSession.createDataFrame(found[masks > 0], "giants int, found bigint")
-
-
-def _largest_baskets(members: DataFrame, above_size: int) -> list:
-    large = members.where(F.col("size") > above_size).select("basket", "size").distinct()
-    return [row.basket for row in large.orderBy(F.desc("size"), "basket").limit(MAX_GIANTS).collect()]
-
-
-def _shared_giants() -> Column:
-    return F.col("giants_a").bitwiseAND(F.col("giants_b"))
-
-
-def _pair_counts(members: DataFrame, item_columns: list[str]) -> DataFrame:
-    """The pairs among ``members``, with both sides' ``item_columns``, and how many non-giants hold each."""
-
-    def side(letter: str) -> list[Column]:
-        return [F.col(name).alias(f"{name}_{letter}") for name in item_columns]
-
-    shared = members.where(F.col("size") > 1)
-    left, right = shared.select("basket", "size", "giant", *side("a")), shared.select("basket", "size", *side("b"))
-    pairs = tiled_join(left, right, ["basket"], "size", "size").where(F.col("item_a") < F.col("item_b"))
-    both_sides = [f"{name}_{letter}" for name in item_columns for letter in "ab"]
-    return pairs.groupBy(*both_sides).agg(F.count_if(F.col("giant") == 0).alias("ordinary_baskets"))
+        items = self._with_largest(self.items.where(F.col("partners") > 0), 1)
+        listed = self._outside_largest(items)
+        others = look_up(self.members, materialize(listed.select("basket", "listed").distinct()), "basket", "inner")
+        met = tiled_join(listed, others.withColumnRenamed("item", "other"), ["basket"], "listed", "size")
+        in_largest = F.struct(F.col("largest")[0].alias("basket"), F.col("other").alias("item")).alias("member")
+        met = materialize(met.select("item", in_largest).distinct())
+        further = look_up(met, self.members.select(F.struct("basket", "item").alias("member")), "member", "anti")
+        found = items.select("item", F.col("largest_size") - 1).union(further.select("item", F.lit(1)))
+        return found.toDF("item", "found").groupBy("item").agg(F.sum("found").alias("neighbours"))
+
+    def _with_largest(self, items: DataFrame, count: int) -> DataFrame:
+        """Add each item's ``count`` ``largest`` baskets. Spark keeps only those per task before it shuffles."""
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        top = self.members.withColumn("rank", rank).where(F.col("rank") <= max(count, 1)).groupBy("item")
+        largest = F.sort_array(F.collect_list(F.when(F.col("rank") <= count, F.col("basket")))).alias("largest")
+        return materialize(items.join(top.agg(largest, F.max("size").alias("largest_size")), "item"))
+
+    def _outside_largest(self, items: DataFrame) -> DataFrame:
+        """The members in which ``items`` are not in their ``largest``, with how many are ``listed`` in that basket."""
+        members = look_up(self.members.where(F.col("size") > 1), items, "item", "inner")
+        listed = materialize(members.where(~F.array_contains("largest", F.col("basket"))))
+        return materialize(with_group_totals(listed, "basket", F.count("*").alias("listed")))

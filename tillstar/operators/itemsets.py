@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.joins import HotKeys, look_up
+from tillstar.operators.joins import HotKeys, look_up, tiled_join
 from tillstar.operators.rows import union_by_name
 from tillstar.workspace import materialize
 
@@ -33,7 +33,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
             occurrences = _extended(occurrences, stems.distinct(), baskets, size)
         occurrences = materialize(_extended(occurrences, candidates, baskets, size))
         counts = occurrences.groupBy("items").agg(F.count("*").alias("basket_count"))
-        levels.append(counts.where(F.col("basket_count") >= min_baskets))
+        levels.append(materialize(counts.where(F.col("basket_count") >= min_baskets)))
 
     return union_by_name(*levels).withColumn("items", F.sort_array("items"))
 
@@ -53,7 +53,12 @@ def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     frequent set when it takes that last item's place.
     """
     partners = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
-    proposed = frequent.select("items", F.element_at("items", -1).alias("last")).join(partners, "last")
+    stems = frequent.select("items", F.element_at("items", -1).alias("last"))
+    counts = union_by_name(stems, partners).groupBy("last")
+    counts = materialize(counts.agg(F.count("items").alias("stems"), F.count("item").alias("partners")))
+    matched = counts.where(F.least("stems", "partners") > 0)
+    sides = [look_up(side, matched, "last", "inner") for side in (stems, partners)]
+    proposed = tiled_join(*sides, ["last"], "stems", "partners")
     sibling = F.array_append(_without_last(F.col("items")), F.col("item"))
     known = frequent.select(F.col("items").alias("sibling"))
     return proposed.withColumn("sibling", sibling).join(known, "sibling", "semi").select("items", "item")

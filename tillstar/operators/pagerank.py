@@ -4,68 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.joins import HotKeys, look_up
-from tillstar.workspace import materialize
+from tillstar.operators.joins import look_up
+from tillstar.workspace import materialize, release
 
 LINKS_PER_CHUNK = 1024
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 4
 
 
 def co_occurrence_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item`` that shares a basket, with its ``neighbours`` and its ``score``. Scores add up to 1.
 
-    Ordinary baskets pass scores along explicit links. A giant basket needs none: each of its items
-    receives what all of them send, less its own contribution. Items are numbered, and each one's
-    links are packed into chunks, so an iteration joins few rows and a hub's links are shared out.
+    No pair of items is linked. Scores go from the items to their baskets, and each item gets back
+    what all items of its baskets sent, less its own contribution. An iteration is thus linear in the
+    order lines. Links are packed into chunks, so it joins few rows and a hub's links are shared out.
     """
-    pairs = materialize(baskets.ordinary_pairs())
-    nodes = materialize(
-        baskets.items.where(F.col("partners") > 0).withColumns(
-            {"node": F.monotonically_increasing_id(), "chunks": F.ceil(F.col("partners") / LINKS_PER_CHUNK)}
-        )
-    )
-    links = materialize(_link_chunks(pairs, nodes))
+    chunks = F.ceil(F.col("baskets") / LINKS_PER_CHUNK).alias("chunks")
+    node = F.struct(F.monotonically_increasing_id().alias("id"), chunks)
+    nodes = materialize(baskets.items.where(F.col("partners") > 0).withColumn("node", node))
+    links = _links(baskets, nodes)
+    outward, back = _chunked(links, "node", "basket", "share"), _chunked(links, "basket", "node", "sign")
     even_share = 1 / max(nodes.count(), 1)
 
-    scores = nodes.select("node", "chunks", F.lit(even_share).alias("score"))
-    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    amount = (F.col("score") * F.col("link.share")).alias("amount")
-    new_score = ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
+    scores = stored = materialize(nodes.select("node.*", F.lit(even_share).alias("amount")))
     for done in range(1, iterations + 1):
-        senders = links.join(scores.select("node", "score", chunk).hint("shuffle_hash"), ["node", "chunk"])
-        received = senders.withColumn("link", F.explode("links")).select("link.node", "link.chunks", amount)
-        if baskets.giant_count:
-            received = received.unionByName(_received_through_giants(nodes, scores, baskets.giant_count))
-        scores = received.groupBy("node", "chunks").agg(new_score)
-        if baskets.giant_count or done % _ITERATIONS_PER_PLAN == 0:
+        received = _passed(_passed(scores, outward), back)
+        scores = received.withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
+        if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             scores = materialize(scores)
-    return baskets.neighbour_counts(pairs).join(nodes.join(scores, "node").select("item", "score"), "item")
+            release(stored)
+            stored = scores
+    release(outward, back)
+    named = nodes.select("item", "node.id").join(scores, "id").select("item", F.col("amount").alias("score"))
+    return baskets.neighbour_counts().join(named, "item")
 
 
-def _link_chunks(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per ``node`` and ``chunk``, some ``links``: a receiving node and its ``share`` of the sender's score.
+def _links(baskets: Baskets, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that a ``node`` sends to a ``basket``, and the ``sign`` with which it gets the total.
 
-    Negative loops take back what an item sends to itself through giant baskets.
+    Every node also has a basket of its own, under a negative id, that takes back what it sends to itself.
     """
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "target"),
-        F.col("ordinary_baskets").alias("weight"),
-    )
-    loops = nodes.where(F.col("giants") != 0).select(
-        "item", F.col("item").alias("target"), (-F.bit_count("giants")).alias("weight")
-    )
-    receivers = nodes.select(F.col("item").alias("target"), F.struct("node", "chunks").alias("receiver"))
-    addressed = look_up(both_ways.unionByName(loops), receivers, "target", "inner", HotKeys(both_ways, "target"))
-    sent = look_up(addressed, nodes, "item", "inner", HotKeys(both_ways, "item"))
-    link = F.col("receiver").withField("share", F.col("weight") / F.col("partners"))
-    chunk = F.pmod(F.xxhash64("target"), "chunks").alias("chunk")
-    return sent.groupBy("node", chunk).agg(F.collect_list(link).alias("links"))
+    members = look_up(baskets.members, nodes, "item", "inner")
+    basket = F.struct(F.col("basket").alias("id"), F.ceil(F.col("size") / LINKS_PER_CHUNK).alias("chunks"))
+    own_basket = F.struct((-1 - F.col("node.id")).alias("id"), F.lit(1).alias("chunks"))
+    shared = members.select("node", basket, 1 / F.col("partners"), F.lit(1.0))
+    own = nodes.select("node", own_basket, F.col("baskets") / F.col("partners"), F.lit(-1.0))
+    return shared.union(own).toDF("node", "basket", "share", "sign")
+
 
+def _chunked(links: DataFrame, sender: str, receiver: str, weight: str) -> DataFrame:
+    """Per sender's ``id`` and ``chunk``, some of its ``links``: a receiver and its ``weight``."""
+    chunk = F.pmod(F.xxhash64(f"{receiver}.id"), f"{sender}.chunks").alias("chunk")
+    link = F.col(receiver).withField("weight", F.col(weight))
+    return materialize(links.groupBy(f"{sender}.id", chunk).agg(F.collect_list(link).alias("links")))
 
-def _received_through_giants(nodes: DataFrame, scores: DataFrame, giant_count: int) -> DataFrame:
-    members = nodes.where(F.col("giants") != 0)
-    holds = [F.getbit("giants", F.lit(bit)) for bit in range(giant_count)]
-    sent = F.col("score") / F.col("partners")
-    pools = members.join(scores, "node").agg(*[F.sum(held * sent) for held in holds]).first()
-    amount = sum(held * pool for held, pool in zip(holds, pools, strict=True))
-    return members.select("node", "chunks", amount.alias("amount"))
+
+def _passed(amounts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """What each receiver gets when every sender passes its ``amount`` along its links."""
+    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+    senders = chunks.join(amounts.select("id", "amount", chunk).hint("shuffle_hash"), ["id", "chunk"])
+    received = senders.select("amount", F.inline("links"))
+    return received.groupBy("id", "chunks").agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))

@@ -1,11 +1,15 @@
 """Tables that are changed step by step."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import frame_of, rows_of
 from tillstar import Folder
 from tillstar.operators.latest import latest_per_key
+from tillstar.sinks import bucketed
 from tillstar.sinks.partitioned import KeyedTable, PartitionedTable
 
 SCHEMA = "value string, part int"
@@ -30,13 +34,40 @@ def test_a_step_that_stopped_while_copying_is_finished_on_opening(spark, tmp_pat
     assert sorted(rows_of(reopened.read())) == [("new", 2), ("untouched", 1)]
 
 
-def test_a_small_merge_rewrites_one_bucket(spark, tmp_path):
-    def versioned(keys, version):
-        return keys.withColumn("row_index", F.lit(version))
+def test_merges_leave_the_base_files_alone_until_there_are_many_changes(spark, tmp_path):
+    def versioned(keys: int, version: int):
+        return spark.range(keys).withColumn("row_index", F.lit(version))
+
+    def base_files() -> set:
+        return set(tmp_path.glob("keyed.parquet/layer=base/*.parquet"))
+
+    table = KeyedTable(Folder(spark, str(tmp_path)), "keyed", lambda rows: latest_per_key(rows, ["id"]))
+    table.create(versioned(10_000, 0))
+    files_before = base_files()
+    table.merge(versioned(20, 2))
+    assert base_files() == files_before
+    assert sorted(rows_of(table.read())) == [(key, 2 * (key < 20)) for key in range(10_000)]
+
+    table.merge(versioned(5000, 1))
+    assert base_files().isdisjoint(files_before) and spark.read.parquet(f"{tmp_path}/keyed.parquet").count() == 10_000
+    assert sorted(rows_of(table.read())) == [(key, (key < 20) + (key < 5000)) for key in range(10_000)]
+
+
+def test_a_failed_write_leaves_the_old_table_and_nothing_else(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.replace(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="lost"):
+        folder.replace(spark.range(5).where(F.assert_true(F.col("id") < 4, "lost").isNull()), "numbers")
+    assert folder.read("numbers").count() == 3 and [path.name for path in tmp_path.iterdir()] == ["numbers.parquet"]
+    folder.replace(folder.read("numbers").select(F.lit("new").alias("text")), "numbers")
+    assert rows_of(folder.read("numbers")) == [("new",)] * 3
+
 
-    table = KeyedTable(Folder(spark, str(tmp_path)), "keyed", "id")
-    table.create(versioned(spark.range(1000), 0))
-    files_before = set(tmp_path.glob("keyed.parquet/*/*.parquet"))
-    table.merge(versioned(spark.range(1), 1), lambda rows: latest_per_key(rows, ["id"]))
-    assert len(files_before) == 8 and len(files_before - set(tmp_path.glob("keyed.parquet/*/*.parquet"))) == 1
-    assert sorted(rows_of(table.read())) == [(key, int(key == 0)) for key in range(1000)]
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 50)
+    snapshot = bucketed.BucketedSnapshot(spark.range(1000), "id")
+    [(needed,)] = rows_of(snapshot._stored.where("id = 7").select("bucket"))
+    others = [file for file in snapshot._stored.inputFiles() if f"/bucket={needed}/" not in file]
+    for file in others:
+        Path(urlparse(file).path).write_text("made unreadable for the test")
+    assert len(others) == 19 and rows_of(snapshot.rows_for(spark.range(7, 8))) == [(7,)]

@@ -1,19 +1,22 @@
 """Once drained, every stream equals its batch statement, whatever the order, batches and stops."""
 
 import random
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import order, product, read_rows, sale, write_rows
+from tillstar import Folder
 from tillstar.plans.sql import MERGED_SALE_TIMES
 from tillstar.reports.sql import SALES_BY_CHANNEL
 from tillstar.schemas import INPUTS
-from tillstar.streaming import sql
+from tillstar.streaming import orders, sql
 from tillstar.streaming.arrivals import Pace
 from tillstar.streaming.monthly_revenue import stream_monthly_revenue
 from tillstar.streaming.orders import stream_load_orders, stream_orphan_orders, stream_sales_by_channel
@@ -39,6 +42,15 @@ def deliver(landed: Path, name: str, rows: list[dict]) -> None:
     write_rows(table / f"part-{len(list(table.glob('*')))}.parquet", name, rows)
 
 
+def make_unreadable(target: Path, pattern: str) -> Callable[[], None]:
+    """Spoil some files, so that a job fails if it reads them. Returns what puts them back."""
+    contents = {file: file.read_bytes() for file in target.glob(pattern)}
+    assert contents
+    for file in contents:
+        file.write_text("made unreadable for the test")
+    return lambda: [file.write_bytes(content) for file, content in contents.items()]
+
+
 def stop_after_each_batch_is_written(patch: pytest.MonkeyPatch) -> None:
     """Make streams fail between writing a batch and recording that they did."""
     register = DataStreamWriter.foreachBatch
@@ -96,14 +108,66 @@ def test_a_batch_reads_only_the_earlier_batches_whose_sales_it_revisits(spark, t
         deliver(tmp_path, "legacy_orders", [order(label, "S", "P", 1)])
         deliver(tmp_path, "legacy_products", [product("P", row_index=label)])
         stream_monthly_revenue(spark, tmp_path, target)
-    for file in min(target.glob("sale_totals.parquet/batch_time=*")).glob("*.parquet"):
-        file.write_text("made unreadable for the test")
+    make_unreadable(target, "sale_totals.parquet/block=0/*/*.parquet")
 
     deliver(tmp_path, "legacy_dates", [sale(1, "2022-1-1 12:00:00", row_index=2)])
     months = rows_of(stream_monthly_revenue(spark, tmp_path, target))
     assert sorted((month.year, revenue) for month, _, revenue in months) == [(2020, 10), (2022, 10)]
 
 
+@pytest.mark.parametrize("job", [stream_sale_gap_by_year, stream_monthly_revenue])
+def test_a_sale_counts_once_although_the_clock_goes_back_by_hours(spark, tmp_path, monkeypatch, job):
+    for name in INPUTS:
+        deliver(tmp_path, name, [])
+    deliver(tmp_path, "legacy_orders", [order(1, "S", "P", 1)])
+    now = F.current_timestamp()
+    for run, year in enumerate([2020, 2021, 2022]):
+        monkeypatch.setattr(F, "current_timestamp", lambda run=run: now - F.make_dt_interval(hours=F.lit(run)))
+        deliver(tmp_path, "legacy_dates", [sale(1, f"{year}-1-1 12:00:00", row_index=run)])
+        result = job(spark, tmp_path, tmp_path / "target")
+    assert_matches_sql(result, STREAMS[job][0], tmp_path)
+
+
+def test_an_old_copy_is_checked_against_its_own_block_only(spark, tmp_path):
+    lines = [order(block, "S", "P", 1, row_index=block * orders.LABELS_PER_BLOCK) for block in range(4)]
+    deliver(tmp_path, "legacy_orders", lines[:3])
+    stream_load_orders(spark, tmp_path, tmp_path / "target")
+    restore = make_unreadable(tmp_path, "target/loaded_orders.parquet/block=[12]/*/*.parquet")
+    deliver(tmp_path, "legacy_orders", [lines[0], lines[3]])
+    stream_load_orders(spark, tmp_path, tmp_path / "target")
+    restore()
+    assert_matches_sql(stream_load_orders(spark, tmp_path, tmp_path / "target"), sql.LOADED_ORDERS, tmp_path)
+
+
+def test_a_late_order_reads_no_visits_of_other_months(spark, tmp_path):
+    deliver(tmp_path, "legacy_dates", [sale(month, f"2021-{month}-15 12:00:00") for month in (1, 2, 3)])
+    deliver(tmp_path, "legacy_products", [product("P")])
+    deliver(tmp_path, "legacy_orders", [order(month, "S", "P", 1, user_uuid="u") for month in (1, 2, 3)])
+    stream_customer_visits(spark, tmp_path, tmp_path / "target")
+    restore = make_unreadable(tmp_path, f"target/visits.parquet/month={2021 * 12 + 1}/*.parquet")
+    deliver(tmp_path, "legacy_orders", [order(month, "S", "P", 1, user_uuid="u") for month in (1, 3)])
+    stream_customer_visits(spark, tmp_path, tmp_path / "target")
+    restore()
+    visits = stream_customer_visits(spark, tmp_path, tmp_path / "target").orderBy("visit_start")
+    assert rows_of(visits.select("order_rows")) == [(2,), (1,), (2,)]
+
+
+def test_hot_keys_are_those_of_the_batch_although_the_stream_began_empty(spark, tmp_path, many_partitions):
+    deliver(tmp_path, "legacy_products", [product("P")])
+    star_of = orders.star_per_batch(Folder(spark, str(tmp_path)), {"dim_products": ["product_price"]})
+    batch = spark.range(8000).select(F.col("id").alias("row_index"), F.lit("P").alias("product_code"))
+    lines = star_of(Folder(spark, str(tmp_path)).replace(batch, "batch")).order_lines("product_price")
+    per_task = [count for _, count in rows_of(lines.groupBy(F.spark_partition_id()).agg(F.count("product_price")))]
+    assert sum(per_task) == 8000 and max(per_task) < 2000
+
+
+def test_a_stream_with_an_interval_ends_when_its_first_step_fails(spark, tiny_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(orders.BucketedSnapshot, "rows_for", None)
+    with pytest.raises(StreamingQueryException, match="not callable"):
+        stream_monthly_revenue(spark, tiny_shop, tmp_path / "target", Pace(interval="1 second"))
+    assert not spark.streams.active
+
+
 def test_a_late_order_joins_two_visits_across_new_year(spark, tmp_path):
     times = ["2021-12-31 23:40:00", "2022-1-1 00:10:00", "2022-1-1 00:40:00"]
     deliver(tmp_path, "legacy_dates", [sale(number, time) for number, time in enumerate(times)])

@@ -21,6 +21,10 @@ class StoragePath:
         """The names of the files that this path matches as a glob pattern."""
         return [status.getPath().getName() for status in self._file_system.globStatus(self._path) or []]
 
+    def size(self) -> int:
+        """The bytes of all files at and under this path."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def touch(self) -> None:
         self._file_system.create(self._path).close()
 

@@ -5,6 +5,7 @@ order. Deliveries can therefore be applied in any order, and any number of times
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from tillstar.cleaning.rules import cleaner_for
 from tillstar.cleaning.tables import clean_cards, clean_products
 from tillstar.functions.times import timestamp_from_parts
 from tillstar.operators.latest import latest_per_key
+from tillstar.operators.rows import union_by_name
 from tillstar.sinks.partitioned import KeyedTable
-from tillstar.sources.card_pages import read_paged_tables
+from tillstar.sources.card_pages import LINE_ORDER, card_page_lines
 from tillstar.sources.folder import Folder
-from tillstar.sources.locations import FolderPath, Location, open_folder
+from tillstar.sources.locations import FolderPath, Location, open_folder, read_input
 from tillstar.sources.product_files import read_csv
 from tillstar.sources.sale_time_files import parse_sale_time_files
 from tillstar.star import Star
@@ -31,13 +33,14 @@ def upsert_products(spark: SparkSession, source: Location, target: FolderPath |
     The table starts as the cleaned landed products. Returns it, with the winning ``file_id`` and
     whether each product was ``inserted``, ``replaced`` or ``kept`` relative to that start.
     """
-    table = KeyedTable(open_folder(spark, target, "products"), "merged_products", "product_code")
+    newest = partial(_winners, key="product_code", order=DELIVERY_ORDER)
+    table = KeyedTable(open_folder(spark, target, "products"), "merged_products", newest)
     if not table.exists():
         current = latest_per_key(clean_products(spark, source), ["product_code"])
         table.create(current.withColumns(_undelivered() | {"landed": F.lit(True)}))
 
     changes = cleaner_for("legacy_products").clean(read_csv(spark, source), keep=["file_id", "delivered_at"])
-    table.merge(changes.withColumn("landed", F.lit(False)), lambda rows: _winners(rows, "product_code", DELIVERY_ORDER))
+    table.merge(changes.withColumn("landed", F.lit(False)), compact=True)
     values = ["product_name", "product_price", "weight", "category", "ean", "date_added", "uuid", "availability"]
     return table.read().select("product_code", *values, "file_id", _outcome(F.isnotnull("file_id")))
 
@@ -45,26 +48,26 @@ def upsert_products(spark: SparkSession, source: Location, target: FolderPath |
 def upsert_cards(spark: SparkSession, source: Location, target: FolderPath | None = None) -> DataFrame:
     """Merge the cards of delivered pages into ``merged_cards``, the latest confirmation winning.
 
-    The table starts as the cleaned landed cards, and on equal dates a delivered card wins. Returns
-    the table, with whether each card was ``inserted``, ``replaced`` or ``kept`` relative to that start.
+    The table starts as the cleaned landed cards. On equal dates a delivered card wins, and of those
+    the one from the latest document, page and line, whichever run brought it. Returns the table,
+    with whether each card was ``inserted``, ``replaced`` or ``kept`` relative to that start.
     """
-    table = KeyedTable(open_folder(spark, target, "cards"), "merged_cards", "card_number")
+    latest = partial(_winners, key="card_number", order=["date_payment_confirmed", "printed_at"])
+    table = KeyedTable(open_folder(spark, target, "cards"), "merged_cards", latest)
+    lines = card_page_lines(read_input(spark, source, "card_pages")).withColumn("row_index", F.struct(*LINE_ORDER))
+    changes = cleaner_for("legacy_card_details").clean(lines).withColumnRenamed("row_index", "printed_at")
     if not table.exists():
-        current = latest_per_key(clean_cards(spark, source), ["card_number"])
-        table.create(current.withColumns({"delivered": F.lit(False), "landed": F.lit(True)}))
-
-    changes = cleaner_for("legacy_card_details").clean(read_paged_tables(spark, source))
-    table.merge(
-        changes.withColumns({"delivered": F.lit(True), "landed": F.lit(False)}),
-        lambda rows: _winners(rows, "card_number", ["date_payment_confirmed", "delivered", "row_index"]),
-    )
+        current = latest_per_key(clean_cards(spark, source), ["card_number"]).drop("row_index")
+        table.create(union_by_name(current, changes.limit(0)).withColumn("landed", F.lit(True)))
+
+    table.merge(changes.withColumn("landed", F.lit(False)), compact=True)
     values = ["expiry_date", "card_provider", "date_payment_confirmed"]
-    return table.read().select("card_number", *values, _outcome(F.col("delivered")))
+    return table.read().select("card_number", *values, _outcome(F.isnotnull("printed_at")))
 
 
 def open_sale_times(star: Star, target: Folder) -> KeyedTable:
     """The table ``merged_sale_times``, which starts as the star's current sale times."""
-    table = KeyedTable(target, "merged_sale_times", "date_uuid")
+    table = KeyedTable(target, "merged_sale_times", newest_sale_times)
     if not table.exists():
         current = star.current("dim_date_times", "sale_time")
         table.create(current.withColumns(_undelivered() | {"row_index": F.lit(None).cast("bigint")}))

@@ -43,9 +43,9 @@ def restate_monthly_revenue(spark: SparkSession, source: Location, target: Folde
 def _corrections(source: Location, target: Folder) -> DataFrame:
     """The ``corrected_time`` of every sale named by this run's files or by those of earlier runs."""
     delivered = delivered_sale_times(read_input(target.spark, source, "date_files"))
-    table = KeyedTable(target, "sale_time_corrections", "date_uuid")
+    table = KeyedTable(target, "sale_time_corrections", newest_sale_times)
     if table.exists():
-        table.merge(delivered, newest_sale_times)
+        table.merge(delivered)
     else:
         table.create(newest_sale_times(delivered))
     return table.read().select("date_uuid", F.col("sale_time").alias("corrected_time"))

@@ -1,4 +1,4 @@
-"""A Parquet table to which a stream appends each micro-batch exactly once."""
+"""Parquet tables to which a stream appends each micro-batch exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstar.operators.rows import no_rows
+from tillstar.paths import StoragePath
 from tillstar.sources.folder import Folder
 
 
@@ -30,14 +31,10 @@ class BatchedTable:
             return self._nothing()
         return self.folder.spark.read.schema(self.schema).parquet(self._batch_path(batch_id))
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those of earlier batches, which leaves out what a failed attempt wrote."""
-        if before_batch == 0 or not self.folder.has(self.name):
+    def read(self) -> DataFrame:
+        if not self.folder.has(self.name):
             return self._nothing()
-        rows = self.folder.read(self.name, StructType([*self.schema, StructField("batch_id", LongType())]))
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.drop("batch_id")
+        return self.folder.read(self.name, _with_batch_id(self.schema)).drop("batch_id")
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.folder.table_path(self.name)}/batch_id={batch_id}"
@@ -46,6 +43,45 @@ class BatchedTable:
         return no_rows(self.folder.spark, self.schema)
 
 
+@dataclass(frozen=True)
+class BlockedTable:
+    """One partition per ``block`` and micro-batch, so that a batch can look back at just the blocks that it touches.
+
+    ``block`` is the last column of ``schema``. A batch that is replayed after a stop overwrites its own partitions.
+    """
+
+    folder: Folder
+    name: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        labelled = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id")).hint("rebalance", "block")
+        writer = labelled.write.partitionBy("block", "batch_id").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.table_path(self.name), "overwrite")
+
+    def read(self) -> DataFrame:
+        """All rows, with their ``batch_id``."""
+        path = self.folder.table_path(self.name)
+        return self._read([path] if self.folder.has(self.name) else [])
+
+    def earlier_in_blocks_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches wrote to the blocks of ``rows``. No other block is listed or read."""
+        blocks = [block for (block,) in rows.select("block").distinct().collect()]
+        paths = [f"{self.folder.table_path(self.name)}/block={block}" for block in blocks]
+        stored = self._read([path for path in paths if StoragePath(self.folder.spark, path).exists()])
+        return stored.where(F.col("batch_id") < batch_id)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        spark, schema = self.folder.spark, _with_batch_id(self.schema)
+        if not paths:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.folder.table_path(self.name)).parquet(*paths)
+
+
+def _with_batch_id(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("batch_id", LongType())])
+
+
 class RunningSummary:
     """A small table that each micro-batch derives from its previous version.
 

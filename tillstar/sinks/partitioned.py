@@ -1,7 +1,6 @@
 """A Parquet table that is changed by replacing only the partitions that a step touches."""
 
 import logging
-import math
 import uuid
 from collections.abc import Callable, Collection
 from functools import cached_property
@@ -12,10 +11,9 @@ from pyspark.sql.types import StructType
 
 from tillstar.paths import StoragePath
 from tillstar.sources.folder import Folder
-from tillstar.workspace import checkpoint, materialize
 
-ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 8
+# Changes are folded into a table once they take this share of its bytes, so a row is rewritten a few times at most.
+COMPACTION_SHARE = 0.25
 
 _CREATION = "creation"
 
@@ -58,6 +56,13 @@ class PartitionedTable:
         """The stored partitions into which ``rows`` fall. No other partition is scanned."""
         return self.read().where(F.col(self.partition_column).isin(self._partitions_of(rows)))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. After a stop, some or all of them may be there."""
+        _by_partition(rows.select(self.schema.names)).mode("append").parquet(self._path)
+
+    def partition_bytes(self, value: object) -> int:
+        return StoragePath(self._spark, f"{self._path}/{self.partition_column}={value}").size()
+
     def replace_partitions(self, rows: DataFrame, step: str | None = None, covering: Collection = ()) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into.
 
@@ -101,36 +106,31 @@ def _by_partition(rows: DataFrame) -> DataFrameWriter:
 
 
 class KeyedTable:
-    """A table with one row per key, hashed into buckets so that a small merge rewrites little."""
+    """A table with one row per key, into which a merge writes nothing but its own changes.
+
+    They lie in a partition beside the base rows until they are compacted into them. ``resolve`` gets
+    rows of the table, several for some keys, and returns one per key. It must give the same rows
+    when changes come again, as they do after a stop.
+    """
 
-    def __init__(self, folder: Folder, name: str, key: str):
-        self._key = key
+    def __init__(self, folder: Folder, name: str, resolve: Callable[[DataFrame], DataFrame]):
+        self._resolve = resolve
         self._table = PartitionedTable(folder, name)
 
     def exists(self) -> bool:
         return self._table.exists()
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first rows. Their number decides the number of buckets."""
-        rows = materialize(rows)
-        buckets = max(MIN_BUCKETS, math.ceil(rows.count() / ROWS_PER_BUCKET))
-        self._table.create(self._bucketed(rows, f"bucket_of_{buckets}"))
+        """Store the first rows, which are one per key."""
+        self._table.create(rows.withColumn("layer", F.lit("base")))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(self._table.partition_column)
-
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``changes``, which have the table's columns.
-
-        ``resolve`` gets the changes stacked on the stored rows of the same buckets and returns one
-        row per key. It must give the same rows when changes come again, as they do after a stop.
-        """
-        bucket = self._table.partition_column
-        changes = checkpoint(self._bucketed(changes, bucket))
-        candidates = self._table.read_partitions_of(changes).unionByName(changes)
-        self._table.replace_partitions(self._bucketed(resolve(candidates.drop(bucket)), bucket))
-
-    def _bucketed(self, rows: DataFrame, bucket_column: str) -> DataFrame:
-        """Add the partition column. Its name holds the bucket count, which so stays with the table."""
-        buckets = int(bucket_column.removeprefix("bucket_of_"))
-        return rows.withColumn(bucket_column, F.pmod(F.xxhash64(self._key), F.lit(buckets)))
+        stored = self._table.read()
+        compacted = stored.where(F.col("layer") == "changes").isEmpty()
+        return stored.drop("layer") if compacted else self._resolve(stored.drop("layer"))
+
+    def merge(self, changes: DataFrame, compact: bool = False) -> None:
+        """Merge ``changes``, which have the table's columns. With ``compact``, the files then hold each key once."""
+        self._table.append(self._resolve(changes).withColumn("layer", F.lit("changes")))
+        if compact or self._table.partition_bytes("changes") > COMPACTION_SHARE * self._table.partition_bytes("base"):
+            self._table.replace_partitions(self.read().withColumn("layer", F.lit("base")), covering=["changes"])

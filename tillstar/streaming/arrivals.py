@@ -1,12 +1,16 @@
 """Reading arriving files as a stream, and running a job over their micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.schemas import INPUTS
+from tillstar.schemas import INPUTS, require_input_columns
 from tillstar.sources.folder import Folder
 
 
@@ -26,32 +30,35 @@ class Pace:
 
 DRAIN = Pace()
 
+Handler = Callable[[DataFrame, int], None]
+
 
 def arriving(landed: Folder, name: str, pace: Pace) -> DataFrame:
     """The rows of a table's Parquet files, with its declared schema, as the files appear."""
+    require_input_columns(landed.read_as_stored(name), name)
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
     # As a glob, the path may name a single file as well as a directory.
     return landed.spark.readStream.schema(INPUTS[name]).options(**limit).parquet(landed.table_path(f"{{{name}}}"))
 
 
-def some_arrived(landed: Folder, name: str, files: int = 32) -> DataFrame:
-    """The rows of a few files that have already arrived, to show what the stream is like."""
-    paths = sorted(landed.read_input(name).inputFiles())[-files:]
-    return landed.spark.read.schema(INPUTS[name]).parquet(*map(unquote, paths))
+def first_batch() -> Column:
+    """In a streaming aggregate, the number of the micro-batch in which the group first had a row."""
 
+    @F.arrow_udf("long")
+    def batch_number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
 
-def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    target: Folder,
-    name: str,
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
+    return F.min(batch_number(F.lit(True)))
+
+
+@contextmanager
+def running(
+    stream: DataFrame, handle: Handler, target: Folder, name: str, pace: Pace, output_mode: str = "append"
+) -> Iterator[StreamingQuery]:
     """Call ``handle`` with each micro-batch and its number, keeping the progress beside the table ``name``.
 
-    After a stop the last batch comes again with the same rows and number, so ``handle`` must be
-    safe to repeat.
+    Without an interval, all that has arrived is handled before the block is entered. After a stop the
+    last batch comes again with the same rows and number, so ``handle`` must be safe to repeat.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -62,6 +69,22 @@ def run_batches(
         .start()
     )
     try:
-        query.awaitTermination()
+        if not pace.interval:
+            query.awaitTermination()
+        yield query
     finally:
         query.stop()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Return when one of the queries has ended, or raise what it failed with."""
+    while not any(query.awaitTermination(1) for query in queries):
+        pass
+
+
+def run_batches(
+    stream: DataFrame, handle: Handler, target: Folder, name: str, pace: Pace, output_mode: str = "append"
+) -> None:
+    """Keep one stream ``running`` until it is drained or stopped."""
+    with running(stream, handle, target, name, pace, output_mode) as query:
+        wait_for(query)

@@ -8,11 +8,12 @@ from tillstar.functions.times import month_start
 from tillstar.operators.rows import union_by_name
 from tillstar.sinks.batched import RunningSummary
 from tillstar.sources.locations import FolderPath, open_folder
-from tillstar.streaming.arrivals import DRAIN, Pace
-from tillstar.streaming.orders import streaming_star
+from tillstar.streaming.arrivals import DRAIN, Pace, running, wait_for
+from tillstar.streaming.orders import arriving_orders, star_per_batch
 from tillstar.streaming.revisions import RevisedAggregate
 from tillstar.streaming.sale_times import arriving_sale_times
 
+_SALES = "date_uuid string, order_rows bigint, revenue decimal(38,2)"
 _MONTHS = "month_start date, order_rows bigint, revenue decimal(38,2)"
 
 
@@ -23,17 +24,26 @@ def stream_monthly_revenue(
 
     A stream-stream join cannot take a match back when a time is corrected. Instead both streams feed
     one aggregate per sale, in which orders wait for their time. The sales that a batch touches are
-    taken out of the months as they stood and put back as they now stand. The products are read once
-    per call.
+    taken out of the months as they stood and put back as they now stand.
+
+    The orders are priced by a stream of their own that runs ahead, because only a join in a batch
+    can adapt to that batch's hot products. The products are read once per call.
     """
     landed, target = open_folder(spark, landed), open_folder(spark, target, "revenue")
-    star = streaming_star(landed, {"dim_products": ["product_price"]}, pace)
-    orders = star.order_lines("date_uuid", optional=["revenue"])
-    events = union_by_name(
-        orders.select("date_uuid", "revenue", F.lit(True).alias("is_order")), arriving_sale_times(landed, pace)
-    )
+    star_of = star_per_batch(landed, {"dim_products": ["product_price"]})
+    priced = open_folder(spark, f"{target.path}/priced_sales")
+
+    def price(batch: DataFrame, batch_id: int) -> None:
+        # A new table appears at once and is never written again, so the next stream sees each batch once.
+        if not priced.has(f"batch-{batch_id}"):
+            sales = star_of(batch).order_lines("date_uuid", optional=["revenue"]).groupBy("date_uuid")
+            totals = sales.agg(F.count("*").alias("order_rows"), sum_money().alias("revenue"))
+            priced.replace(totals, f"batch-{batch_id}")
+
+    priced_sales = spark.readStream.schema(_SALES).option("maxBytesPerTrigger", pace.max_bytes)
+    events = union_by_name(priced_sales.parquet(priced.table_path("batch-*")), arriving_sale_times(landed, pace))
     per_sale = [
-        F.count("is_order").alias("order_rows"),
+        F.zeroifnull(F.sum("order_rows")).alias("order_rows"),
         sum_money().alias("revenue"),
         F.max_by("sale_time", "row_index").alias("sale_time"),
     ]
@@ -44,7 +54,11 @@ def stream_monthly_revenue(
         totals = [F.sum("order_rows").alias("order_rows"), sum_money().alias("revenue")]
         months.write(postings.groupBy("month_start").agg(*totals), batch_id)
 
-    RevisedAggregate(events, "date_uuid", per_sale, target, "sale_totals").run(revise, pace)
+    with (
+        running(arriving_orders(landed, pace), price, target, "priced_sales", pace) as pricing,
+        RevisedAggregate(events, "date_uuid", per_sale, target, "sale_totals").running(revise, pace) as totalling,
+    ):
+        wait_for(pricing, totalling)
     return months.read()
 
 

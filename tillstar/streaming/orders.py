@@ -1,31 +1,46 @@
 """Jobs that load, check and total orders as they arrive in ``legacy_orders``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.rules import cleaner_for
-from tillstar.operators.rows import no_rows
+from tillstar.functions.numbers import whole_quotient
 from tillstar.reports.business import channel_totals
 from tillstar.schemas import DIMENSIONS, FACT
-from tillstar.sinks.batched import BatchedTable
+from tillstar.sinks.batched import BatchedTable, BlockedTable, RunningSummary
+from tillstar.sinks.bucketed import BucketedSnapshot
 from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, open_folder
-from tillstar.star import Star
-from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches, some_arrived
-from tillstar.workspace import checkpoint
+from tillstar.star import PRIMARY_KEY, Star
+from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches
+from tillstar.workspace import in_parallel, materialize, release
+
+# Block numbers wrap around, so that scattered labels cannot make a folder each.
+LABELS_PER_BLOCK = 1 << 22
+BLOCKS = 1 << 12
+
+_CHANNELS = "number_of_sales bigint, product_quantity_count bigint, location string"
 
 
 def arriving_orders(landed: Folder, pace: Pace) -> DataFrame:
     return cleaner_for("legacy_orders").clean(arriving(landed, "legacy_orders", pace))
 
 
-def streaming_star(landed: Folder, dimensions: Mapping[str, Sequence[str]], pace: Pace) -> Star:
-    """A star of the arriving orders and some columns of some dimensions as they are now."""
-    typical = cleaner_for("legacy_orders").clean(some_arrived(landed, "legacy_orders"))
-    standing = Star.open(landed.spark, landed).snapshot(dimensions)
-    return standing.with_order_stream(arriving_orders(landed, pace), typical)
+def star_per_batch(landed: Folder, dimensions: Mapping[str, Sequence[str]]) -> Callable[[DataFrame], Star]:
+    """Fix some columns of some dimensions as they are now, for a function that makes a star of a batch of orders.
+
+    That star has only the dimension rows that the batch names, and finds its hot keys in the batch.
+    """
+    standing = Star.open(landed.spark, landed)
+
+    def snapshot(name: str) -> BucketedSnapshot:
+        key = DIMENSIONS[name].key
+        return BucketedSnapshot(standing.current(name, *dimensions[name]).withMetadata(key, PRIMARY_KEY), key)
+
+    snapshots = in_parallel(landed.spark, snapshot, dimensions)
+    return lambda batch: Star(lambda name: batch if name == FACT else snapshots[name].rows_for(batch))
 
 
 def stream_load_orders(
@@ -34,20 +49,20 @@ def stream_load_orders(
     """Append each cleaned order to ``loaded_orders`` once, however late a copy arrives, and return that table.
 
     Copies share their ``row_index``. No watermark could bound them, so instead of keeping every label
-    in streaming state, each batch is checked against the table itself. Labels mostly rise, and
-    Parquet statistics let that check skip the files outside the batch's range.
+    in streaming state, each batch is checked against the table itself. That is stored in blocks of
+    labels, and a batch reads only the blocks in which it has some.
     """
     target = open_folder(spark, target, "orders")
-    orders = arriving_orders(open_folder(spark, landed), pace)
-    table = BatchedTable(target, "loaded_orders", orders.schema)
+    block = F.pmod(whole_quotient(F.col("row_index"), LABELS_PER_BLOCK), F.lit(BLOCKS))
+    orders = arriving_orders(open_folder(spark, landed), pace).withColumn("block", block)
+    table = BlockedTable(target, "loaded_orders", orders.schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("row_index"), F.max("row_index")).first()
-        loaded = table.read(before_batch=batch_id).where(F.col("row_index").between(lowest, highest))
+        loaded = table.earlier_in_blocks_of(batch, batch_id)
         table.write(batch.dropDuplicates(["row_index"]).join(loaded, "row_index", "anti"), batch_id)
 
     run_batches(orders, load, target, table.name, pace)
-    return table.read()
+    return table.read().drop("block", "batch_id")
 
 
 def stream_orphan_orders(
@@ -58,15 +73,16 @@ def stream_orphan_orders(
     The dimensions are read once per call. Returns each orphan's label and its ``failed_links``.
     """
     landed, target = open_folder(spark, landed), open_folder(spark, target, "orphans")
-    dimensions = Star.open(spark, landed).snapshot({name: [] for name in DIMENSIONS})
+    star_of = star_per_batch(landed, {name: [] for name in DIMENSIONS})
     orders = arriving_orders(landed, pace)
     accepted = BatchedTable(target, "accepted_orders", orders.schema)
     orphans = BatchedTable(target, "orphan_orders", orders.withColumn("failed_links", F.lit("")).schema)
 
     def divert(batch: DataFrame, batch_id: int) -> None:
-        checked = checkpoint(dimensions.with_table(FACT, batch).orders_with_failed_links())
+        checked = materialize(star_of(batch).orders_with_failed_links())
         accepted.write(checked.where(F.isnull("failed_links")), batch_id)
         orphans.write(checked.where(F.isnotnull("failed_links")), batch_id)
+        release(checked)
 
     run_batches(orders, divert, target, orphans.name, pace)
     return orphans.read().select("row_index", "failed_links")
@@ -77,11 +93,16 @@ def stream_sales_by_channel(
 ) -> DataFrame:
     """Keep ``live_sales_by_channel`` equal to the ``sales_by_channel`` report, and return it.
 
-    The running totals are streaming state of two rows. The stores are read once per call.
+    Each batch adds its own totals to those before it. The stores are read once per call.
     """
     landed, target = open_folder(spark, landed), open_folder(spark, target, "channels")
-    totals = channel_totals(streaming_star(landed, {"dim_store_details": ["location"]}, pace))
-    name = "live_sales_by_channel"
-    run_batches(totals, lambda figures, _: target.replace(figures, name), target, name, pace, "complete")
-    stored = target.read(name, totals.schema) if target.has(name) else no_rows(spark, totals.schema)
-    return stored.orderBy(F.desc("location"))
+    star_of = star_per_batch(landed, {"dim_store_details": ["location"]})
+    figures = RunningSummary(target, "live_sales_by_channel", _CHANNELS, lambda rows: rows)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        parts = figures.before(batch_id).unionByName(channel_totals(star_of(batch)))
+        sums = [F.sum(name).alias(name) for name in ("number_of_sales", "product_quantity_count")]
+        figures.write(parts.groupBy("location").agg(*sums), batch_id)
+
+    run_batches(arriving_orders(landed, pace), add, target, figures.name, pace)
+    return figures.read().orderBy(F.desc("location"))

@@ -1,68 +1,48 @@
 """Running aggregates per key that also tell what they were before."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.latest import latest_per_key
-from tillstar.operators.rows import no_rows
+from tillstar.sinks.batched import BlockedTable
 from tillstar.sources.folder import Folder
-from tillstar.streaming.arrivals import Pace, run_batches
-
-# A key's last value is in its batch with the latest time, unless a restart set the clock back.
-CLOCK_TOLERANCE_MILLIS = 15 * 60 * 1000
+from tillstar.streaming.arrivals import Pace, first_batch, running
+from tillstar.workspace import materialize, release
 
 
 class RevisedAggregate:
     """A streaming aggregate whose consumer can take back a key's old value when it changes.
 
     Spark's state holds each key's value, but emits only the new one. So every emitted value is also
-    kept in the table ``name``, one partition per micro-batch, and the state remembers in which
-    batches a key was emitted. A batch then reads just the earlier batches that last emitted its
-    keys, however long the stream has run. There is no watermark, so no row is ever too late.
+    kept in the table ``name``, in the block of the micro-batch that first saw its key; the state
+    remembers just that one number. A batch then reads only the blocks of the keys that it revisits,
+    however long the stream has run. No clock or watermark is involved, so no row is ever too late.
     """
 
     def __init__(self, rows: DataFrame, key: str, aggregates: list[Column], target: Folder, name: str):
-        # In a stream this is the start of the micro-batch, and a replayed batch gets the same value.
-        batch_time = F.unix_millis(F.current_timestamp())
-        values = rows.withColumn("batch_time", batch_time).groupBy(key)
-        values = values.agg(*aggregates, F.collect_set("batch_time").alias("emitted_at"))
-        self._stream = values.withColumn("batch_time", batch_time)
-        self._stored_schema = self._stream.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        self._key, self._target, self._name = key, target, name
+        self._key = key
+        self._stream = rows.groupBy(key).agg(*aggregates, first_batch().alias("block"))
+        self._values = BlockedTable(target, name, self._stream.schema)
 
-    def run(self, revise: Callable[[DataFrame, DataFrame, int], None], pace: Pace) -> None:
+    def running(
+        self, revise: Callable[[DataFrame, DataFrame, int], None], pace: Pace
+    ) -> AbstractContextManager[StreamingQuery]:
         """Call ``revise`` with the old and the new values of each micro-batch's keys, and its number."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            new = self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            revise(self._old_values(new), new, batch_id)
+            new = materialize(batch)
+            self._values.write(new, batch_id)
+            returning = new.where(F.col("block") < batch_id)
+            earlier = self._values.earlier_in_blocks_of(returning, batch_id).join(returning, self._key, "semi")
+            revise(latest_per_key(earlier, [self._key], ["batch_id"]), new, batch_id)
+            release(new)
 
-        run_batches(self._stream, handle, self._target, self._name, pace, "update")
+        return running(self._stream, handle, self._values.folder, self._values.name, pace, "update")
 
     def all_values(self) -> DataFrame:
         """The latest value of every key. This reads the whole table."""
-        return latest_per_key(self._target.read(self._name, self._stored_schema), [self._key], ["batch_id"])
-
-    def _store(self, batch: DataFrame) -> DataFrame:
-        written = Observation()
-        writer = batch.observe(written, F.max("batch_time").alias("time")).write.partitionBy("batch_time")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._target.table_path(self._name), "overwrite")
-        time = written.get["time"]
-        return self._emitted_at([] if time is None else [time])
-
-    def _old_values(self, new: DataFrame) -> DataFrame:
-        returning = new.where(F.size("emitted_at") > 1)
-        before = F.array_remove("emitted_at", F.col("batch_time"))
-        emissions = returning.withColumn("last", F.array_max(before)).withColumn("time", F.explode(before))
-        revisited = emissions.where(F.col("time") >= F.col("last") - CLOCK_TOLERANCE_MILLIS).select("time").distinct()
-        earlier = self._emitted_at([time for (time,) in revisited.collect()])
-        return latest_per_key(earlier.join(returning, self._key, "semi"), [self._key], ["batch_id"])
-
-    def _emitted_at(self, batch_times: list[int]) -> DataFrame:
-        spark, path = self._target.spark, self._target.table_path(self._name)
-        if not batch_times:
-            return no_rows(spark, self._stored_schema)
-        reader = spark.read.schema(self._stored_schema).option("basePath", path)
-        return reader.parquet(*[f"{path}/batch_time={time}" for time in batch_times])
+        return latest_per_key(self._values.read(), [self._key], ["batch_id"])

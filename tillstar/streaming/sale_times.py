@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.cleaning.rules import cleaner_for
 from tillstar.functions.numbers import ratio
 from tillstar.functions.times import hour_start, timestamp_from_parts
 from tillstar.operators.gaps import sale_spans, with_gap_totals
 from tillstar.operators.rows import no_rows, union_by_name
-from tillstar.plans.merging import delivered_sale_times, newest_sale_times, open_sale_times
+from tillstar.plans.merging import delivered_sale_times, open_sale_times
 from tillstar.sinks.batched import RunningSummary
 from tillstar.sinks.partitioned import PartitionedTable
 from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, open_folder
 from tillstar.star import Star
-from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches
+from tillstar.streaming.arrivals import DRAIN, Pace, arriving, first_batch, run_batches, wait_for
 from tillstar.streaming.revisions import RevisedAggregate
-from tillstar.workspace import checkpoint
+from tillstar.workspace import materialize, release
 
+_HOURS = "hour_start timestamp_ntz, sale_count bigint, first_sale timestamp_ntz, last_sale timestamp_ntz, year int"
 _YEARS = "year int, sale_count bigint, first_sale timestamp_ntz, last_sale timestamp_ntz"
 
 
@@ -32,13 +34,14 @@ def stream_merge_sale_times(
 ) -> DataFrame:
     """Merge the files arriving in ``date_files`` into ``merged_sale_times``, and return that table.
 
-    The newest delivery wins, so an old file that arrives late overwrites nothing.
+    The newest delivery wins, so an old file that arrives late overwrites nothing. A batch only
+    appends its changes, which are resolved on reading and compacted once there are many.
     """
     landed, target = open_folder(spark, landed), open_folder(spark, target, "sale-times")
     table = open_sale_times(Star.open(spark, landed), target)
 
     def merge(files: DataFrame, _: int) -> None:
-        table.merge(delivered_sale_times(files), newest_sale_times)
+        table.merge(delivered_sale_times(files))
 
     run_batches(arriving(landed, "date_files", pace), merge, target, "merged_sale_times", pace)
     return table.read().select("date_uuid", "sale_time", "file_id")
@@ -49,34 +52,31 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Keep each clock hour's distinct sales and first and last time in ``hourly_sales``, and return it.
 
-    There is no watermark, because no row may be lost for being late. Each batch emits only the
-    hours that it changed, and only their years are rewritten.
+    There is no watermark, because no row may be lost for being late. The state is an aggregate per
+    hour and sale, so each task reduces a sale's copies before they reach it. Only the years of the
+    hours that a batch touches are rewritten.
     """
     target = open_folder(spark, target, "hours")
     rows = arriving_sale_times(open_folder(spark, landed), pace).where(F.isnotnull("sale_time"))
-    rows = rows.withColumn("hour_start", hour_start("sale_time"))
-    # Only a sale's first row in an hour adds to the count, but every row can move the first or last time.
-    firsts = rows.dropDuplicates(["hour_start", "date_uuid"]).withColumn("first", F.lit(True))
-    hours = (
-        firsts.unionByName(rows.withColumn("first", F.lit(False)))
-        .groupBy("hour_start")
-        .agg(
-            F.count_if("first").alias("sale_count"),
-            F.min("sale_time").alias("first_sale"),
-            F.max("sale_time").alias("last_sale"),
-        )
-        .withColumn("year", F.year("hour_start"))
+    sales = rows.groupBy(hour_start("sale_time").alias("hour_start"), "date_uuid").agg(
+        first_batch().alias("first_batch"),
+        F.min("sale_time").alias("first_sale"),
+        F.max("sale_time").alias("last_sale"),
     )
     table = PartitionedTable(target, "hourly_sales")
     if not table.exists():
-        table.create(no_rows(spark, hours.schema))
-
-    def update(changed: DataFrame, _: int) -> None:
-        changed = checkpoint(changed)
-        unchanged = table.read_partitions_of(changed).join(changed, "hour_start", "anti")
-        table.replace_partitions(unchanged.unionByName(changed))
-
-    run_batches(hours, update, target, "hourly_sales", pace, "update")
+        table.create(no_rows(spark, StructType.fromDDL(_HOURS)))
+
+    def update(touched: DataFrame, batch_id: int) -> None:
+        # A sale adds to its hour's count only once, but any of its rows can move the first or last time.
+        counted = touched.withColumn("sale_count", (F.col("first_batch") == batch_id).cast("bigint"))
+        changes = materialize(_combined(counted, "hour_start").withColumn("year", F.year("hour_start")))
+        if not table.has_applied(step := f"batch-{batch_id}"):
+            hours = table.read_partitions_of(changes).unionByName(changes)
+            table.replace_partitions(_combined(hours, "hour_start", "year"), step)
+        release(changes)
+
+    run_batches(sales, update, target, "hourly_sales", pace, "update")
     return table.read().drop("year")
 
 
@@ -104,7 +104,8 @@ def stream_sale_gap_by_year(
         else:
             years.write(_yearly_spans(sales.all_values()), batch_id)
 
-    sales.run(revise, pace)
+    with sales.running(revise, pace) as query:
+        wait_for(query)
     return years.read()
 
 
@@ -114,8 +115,11 @@ def _yearly_spans(sales: DataFrame) -> DataFrame:
 
 def _adjusted(years: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     taken_back = _yearly_spans(old).select("year", (-F.col("sale_count")).alias("sale_count"))
-    parts = union_by_name(years, taken_back, _yearly_spans(new))
-    return parts.groupBy("year").agg(
+    return _combined(union_by_name(years, taken_back, _yearly_spans(new)), "year")
+
+
+def _combined(spans: DataFrame, *period: str) -> DataFrame:
+    return spans.groupBy(*period).agg(
         F.sum("sale_count").alias("sale_count"),
         F.min("first_sale").alias("first_sale"),
         F.max("last_sale").alias("last_sale"),

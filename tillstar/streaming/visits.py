@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import VISIT_PAUSE_SECONDS, as_visit_spans, as_visits
-from tillstar.functions.times import quarter_number
+from tillstar.functions.times import month_number
 from tillstar.operators.joins import HotKeys, look_up
 from tillstar.operators.rows import no_rows
-from tillstar.schemas import FACT
 from tillstar.sinks.partitioned import PartitionedTable
 from tillstar.sources.locations import FolderPath, open_folder
-from tillstar.star import Star
 from tillstar.streaming.arrivals import DRAIN, Pace, run_batches
-from tillstar.streaming.orders import arriving_orders
-from tillstar.workspace import checkpoint
+from tillstar.streaming.orders import arriving_orders, star_per_batch
+from tillstar.workspace import materialize, release
 
 _SUMS = ["order_rows", "revenue"]
+_SEVERAL_MONTHS = -1
 
 
 def stream_customer_visits(
@@ -28,18 +27,18 @@ def stream_customer_visits(
     """Keep every buyer's visits in ``visits``, where a late order extends or joins them, and return it.
 
     Spark's session windows need a watermark, which would drop late orders. Here the table is
-    partitioned by the quarter in which a visit ends. A batch reads back only as far as its earliest
-    order reaches, and rewrites only the quarters that its changed visits span. Sale times and
-    products are read once per call.
+    partitioned by month, with one more partition for the few visits that run over a month's end.
+    A batch reads and rewrites only that one and the months that its own orders are in or next to.
+    Sale times and products are read once per call.
     """
     landed, target = open_folder(spark, landed), open_folder(spark, target, "visits")
-    dimensions = Star.open(spark, landed).snapshot({"dim_products": ["product_price"], "dim_date_times": ["sale_time"]})
+    star_of = star_per_batch(landed, {"dim_products": ["product_price"], "dim_date_times": ["sale_time"]})
     orders = arriving_orders(landed, pace)
 
     def visits_of(batch: DataFrame) -> DataFrame:
-        lines = dimensions.with_table(FACT, batch).order_lines("user_uuid", "sale_time", optional=["revenue"])
+        lines = star_of(batch).order_lines("user_uuid", "sale_time", optional=["revenue"])
         spans = as_visit_spans(lines).withColumns({"order_rows": F.lit(1), "revenue": F.zeroifnull("revenue")})
-        return _with_quarter(as_visits(spans, _SUMS, max_pause_seconds))
+        return _with_month(as_visits(spans, _SUMS, max_pause_seconds))
 
     table = PartitionedTable(target, "visits")
     if not table.exists():
@@ -48,29 +47,28 @@ def stream_customer_visits(
     def update(batch: DataFrame, batch_id: int) -> None:
         step = f"batch-{batch_id}"
         if not table.has_applied(step):
-            _merge_arrivals(table, checkpoint(visits_of(batch)), step, max_pause_seconds)
+            arrived = materialize(visits_of(batch))
+            _merge_arrivals(table, arrived, step, max_pause_seconds)
+            release(arrived)
 
     run_batches(orders, update, target, "visits", pace)
-    return table.read().drop("end_quarter")
+    return table.read().drop("month")
 
 
-def _with_quarter(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("end_quarter", quarter_number("visit_end"))
+def _with_month(visits: DataFrame) -> DataFrame:
+    first, last = month_number("visit_start"), month_number("visit_end")
+    return visits.withColumn("month", F.when(first == last, first).otherwise(_SEVERAL_MONTHS))
 
 
 def _merge_arrivals(table: PartitionedTable, arrived: DataFrame, step: str, max_pause_seconds: int) -> None:
-    """Rewrite every quarter in which the ``arrived`` visits add, extend or absorb a visit."""
+    """Rewrite every partition in which the ``arrived`` visits can add, extend or absorb a visit."""
     pause = F.make_dt_interval(secs=F.lit(max_pause_seconds))
-    [reach] = arrived.agg(quarter_number(F.min("visit_start") - pause)).first()
-    recent = table.read().where(F.col("end_quarter") >= F.lit(reach))
-    buyers, busy = arrived.select("user_uuid").distinct(), HotKeys(recent, "user_uuid", ["visit_start"])
-
-    stored = look_up(recent, buyers, "user_uuid", "semi", busy).withColumn("arrivals", F.lit(0))
-    spans = stored.unionByName(arrived.withColumn("arrivals", F.lit(1)))
-    merged = checkpoint(_with_quarter(as_visits(spans, [*_SUMS, "arrivals"], max_pause_seconds)))
-
-    spanned = F.sequence(quarter_number("visit_start"), "end_quarter")
-    changed = merged.where(F.col("arrivals") > 0).select(F.explode(spanned)).distinct()
-    quarters = [quarter for (quarter,) in changed.collect()]
-    visits = look_up(recent, buyers, "user_uuid", "anti", busy).unionByName(merged.drop("arrivals"))
-    table.replace_partitions(visits.where(F.col("end_quarter").isin(quarters)), step, covering=quarters)
+    reach = F.sequence(month_number(F.col("visit_start") - pause), month_number(F.col("visit_end") + pause))
+    months = [_SEVERAL_MONTHS, *[month for (month,) in arrived.select(F.explode(reach)).distinct().collect()]]
+    nearby = table.read().where(F.col("month").isin(months))
+    buyers, busy = arrived.select("user_uuid").distinct(), HotKeys(nearby, "user_uuid", ["visit_start"])
+
+    spans = look_up(nearby, buyers, "user_uuid", "semi", busy).unionByName(arrived)
+    merged = _with_month(as_visits(spans, _SUMS, max_pause_seconds))
+    filled = [month for month in months if table.partition_bytes(month)]
+    table.replace_partitions(look_up(nearby, buyers, "user_uuid", "anti", busy).unionByName(merged), step, filled)

@@ -74,15 +74,6 @@ def without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, earlier)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for as long as they are in use.
-
-    Spark's cleaner removes checkpoints as it goes, which suits the micro-batches of an endless stream.
-    """
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

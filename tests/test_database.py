@@ -1,14 +1,20 @@
 """Tables in and out of a relational database."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, frame_of, rows_of
+from tests.made_up import store, write_tables
 from tillstar import Folder
 from tillstar.cleaning.tables import clean_users
 from tillstar.plans.landing import ingest_database, list_database_tables
-from tillstar.schemas import SOURCE_NAMES
+from tillstar.plans.loading import load_star_database
+from tillstar.plans.publishing import publish_star
+from tillstar.reports.business import top_months
+from tillstar.schemas import SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.extraction import Sources
 from tillstar.sources.locations import read_input
 
@@ -23,6 +29,32 @@ def test_replacing_a_table_replaces_its_schema_and_rows(spark, database, medium)
     assert list(database.tables()) == ["dim_users"]
 
 
+def test_dates_that_the_old_calendar_skipped_come_back_unchanged(spark, database):
+    rows = [(date(1582, 10, day),) for day in range(4, 16)] + [(date.min,), (date.max,), (None,)]
+    assert_same_rows(rows_of(database.replace(frame_of(spark, rows, "`born.on` date"), "births")), rows)
+
+
+def test_the_star_is_loaded_with_its_source_names_lengths_and_keys(spark, database, small, tmp_path):
+    padded = write_tables(tmp_path / "padded", legacy_store_details=[store("S"), store("S ")])
+    assert load_star_database(spark, padded, target=database).agg(F.max("row_count")).first()[0] == 1
+
+    columns = {row[:2]: row[2:] for row in rows_of(load_star_database(spark, small, target=database))}
+    published = Folder(spark, str(tmp_path / "published"))
+    publish_star(spark, small, published)
+    assert sorted(database.tables()) == sorted(STAR_TABLES)
+    for name in STAR_TABLES:
+        assert_same_rows(rows_of(database.read(name)), rows_of(published.read(name)))
+    orders, products = published.read("orders_table"), published.read("dim_products").count()
+    without_card = orders.where(F.isnull("card_number")).count()
+    assert columns["orders_table", "card_number"] == (4, 19, False, "dim_card_details", orders.count(), without_card)
+    assert columns["dim_products", "EAN"] == (6, 17, False, None, products, 0)
+    assert columns["dim_date_times", "date_uuid"][1:3] == (None, True) and columns["dim_date_times", "month"][1] == 2
+    assert sum(row[2] for row in columns.values()) == sum(bool(row[3]) for row in columns.values()) == 5
+    with pytest.raises(Exception, match="violation of foreign key"):
+        database._execute("DELETE FROM dim_products")
+    assert rows_of(top_months(spark, database)) == rows_of(top_months(spark, published))
+
+
 def test_a_failed_load_leaves_the_old_table(spark, database):
     database.replace(spark.range(3), "numbers")
     failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))

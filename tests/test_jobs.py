@@ -1,23 +1,29 @@
 """What the batch jobs leave behind, and that running them again changes nothing."""
 
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import product, read_rows, write_tables
-from tillstar import Folder
+from tests.conftest import AS_IF_LARGE
+from tests.made_up import order, product, read_rows, write_tables
+from tillstar import Folder, Star
+from tillstar.cleaning.tables import clean_users
 from tillstar.plans import sql
 from tillstar.plans.building import build_star, quarantine_rejected_rows, refresh_star_from_sources
 from tillstar.plans.landing import land_raw
 from tillstar.plans.merging import upsert_cards, upsert_products
+from tillstar.plans.previewing import preview_star_refresh
 from tillstar.plans.publishing import publish_star
 from tillstar.plans.reporting import run_business_reports
 from tillstar.plans.restating import restate_monthly_revenue
 from tillstar.quality import constraints
 from tillstar.reports import business
 from tillstar.schemas import INPUTS, LANDED
+from tillstar.streaming.orders import stream_load_orders
 
 
 def copy_with(source: Path, folder: Path, **changed: list[dict]) -> Path:
@@ -77,6 +83,52 @@ def test_a_missing_column_stops_the_build_before_it_writes(spark, small, tmp_pat
     assert not (tmp_path / "star").exists()
 
 
+def test_a_missing_column_stops_every_reader_and_spares_the_published_star(spark, small, tmp_path):
+    landed, target = Folder(spark, str(copy_with(small, tmp_path / "landed"))), tmp_path / "star"
+    publish_star(spark, landed, target)
+    files_before = set(target.rglob("*"))
+    for table, column, readers in [
+        ("legacy_orders", "store_code", [business.sales_by_channel, stream_load_orders]),
+        ("legacy_users", "company", [clean_users]),
+    ]:
+        landed.replace(landed.read(table).drop(column), table)
+        for job in [*readers, partial(publish_star, target=target)]:
+            with pytest.raises(ValueError, match=f"{table} lacks required columns: {column}$"):
+                job(spark, landed.path)
+    assert set(target.rglob("*")) == files_before
+
+
+def test_after_a_refresh_the_newest_delivery_sets_the_price(spark, medium, tmp_path, configure):
+    newest = upsert_products(spark, medium).where(F.isnotnull("file_id")).select("product_code", "product_price")
+    reports = []
+    for partitions in ("3", "11"):
+        configure({"spark.sql.shuffle.partitions": partitions, **AS_IF_LARGE})
+        refresh_star_from_sources(spark, medium, tmp_path)
+        assert_same_rows(rows_of(Star.open(spark, tmp_path).current("dim_products", "product_price")), rows_of(newest))
+        reports.append(rows_of(business.revenue_by_store_type(spark, tmp_path)))
+    assert reports[0] == reports[1] != []
+
+
+def test_a_preview_names_what_would_change_and_writes_nothing(spark, tmp_path):
+    old = [product("same", weight="0.3kg"), product("dearer"), product("gone")]
+    new = [product("same", weight="3 x 0.1kg"), product("dearer", product_price="£11", ean="2"), product("new")]
+    text = "\n".join(["header", *[",".join(["0", *record.values()]) for record in new]])
+    landed = write_tables(
+        tmp_path / "landed",
+        legacy_products=old,
+        legacy_orders=[order(1, "S", "gone", 1)] * 2,
+        product_files=[{"delivered_at": datetime(2024, 1, 1), "object_key": "sample", "file_text": text}],
+    )
+    build_star(spark, landed, tmp_path / "star")
+    files_before = set(tmp_path.rglob("*"))
+    assert sorted(rows_of(preview_star_refresh(spark, tmp_path / "star", landed))) == [
+        ("dim_products", "dearer", "changed", "ean,product_price", 0),
+        ("dim_products", "gone", "removed", None, 2),
+        ("dim_products", "new", "added", None, 0),
+    ]
+    assert set(tmp_path.rglob("*")) == files_before
+
+
 @pytest.mark.parametrize("job", [land_raw, publish_star])
 def test_jobs_refuse_to_overwrite_their_input(spark, tiny_shop, job):
     with pytest.raises(ValueError, match="must not be the place"):
@@ -118,3 +170,14 @@ def test_files_may_be_applied_in_any_order_and_again(spark, medium, tmp_path, jo
 
 def test_applying_the_same_card_documents_again_changes_nothing(spark, small, tmp_path):
     assert_same_rows(rows_of(upsert_cards(spark, small, tmp_path)), rows_of(upsert_cards(spark, small, tmp_path)))
+
+
+@pytest.mark.parametrize("documents", [(1, 2), (2, 1)], ids=["in order", "late"])
+def test_a_card_renewed_in_a_later_document_wins_across_runs(spark, tmp_path, documents):
+    header = "card_number  expiry_date  card_provider  date_payment_confirmed"
+    line = "{:<13}{:<13}Sample Pay     2020-01-01".format
+    pages = {1: [header, line("8002", "01/25"), line("8001", "01/25")], 2: [header, line("8001", "01/30")]}
+    for document in documents:
+        page = {"document_id": document, "page_no": 1, "page_text": "\n".join(pages[document])}
+        cards = upsert_cards(spark, write_tables(tmp_path / f"run-{document}", card_pages=[page]), tmp_path / "target")
+    assert sorted(rows_of(cards.select("card_number", "expiry_date"))) == [("8001", "01/30"), ("8002", "01/25")]

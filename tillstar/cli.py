@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.analytics import affinity, cards, customers, estimates, products, revenue, stores
 from tillstar.cleaning import previews, tables, values
 from tillstar.models import categories, demand, recommendations, repeat_purchase, segments
-from tillstar.plans import building, landing, merging, publishing, reporting, restating
+from tillstar.plans import building, landing, loading, merging, previewing, publishing, reporting, restating
 from tillstar.quality import audits, constraints, deliveries, identity
 from tillstar.reports import ad_hoc, breakdowns, business, timeline
 from tillstar.session import build_session
@@ -23,7 +23,7 @@ from tillstar.star import Star
 from tillstar.streaming import monthly_revenue, orders, sale_times, visits
 
 _MODULES = (
-    *(landing, building, publishing, reporting, merging, restating),
+    *(landing, building, previewing, publishing, loading, reporting, merging, restating),
     *(business, timeline, breakdowns, ad_hoc, constraints, audits, deliveries, identity),
     *(card_pages, store_responses, product_files, sale_time_files, tables, values, previews),
     *(revenue, stores, products, customers, cards, affinity, estimates),
@@ -92,6 +92,8 @@ def _run(spark: SparkSession, function: Callable[..., DataFrame], request: argpa
         source = Star.open(spark, source).with_wide_orders(wide_orders)
 
     arguments = _keyword_arguments(function, dict(request.set))
+    if "sources" in arguments:
+        arguments["sources"] = open_place(spark, arguments["sources"])
     if "target" in inspect.signature(function).parameters:
         return function(spark, source, target=target, **arguments)
     result = function(spark, source, **arguments)

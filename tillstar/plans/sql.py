@@ -12,14 +12,14 @@ from tillstar.sources.sql import CARD_PAGE_ROWS, PRODUCT_FILE_RECORDS, SALE_TIME
 _NULL_CELLS = "coalesce(sum(len([*COLUMNS(*)]) - list_count([*COLUMNS(*)])), 0)::BIGINT AS null_cells"
 
 
-def raw_table_sizes(tables: Mapping[str, str]) -> str:
+def raw_table_sizes(tables: Mapping[str, str], further_measures: str = "") -> str:
     """The rows, null cells and characters of text in relations with the landed tables' columns."""
     selects = []
     for table, rows in tables.items():
         texts = ", ".join(field.name for field in LANDED[table] if field.dataType.typeName() == "string")
         selects.append(
             f"""SELECT '{table}' AS table_name, count(*) AS row_count, {_NULL_CELLS},
-                       coalesce(sum(length(concat({texts}))), 0)::BIGINT AS text_characters
+                       coalesce(sum(length(concat({texts}))), 0)::BIGINT AS text_characters, {further_measures}
                 FROM (SELECT COLUMNS(*)::VARCHAR FROM {rows})"""
         )
     return " UNION ALL ".join(selects)
@@ -35,6 +35,7 @@ def _star_sizes(raw: Mapping[str, str], cleaned: Mapping[str, str]) -> str:
 
 
 _LAST_PULL = f"SELECT * FROM ({STORE_PULLS}) QUALIFY fetched AND pull_id = max(pull_id) OVER ()"
+_RENUMBERED = "* REPLACE (row_number() OVER (ORDER BY delivered_at, file_id, row_index NULLS FIRST) - 1 AS row_index)"
 _EXTRACTED = {
     table: f"(SELECT {', '.join(LANDED[table].names)} FROM ({rows}))"
     for table, rows in {
@@ -42,24 +43,45 @@ _EXTRACTED = {
         "legacy_orders": "FROM legacy_orders",
         "legacy_card_details": CARD_PAGE_ROWS,
         "legacy_store_details": _LAST_PULL,
-        "legacy_products": PRODUCT_FILE_RECORDS,
-        "legacy_dates": SALE_TIME_FILE_RECORDS,
+        "legacy_products": f"SELECT {_RENUMBERED} FROM ({PRODUCT_FILE_RECORDS})",
+        "legacy_dates": f"SELECT {_RENUMBERED} FROM ({SALE_TIME_FILE_RECORDS})",
     }.items()
 }
 
-LANDED_TABLE_SIZES = raw_table_sizes(_EXTRACTED)
+LANDED_TABLE_SIZES = raw_table_sizes(_EXTRACTED, "count(DISTINCT row_index) AS distinct_row_indexes")
 
 BUILT_STAR_SIZES = _star_sizes({table: table for table in LANDED}, cleaning.CLEANED_STAR)
 
-REFRESHED_STAR_SIZES = _star_sizes(
-    _EXTRACTED,
-    {
-        **cleaning.CLEANED_STAR,
-        "dim_card_details": cleaning.cleaned_cards(_EXTRACTED["legacy_card_details"]),
-        "dim_store_details": cleaning.cleaned_stores(_EXTRACTED["legacy_store_details"]),
-        "dim_products": cleaning.cleaned_products(_EXTRACTED["legacy_products"]),
-        "dim_date_times": cleaning.cleaned_sale_times(_EXTRACTED["legacy_dates"]),
-    },
+_REFRESHED_STAR = {
+    **cleaning.CLEANED_STAR,
+    "dim_card_details": cleaning.cleaned_cards(_EXTRACTED["legacy_card_details"]),
+    "dim_store_details": cleaning.cleaned_stores(_EXTRACTED["legacy_store_details"]),
+    "dim_products": cleaning.cleaned_products(_EXTRACTED["legacy_products"]),
+    "dim_date_times": cleaning.cleaned_sale_times(_EXTRACTED["legacy_dates"]),
+}
+
+REFRESHED_STAR_SIZES = _star_sizes(_EXTRACTED, _REFRESHED_STAR)
+
+
+def _current_cells(rows: str, key: str) -> str:
+    return f"""(SELECT {key} AS key_value, name, cell
+        FROM (SELECT COLUMNS(* EXCLUDE row_index)::VARCHAR FROM {current(rows, key, "row_index DESC NULLS LAST")})
+        UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE {key}))))"""
+
+
+REFRESH_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, key_value,
+            CASE 0 WHEN count(a.name) THEN 'added' WHEN count(b.name) THEN 'removed' ELSE 'changed' END AS change,
+            if(change = 'changed', string_agg(name, ',' ORDER BY name), NULL) AS changed_columns,
+            (SELECT count(*) FROM {reports.ORDERS} WHERE {key} = changed.key_value) AS order_rows
+        FROM (SELECT key_value, name, a, b
+              FROM {_current_cells(cleaning.CLEANED_STAR[table], key)} a
+              FULL JOIN {_current_cells(_REFRESHED_STAR[table], key)} b USING (key_value, name)
+              WHERE a.name IS NULL OR b.name IS NULL OR a.cell IS DISTINCT FROM b.cell AND NOT coalesce(
+                  name IN ('weight', 'latitude', 'longitude')
+                  AND abs(try_cast(a.cell AS DOUBLE) - try_cast(b.cell AS DOUBLE)) <= 1e-9, false)) changed
+        GROUP BY key_value"""
+    for table, (_, key) in DIMENSIONS.items()
 )
 
 _JUDGED_DIMENSIONS = " UNION ALL ".join(

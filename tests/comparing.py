@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstar.schemas import INPUTS
-
 
 def frame_of(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
@@ -23,14 +21,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The plan by which the rows were computed, after adaptive execution."""
+    frame.toArrow()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         answer = connection.execute(statement)
         return [column[0] for column in answer.description], answer.fetchall()
 
@@ -56,4 +58,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
 def assert_matches_sql(frame: DataFrame, statement: str, folder: Path | str, ordered: bool = False) -> None:
     names, expected = run_sql(statement, folder)
     assert frame.columns == names
-    assert_same_rows(rows_of(frame), expected, ordered)
+    actual = rows_of(frame)
+    assert_same_rows(actual, expected, ordered)
+    assert _cell_types(actual) == _cell_types(expected)
+
+
+def _cell_types(rows: list[tuple]) -> list[set[type]]:
+    """Equal values can still be of different types, such as a whole number, a decimal and a double."""
+    return [set(map(type, column)) for column in zip(*rows, strict=True)]

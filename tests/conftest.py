@@ -53,6 +53,14 @@ def large(data_dir) -> Path:
     return data_dir / "sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd(data_dir) -> Path:
+    """A copy of the tables with nulls, repeated rows and repeated keys, where the data folder has one."""
+    if not (data_dir / "odd").exists():
+        pytest.skip("The data folder has no odd tables.")
+    return data_dir / "odd"
+
+
 @pytest.fixture(scope="session")
 def awkward(medium, tmp_path_factory) -> Path:
     """The medium tables with more nulls, copies, hot keys and borderline values."""

@@ -7,7 +7,7 @@ from tillstar.analytics import affinity, cards, customers, products, revenue, st
 from tillstar.analytics import sql as analytics_sql
 from tillstar.cleaning import previews, tables, values
 from tillstar.cleaning import sql as cleaning_sql
-from tillstar.plans import building, landing, merging, publishing, reporting, restating
+from tillstar.plans import building, landing, merging, previewing, publishing, reporting, restating
 from tillstar.plans import sql as plans_sql
 from tillstar.quality import audits, constraints, deliveries, identity
 from tillstar.quality import sql as quality_sql
@@ -35,6 +35,7 @@ UNSORTED = {
     landing.land_raw: plans_sql.LANDED_TABLE_SIZES,
     building.build_star: plans_sql.BUILT_STAR_SIZES,
     publishing.publish_star: plans_sql.PUBLISHED_STAR_SIZES,
+    previewing.preview_star_refresh: plans_sql.REFRESH_CHANGES,
     reporting.run_business_reports: plans_sql.REPORT_DIGEST,
     building.quarantine_rejected_rows: plans_sql.REJECTED_ROWS,
     building.enrich_orders: reports_sql.WIDE_ORDERS,
@@ -134,7 +135,7 @@ UNSORTED = {
 
 
 @pytest.mark.parametrize("query", SORTED)
-@pytest.mark.parametrize("tables_name", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("tables_name", ["medium", "odd", "awkward", "empty"])
 def test_reports_match_row_for_row(spark, request, tables_name, query):
     folder = request.getfixturevalue(tables_name)
     assert_matches_sql(query(spark, folder), SORTED[query], folder, ordered=True)

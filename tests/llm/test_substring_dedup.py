@@ -65,6 +65,6 @@ def test_buckets_that_are_cut_into_many_pieces_lose_nothing(spark, configure, ma
 
 
 def test_a_word_travels_about_three_times(spark):
-    passages = documents(spark, [(1, prose(1, 50_000))]).withColumns({"text_hash": F.lit(0), "position": F.lit(0)})
+    passages = documents(spark, [(1, prose(1, 50_000))]).selectExpr("*", "0L AS text_hash", "0 AS position")
     strings, windows = substring_dedup._super_kmers(passages, 50, 8).agg(F.count("*"), F.sum("windows")).first()
     assert windows == 50_000 - 49 and (windows + 49 * strings) / 50_000 < 3.5

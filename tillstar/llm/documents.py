@@ -14,7 +14,8 @@ def text_or_empty() -> Column:
 
 def identity() -> Column:
     """``document``: a row's id and the hash of its text, which tells apart rows that share or lack an id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")).alias("document")
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64("text")
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("document")
 
 
 def wrapped(rows: DataFrame, *columns: Column | str) -> DataFrame:

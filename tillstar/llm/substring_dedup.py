@@ -28,7 +28,7 @@ from tillstar.workspace import materialize, shuffle_tasks, without_leftover_shuf
 MAX_WINDOWS_PER_STRING = 1024
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_RUN = "doc_id long, text_hash int, position int, windows int"
+_RUN = "doc_id long, text_hash long, position int, windows int"
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, minimiser: int = 8) -> DataFrame:

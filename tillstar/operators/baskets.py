@@ -7,7 +7,7 @@ largest baskets. What those add is found by asking whether they hold a given oth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import look_up, tiled_join, with_group_totals
+from tillstar.operators.joins import HotKeys, look_up, tiled_join, with_group_totals
 from tillstar.workspace import materialize, release
 
 UNLISTED_BASKETS = 2
@@ -25,9 +25,9 @@ class Baskets:
         distinct = materialize(lines.select(F.col("basket").alias("name"), "item").distinct())
         sizes = distinct.groupBy("name").agg(F.count("*").alias("size"))
         baskets = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
-        self.count = baskets.count()
+        self.count, self._sizes = baskets.count(), baskets.drop("name")
         self.members = materialize(look_up(distinct, baskets, "name", "inner").drop("name"))
-        release(distinct, baskets)
+        release(distinct)
         partners = F.sum(F.col("size") - 1).alias("partners")
         self.items = materialize(self.members.groupBy("item").agg(F.count("*").alias("baskets"), partners))
 
@@ -40,7 +40,8 @@ class Baskets:
         """
         skipped = min(max(min_baskets - 1, 0), UNLISTED_BASKETS)
         frequent = self._with_largest(self.items.where(F.col("baskets") >= min_baskets), skipped)
-        listed = self._outside_largest(frequent).where(F.col("listed") > 1)
+        listed = with_group_totals(self._outside_largest(frequent), "basket", F.count("*").alias("listed"))
+        listed = materialize(listed.where(F.col("listed") > 1))
 
         def side(letter: str) -> DataFrame:
             return listed.select("basket", "listed", F.struct("item", "baskets", "largest").alias(letter))
@@ -57,7 +58,7 @@ class Baskets:
         asked = F.explode(F.concat(F.array(F.lit(None)), for_b, for_a)).alias("member")
         pair = {f"{name}_{letter}": F.col(f"{letter}.{name}") for name in ("item", "baskets") for letter in "ab"}
         asking = materialize(candidates.withColumns(pair).select(*pair, "count", asked))
-        held = look_up(asking, self.members.select(F.struct("basket", "item").alias("member")), "member", "semi")
+        held = look_up(asking, self._memberships(), "member", "semi")
         shared = asking.where(F.isnull("member")).unionByName(held.withColumn("count", F.lit(1)))
         pairs = shared.groupBy(*pair).agg(F.sum("count").alias("pair_baskets"))
         frequent_pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
@@ -66,27 +67,45 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """For every item that shares a basket, its number of different ``neighbours``.
 
-        They are the rest of its largest basket, and those of its other baskets' items that are not in it.
+        They are the rest of its largest basket, what its second largest adds to that, and what its
+        other baskets add to both. The second part is counted once for all items with the same two.
         """
-        items = self._with_largest(self.items.where(F.col("partners") > 0), 1)
-        listed = self._outside_largest(items)
-        others = look_up(self.members, materialize(listed.select("basket", "listed").distinct()), "basket", "inner")
-        met = tiled_join(listed, others.withColumnRenamed("item", "other"), ["basket"], "listed", "size")
-        in_largest = F.struct(F.col("largest")[0].alias("basket"), F.col("other").alias("item")).alias("member")
-        met = materialize(met.select("item", in_largest).distinct())
-        further = look_up(met, self.members.select(F.struct("basket", "item").alias("member")), "member", "anti")
-        found = items.select("item", F.col("largest_size") - 1).union(further.select("item", F.lit(1)))
-        return found.toDF("item", "found").groupBy("item").agg(F.sum("found").alias("neighbours"))
+        items = self._with_largest(self.items.where(F.col("partners") > 0), UNLISTED_BASKETS)
+        first, second = F.get("largest", 0), F.get("largest", 1)
+        couples = materialize(items.select("largest", second.alias("basket")).dropna().distinct())
+        from_second = self._newly_met(couples, ["largest"], [first])
+        from_others = self._newly_met(self._outside_largest(items), ["item", "largest"], [first, second])
+        counted = look_up(items, from_second, "largest", "left").withColumnRenamed("count", "from_second")
+        counted = counted.join(from_others.drop("largest"), "item", "left")
+        neighbours = F.col("largest_size") - 1 + F.zeroifnull("from_second") + F.zeroifnull("count")
+        return counted.select("item", neighbours.alias("neighbours"))
+
+    def _newly_met(self, visits: DataFrame, visitor: list[str], known_baskets: list[Column]) -> DataFrame:
+        """Per ``visitor``, the ``count`` of different items in each ``basket`` it visits that are in no known one."""
+        sizes = materialize(visits.groupBy("basket").agg(F.count("*").alias("visitors")).join(self._sizes, "basket"))
+        sides = (visits.select("basket", *visitor), self.members.select("basket", F.col("item").alias("other")))
+        sides = [look_up(side, sizes, "basket", "inner") for side in sides]
+        met = materialize(tiled_join(*sides, ["basket"], "visitors", "size").select(*visitor, "other").distinct())
+        new = met
+        for basket in known_baskets:
+            member = F.struct(basket.alias("basket"), F.col("other").alias("item"))
+            hot = HotKeys(met.withColumn("member", member), "member", visitor)
+            new = look_up(new.withColumn("member", member), self._memberships(), "member", "anti", hot)
+        counts = materialize(new.groupBy(*visitor).count())
+        release(sizes, met)
+        return counts
+
+    def _memberships(self) -> DataFrame:
+        return self.members.select(F.struct("basket", "item").alias("member"))
 
     def _with_largest(self, items: DataFrame, count: int) -> DataFrame:
         """Add each item's ``count`` ``largest`` baskets. Spark keeps only those per task before it shuffles."""
         rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
         top = self.members.withColumn("rank", rank).where(F.col("rank") <= max(count, 1)).groupBy("item")
-        largest = F.sort_array(F.collect_list(F.when(F.col("rank") <= count, F.col("basket")))).alias("largest")
-        return materialize(items.join(top.agg(largest, F.max("size").alias("largest_size")), "item"))
+        largest = F.slice(F.sort_array(F.collect_list(F.struct("rank", "basket")))["basket"], 1, count)
+        return materialize(items.join(top.agg(largest.alias("largest"), F.max("size").alias("largest_size")), "item"))
 
     def _outside_largest(self, items: DataFrame) -> DataFrame:
-        """The members in which ``items`` are not in their ``largest``, with how many are ``listed`` in that basket."""
+        """The members that are ``items`` in a shared basket other than their ``largest``."""
         members = look_up(self.members.where(F.col("size") > 1), items, "item", "inner")
-        listed = materialize(members.where(~F.array_contains("largest", F.col("basket"))))
-        return materialize(with_group_totals(listed, "basket", F.count("*").alias("listed")))
+        return materialize(members.where(~F.array_contains("largest", F.col("basket"))))

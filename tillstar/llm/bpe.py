@@ -28,7 +28,7 @@ FIRST_RADIUS = 128
 AGREEING_TOKENS = 24
 REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 256
-ENCODING_SLICE_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
 
 _IDS = pa.list_(pa.int32())
 
@@ -47,13 +47,18 @@ def encode(docs: DataFrame, tokenizer: Broadcast, piece_length: int = 32_768) ->
     Texts of more than ``piece_length`` code points are encoded in pieces, which never changes the
     result. A null or empty text has no tokens. Every row is encoded by its own text, whatever its
     ``doc_id``, and returned as often as it comes.
+
+    Ids and decoded texts are each larger than the texts, and a task holds a batch of all three several
+    times over. So unless the session has its own limit on Arrow batches, it is given a low one.
     """
+    settings, batch_limit = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings.set(batch_limit, settings.get(batch_limit, str(BATCH_BYTES)))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer.value)
         for batch in batches:
-            yield from (encoder.encode_many(texts) for _, texts in text_slices(batch, ENCODING_SLICE_BYTES))
+            yield from (encoder.encode_many(texts) for _, texts in text_slices(batch, 2 * BATCH_BYTES))
 
     @F.arrow_udf("array<int>")
     def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -60,7 +60,7 @@ def test_odd_rows_are_encoded_in_pieces_and_decoded_as_if_whole(spark, many_part
 @pytest.mark.parametrize("piece_length", [50, 333, 1500])
 def test_concatenated_halves_equal_the_whole(file, piece_length):
     tokenizer = library(file)
-    encoder = Encoder(tokenizer.to_str())
+    encoder = Encoder(tokenizer)
     for seed in range(piece_length, piece_length + 60):
         pieces = halves(garbled(seed), piece_length)
         ids = [piece.values.to_numpy() for piece in encoder.encode_many([piece.encode() for piece in pieces])]
@@ -68,7 +68,7 @@ def test_concatenated_halves_equal_the_whole(file, piece_length):
 
 
 def test_a_join_encodes_only_a_small_window_again(monkeypatch):
-    encoder = Encoder(library(TOKENIZER_FILE).to_str())
+    encoder = Encoder(library(TOKENIZER_FILE))
     pieces = halves("".join(random.Random(0).choices("abcdefgh", k=40_000)), 20_000)
     ids, whole, lengths = list(map(encoder.encode_one, pieces)), encoder.encode_one("".join(pieces)), []
     encode_one = encoder.encode_one

@@ -34,11 +34,15 @@ _IDS = pa.list_(pa.int32())
 
 
 def share_tokenizer(spark: SparkSession, file: str | os.PathLike) -> Broadcast:
-    """Send a JSON file of the ``tokenizers`` library to the executors. Its size depends on no table.
+    """Send the tokenizer in a JSON file of the ``tokenizers`` library to the executors. Its size depends on no table.
 
-    A relative path is looked up in the folder that ``TOKENIZER_DIR`` names, if that is set.
+    A relative path is looked up in the folder that ``TOKENIZER_DIR`` names, if that is set. A worker's
+    tasks all use one instance, because the library never frees an instance's cache.
     """
-    return spark.sparkContext.broadcast(Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(str(Path(os.environ.get("TOKENIZER_DIR", ""), file)))
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return spark.sparkContext.broadcast(tokenizer)
 
 
 def encode(docs: DataFrame, tokenizer: Broadcast, piece_length: int = 32_768) -> DataFrame:
@@ -58,7 +62,8 @@ def encode(docs: DataFrame, tokenizer: Broadcast, piece_length: int = 32_768) ->
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer.value)
         for batch in batches:
-            yield from (encoder.encode_many(texts) for _, texts in text_slices(batch, 2 * BATCH_BYTES))
+            yield from (encoder.encode_many(texts) for _, texts in text_slices(batch))
+            pa.default_memory_pool().release_unused()
 
     @F.arrow_udf("array<int>")
     def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,26 +91,25 @@ def decode(token_ids: Column | str, tokenizer: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = Tokenizer.from_str(tokenizer.value)
+        library = tokenizer.value
         tokens = pa.array(map(library.id_to_token, range(library.get_vocab_size())), pa.string())
         for batch in batches:
             for rows in slices(batch.value_lengths().fill_null(0).to_numpy()):
                 yield _decode(batch[rows], library, tokens)
+            pa.default_memory_pool().release_unused()
 
     return decoded(token_ids)
 
 
 class Encoder:
-    """One task's tokenizer.
+    """Encodes the texts of one task.
 
-    If that marks the ends of words and drops blanks, a text's tokens are just those of its words.
+    If the tokenizer marks the ends of words and drops blanks, a text's tokens are just those of its words.
     Each distinct word is then encoded once, and the first ``REMEMBERED_WORDS`` are kept for later texts.
     """
 
-    def __init__(self, definition: str):
-        self._library = Tokenizer.from_str(definition)
-        self._library.no_padding()
-        self._library.no_truncation()
+    def __init__(self, library: Tokenizer):
+        self._library = library
         marks_word_ends = bool(getattr(self._library.model, "end_of_word_suffix", None))
         self._word_by_word = marks_word_ends and not len(self.encode_one(" \n"))
         self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)

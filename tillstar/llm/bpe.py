@@ -50,7 +50,8 @@ def encode(docs: DataFrame, tokenizer: Broadcast, piece_length: int = 32_768) ->
 
     Texts of more than ``piece_length`` code points are encoded in pieces, which never changes the
     result. A null or empty text has no tokens. Every row is encoded by its own text, whatever its
-    ``doc_id``, and returned as often as it comes.
+    ``doc_id``, and returned as often as it comes; an empty table gives none. Other columns pass
+    through, unless they are called ``token_ids``.
 
     Ids and decoded texts are each larger than the texts, and a task holds a batch of all three several
     times over. So unless the session has its own limit on Arrow batches, it is given a low one.
@@ -197,7 +198,8 @@ def _cut(batches: Iterator[pa.RecordBatch], piece_length: int) -> Iterator[pa.Re
         for rows, texts in text_slices(batch["text"]):
             pieces = pa.array([halves(text.decode(errors="replace"), piece_length) for text in texts])
             row, piece = enumerate_counts(pieces.value_lengths().to_numpy())
-            yield pa.record_batch({"document": batch["document"][rows].take(row), "piece": piece, "text": pieces.values})
+            document = batch["document"][rows].take(row)
+            yield pa.record_batch({"document": document, "piece": piece, "text": pieces.values})
 
 
 def _decode(ids: pa.Array, library: Tokenizer, tokens: pa.Array) -> pa.Array:

@@ -54,7 +54,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
 
     The best of a document's ``leaks`` is the longest; of tied ones, a verbatim one and then that of
     the smallest item. A clean document, as one with a null or empty text is, has no item and 0 tokens.
-    Every row is judged by its own text, whatever its ``doc_id``, and returned as often as it comes.
+    Every row is judged by its own whole text, whatever its ``doc_id``, and returned as often as it
+    comes. An empty table gives no rows, and an empty benchmark flags none. Other columns pass
+    through, unless they have the names of the added ones.
     """
     found = F.struct("item_id", "matched_tokens", "verbatim")
     rank = F.struct(-F.col("matched_tokens"), ~F.col("verbatim"), "item_id")
@@ -84,7 +86,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: in
     items = items.hint("broadcast" if (items.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge")
     hits = _windows(_templates(docs.select(identity(), "text")), window).join(items, "window_hash")
 
-    slots = F.arrays_zip(*[F.col(name) for name in ("item_template", "item_values", "values")])
+    slots = F.arrays_zip("item_template", "item_values", "values")
     hit = F.struct("item_start", (F.col("values") == F.col("item_values")).alias("verbatim"), slots.alias("tokens"))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     lined_up = hits.groupBy("document", "item_id", "spelling", "needed", offset)
@@ -136,8 +138,9 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFra
     spellings = F.posexplode(cased).alias("spelling", "text")
     templates = _templates(benchmark.select("item_id", spellings))
     distinct = templates.groupBy("values", "template").agg(F.min(F.struct("item_id", "spelling")).alias("item"))
-    items = distinct.select("item.*", "values", "template", F.least(F.size("values"), F.lit(min_tokens)).alias("needed"))
-    return _windows(items, window).withColumnsRenamed({name: f"item_{name}" for name in ("start", "values", "template")})
+    needed = F.least(F.size("values"), F.lit(min_tokens)).alias("needed")
+    windows = _windows(distinct.select("item.*", "values", "template", needed), window)
+    return windows.withColumnsRenamed({name: f"item_{name}" for name in ("start", "values", "template")})
 
 
 def _covered(hits: Column) -> Column:

@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     A null text or one without a letter is ``und`` with score 0 and no spans, as is every text if the
     model has learned no language. Words in a script that no language has leave all languages open.
-    Texts of any length are labelled whole, and each row on its own.
+    Texts of any length are labelled whole, and each row on its own, so repeated rows stay and an
+    empty table gives none. Other columns pass through, unless they have the names of the added ones.
     """
     # Arrays rather than the model, whose class executors would have to import.
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.gram_scores, model.written_in))
@@ -154,7 +155,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 spellings, uses = _Spellings(distinct), np.bincount(places)
                 for word, bucket in spellings.grams():
                     counts[language][:GRAM_BUCKETS] += np.bincount(bucket, uses[word], GRAM_BUCKETS)
-                counts[language][GRAM_BUCKETS:] += np.bincount(spellings.script, uses * (spellings.letters > 0), SCRIPTS)
+                lettered_uses = uses * (spellings.letters > 0)
+                counts[language][GRAM_BUCKETS:] += np.bincount(spellings.script, lettered_uses, SCRIPTS)
     for language, totals in counts.items():
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": totals[seen]})

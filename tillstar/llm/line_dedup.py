@@ -22,7 +22,9 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """``docs`` without the lines that ``keep_bitmaps`` rejects, and with ``n_lines`` (before) and ``n_dropped``.
 
     A null or empty text counts as one empty line and stays as it is. A text that loses all its lines
-    becomes empty. Every row is returned, a repeated one as often as it comes.
+    becomes empty. Every row is returned, a repeated one as often as it comes, and an empty table
+    gives none. Texts of any length count whole. Other columns pass through, unless they have the
+    names of the added ones.
     """
     text, bitmap = F.col("row.text"), F.col("keep_bitmap")
     judged = with_findings(docs, keep_bitmaps(docs, min_length))

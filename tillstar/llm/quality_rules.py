@@ -111,7 +111,9 @@ def judge(measured: DataFrame, host: str = "source", rules: QualityRules = Quali
 
     A document that is too short or repetitive is ``base_failed`` and never kept. Any other is kept
     if its host is accepted, as one exactly at the limit is, or if it has no host. A repeated row
-    counts and is returned as often as it comes. ``measured`` is stored, so leave out what is not needed.
+    counts and is returned as often as it comes, and an empty table gives none. Other columns pass
+    through, unless they have the names of the added ones. ``measured`` is stored, so leave out what
+    is not needed.
     """
     measured = materialize(measured)
     verdicts = host_verdicts(measured, host, rules)

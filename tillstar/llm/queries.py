@@ -118,4 +118,5 @@ def shard_manifest(spark: SparkSession, source: Location, shards: int = 24) -> D
     size, checksum = F.octet_length(text_or_empty()).cast("long") + 8, F.crc32(text_or_empty())
     docs = read_table(spark, source).select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    placed = assign_shards(docs, shards)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")

@@ -23,7 +23,9 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     The shards' row counts are at most one apart. The result depends on ``doc_id``, ``stratum`` and
     ``seed``, not on how the input is partitioned. Rows with a null stratum form one of their own.
     Rows that tie on both columns, repeated ones too, get neighbouring ranks in the order of their
-    other columns' hash. With fewer rows than shards, some shards stay empty.
+    other columns' hash, and so do rows without an id. With fewer rows than shards, or none, some
+    shards stay empty. Texts play no part. Other columns pass through, unless they have the names of
+    the added ones.
 
     All columns are sorted along, so pass narrow rows; ``write_shards`` does that for whole documents.
     No task holds more than its share of a source or a shard.

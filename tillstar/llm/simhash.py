@@ -48,14 +48,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to. Null and blank texts are copies of each
     other. A repeated row is returned as often as it comes. A row without an id is linked like any
-    other, and a group in which no row has one has a null ``component_id``.
+    other, and a group in which no row has one has a null ``component_id``. Texts of any length count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest ``doc_id``."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
+
+    It is the one with the smallest ``doc_id``; of tied ones, that with the smallest hash of its text.
+    """
     leaders = _groups(docs, shingle_words, max_distance).where(F.col("document") == F.col("leader"))
     return unwrapped(wrapped(docs, identity()).join(leaders, "document", "semi").dropDuplicates(["document"]))
 

@@ -7,7 +7,7 @@ minimiser's bucket the windows are sorted by their words, which finds the equal
 
 Buckets are range-partitioned by minimiser and document, so a passage that a third of the corpus
 shares is cut over many tasks. A piece of a bucket settles its own repeats and passes only its first
-occurrences on to a second round, where every window is its own bucket.
+occurrences on to a second pass, where every window is its own bucket.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, minimiser: int = 8
     """``docs`` without the words of their ``repeated_spans``, and with ``removed_spans`` and ``n_removed``.
 
     A word goes with the blanks before it, so the rest keeps its layout. A null text, or one shorter
-    than a window, stays as it is. Every row is returned, a repeated one as often as it comes.
+    than a window, stays as it is. Every row is returned, a repeated one as often as it comes, and an
+    empty table gives none. Texts of any length count whole. Other columns pass through, unless they
+    have the names of the added ones.
     """
     text, spans = F.col("row.text"), F.col("spans")
     pieces = F.regexp_extract_all(text, F.lit(f"\\G[{BLANKS}]*+{WORD}+"), 0)
@@ -86,7 +88,7 @@ def _merged(spans: Column) -> Column:
     """Join the spans that touch. Both their starts and their stops ascend."""
     first = F.filter(spans, lambda span, place: (place == 0) | (span["start"] > F.get(spans, place - 1)["stop"]))
     last = F.filter(spans, lambda span, place: F.coalesce(F.get(spans, place + 1)["start"] > span["stop"], F.lit(True)))
-    return F.zip_with(first, last, lambda one, other: F.struct(one["start"].alias("start"), other["stop"].alias("stop")))
+    return F.zip_with(first, last, lambda opening, closing: opening.withField("stop", closing["stop"]))
 
 
 def _super_kmers(passages: DataFrame, window: int, minimiser: int) -> DataFrame:

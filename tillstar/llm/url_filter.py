@@ -67,7 +67,8 @@ def judge_urls(
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path from there to a ``?`` or ``#``. A null URL or one without ``://`` has both empty and is
-    scored like that. Every row is judged on its own, however long or often repeated.
+    scored like that. Every row is judged on its own, however long or often repeated, and an empty
+    table gives none. Other columns pass through, unless they have the names of the added ones.
     """
     rules = rules or {}
     if mistaken := [rule for rule, verdict in rules.items() if "/" not in rule or verdict not in (ALLOW, BLOCK)]:

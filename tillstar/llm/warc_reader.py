@@ -127,7 +127,8 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             for header, block in _frames(content.as_buffer()):
-                http_head, _, payload = block.partition(b"\r\n\r\n") if _HOLDS_HTTP.search(header) else (b"", b"", block)
+                holds_http = _HOLDS_HTTP.search(header)
+                http_head, _, payload = block.partition(b"\r\n\r\n") if holds_http else (b"", b"", block)
                 texts = {"header": header.decode(errors="replace"), "http_head": http_head.decode("latin-1") or None}
                 frames.append({"archive": archive, **texts, "payload": payload})
                 size += len(header) + len(block)

@@ -42,7 +42,8 @@ def write_archives(
     Null html is an empty payload, a null URL is ``about:blank`` and a null id is left out. Characters
     that a URL may not hold are percent-encoded. Record ids follow from the page and ``captured_at``
     (now, by default), so a task that is run again writes the same bytes, and a repeated row is the
-    same capture written twice.
+    same capture written twice. Pages of any length are written whole, other columns are ignored, and
+    an empty table gives a folder without records.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

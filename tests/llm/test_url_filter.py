@@ -1,4 +1,6 @@
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import prose
@@ -29,6 +31,12 @@ def test_urls_of_unseen_hosts_are_told_apart(spark):
     assert all(0 <= score <= 1 for *_, score in verdicts)
 
 
+def test_a_session_that_has_observed_a_job_can_still_score(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    classifier = UrlClassifier.train(frame_of(spark, made_up_urls(range(50)), "url string, blocked boolean"))
+    assert judged(spark, ["https://newcasino.test/"], classifier)[0][4] == "block"
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = [
         ("http://Example.ORG/es/1?x=/y", "example.org", "/es/1", "example.org/es/", "block"),

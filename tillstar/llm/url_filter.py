@@ -8,11 +8,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import unwrapped, wrapped
-from tillstar.workspace import materialize, release
+from tillstar.paths import StoragePath
+from tillstar.workspace import materialize, new_folder, release
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -43,7 +44,8 @@ class UrlClassifier:
         if 0 < share < 1:
             weight = 0.5 / F.when(F.col("label") == 1, share).otherwise(1 - share)
             regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40)
-            model = regression.fit(_with_features(examples.select(*_host_and_path(), "label", weight.alias("weight"))))
+            weighted = examples.select(*_host_and_path(), "label", weight.alias("weight"))
+            model = _without_summary(regression.fit(_with_features(weighted)), labelled.sparkSession)
         release(examples)
         return cls(model, share)
 
@@ -80,6 +82,15 @@ def judge_urls(
     return unwrapped(judged, **{name: F.col(name) for name in ("host", "path", "rule", "verdict", "block_score")})
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """Store and reload a model. A fresh one's summary holds the session, which cannot always be sent to tasks."""
+    path = new_folder(spark, "url-model")
+    model.save(path)
+    reloaded = LogisticRegressionModel.load(path)
+    StoragePath(spark, path).discard()
+    return reloaded
+
+
 def _host_and_path() -> list[Column]:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*+)([^?#]*+)", group) for group in (1, 2))
     return [F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")]

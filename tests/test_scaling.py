@@ -29,7 +29,7 @@ from tillstar.reports.sql import WIDE_ORDERS
 from tillstar.schemas import LANDED
 from tillstar.streaming.monthly_revenue import stream_monthly_revenue
 from tillstar.streaming.sql import MONTHLY_REVENUE
-from tillstar.workspace import shared_folder
+from tillstar.workspace import materialize_alone, shared_folder
 
 
 @pytest.mark.parametrize("table", LANDED)
@@ -186,12 +186,14 @@ def test_a_crowd_with_one_birth_date_and_first_name_is_not_compared_pair_by_pair
     assert similar_pairs(crowd, max_edits=2).count() == 10
 
 
-def test_a_loop_keeps_only_its_last_round(spark):
+def test_a_loop_keeps_only_its_last_table(spark):
     stored = StoragePath(spark, f"{shared_folder(spark)}/intermediate-*")
     before = len(stored.matching_names())
     chain = spark.range(40).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
     assert connected_components(chain).where("component = 0").count() == 40
     assert len(stored.matching_names()) == before + 1
+    assert materialize_alone(lambda: connected_components(chain.limit(2))).count() == 2
+    assert len(stored.matching_names()) == before + 2
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _intermediates: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[StoragePath]] = ContextVar("made_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +55,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = spark.read.schema(rows.schema).parquet(path)
     _intermediates[table] = StoragePath(spark, path)
     _intermediates[table].discard_at_exit()
+    _made_on_the_way.get([]).append(_intermediates[table])
+    return table
+
+
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove every table that it materialized on the way."""
+    made = []
+    outer = _made_on_the_way.set(made)
+    try:
+        rows = build()
+    finally:
+        _made_on_the_way.reset(outer)
+    table = materialize(rows)
+    for path in made:
+        path.discard()
     return table
 
 

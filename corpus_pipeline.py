@@ -1,9 +1,13 @@
 """From raw documents to token ids: drop junk, repeated lines, near duplicates and benchmark leaks, then encode.
 
 Every stage is a function of a session, the documents that the stage before kept, and the folder of
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names; the last
+replaces any that have the names of its own. Nulls, ties and repeated rows are treated as each
+operator describes, texts of any length count whole, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from tillstar.llm.documents import unwrapped, wrapped
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.queries import TOKENIZER_FILE, read_table
 from tillstar.llm.simhash import drop_near_duplicates
-from tillstar.workspace import materialize, release, without_leftover_shuffles
+from tillstar.workspace import materialize_alone, release, without_leftover_shuffles
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, stored = read_table(spark, sf_dir), []
     for _, stage in STAGES:
         with without_leftover_shuffles(spark):
-            docs = materialize(stage(spark, docs, sf_dir))
+            docs = materialize_alone(partial(stage, spark, docs, sf_dir))
         release(*stored)
         stored = [docs]
     return docs

@@ -18,8 +18,8 @@ from tillstar.workspace import materialize
 
 def top_products_per_category(spark: SparkSession, source: StarSource, k: int = 5) -> DataFrame:
     """The ``k`` products with the most revenue in each country and category."""
-    lines = Star.open(spark, source).order_lines("store_country", "revenue", optional=["category"])
-    products = lines.groupBy("store_country", "category", "product_code").agg(
+    sold = Star.open(spark, source).product_totals("store_country", "revenue", by=["store_country", "category"])
+    products = sold.groupBy("store_country", "category", "product_code").agg(
         F.sum("product_quantity").alias("units"), sum_money().alias("revenue")
     )
     # Spark applies the limit within every task first, so a large category is never gathered whole.
@@ -33,8 +33,8 @@ def product_abc_classes(spark: SparkSession, source: StarSource, a_percent: int
 
     A product is ``A`` while that share is below ``a_percent``, ``B`` below ``b_percent`` and then ``C``.
     """
-    lines = Star.open(spark, source).order_lines("revenue")
-    earners = lines.groupBy("product_code").agg(sum_money().alias("revenue")).where(F.col("revenue") > 0)
+    sold = Star.open(spark, source).product_totals("revenue")
+    earners = sold.groupBy("product_code").agg(sum_money().alias("revenue")).where(F.col("revenue") > 0)
     ordered = OrderedRows.of(earners, [F.desc("revenue"), "product_code"])
     ranked = ordered.with_running_totals({"position": F.lit(1), "running_revenue": F.col("revenue")}).rows
 

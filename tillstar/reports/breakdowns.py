@@ -83,8 +83,8 @@ def best_selling_products(spark: SparkSession, source: StarSource, k: int = 10)
 
 def revenue_by_category(spark: SparkSession, source: StarSource) -> DataFrame:
     """The revenue of each product category."""
-    lines = Star.open(spark, source).order_lines("category", optional=["revenue"])
-    return lines.groupBy("category").agg(F.sum("revenue").alias("total_sales"))
+    sold = Star.open(spark, source).product_totals("category", by=["category"])
+    return sold.groupBy("category").agg(F.sum("revenue").alias("total_sales"))
 
 
 def category_revenue_shares(spark: SparkSession, source: StarSource) -> DataFrame:

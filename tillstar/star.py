@@ -185,8 +185,8 @@ class Star:
         amounts = [sum_money().alias("revenue")] if revenue else []
         return lines.groupBy("date_uuid", "sale_time", *columns).agg(F.count("*").alias("order_rows"), *amounts)
 
-    def product_totals(self, *required: str, by: Sequence[str]) -> DataFrame:
-        """Rows that sum to the same quantities and ``MEASURES`` as the order lines, per value of ``by``.
+    def product_totals(self, *required: str, by: Sequence[str] = ()) -> DataFrame:
+        """Rows that sum to the same quantities and ``MEASURES`` as the order lines, per product and ``by``.
 
         The lines are first summed per product, and only those totals are joined to the products. So
         no order line is shuffled by its product, and a bestseller has no more rows than any other.
@@ -194,18 +194,19 @@ class Star:
         """
         if "revenue" in self.orders.columns:
             return self.order_lines(*required, optional=[*by, *MEASURES])
-        of_products = {MATCH_FLAGS["dim_products"], *ATTRIBUTES["dim_products"]}
+        of_products = {MATCH_FLAGS["dim_products"], *ATTRIBUTES["dim_products"], "revenue"}
         groups = [name for name in by if name not in of_products]
         lines = self.order_lines(*set(required) - of_products, optional=[*groups, "product_lines"])
         totals = lines.groupBy("product_code", *groups).agg(
             F.sum(F.col("product_quantity").cast("decimal(19,0)")).alias("units"),
             F.sum("product_lines").alias("product_lines"),
         )
-        products = self.current("dim_products", *sorted(of_products & {*required, *by, "product_price"}))
+        products = self.current("dim_products", *sorted(of_products & {*required, *by, "product_price"} - {"revenue"}))
         how = "left" if of_products.isdisjoint(required) else "inner"
         revenue = (F.col("units") * F.col("product_price")).cast(MONEY)
         priced = look_up(totals, products, "product_code", how, HotKeys(None, "product_code"))
-        return priced.withColumns({"product_quantity": F.col("units").cast("bigint"), "revenue": revenue})
+        priced = priced.withColumns({"product_quantity": F.col("units").cast("bigint"), "revenue": revenue})
+        return priced.dropna(subset=sorted(of_products.intersection(required)))
 
     def summed_by(self, *attributes: str) -> "Star":
         """This star with its orders reduced, in one stored pass, to totals per value of some attributes.

@@ -67,7 +67,7 @@ def test_free_form_dates(evaluate):
         *("Thursday, March 4th, 1999", "the 4th of March 1999", "Thu, 04 Mar 1999 09:41:07 +0100", "04-Mar-99"),
         *("1999-03-04T09:41:07.123Z", "1999-03-04T23:41:07-05:00", "19990304T094107", "19990304094107"),
         *("Mar. 4 '99", "4.3.1999", "04.03.99", "1999.03.04", "3-4-1999", "3/4/99", "04MAR1999", "1999-03-04x"),
-        *("Donnerstag, den 4. März 1999", "on March 4, 1999 at 9 p.m.", "Thu Mar  4 09:41:07 UTC 1999"),
+        *("Donnerstag, den 4. März 1999", "on March 4, 1999 at 9 p.m.", "Thu Mar  4 09:41:07 UTC 1999", "99-03-04"),
     ]
     assert evaluate(parse_free_form_date, texts) == dict.fromkeys(texts, MARCH_4)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.cells import using
 from tillstar.functions.dates import parse_date
 
 _TIME_ZONE = r"(?:z|utc|gmt|bst|ces?t|mes?z|[ecmp][sd]t)\b"
@@ -26,6 +27,8 @@ _SIMPLIFICATIONS = (
     (r"\bmai\b", "may"),
     (r"\bokt(?:ober)?\b", "oct"),
     (r"\bdez(?:ember)?\b", "dec"),
+    # Two leading digits that cannot be a day are the year.
+    (r"\A ?(00|3[2-9]|[4-9]\d) (\d\d? \d\d?) ?\z", "$2 $1"),
 )
 
 _DAY_FORMATS = (
@@ -51,9 +54,8 @@ def parse_free_form_date(text: Column, require_day: bool = False, latest_year: i
     year is the last such year up to ``latest_year``.
     """
     formats = _DAY_FORMATS if require_day else _DAY_FORMATS + _MONTH_FORMATS
-    # The one-element array makes Spark simplify the text once rather than once per format.
-    rescued = F.transform(F.array(_date_words(text, latest_year)), lambda words: parse_date(words, formats))
-    return F.coalesce(parse_date(text), rescued[0])
+    rescued = using(_date_words(text, latest_year), lambda words: parse_date(words, formats))
+    return F.coalesce(parse_date(text), rescued)
 
 
 def _date_words(text: Column, latest_year: int) -> Column:

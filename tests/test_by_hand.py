@@ -47,7 +47,7 @@ def assert_result(result: DataFrame, types: str, *rows: tuple) -> None:
 
 
 def price_file(day: int, *prices: str) -> dict:
-    records = [",".join([str(label), *product("P", product_price=price).values()]) for label, price in enumerate(prices)]
+    records = [",".join([str(n), *product("P", product_price=price).values()]) for n, price in enumerate(prices)]
     return {"delivered_at": datetime(2021, 3, day), "object_key": "sample", "file_text": "\n".join(["names", *records])}
 
 

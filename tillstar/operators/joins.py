@@ -94,13 +94,6 @@ def file_metadata(rows: DataFrame) -> Column | None:
         return None
 
 
-def _from_some_files(rows: DataFrame, files: int) -> DataFrame:
-    """The rows of about that many files, so that probing a huge table costs no more than a large one."""
-    one_in = len(rows.inputFiles()) // files
-    metadata = file_metadata(rows) if one_in > 1 else None
-    return rows if metadata is None else rows.where(F.xxhash64(metadata["file_name"]) % one_in == 0)
-
-
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -70,17 +70,18 @@ def _current_cells(rows: str, key: str) -> str:
 
 
 REFRESH_CHANGES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, key_value,
-            CASE 0 WHEN count(a.name) THEN 'added' WHEN count(b.name) THEN 'removed' ELSE 'changed' END AS change,
+    f"""(WITH a AS MATERIALIZED {_current_cells(cleaning.CLEANED_STAR[table], key)},
+        b AS MATERIALIZED {_current_cells(_REFRESHED_STAR[table], key)},
+        differences AS (
+            SELECT key_value, name, a.name AS old_name, b.name AS new_name FROM a FULL JOIN b USING (key_value, name)
+            WHERE a.name IS NULL OR b.name IS NULL OR (a.cell IS DISTINCT FROM b.cell) AND NOT coalesce(
+                name IN ('weight', 'latitude', 'longitude')
+                AND abs(try_cast(a.cell AS DOUBLE) - try_cast(b.cell AS DOUBLE)) <= 1e-9, false))
+        SELECT '{table}' AS table_name, key_value,
+            CASE 0 WHEN count(old_name) THEN 'added' WHEN count(new_name) THEN 'removed' ELSE 'changed' END AS change,
             if(change = 'changed', string_agg(name, ',' ORDER BY name), NULL) AS changed_columns,
-            (SELECT count(*) FROM {reports.ORDERS} WHERE {key} = changed.key_value) AS order_rows
-        FROM (SELECT key_value, name, a, b
-              FROM {_current_cells(cleaning.CLEANED_STAR[table], key)} a
-              FULL JOIN {_current_cells(_REFRESHED_STAR[table], key)} b USING (key_value, name)
-              WHERE a.name IS NULL OR b.name IS NULL OR a.cell IS DISTINCT FROM b.cell AND NOT coalesce(
-                  name IN ('weight', 'latitude', 'longitude')
-                  AND abs(try_cast(a.cell AS DOUBLE) - try_cast(b.cell AS DOUBLE)) <= 1e-9, false)) changed
-        GROUP BY key_value"""
+            (SELECT count(*) FROM {reports.ORDERS} WHERE {key} = differences.key_value) AS order_rows
+        FROM differences GROUP BY key_value)"""
     for table, (_, key) in DIMENSIONS.items()
 )
 

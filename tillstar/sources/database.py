@@ -194,7 +194,7 @@ class Database:
         _log.info("Replaced the database tables %s", ", ".join(tables))
 
     def _stage(self, rows: DataFrame, table: str, layout: Layout) -> None:
-        """Fill a table of the final types. Dates and limited texts are sent as plain text for the database to convert."""
+        """Fill a table of the final types. Dates, ids and limited texts are sent as plain text and converted there."""
         dates = _date_columns(rows)
         types = dict.fromkeys(dates, "DATE") | dict.fromkeys(layout.uuids, self._dialect.uuid)
         types |= {column: f"VARCHAR({length})" for column, length in layout.max_lengths.items()}
@@ -213,8 +213,8 @@ class Database:
             # A cast to a limited length would cut a longer text, whereas storing one fails.
             return text if column in layout.max_lengths else f"CAST({text} AS {types[column]})"
 
-        sent = f"{table}_sent"
-        self._load_exactly_once(rows.withColumns({date: F.col(backquoted(date)).cast("string") for date in dates}), sent)
+        sent, as_text = f"{table}_sent", {date: F.col(backquoted(date)).cast("string") for date in dates}
+        self._load_exactly_once(rows.withColumns(as_text), sent)
         rows.limit(0).write.jdbc(self.address, table, mode="ignore", properties=self._options)
         cells = ", ".join(converted(column) if column in types else self._quoted(column) for column in rows.columns)
         self._execute(

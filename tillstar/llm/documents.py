@@ -14,8 +14,8 @@ def text_or_empty() -> Column:
 
 def identity() -> Column:
     """``document``: a row's id and the hash of its text, which tells apart rows that share or lack an id."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64("text")
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("document")
+    # The type is that of a stored copy, so that joining the two needs no cast and keeps the partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("document")
 
 
 def wrapped(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -51,8 +51,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     other, and a group in which no row has one has a null ``component_id``. Texts of any length count
     whole, other columns are ignored, and an empty table gives no rows.
     """
-    groups = _groups(docs, shingle_words, max_distance)
-    return groups.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    smallest_id = F.min("document.doc_id").alias("component_id")
+    groups = with_group_totals(_components(docs, shingle_words, max_distance), "component", smallest_id)
+    return groups.select("document.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -60,7 +61,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     It is the one with the smallest ``doc_id``; of tied ones, that with the smallest hash of its text.
     """
-    leaders = _groups(docs, shingle_words, max_distance).where(F.col("document") == F.col("leader"))
+    leader = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"].alias("document")
+    leaders = _components(docs, shingle_words, max_distance).groupBy("component").agg(leader)
     return unwrapped(wrapped(docs, identity()).join(leaders, "document", "semi").dropDuplicates(["document"]))
 
 
@@ -80,16 +82,18 @@ def links(fingerprints: DataFrame, max_distance: int, cell_bytes: int | None = N
     return tiles.mapInArrow(search, "node long, other long")
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``document`` and ``fingerprint``, and the document that is the ``leader`` of its group."""
+def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``document`` and ``fingerprint``, and the smallest fingerprint of its group as its ``component``."""
     printed = materialize(docs.select(identity(), fingerprint(shingle_words).alias("fingerprint")))
     distinct = materialize(printed.select("fingerprint").distinct())
-    roots = connected_components(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = look_up(printed, roots, "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("component", F.coalesce("component", "fingerprint")))
+    grouped = _with_component(printed, connected_components(links(distinct, max_distance)))
     release(printed, distinct)
-    ids_first = F.struct(F.isnull("document.doc_id"), "document")
-    return with_group_totals(rooted, "component", F.min(ids_first)["document"].alias("leader"))
+    return grouped
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = look_up(rows, components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return materialize(joined.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -9,6 +10,8 @@ from tests.llm.corpora import documents, odd_documents, prose, stored
 from tillstar.llm import simhash
 from tillstar.llm.queries import near_duplicates
 from tillstar.llm.simhash import drop_near_duplicates, links, near_duplicate_groups
+from tillstar.operators.components import connected_components
+from tillstar.workspace import materialize
 
 UNSIGNED = 2**64 - 1
 
@@ -43,6 +46,16 @@ def brute_force(rows) -> list[tuple]:
     ]
 
 
+def smallest_linked(values: set[int]) -> dict[int, int]:
+    """As ``brute_force_groups``, for many values: each one's smallest companion, unless that is itself."""
+    ordered = np.array(sorted(values))
+    smallest = ordered.copy()
+    for value in ordered:
+        near = np.unique(smallest[np.bitwise_count((ordered ^ value).view(np.uint64)) <= 4])
+        smallest[np.isin(smallest, near)] = near[0]
+    return {value: root for value, root in zip(ordered.tolist(), smallest.tolist(), strict=True) if value != root}
+
+
 def flipped(value: int, bits) -> int:
     value ^= sum(1 << bit for bit in bits)
     return (value + 2**63) % 2**64 - 2**63
@@ -80,6 +93,16 @@ def test_a_crowd_of_near_copies_is_tiled_without_losing_a_link(spark, monkeypatc
     assert groups_of(values, edges) == brute_force_groups(values, distance)
 
 
+def test_the_work_on_a_large_group_of_near_copies_is_far_from_quadratic(spark, monkeypatch):
+    chance, search, searched = random.Random(0), simhash._search, []
+    values = {flipped(0, [bit for bit in range(0, 64, 3) if chance.random() < 0.15]) for _ in range(30_000)}
+    monkeypatch.setattr(simhash, "_search", lambda rows, **how: searched.append(rows.count()) or search(rows, **how))
+    edges = links(materialize(frame_of(spark, [(value,) for value in values], "fingerprint long")), 4)
+    assert dict(rows_of(connected_components(edges))) == smallest_linked(values)
+    within_strips, across_strips = searched
+    assert within_strips == 15 * len(values) and across_strips < within_strips
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (5, None), (4, ""), (8, prose(2, 50))]

@@ -6,6 +6,9 @@ are tallied, and only pairs that reach that guaranteed number have their bits co
 
 There are just 2,048 such lists, so each grows with the corpus. The index is therefore cut into cells
 by a pair's first few shared bytes, and each cell tallies the later positions for its own members.
+
+Near copies crowd into a few cells. Such a cell is cut into strips, and searching each strip alone
+already connects almost all of it. Only the members that are then still apart meet the other strips.
 """
 
 import math
@@ -77,9 +80,18 @@ def links(fingerprints: DataFrame, max_distance: int, cell_bytes: int | None = N
     if cell_bytes is None:
         cell_bytes = max(2, math.ceil(math.log(1 + 2 * fingerprints.count() / STRIP_SIZE, 256)))
     cell_bytes = min(cell_bytes, POSITIONS - max_distance - 1)
-    tiles = _tiles(_cells(fingerprints, max_distance, cell_bytes))
-    search = partial(_link_tiles, max_distance=max_distance, cell_bytes=cell_bytes)
-    return tiles.mapInArrow(search, "node long, other long")
+    search = partial(_search, max_distance=max_distance, cell_bytes=cell_bytes)
+
+    cells = _cells(fingerprints, max_distance, cell_bytes)
+    sizes = cells.groupBy("cell").agg(_strips(F.count("*")).alias("strips"))
+    crowded = materialize(sizes.where(F.col("strips") > 2))
+    members = look_up(cells, crowded, "cell", "left")
+    within_strips = search(members.withColumn("tile", F.xxhash64("cell", _strip_of("strips"))))
+    if crowded.isEmpty():
+        return within_strips
+    so_far = connected_components(within_strips)
+    across_strips = search(_unsettled_tiles(_with_component(members.where(F.isnotnull("strips")), so_far)))
+    return across_strips.union(so_far)
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -125,19 +137,39 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_bytes: int) -> DataF
     return fingerprints.select("fingerprint", F.inline(F.array(*cells)))
 
 
-def _tiles(cells: DataFrame) -> DataFrame:
-    """The ``members`` of each cell. A crowded cell is cut into strips and has a row for every two of them."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / STRIP_SIZE).alias("strips"))
-    members = look_up(cells, materialize(sizes.where(F.col("strips") > 2)), "cell", "left").fillna({"strips": 1})
-    members = members.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "strips"))
-    others = F.when(F.col("strips") > 1, F.array_remove(F.sequence(F.lit(0), F.col("strips") - 1), F.col("own")))
-    placed = members.withColumn("other", F.explode_outer(others)).select(
-        F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-        "tally_from",
-        "fingerprint",
+def _strips(members: Column) -> Column:
+    return F.ceil(members / STRIP_SIZE)
+
+
+def _strip_of(strips: str) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), strips)
+
+
+def _unsettled_tiles(crowds: DataFrame) -> DataFrame:
+    """Put every two strips of a cell in a ``tile``, unless both are of its largest ``component``.
+
+    A link between those would connect nothing new, so no group is changed by leaving them out.
+    """
+    parts = crowds.groupBy("cell", "component").count().groupBy("cell")
+    layout = parts.agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        _strips(F.max("count")).alias("settled"),
+        _strips(F.sum("count") - F.max("count")).alias("loose"),
     )
-    tiles = placed.repartition(shuffle_tasks(cells.sparkSession), "tile").groupBy("tile", "tally_from")
-    return tiles.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).drop("tile")
+    members = look_up(crowds, materialize(layout.where(F.col("loose") > 0)), "cell", "inner")
+    is_settled, loose = F.col("component") == F.col("largest"), F.col("loose")
+    own = F.when(is_settled, loose + _strip_of("settled")).otherwise(_strip_of("loose"))
+    to_meet = F.when(is_settled, loose).otherwise(loose + F.col("settled"))
+    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+    return meetings.withColumn("tile", F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")))
+
+
+def _search(members: DataFrame, max_distance: int, cell_bytes: int) -> DataFrame:
+    """The edges within each ``tile``, which has at most about two strips' worth of members."""
+    tiles = members.repartition(shuffle_tasks(members.sparkSession), "tile").groupBy("tile", "tally_from")
+    tiles = tiles.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).drop("tile")
+    link = partial(_link_tiles, max_distance=max_distance, cell_bytes=cell_bytes)
+    return tiles.mapInArrow(link, "node long, other long")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int, cell_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class StoragePath:
     """A local, HDFS or object-store path, opened with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,6 +24,20 @@ class StoragePath:
         """The names of the files that this path matches as a glob pattern."""
         return [status.getPath().getName() for status in self._file_system.globStatus(self._path) or []]
 
+    def parquet_columns(self) -> list[str]:
+        """The columns of the first Parquet file at or directly under this path; none if there is no such file."""
+        files = self._file_system.listFiles(self._path, False)
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().getName()
+            if name.endswith(".parquet") and not name.startswith(("_", ".")) and file.getLen():
+                source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                with closing(reader.open(source.fromStatus(file, self._file_system.getConf()))) as opened:
+                    schema = opened.getFileMetaData().getSchema()
+                    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        return []
+
     def size(self) -> int:
         """The bytes of all files at and under this path."""
         return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0

@@ -42,6 +42,10 @@ class Folder:
 
     def read_as_stored(self, name: str) -> DataFrame:
         """An input table with the columns in its files, or with the declared ones while it has no files."""
+        # One footer settles the usual case, and spares the Spark job that would find the schema.
+        table = StoragePath(self.spark, self.table_path(name))
+        if table.exists() and table.parquet_columns() == INPUTS[name].names:
+            return self.read(name, INPUTS[name])
         try:
             return self.read(name)
         except AnalysisException as fault:

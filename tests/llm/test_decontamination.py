@@ -22,6 +22,9 @@ CLEAN = (False, None, None)
 CASES = {
     "verbatim": (ITEM, (True, 7, True)),
     "upper case": (ITEM.upper(), (True, 7, True)),
+    "every third word capitalised": (re.sub(r"(\w+ \w+ )(\w)", lambda m: m[1] + m[2].upper(), ITEM), (True, 7, True)),
+    "thirteen tokens that now open a sentence": (" ".join(ITEM.split()[1:14]).capitalize(), (True, 7, True)),
+    "lower case, other numbers": (RACE.format("maria", "tom", 4, 9, "miles").lower(), (True, 7, False)),
     "lower case, other punctuation": (re.sub(r"\W+", " |\n", ITEM.lower()), (True, 7, True)),
     "other numbers": (RACE.format("Maria", "Tom", "1,200.5", "seven", "miles"), (True, 7, False)),
     "other names, numbers and units": (RACE.format("Émile", "Ada", 8, 2, "km"), (True, 7, False)),
@@ -73,6 +76,12 @@ def test_odd_rows_are_each_judged_by_their_own_whole_text(spark, many_partitions
     assert_same_rows([row[:3] for row in found], expected)
 
 
+def test_items_that_share_an_id_do_not_add_up_to_a_leak(spark):
+    first, second = prose(1, 20).split(), prose(2, 20).split()
+    benchmark = [(1, " ".join(first)), (1, " ".join(second))]
+    assert not flagged(spark, [(1, " ".join(first[:10] + second[10:]))], benchmark).first().contaminated
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert rows_of(flagged(spark, [(1, ITEM)], [])) == [(1, ITEM, False, None, 0, None)]
 

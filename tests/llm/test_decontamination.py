@@ -1,12 +1,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, final_plan, frame_of, rows_of
 from tests.llm.corpora import documents, odd_documents, prose, stored
 from tillstar.llm import decontamination
-from tillstar.llm.decontamination import flag_contamination
+from tillstar.llm.decontamination import flag_contamination, leaks, screened
 from tillstar.llm.queries import benchmark_leaks
+from tillstar.workspace import materialize
 
 # Benchmark questions made up for the test.
 RACE = (
@@ -48,9 +50,10 @@ def flagged(spark, rows, benchmark):
     return flag_contamination(documents(spark, rows), frame_of(spark, benchmark, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])
-def test_reworded_questions_are_caught_if_their_slots_are_consistent(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("setting", [{}, {"FILTER_BLOCKS": 1}, {"MAX_OWN_USES": 0}], ids=["usual", "full", "stock"])
+def test_reworded_questions_are_caught_if_their_slots_are_consistent(spark, monkeypatch, setting):
+    for name, value in setting.items():
+        monkeypatch.setattr(decontamination, name, value)
     rows = [(n, f"{prose(n, 20)} {text} {prose(-n, 20)}") for n, (text, _) in enumerate(CASES.values())]
     found = rows_of(flagged(spark, rows, BENCHMARK).orderBy("doc_id").select("contaminated", "item_id", "verbatim"))
     assert dict(zip(CASES, found, strict=True)) == {name: expected for name, (_, expected) in CASES.items()}
@@ -86,6 +89,27 @@ def test_an_empty_benchmark_flags_nothing(spark):
     assert rows_of(flagged(spark, [(1, ITEM)], [])) == [(1, ITEM, False, None, 0, None)]
 
 
-def test_document_windows_are_not_shuffled_and_no_python_runs(spark, small, many_partitions):
-    plan = final_plan(benchmark_leaks(spark, small))
-    assert "BroadcastHashJoin [window_hash" in plan and not any(word in plan for word in ("Python", "Arrow"))
+def test_an_instruction_in_every_item_does_not_pair_all_items_with_all_documents(spark, many_partitions):
+    instruction = "Answer with one letter from the options below, and give no reasons or other remarks at all:"
+    items = [(number, f"{instruction} {prose(number, 4, 10**6)}") for number in range(200)]
+    rows = [(doc_id, f"{prose(-doc_id, 5)} {instruction} {prose(1000 + doc_id, 5)}") for doc_id in range(1, 101)]
+    docs = documents(spark, [*rows, (0, f"so {items[150][1]}")])
+    found = leaks(docs, frame_of(spark, items, "item_id long, text string"))
+    expected = [(doc_id, 0, 17) for doc_id in range(101)] + [(0, 150, 21)]
+    assert_same_rows(rows_of(found.select("document.doc_id", "item_id", "matched_tokens")), expected)
+
+
+def test_the_filter_keeps_every_wanted_window_and_few_others_without_a_shuffle(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(decontamination, "FILTER_BLOCKS", 1000)
+    windows = spark.range(100_000).withColumn("window_hash", F.xxhash64("id"))
+    passed = screened(windows, windows.where("id < 4750"))
+    ids = {number for number, _ in rows_of(passed)}
+    assert ids >= set(range(4750)) and len(ids) < 4750 + 1300
+    assert "BroadcastHashJoin [block" in final_plan(passed)
+
+
+def test_no_python_runs_in_any_step(spark, small, monkeypatch):
+    steps = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    result = benchmark_leaks(spark, small)
+    assert not any(word in final_plan(step) for step in [*steps, result] for word in ("Python", "Arrow"))

@@ -4,14 +4,18 @@ Both sides become templates, in which those three kinds of word are typed placeh
 the templates are joined by their hashes. The windows that line a document up with an item are then
 put together, and the values in their slots are checked for consistency. Only built-in functions
 are used.
+
+Nearly all windows of the documents are dropped where they are read, by a Bloom filter whose size has
+a fixed bound. So the plan is the same for a benchmark of any size.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import identity, unwrapped, with_findings
+from tillstar.operators.joins import look_up, with_group_totals
 from tillstar.workspace import materialize
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
@@ -41,12 +45,14 @@ SENTENCE_OPENERS = """
 
 # A window with fewer ordinary words would fit any table or list of names, so it has to match literally.
 MIN_PLAIN_WORDS = 3
-MAX_BROADCAST_BYTES = 128 << 20
+# The most 64-bit blocks in the broadcast filter. Ten million benchmark windows let one in a hundred others through.
+FILTER_BLOCKS = 1 << 21
+# A window that the benchmark has more often is stock wording, such as an instruction in front of every item.
+MAX_OWN_USES = 16
 
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[\p{{Sc}}%°{_UNSPACED}]"
-_BYTES_PER_TOKEN = 64
-_TITLE_CASE = 3
+_FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13) -> DataFrame:
@@ -77,31 +83,65 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: in
     punctuation do not matter. A match is ``verbatim``, or else has the item's template with slots
     filled consistently: equal values stay equal, and different names stay different.
 
-    Items that are null or shorter than ``window`` tokens match nothing, and of items with the same
-    tokens the smallest ``item_id`` stands for all.
+    Items that are null or shorter than ``window`` tokens match nothing. The smallest ``item_id`` stands
+    for all items with the same tokens, and in a match of stock wording alone, for all with that wording.
     """
     items = materialize(_item_windows(benchmark, window, min_tokens))
-    size = F.sum(F.octet_length(F.array_join("item_values", "")) + window * _BYTES_PER_TOKEN)
-    # A larger benchmark is shuffled, and adaptive execution splits the windows that very many documents have.
-    items = items.hint("broadcast" if (items.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge")
-    hits = _windows(_templates(docs.select(identity(), "text")), window).join(items, "window_hash")
+    hits = _hits(materialize(screened(_document_windows(docs, window), items)), items)
 
     slots = F.arrays_zip("item_template", "item_values", "values")
     hit = F.struct("item_start", (F.col("values") == F.col("item_values")).alias("verbatim"), slots.alias("tokens"))
-    offset = (F.col("start") - F.col("item_start")).alias("offset")
-    lined_up = hits.groupBy("document", "item_id", "spelling", "needed", offset)
+    lined_up = hits.groupBy("document", "item_id", "form", "needed", "offset")
     lined_up = lined_up.agg(F.sort_array(F.collect_set(hit)).alias("hits"))
     lined_up = lined_up.withColumn("verbatim_hits", F.filter("hits", lambda found: found["verbatim"]))
     lined_up = lined_up.withColumns(
         {"tokens": _covered(F.col("hits")), "verbatim_tokens": F.size(_covered(F.col("verbatim_hits")))}
     )
 
-    # In title case nearly every word looks like a name, so its template proves nothing.
-    reworded = (F.col("spelling") != _TITLE_CASE) & _consistent(F.col("tokens"))
-    matched = F.when(reworded, F.size("tokens")).otherwise(F.col("verbatim_tokens"))
+    matched = F.when(_consistent(F.col("tokens")), F.size("tokens")).otherwise(F.col("verbatim_tokens"))
     matches = lined_up.withColumn("matched_tokens", matched).where(F.col("matched_tokens") >= F.col("needed"))
     verbatim = (F.col("matched_tokens") == F.col("verbatim_tokens")).alias("verbatim")
-    return matches.select("document", "item_id", "offset", "matched_tokens", verbatim)
+    place = ["document", "item_id", "offset"]
+    best_form = F.max(F.struct("matched_tokens", verbatim)).alias("best_form")
+    return matches.groupBy(place).agg(best_form).select(*place, "best_form.*")
+
+
+def screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``windows`` whose ``window_hash`` is among the ``wanted``, and a few others, without shuffling them."""
+    digest, one = F.col("window_hash"), F.lit(1).cast("long")
+    block = F.pmod(digest, F.lit(FILTER_BLOCKS)).alias("block")
+    bits = [F.call_function("shiftleft", one, F.shiftright(digest, by).bitwiseAND(63)) for by in _FILTER_BIT_SHIFTS]
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    bloom = wanted.groupBy(block).agg(F.bit_or(mask).alias("bits"))
+    probed = windows.select("*", block).join(F.broadcast(bloom), "block")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(windows.columns)
+
+
+def _hits(found: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows that a document has in common with each ``form`` of an item, and the ``offset`` between the two.
+
+    Joining on stock wording would pair all the documents that have it with all the items that do. So
+    it is joined once, as a form of its own. An item is found by its other windows, and its stock
+    ones are then sought just where they must be.
+    """
+    items = materialize(with_group_totals(items, "window_hash", (F.count("*") > MAX_OWN_USES).alias("is_stock")))
+    stock = items.where("is_stock")
+    seeds = items.where(~F.col("is_stock")).unionByName(_distinct_wordings(stock))
+    direct = look_up(found, seeds, "window_hash", "inner").withColumn("offset", F.col("start") - F.col("item_start"))
+    direct = materialize(direct)
+    expected = look_up(direct.select("document", "form", "offset").distinct(), stock, "form", "inner")
+    expected = expected.withColumn("start", F.col("offset") + F.col("item_start"))
+    return direct.unionByName(expected.join(found, ["document", "start", "window_hash"]))
+
+
+def _distinct_wordings(stock: DataFrame) -> DataFrame:
+    """One new form for all those with the same stock windows at the same distances, under the smallest item."""
+    of_form = Window.partitionBy("form")
+    placed = stock.withColumn("place", F.col("item_start") - F.min("item_start").over(of_form))
+    wording = F.bit_xor(F.xxhash64("place", "needed", "item_values", "item_template")).over(of_form)
+    first = F.min(F.struct("item_id", "form", *stock.drop("item_id", "form").columns)).alias("first")
+    distinct = placed.withColumn("wording", wording).groupBy("wording", "place").agg(first)
+    return distinct.select(F.col("first").withField("form", F.col("wording")).alias("first")).select("first.*")
 
 
 def _templates(texts: DataFrame) -> DataFrame:
@@ -132,14 +172,25 @@ def _windows(templates: DataFrame, window: int) -> DataFrame:
     return windows.withColumn("window_hash", F.xxhash64(compared))
 
 
+def _document_windows(docs: DataFrame, window: int) -> DataFrame:
+    """Every window under the hash of its template, and under that of its values if it has slots."""
+    windows = _windows(_templates(docs.select(identity(), "text")), window)
+    hashes = F.explode(F.array_distinct(F.array("window_hash", F.xxhash64("values"))))
+    return windows.select("document", "start", "values", hashes.alias("window_hash"))
+
+
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The windows of every item, also in the cases in which names cannot be told from other words."""
-    cased = F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))
-    spellings = F.posexplode(cased).alias("spelling", "text")
+    """The windows of every ``form`` of every item.
+
+    Capitals decide what is a name, so an item has a template as written and one for texts in a single
+    case. Its literal form, without slots, fits a copy with any capitals.
+    """
+    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")
     templates = _templates(benchmark.select("item_id", spellings))
-    distinct = templates.groupBy("values", "template").agg(F.min(F.struct("item_id", "spelling")).alias("item"))
+    forms = templates.select("item_id", "values", F.explode(F.array("template", "values")).alias("template"))
+    forms = forms.groupBy("values", "template").agg(F.min("item_id").alias("item_id"))
     needed = F.least(F.size("values"), F.lit(min_tokens)).alias("needed")
-    windows = _windows(distinct.select("item.*", "values", "template", needed), window)
+    windows = _windows(forms.select("*", F.xxhash64("values", "template").alias("form"), needed), window)
     return windows.withColumnsRenamed({name: f"item_{name}" for name in ("start", "values", "template")})
 
 

@@ -1,5 +1,6 @@
 import base64
 import gzip
+import random
 import zlib
 from datetime import UTC, datetime
 from hashlib import sha1
@@ -41,7 +42,7 @@ def test_copies_from_a_thousand_bytes_on_revisit_the_last(spark, tmp_path, many_
 def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
     lookalike = record("response", "fake").decode()
     rows = [(1, None, None), (2, "http://a.test/ü x\r\nWARC-Type: request", lookalike), (None, "", "😀\0" * 2_000_000)]
-    write_archives(frame_of(spark, [*rows, rows[1]], PAGES), str(tmp_path / "out"), pages_per_file=1)
+    write_archives(frame_of(spark, [*rows, rows[1]], PAGES), str(tmp_path / "out"), file_bytes=1)
     captures = assemble_captures(read_records(spark, str(tmp_path / "out")))
     escaped = "http://a.test/%C3%BC%20x%0D%0AWARC-Type:%20request"
     assert_same_rows(
@@ -100,9 +101,35 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
 )
 def test_a_damaged_file_gives_its_whole_records_and_says_so(spark, tmp_path, content):
     (tmp_path / "broken.warc.gz").write_bytes(content)
-    records = read_records(spark, str(tmp_path)).select("record_id", "record_type")
+    records = read_records(spark, str(tmp_path), salvage=True).select("record_id", "record_type")
     assert rows_of(records) == [("a", "response"), (None, "damaged")]
 
 
+def test_damage_in_a_streamed_file_is_never_passed_over(spark, tmp_path):
+    # Files that are deliberately corrupted for the test.
+    (tmp_path / "junk.warc.gz").write_bytes(gzip.compress(record("response", "a") + b"junk" + record("response", "b")))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record("response", "c")))
+    records = read_records(spark, str(tmp_path)).select("record_id", "record_type")
+    assert_same_rows(rows_of(records), [("a", "response"), (None, "damaged"), ("c", "response")])
+
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("response", "d"))[:40])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+
+
+def test_files_are_cut_by_size_and_streamed_back_without_being_loaded_whole(spark, tmp_path, configure):
+    chance = random.Random(0)
+    scraps = ["WARC/", "WAR", "W", "\r\n", "\0", "é", *map(str, range(20))]
+    html = ["".join(chance.choices(scraps, k=chance.randrange(60_000))) for _ in range(60)]
+    pages = frame_of(spark, [(number, None, text) for number, text in enumerate(html)], PAGES).coalesce(1)
+    write_archives(pages, str(tmp_path / "out"), file_bytes=200_000)
+    sizes = [file.stat().st_size for file in tmp_path.glob("out/*.warc.gz")]
+    assert len(sizes) > 3 and 200_000 <= max(sizes) < 260_000
+
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "77"})
+    responses = read_records(spark, str(tmp_path / "out")).where("record_type = 'response'")
+    assert sorted(rows_of(responses.select("payload"))) == sorted((text.encode(),) for text in html)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert archived_pages(spark, write_folder(tmp_path, pages=frame_of(spark, [], PAGES).toArrow())).isEmpty()

@@ -8,7 +8,11 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,23 +26,42 @@ DAMAGED = "damaged"
 CAPTURE_TYPES = ("response", "revisit", "resource")
 
 _FRAMES = pa.schema({"archive": pa.string(), "header": pa.string(), "http_head": pa.string(), "payload": pa.binary()})
+_OPENING = b"WARC/"
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,10})\s", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 
+Batches = Iterator[pa.RecordBatch]
+OpenArchives = Iterator[tuple[str, BinaryIO]]
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+
+def read_records(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``.
 
     ``payload`` is the record's block, less the ``http_head`` of an HTTP message, and
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) are measured on it. ``fields`` holds the
     names and values of a block of type ``application/warc-fields``. An absent header is null.
 
-    A file that is cut off or corrupt gives its records up to there, and then one of the type
-    ``damaged`` whose payload says why. A task holds one whole file, still compressed, at a time.
+    A file with a malformed or cut-off record gives its records up to there, and then one of the type
+    ``damaged`` whose payload says why. Broken compression fails the job, unless ``salvage`` is set and
+    it is reported in the same way.
+
+    A compressed file of any size is streamed through one task. A task holds a whole file only if that
+    is uncompressed or being salvaged.
     """
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
-    files = spark.read.load(path, "binaryFile", **options).select("path", "content")
-    frames = files.mapInArrow(_frame_files, "archive string, header string, http_head string, payload binary")
+
+    def archives(names: str, source: str, **options: str) -> DataFrame:
+        return spark.read.load(path, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
+
+    def framed(rows: DataFrame, opened: Callable[[Batches], OpenArchives]) -> DataFrame:
+        schema = "archive string, header string, http_head string, payload binary"
+        return rows.mapInArrow(partial(_frame_archives, opened=opened), schema)
+
+    whole = archives("*.{warc,warc.gz}" if salvage else "*.warc", "binaryFile").select("path", "content")
+    frames = framed(whole, _whole_archives)
+    if not salvage:
+        pieces = archives("*.warc.gz", "text", lineSep=_OPENING.decode())
+        pieces = pieces.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary"))
+        frames = frames.union(framed(pieces, _streamed_archives))
 
     def values(name: str) -> Column:
         return F.regexp_extract_all("header", F.lit(rf"\n(?i:{name}):[ \t]*<?([^\r\n>]*)"), 1)
@@ -122,26 +145,53 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     return captures.where(~is_revisit).unionByName(resolved.drop("refers_to"), allowMissingColumns=True)
 
 
-def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    frames, size = [], 0
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that Spark's text reader unpacks and cuts at every ``WARC/``, even one in a payload."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces = iter(pieces)
+        self._current = io.BytesIO(next(self._pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_OPENING + piece)
+        return size
+
+
+def _streamed_archives(batches: Batches) -> OpenArchives:
+    """Spark never splits a gzip file, so all its pieces come to one task, in order."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for archive, pieces in groupby(rows, itemgetter(0)):
+        yield archive, io.BufferedReader(_Rejoined(map(itemgetter(1), pieces)))
+
+
+def _whole_archives(batches: Batches) -> OpenArchives:
     for batch in batches:
         for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for header, block in _frames(content.as_buffer()):
-                holds_http = _HOLDS_HTTP.search(header)
-                http_head, _, payload = block.partition(b"\r\n\r\n") if holds_http else (b"", b"", block)
-                texts = {"header": header.decode(errors="replace"), "http_head": http_head.decode("latin-1") or None}
-                frames.append({"archive": archive, **texts, "payload": payload})
-                size += len(header) + len(block)
-                if size >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(frames, _FRAMES)
-                    frames, size = [], 0
+            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+            yield archive, gzip.GzipFile(fileobj=stream) if content.as_buffer()[:2] == b"\x1f\x8b" else stream
+
+
+def _frame_archives(batches: Batches, opened: Callable[[Batches], OpenArchives]) -> Batches:
+    frames, size = [], 0
+    for archive, stream in opened(batches):
+        for header, block in _frames(stream):
+            holds_http = _HOLDS_HTTP.search(header)
+            http_head, _, payload = block.partition(b"\r\n\r\n") if holds_http else (b"", b"", block)
+            texts = {"header": header.decode(errors="replace"), "http_head": http_head.decode("latin-1") or None}
+            frames.append({"archive": archive, **texts, "payload": payload})
+            size += len(header) + len(block)
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(frames, _FRAMES)
+                frames, size = [], 0
     yield pa.RecordBatch.from_pylist(frames, _FRAMES)
 
 
-def _frames(content: pa.Buffer) -> Iterator[tuple[bytes, bytes]]:
+def _frames(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     """The header and the block of each record in a file. A block ends where its stated length says."""
-    stream = pa.BufferReader(content)
-    stream = gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else io.BufferedReader(stream)
     try:
         while line := stream.readline():
             if line.isspace():
@@ -150,7 +200,7 @@ def _frames(content: pa.Buffer) -> Iterator[tuple[bytes, bytes]]:
             while lines[-1].strip():
                 lines.append(stream.readline())
             header = b"".join(lines)
-            if not header.startswith(b"WARC/") or not (length := _LENGTH.search(header)):
+            if not header.startswith(_OPENING) or not (length := _LENGTH.search(header)):
                 raise ValueError("A record has no version or no length.")
             if len(block := stream.read(int(length[1]))) < int(length[1]):
                 raise EOFError("A record is cut off.")

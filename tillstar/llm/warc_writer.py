@@ -12,15 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.words import text_slices
+from tillstar.llm.words import SLICE_BYTES, text_slices
 from tillstar.operators.joins import HotKeys, look_up
 from tillstar.paths import StoragePath
-from tillstar.workspace import materialize, release, without_leftover_shuffles
+from tillstar.workspace import in_parallel, materialize, release, without_leftover_shuffles
 
 PAGE_ID_FIELD = "page-id"
 NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_LEVEL = 3
+RENAMES_AT_ONCE = 32
 
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 
@@ -30,14 +31,15 @@ def write_archives(
     path: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 1000,
-    pages_per_file: int = 2000,
+    file_bytes: int = 128 << 20,
 ) -> None:
     """Write rows of ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new folder.
 
     Each page becomes a response with its html in UTF-8, a request, and a metadata record with its
     id; the last two name the response in ``WARC-Concurrent-To``. Of pages with equal payloads of
     ``min_revisit_bytes`` or more, only the one with the largest id, and then URL, is a response.
-    The others are revisits, which refer to it and leave the payload out.
+    The others are revisits, which refer to it and leave the payload out. A task starts a new file
+    after about ``file_bytes``, and never within a capture.
 
     Null html is an empty payload, a null URL is ``about:blank`` and a null id is left out. Characters
     that a URL may not hold are percent-encoded. Record ids follow from the page and ``captured_at``
@@ -59,27 +61,37 @@ def write_archives(
 
     # Spark's text writer passes bytes through to any file system and commits each task's files exactly
     # once. It insists on a separator, so it is left to write each row's last byte, which is always zero.
-    members = captures.mapInArrow(partial(_compress_captures, date=date), "members binary")
-    writer = members.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", pages_per_file)
+    row_bytes = min(file_bytes, SLICE_BYTES)
+    members = captures.mapInArrow(partial(_compress_captures, date=date, row_bytes=row_bytes), "members binary")
+    writer = members.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", file_bytes // row_bytes)
     with without_leftover_shuffles(spark):
         writer.text(path, compression="none", lineSep="\0")
     release(digests, originals)
-    for name in StoragePath(spark, f"{path}/part-*.txt").matching_names():
+
+    def name_as_archive(name: str) -> None:
         archive = StoragePath(spark, f"{path}/{name.removesuffix('.txt')}.warc.gz")
         StoragePath(spark, f"{path}/{name}").rename_to(archive)
 
+    in_parallel(spark, name_as_archive, StoragePath(spark, f"{path}/part-*.txt").matching_names(), RENAMES_AT_ONCE)
+
 
-def _compress_captures(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
+def _compress_captures(batches: Iterator[pa.RecordBatch], date: str, row_bytes: int) -> Iterator[pa.RecordBatch]:
+    members = bytearray()
     for batch in batches:
         for rows, payloads in text_slices(batch["payload"]):
-            captures = zip(batch[rows].drop_columns("payload").to_pylist(), payloads, strict=True)
-            members = [_members(_transaction(**capture, payload=payload, date=date)) for capture, payload in captures]
-            yield pa.record_batch({"members": pa.array(members, pa.binary())})
-
-
-def _members(records: list[bytes]) -> bytes:
-    """The records' gzip members but for the last byte: the highest of the size of the small metadata record."""
-    return b"".join(gzip.compress(record, GZIP_LEVEL, mtime=0) for record in records)[:-1]
+            for capture, payload in zip(batch[rows].drop_columns("payload").to_pylist(), payloads, strict=True):
+                for record in _transaction(**capture, payload=payload, date=date):
+                    members += gzip.compress(record, GZIP_LEVEL, mtime=0)
+                if len(members) >= row_bytes:
+                    yield _row(members)
+                    members.clear()
+    if members:
+        yield _row(members)
+
+
+def _row(members: bytearray) -> pa.RecordBatch:
+    """Captures' gzip members but for the last byte: the highest of the size of a small metadata record."""
+    return pa.record_batch({"members": pa.array([bytes(members[:-1])], pa.binary())})
 
 
 def _transaction(page: dict, digest: bytes, original: dict | None, payload: bytes, date: str) -> list[bytes]:

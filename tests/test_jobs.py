@@ -40,16 +40,16 @@ def copy_with(source: Path, folder: Path, **changed: list[dict]) -> Path:
     ids=["land", "refresh", "publish"],
 )
 def test_a_stopped_job_is_completed_by_the_next_run(spark, small, tmp_path, monkeypatch, job, statement, failing_table):
-    replace = Folder.replace
+    publish = Folder._publish
 
-    def replace_halfway(folder, rows, name):
+    def replace_halfway(folder, staging, name, schema):
         if name != failing_table:
-            return replace(folder, rows, name)
-        replace(folder, rows.limit(3), name)
+            return publish(folder, staging, name, schema)
+        staging.read(name).limit(3).write.parquet(folder.table_path(name))
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "replace", replace_halfway)
+        patch.setattr(Folder, "_publish", replace_halfway)
         job(spark, small, tmp_path)
     assert_matches_sql(job(spark, small, tmp_path), statement, small)
 

@@ -11,6 +11,7 @@ from tillstar import Folder
 from tillstar.operators.latest import latest_per_key
 from tillstar.sinks import bucketed
 from tillstar.sinks.partitioned import KeyedTable, PartitionedTable
+from tillstar.sources.locations import replace_tables
 
 SCHEMA = "value string, part int"
 
@@ -71,3 +72,13 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, monkeypatch):
     for file in others:
         Path(urlparse(file).path).write_text("made unreadable for the test")
     assert len(others) == 19 and rows_of(snapshot.rows_for(spark.range(7, 8))) == [(7,)]
+
+
+def test_one_failed_write_leaves_all_of_a_folders_tables_as_they_were(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), ["sound", "failing"]
+    replace_tables(folder, dict.fromkeys(names, spark.range(3)))
+    renewed = {"sound": spark.range(5), "failing": spark.range(5).where("assert_true(id < 4, 'source lost') IS NULL")}
+    with pytest.raises(Exception, match="source lost"):
+        replace_tables(folder, renewed)
+    assert [folder.read(name).count() for name in names] == [3, 3]
+    assert sorted(path.stem for path in tmp_path.iterdir()) == sorted(names)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillstar.cleaning.rules import STANDARD, CleaningOptions, cleaner_for
 from tillstar.operators.rows import union_by_name
 from tillstar.plans.summaries import null_cells, summarise
-from tillstar.schemas import DIMENSIONS, STAR_TABLES, as_declared
+from tillstar.schemas import DIMENSIONS, STAR_TABLES
 from tillstar.sources.extraction import Sources
-from tillstar.sources.locations import Location, open_location, open_target
+from tillstar.sources.locations import Location, open_location, open_target, replace_tables
 from tillstar.star import Star, StarSource
 from tillstar.workspace import in_parallel
 
@@ -51,28 +51,22 @@ def build_star(
     Nothing is written unless every table has its required columns. Returns each table's rows in
     and, read back from the target, its rows out, distinct keys and null cells.
     """
-    return _replace_star(spark, _checked_reader(spark, landed), target, options)
-
-
-def _checked_reader(spark: SparkSession, landed: Location) -> Callable[[str], DataFrame]:
-    landed = open_location(spark, landed)
-    return lambda name: as_declared(landed.read(name), name)
+    return _replace_star(spark, open_location(spark, landed).read_input, target, options)
 
 
 def _replace_star(
     spark: SparkSession, read_raw: Callable[[str], DataFrame], target: Location | None, options: CleaningOptions
 ) -> DataFrame:
     target = open_target(spark, target, "star")
-    raw = in_parallel(spark, lambda name: read_raw(STAR_TABLES[name].landed), STAR_TABLES)
     intake = {name: Observation() for name in STAR_TABLES}
 
-    def write(name: str) -> DataFrame:
+    def cleaned(name: str) -> DataFrame:
+        landed = STAR_TABLES[name].landed
         # Counting on the way saves reading and parsing each source a second time.
-        counted = raw[name].observe(intake[name], F.count("*").alias("rows"))
-        return target.replace(cleaner_for(STAR_TABLES[name].landed, options).clean(counted), name)
+        return cleaner_for(landed, options).clean(read_raw(landed).observe(intake[name], F.count("*").alias("rows")))
 
     return summarise(
-        in_parallel(spark, write, STAR_TABLES),
+        replace_tables(target, in_parallel(spark, cleaned, STAR_TABLES)),
         lambda name, rows: [
             F.lit(intake[name].get["rows"]).cast("bigint").alias("rows_in"),
             F.count("*").alias("rows_out"),
@@ -89,7 +83,7 @@ def quarantine_rejected_rows(
 
     Returns the table, label and reason of every rejected row.
     """
-    read_raw = _checked_reader(spark, landed)
+    read_raw = open_location(spark, landed).read_input
     target = open_target(spark, target, "rejected")
 
     def write(name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillstar.sources.card_documents import Decoder, read_card_documents
 from tillstar.sources.card_pages import parse_card_pages
 from tillstar.sources.database import Database
 from tillstar.sources.deliveries import in_delivery_order, read_whole_files
-from tillstar.sources.locations import Location, open_location, refuse_overwriting
+from tillstar.sources.locations import Location, read_input, refuse_overwriting
 from tillstar.sources.product_files import parse_product_files, read_product_exports
 from tillstar.sources.sale_time_files import parse_sale_time_files
 from tillstar.sources.store_responses import latest_pull
@@ -71,7 +71,7 @@ class Sources:
         if self.recorded is None:
             raise ValueError(f"No source is given for {landed_table}.")
         name, parse = _RECORDED_AS.get(landed_table, (landed_table, lambda rows: rows))
-        return parse(as_declared(open_location(spark, self.recorded).read(name), name))
+        return parse(read_input(spark, self.recorded, name))
 
 
 _FROM_FILES = ("legacy_products", "legacy_dates")

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.paths import StoragePath
 from tillstar.schemas import INPUTS, as_declared
+from tillstar.workspace import in_parallel
 
 _log = logging.getLogger(__name__)
 
@@ -59,18 +61,25 @@ class Folder:
         The rows are written beside the table and moved in only when they are complete, so a failed
         job leaves the old table as it was. A new table appears all at once.
         """
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        staged = StoragePath(self.spark, staging)
+        return self.replace_all({name: rows})[name]
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` several tables, written side by side. None is moved in until all are complete."""
+        staging = Folder(self.spark, f"{self.path}/_staging-{uuid.uuid4().hex}")
         try:
-            rows.write.parquet(staging)
-            if self.has(name):
-                self._move_in(staging, self.table_path(name), rows.schema)
-            else:
-                staged.rename_to(StoragePath(self.spark, self.table_path(name)))
+            in_parallel(self.spark, lambda name: tables[name].write.parquet(staging.table_path(name)), tables)
+            return in_parallel(self.spark, lambda name: self._publish(staging, name, tables[name].schema), tables)
         finally:
-            staged.discard()
-        _log.info("Replaced %s", self.table_path(name))
-        return self.read(name, rows.schema)
+            StoragePath(self.spark, staging.path).discard()
+
+    def _publish(self, staging: "Folder", name: str, schema: StructType) -> DataFrame:
+        staged, table = staging.table_path(name), self.table_path(name)
+        if self.has(name):
+            self._move_in(staged, table, schema)
+        else:
+            StoragePath(self.spark, staged).rename_to(StoragePath(self.spark, table))
+        _log.info("Replaced %s", table)
+        return self.read(name, schema)
 
     def _move_in(self, staging: str, table: str, schema: StructType) -> None:
         self.spark.read.schema(schema).parquet(staging).limit(0).write.mode("overwrite").parquet(table)

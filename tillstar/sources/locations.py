@@ -1,13 +1,14 @@
 """Places that hold tables. Jobs treat folders, catalogs and databases alike."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.catalog import Catalog
 from tillstar.sources.database import Database
 from tillstar.sources.folder import Folder
-from tillstar.workspace import new_folder
+from tillstar.workspace import in_parallel, new_folder
 
 FolderPath = str | os.PathLike
 TableStore = Folder | Catalog | Database
@@ -36,6 +37,13 @@ def read_input(spark: SparkSession, location: Location, name: str) -> DataFrame:
     return open_location(spark, location).read_input(name)
 
 
+def replace_tables(target: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several tables and return them as stored. A folder keeps all its old ones if any cannot be written."""
+    if isinstance(target, Folder):
+        return target.replace_all(tables)
+    return in_parallel(target.spark, lambda name: target.replace(tables[name], name), tables)
+
+
 def refuse_overwriting(spark: SparkSession, source: Location, target: Location) -> None:
     """Fail before a job replaces the very tables that it reads."""
     if open_location(spark, source).address == open_location(spark, target).address:

@@ -100,6 +100,9 @@ def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> dict[Item, Result]:
     """Run independent Spark actions side by side, so that small tables do not wait for large ones."""
+    items = list(items)
+    if len(items) == 1:
+        return {items[0]: action(items[0])}
     with ThreadPoolExecutor(at_once) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in running.items()}

@@ -9,7 +9,7 @@ from itertools import accumulate, combinations, groupby, pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, frame_of, rows_of
+from tests.comparing import assert_same_rows, final_plan, frame_of, rows_of
 from tillstar.operators import joins
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.components import connected_components
@@ -92,6 +92,15 @@ def test_rows_are_numbered_unless_the_source_did(spark):
     assert with_row_index(numbered, [F.desc("letter")]) is numbered
 
 
+@pytest.mark.parametrize("size", [0, 1, 700])
+def test_numbers_run_on_across_slices_without_a_second_shuffle(spark, chance, size):
+    values = [chance.choice([None, 7, 7, chance.randrange(1000)]) for _ in range(size)]
+    numbered = with_row_index(frame_of(spark, list(zip(values)), "value int").repartition(5), [F.desc("value")])
+    expected = sorted(values, key=lambda value: 1 if value is None else -value)
+    assert sorted(rows_of(numbered)) == list(enumerate(expected))
+    assert "Exchange shufflepartitionidpassthrough" not in final_plan(numbered)
+
+
 def test_ranks_are_shared_by_ties(spark, chance):
     rows = [(chance.choice([None, "a", "a"]), chance.choice([None, *range(40)])) for _ in range(200)]
     expected = [

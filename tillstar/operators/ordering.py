@@ -10,6 +10,7 @@ from tillstar.operators.joins import look_up
 from tillstar.workspace import materialize, shuffle_tasks
 
 _SLICE = "_slice"
+_TICKET = "_ticket"
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,21 @@ class OrderedRows:
 
 
 def with_row_index(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Keep the source's ``row_index``, or number the rows from 0, without gaps, in the given order."""
+    """Keep the source's ``row_index``, or number the rows from 0, without gaps, in the given order.
+
+    The rows are shuffled once. Each slice of the order counts off its own as it is stored, which fixes
+    the numbers even if a task is run again, and one offset per slice is broadcast to join them up.
+    """
     if "row_index" in rows.columns:
         return rows
-    numbered = OrderedRows.of(rows, order_by).with_running_totals({"row_index": F.lit(1)}).rows
-    return numbered.select((F.col("row_index") - 1).alias("row_index"), *rows.columns)
+    ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order_by).sortWithinPartitions(*order_by)
+    places = {_SLICE: F.spark_partition_id(), _TICKET: F.monotonically_increasing_id()}
+    counted = materialize(ranged.withColumns(places))
+    slices = counted.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_TICKET).alias("first"))
+    rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
+    offsets = slices.coalesce(1).select(_SLICE, (rows_before - F.col("first")).alias("_offset"))
+    numbered = counted.join(F.broadcast(offsets), _SLICE)
+    return numbered.select((F.col(_TICKET) + F.col("_offset")).alias("row_index"), *rows.columns)
 
 
 def count_ahead(rows: DataFrame, value: str, group_by: Sequence[str], descending: bool = False) -> DataFrame:

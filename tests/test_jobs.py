@@ -54,6 +54,19 @@ def test_a_stopped_job_is_completed_by_the_next_run(spark, small, tmp_path, monk
     assert_matches_sql(job(spark, small, tmp_path), statement, small)
 
 
+def test_new_rows_survive_a_failed_move(spark, tmp_path, monkeypatch):
+    def refuse(path, target):
+        raise OSError("no room")
+
+    folder = Folder(spark, str(tmp_path))
+    folder.replace(spark.range(3), "numbers")
+    monkeypatch.setattr("tillstar.paths.StoragePath.rename_to", refuse)
+    with pytest.raises(OSError, match="are kept in"):
+        folder.replace(spark.range(5), "numbers")
+    [kept] = tmp_path.glob("_staging-*")
+    assert Folder(spark, str(kept)).read("numbers").count() == 5
+
+
 def test_from_sources_to_a_sound_published_star(spark, small, tmp_path):
     landed, built, published = (Folder(spark, str(tmp_path / step)) for step in ("landed", "built", "published"))
     land_raw(spark, small, landed)

@@ -64,13 +64,25 @@ class Folder:
         return self.replace_all({name: rows})[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``replace`` several tables, written side by side. None is moved in until all are complete."""
+        """``replace`` several tables, written side by side. None is moved in until all are complete.
+
+        If moving fails, old rows may be gone already, so the files that are not yet in place are kept
+        and the error says where.
+        """
         staging = Folder(self.spark, f"{self.path}/_staging-{uuid.uuid4().hex}")
+        staged = StoragePath(self.spark, staging.path)
         try:
             in_parallel(self.spark, lambda name: tables[name].write.parquet(staging.table_path(name)), tables)
-            return in_parallel(self.spark, lambda name: self._publish(staging, name, tables[name].schema), tables)
-        finally:
-            StoragePath(self.spark, staging.path).discard()
+        except BaseException:
+            staged.discard()
+            raise
+        try:
+            stored = in_parallel(self.spark, lambda name: self._publish(staging, name, tables[name].schema), tables)
+        except BaseException as fault:
+            fault.add_note(f"The new files that are not yet in {self.path} are kept in {staging.path}.")
+            raise
+        staged.discard()
+        return stored
 
     def _publish(self, staging: "Folder", name: str, schema: StructType) -> DataFrame:
         staged, table = staging.table_path(name), self.table_path(name)

@@ -86,6 +86,18 @@ def test_reads_stay_balanced_and_whole_however_labels_are_spread(spark, database
     assert len(sizes) == 4 and max(sizes) < 15_000
 
 
+@pytest.mark.parametrize("layout", ["{:04}", "{:04} O'Neil \\", "'{:04}", "same"])
+def test_a_table_of_text_is_read_whole_over_several_connections(spark, database, monkeypatch, layout):
+    monkeypatch.setattr("tillstar.sources.database._MIN_ROWS_PER_READ", 100)
+    rows = [(code, date(2020, 1, 2)) for code in [*map(layout.format, range(400)), None, "", " 𝔘 ", "0200 "]]
+    stored = database.replace(frame_of(spark, rows, "code string, added date"), "codes")
+    assert_same_rows(rows_of(stored), rows)
+    assert stored.where(F.isnotnull("code")).count() == len(rows) - 1
+    if layout.startswith("{"):
+        sizes = [count for _, count in rows_of(stored.groupBy(F.spark_partition_id()).count())]
+        assert len(sizes) == 4 and max(sizes) < 110
+
+
 def test_ingesting_finds_user_tables_in_all_schemas(spark, database, tmp_path):
     notes = frame_of(spark, [("",), (None,), (" 𝔘 ",), (" 𝔘 ",)], "`note.text` string")
     for name, rows in {"notes": notes, "archive.notes": notes.limit(0), '"../Odd"': spark.range(1)}.items():

@@ -30,6 +30,7 @@ class _Dialect(NamedTuple):
     rename: str = "ALTER TABLE {schema}{old} RENAME TO {new}"
     quote: str = '"'
     comparable_text: str = "{}"
+    row_after: str = "OFFSET {} ROWS FETCH FIRST 1 ROW ONLY"
     uuid: str = "CHAR(36)"
     ignores_trailing_spaces: bool = False
 
@@ -41,6 +42,7 @@ _MYSQL = _Dialect(
     ),
     rename="RENAME TABLE {schema}{old} TO {schema}{new}",
     quote="`",
+    row_after="LIMIT 1 OFFSET {}",
     ignores_trailing_spaces=True,
 )
 _DERBY = _Dialect(
@@ -52,10 +54,13 @@ _DERBY = _Dialect(
     comparable_text="CAST({} AS VARCHAR(32672))",
     ignores_trailing_spaces=True,
 )
-_DIALECTS = {"derby": _DERBY, "mariadb": _MYSQL, "mysql": _MYSQL, "postgresql": _Dialect(uuid="UUID")}
+_POSTGRESQL = _Dialect(comparable_text="CAST({} AS TEXT)", uuid="UUID")
+_DIALECTS = {"derby": _DERBY, "mariadb": _MYSQL, "mysql": _MYSQL, "postgresql": _POSTGRESQL}
 
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 _QUALIFIED_NAME = re.compile(r'(.*?)((?:"[^"]*")+|(?:`[^`]*`)+|[^.]+)')
+# The start of a text, as far as every database takes it between quotes without escaping.
+_QUOTABLE_START = re.compile(r"[^'\\\x00]{0,64}")
 _MIN_ROWS_PER_READ = 10_000
 _WRITE_ATTEMPTS = 3
 
@@ -124,17 +129,18 @@ class Database:
         return any(wanted in (table.lower(), f"{schema}.{table}".lower()) for schema, table in found)
 
     def read(self, name: str, split_column: str | None = None) -> DataFrame:
-        """A whole table, read in parallel over ranges of a whole-number column.
+        """A whole table, read in parallel over ranges of a column of whole numbers or text.
 
-        The column defaults to the row label, or else the first whole-number column. The ranges hold
-        about equally many rows however its values are spread. A table without such a column is
-        read over one connection.
+        The column defaults to the row label, or else the first of whole numbers, or else the first of
+        text. The ranges hold about equally many rows however its values are spread, but equal values
+        stay together. A table without such a column is read over one connection.
         """
         table = self.spark.read.jdbc(self.address, name, properties=self._options)
         split_column = split_column or _default_split_column(table)
-        predicates = self._range_predicates(name, self._quoted(split_column)) if split_column else []
+        share_out = self._text_predicates if split_column in _columns_of(table, "string") else self._range_predicates
+        predicates = share_out(name, self._quoted(split_column)) if split_column else []
         # JDBC's dates lack ten days of October 1582, so dates travel as text.
-        dates = _date_columns(table)
+        dates = _columns_of(table, "date")
         as_text = {column: f"CAST({self._quoted(column)} AS CHAR(10)) AS {self._quoted(column)}" for column in dates}
         cells = ", ".join(as_text.get(column, self._quoted(column)) for column in table.columns)
         source = f"(SELECT {cells} FROM {name}) with_text_dates" if dates else name
@@ -195,7 +201,7 @@ class Database:
 
     def _stage(self, rows: DataFrame, table: str, layout: Layout) -> None:
         """Fill a table of the final types. Dates, ids and limited texts are sent as plain text and converted there."""
-        dates = _date_columns(rows)
+        dates = _columns_of(rows, "date")
         types = dict.fromkeys(dates, "DATE") | dict.fromkeys(layout.uuids, self._dialect.uuid)
         types |= {column: f"VARCHAR({length})" for column, length in layout.max_lengths.items()}
         if not types and not layout.primary_key:
@@ -259,6 +265,22 @@ class Database:
         middle = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         return [f"{column} < {cuts[0]} OR {column} IS NULL", *middle, f"{column} >= {cuts[-1]}"]
 
+    def _text_predicates(self, table: str, column: str) -> list[str]:
+        """As ``_range_predicates``, with cuts at equal steps through the database's own order of a text column."""
+        text = self._dialect.comparable_text.format(column)
+        filled = f"FROM {table} WHERE {column} IS NOT NULL"
+        [(rows,)] = self._ask(f"SELECT COUNT(*) AS row_count {filled}")
+        readers = min(self._connections, rows // _MIN_ROWS_PER_READ)
+        text_after = f"SELECT {text} AS split_value {filled} ORDER BY split_value"
+        # A shortened cut may sort out of turn, so each range leaves out all the earlier ones, not just the last.
+        predicates, not_earlier = [], [f"{column} IS NOT NULL"]
+        for reader in range(1, readers):
+            for (value,) in self._ask(f"{text_after} {self._dialect.row_after.format(rows * reader // readers)}"):
+                cut = f"'{_QUOTABLE_START.match(value)[0]}'"
+                predicates.append(" AND ".join([*not_earlier, f"{text} < {cut}"]))
+                not_earlier.append(f"{text} >= {cut}")
+        return [*predicates, f"{' AND '.join(not_earlier)} OR {column} IS NULL"] if predicates else []
+
     def _narrowed(self, table: str, column: str, span: _ValueRange, max_rows: float) -> Iterator[_ValueRange]:
         """Split ``span``, by histograms that the database computes, into light or single-valued ranges."""
         if span.rows <= max_rows or span.low == span.high:
@@ -311,11 +333,11 @@ def _fetch(results: Any, *columns: str) -> list[tuple]:
         return [tuple(map(results.getObject, columns)) for _ in iter(results.next, False)]
 
 
-def _date_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "date"]
+def _columns_of(rows: DataFrame, type_name: str) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == type_name]
 
 
 def _default_split_column(table: DataFrame) -> str | None:
     whole_numbers = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
     row_labels = [name for name in whole_numbers if name in ("row_index", "index")]
-    return next(iter(row_labels + whole_numbers), None)
+    return next(iter(row_labels + whole_numbers + _columns_of(table, "string")), None)

@@ -1,6 +1,9 @@
 """Comparing Spark results with each other and with SQL over the same tables."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +30,13 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(frame: DataFrame, column: str) -> int:
+    """The number of planned shuffles that carry a column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
+
+
 def run_sql(statement: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the input tables in a folder."""
     with duckdb.connect() as connection:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of, shuffles_of
 from tests.conftest import AS_IF_LARGE
 from tests.made_up import order, product, sale, write_tables
 from tillstar import Star
@@ -22,7 +22,7 @@ from tillstar.operators.joins import look_up
 from tillstar.operators.pagerank import co_occurrence_pagerank
 from tillstar.operators.similar_text import similar_pairs
 from tillstar.paths import StoragePath
-from tillstar.plans.building import enrich_orders
+from tillstar.plans.building import WIDE_ATTRIBUTES, enrich_orders
 from tillstar.plans.publishing import publish_star
 from tillstar.reports import business
 from tillstar.reports.sql import WIDE_ORDERS
@@ -138,6 +138,23 @@ def test_salting_changes_no_result(spark, awkward, many_partitions, query, state
     assert_matches_sql(query(spark, awkward), statement, awkward)
 
 
+def test_orders_are_shuffled_once_for_five_large_dimensions(spark, tiny_shop, many_partitions):
+    lines = Star.open(spark, tiny_shop).order_lines(optional=WIDE_ATTRIBUTES)
+    assert shuffles_of(lines, "product_quantity") == 1
+
+
+@pytest.mark.parametrize("buyer", ["trade account", None])
+def test_orders_of_one_buyer_or_none_are_spread_and_still_find_their_rows(spark, tmp_path, many_partitions, buyer):
+    copies = [order(1, "S", "P", 1, row_index=0, user_uuid=buyer)] * 8000 + [order(1, "S", "unknown", 1)]
+    landed = write_tables(
+        tmp_path, legacy_orders=copies, legacy_products=[product("P")], legacy_dates=[sale(1, "2021-1-1 12:00:00")]
+    )
+    lines = Star.open(spark, landed).order_lines("revenue", optional=["user_country", "sale_time"])
+    counts = [F.count(name) for name in ("revenue", "sale_time", "user_country")]
+    _, priced, timed, with_user = zip(*rows_of(lines.groupBy(F.spark_partition_id()).agg(*counts)), strict=True)
+    assert (sum(priced), sum(timed), sum(with_user)) == (8000, 8000, 0) and max(priced) < 2000
+
+
 def test_exact_copies_of_one_order_are_spread_too(spark, tmp_path, many_partitions):
     copies = [order(1, "S", "P", 1, row_index=0)] * 8000
     landed = write_tables(tmp_path, legacy_orders=copies, legacy_products=[product("P")])

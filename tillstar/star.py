@@ -11,7 +11,15 @@ from tillstar.functions.cells import all_of
 from tillstar.functions.numbers import sum_money
 from tillstar.functions.retail import sales_channel
 from tillstar.functions.times import timestamp_from_parts
-from tillstar.operators.joins import HotKeys, file_metadata, look_up, needs_spreading
+from tillstar.operators.joins import (
+    HotKeys,
+    Lookup,
+    file_metadata,
+    look_up,
+    look_up_all,
+    moving_lookups,
+    needs_spreading,
+)
 from tillstar.operators.latest import latest_per_key
 from tillstar.schemas import DIMENSIONS, FACT, MONEY, PLAIN_NAMES, SOURCE_NAMES, STAR_TABLES
 from tillstar.sources.locations import Location, open_location
@@ -22,6 +30,9 @@ PRIMARY_KEY = {"primary_key": True}
 
 _POSITION = "_position"
 
+# The keys to gather orders by, best first. A buyer's orders mostly have their sales and cards to themselves.
+_GATHERING_KEYS = ("user_uuid", "card_number", "date_uuid")
+
 # The attribute that is true for an order with a row in the dimension, and null for any other.
 MATCH_FLAGS = {
     "dim_store_details": "has_store",
@@ -227,12 +238,10 @@ class Star:
             if wanted := [name for name in (MATCH_FLAGS[dimension], *offered) if name in attributes]:
                 hot = self.hot_keys(DIMENSIONS[dimension].key, spread_by=[_POSITION])
                 how = "left" if required.isdisjoint(wanted) else "inner"
-                lookups.append((self.current(dimension, *wanted), hot, how))
-        spread = any(needs_spreading(*lookup) for lookup in lookups)
+                lookups.append(Lookup(self.current(dimension, *wanted), hot, how))
+        spread = any(needs_spreading(*lookup) for lookup in moving_lookups(lookups, _GATHERING_KEYS))
         lines = _with_position(self.orders) if spread else self.orders
-        for rows, hot, how in lookups:
-            lines = look_up(lines, rows, hot.key, how, hot)
-        return lines.drop(_POSITION)
+        return look_up_all(lines, lookups, _GATHERING_KEYS).drop(_POSITION)
 
 
 StarSource = Location | Star

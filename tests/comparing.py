@@ -37,6 +37,20 @@ def shuffles_of(frame: DataFrame, column: str) -> int:
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """The rows that all shuffles wrote while the frame was computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.toArrow()
+    plan = frame._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def run_sql(statement: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the input tables in a folder."""
     with duckdb.connect() as connection:

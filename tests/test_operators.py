@@ -271,3 +271,14 @@ def test_pagerank(shopping):
         }
     expected = [(item, len(weights[item]), score) for item, score in scores.items()]
     assert_same_rows(rows_of(co_occurrence_pagerank(baskets, iterations=3, damping=0.85)), expected)
+
+
+def test_pagerank_where_items_are_in_small_and_in_split_baskets(spark, chance, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.baskets.SMALL_BASKET", 10)
+    monkeypatch.setattr("tillstar.operators.pagerank.LARGEST_IN_BLOCK", 12)
+    contents = [set(chance.sample(range(8, 30), size)) for size in (15, 13, 12, 11, 10)]
+    contents += [set(chance.choices(range(14), k=chance.randint(1, 5))) for _ in range(60)] + [{99}]
+    lines = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    baskets = Baskets(frame_of(spark, lines + lines[:15] * 40, "basket int, item int"))
+    assert baskets.count == len(contents)
+    test_pagerank((contents, baskets))

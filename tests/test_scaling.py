@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of, shuffles_of
+from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of, shuffled_rows, shuffles_of
 from tests.conftest import AS_IF_LARGE
 from tests.made_up import order, product, sale, write_tables
 from tillstar import Star
@@ -29,7 +29,7 @@ from tillstar.reports.sql import WIDE_ORDERS
 from tillstar.schemas import LANDED
 from tillstar.streaming.monthly_revenue import stream_monthly_revenue
 from tillstar.streaming.sql import MONTHLY_REVENUE
-from tillstar.workspace import materialize_alone, shared_folder
+from tillstar.workspace import materialize, materialize_alone, shared_folder
 
 
 @pytest.mark.parametrize("table", LANDED)
@@ -186,6 +186,26 @@ def test_a_basket_with_five_billion_pairs_is_never_listed(spark):
     assert tuple(figures) == pytest.approx((99_999, 99_999, 1))
 
 
+def test_ranking_shuffles_the_lines_once_to_gather_them_and_not_in_every_iteration(spark, monkeypatch):
+    shuffled = []
+
+    def counted(rows: DataFrame) -> DataFrame:
+        shuffled.append(shuffled_rows(rows))
+        return materialize(rows)
+
+    for module in ("baskets", "pagerank"):
+        monkeypatch.setattr(f"tillstar.operators.{module}.materialize", counted)
+    # Half of the lines are in baskets of two, and the others are alone.
+    line = F.col("id")
+    basket = F.when(line < 20_000, F.floor(line / 2)).otherwise(line)
+    baskets = Baskets(spark.range(40_000).select(basket.alias("basket"), (line % 5).alias("item")))
+    assert 0 < sum(shuffled) < 40_000
+    shuffled.clear()
+    ranks = co_occurrence_pagerank(baskets, iterations=4, damping=0.85)
+    assert 0 < sum(shuffled) < 30_000
+    assert_same_rows(rows_of(ranks), [(item, 2, 0.2) for item in range(5)])
+
+
 def test_forty_large_baskets_are_not_listed_either(spark):
     # Each has 4,000 items, eight million pairs, and half of its items in common with the next.
     basket, place = F.floor(F.col("id") / 4000), F.col("id") % 4000

@@ -1,7 +1,7 @@
-"""Which items occur together, counted exactly by one method for baskets of every size.
+"""Which items occur together, counted exactly for baskets of every size.
 
-Listing a basket's pairs takes time quadratic in its size. So no item's pairs are listed in its own
-largest baskets. What those add is found by asking whether they hold a given other item.
+Listing a basket's pairs takes time quadratic in its size. So an item's pairs need not be listed in its
+own largest baskets. What those add is found by asking whether they hold a given other item.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,25 +11,21 @@ from tillstar.operators.joins import HotKeys, look_up, tiled_join, with_group_to
 from tillstar.workspace import materialize, release
 
 UNLISTED_BASKETS = 2
+SMALL_BASKET = 256
 
 
 class Baskets:
     """Sets of items, given as rows of ``basket`` and ``item`` in which repeats do not matter.
 
     ``members`` has one row per ``basket``, which is now a number, and ``item``, with the basket's
-    ``size``. ``items`` has one row per ``item``, with its number of ``baskets`` and its ``partners``,
-    the number of other items in those, counted once per basket.
+    ``size``. ``items`` has one row per ``item``, with its number of ``baskets``, their ``largest_size``
+    and its ``partners``, the number of other items in those, counted once per basket.
     """
 
     def __init__(self, lines: DataFrame):
-        distinct = materialize(lines.select(F.col("basket").alias("name"), "item").distinct())
-        sizes = distinct.groupBy("name").agg(F.count("*").alias("size"))
-        baskets = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
-        self.count, self._sizes = baskets.count(), baskets.drop("name")
-        self.members = materialize(look_up(distinct, baskets, "name", "inner").drop("name"))
-        release(distinct)
-        partners = F.sum(F.col("size") - 1).alias("partners")
-        self.items = materialize(self.members.groupBy("item").agg(F.count("*").alias("baskets"), partners))
+        self.count, self.members = _numbered(lines.select(F.col("basket").alias("name"), "item"))
+        figures = {"baskets": F.count("*"), "partners": F.sum(F.col("size") - 1), "largest_size": F.max("size")}
+        self.items = materialize(self.members.groupBy("item").agg(*[figures[name].alias(name) for name in figures]))
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
@@ -67,10 +63,25 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """For every item that shares a basket, its number of different ``neighbours``.
 
-        They are the rest of its largest basket, what its second largest adds to that, and what its
+        Small baskets list their pairs, each once, which settles the items that are in no other kind.
+        """
+        small = self.members.where(F.col("size").between(2, SMALL_BASKET))
+        contents = small.groupBy("basket").agg(F.collect_list("item").alias("items"))
+        pairs = contents.select("items", F.explode("items").alias("a")).select("a", F.explode("items").alias("b"))
+        ends = pairs.where("a < b").distinct().select(F.explode(F.array("a", "b")).alias("item"))
+        listed = ends.groupBy("item").agg(F.count("*").alias("neighbours"))
+        in_large = self.items.where(F.col("largest_size") > SMALL_BASKET)
+        if in_large.isEmpty():
+            return listed
+        return listed.join(in_large, "item", "anti").unionByName(self._neighbours_by_largest(in_large))
+
+    def _neighbours_by_largest(self, items: DataFrame) -> DataFrame:
+        """The ``neighbours`` of some items, without listing their pairs in their two largest baskets.
+
+        They are the rest of an item's largest basket, what its second largest adds to that, and what its
         other baskets add to both. The second part is counted once for all items with the same two.
         """
-        items = self._with_largest(self.items.where(F.col("partners") > 0), UNLISTED_BASKETS)
+        items = self._with_largest(items, UNLISTED_BASKETS)
         first, second = F.get("largest", 0), F.get("largest", 1)
         couples = materialize(items.select("largest", second.alias("basket")).dropna().distinct())
         from_second = self._newly_met(couples, ["largest"], [first])
@@ -82,7 +93,8 @@ class Baskets:
 
     def _newly_met(self, visits: DataFrame, visitor: list[str], known_baskets: list[Column]) -> DataFrame:
         """Per ``visitor``, the ``count`` of different items in each ``basket`` it visits that are in no known one."""
-        sizes = materialize(visits.groupBy("basket").agg(F.count("*").alias("visitors")).join(self._sizes, "basket"))
+        visited = visits.groupBy("basket").agg(F.count("*").alias("visitors"))
+        sizes = materialize(visited.join(self.members.groupBy("basket").agg(F.max("size").alias("size")), "basket"))
         sides = (visits.select("basket", *visitor), self.members.select("basket", F.col("item").alias("other")))
         sides = [look_up(side, sizes, "basket", "inner") for side in sides]
         met = materialize(tiled_join(*sides, ["basket"], "visitors", "size").select(*visitor, "other").distinct())
@@ -103,9 +115,27 @@ class Baskets:
         rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
         top = self.members.withColumn("rank", rank).where(F.col("rank") <= max(count, 1)).groupBy("item")
         largest = F.slice(F.sort_array(F.collect_list(F.struct("rank", "basket")))["basket"], 1, count)
-        return materialize(items.join(top.agg(largest.alias("largest"), F.max("size").alias("largest_size")), "item"))
+        return materialize(items.join(top.agg(largest.alias("largest")), "item"))
 
     def _outside_largest(self, items: DataFrame) -> DataFrame:
         """The members that are ``items`` in a shared basket other than their ``largest``."""
         members = look_up(self.members.where(F.col("size") > 1), items, "item", "inner")
         return materialize(members.where(~F.array_contains("largest", F.col("basket"))))
+
+
+def _numbered(lines: DataFrame) -> tuple[int, DataFrame]:
+    """The number of baskets and their stored members, found with one shuffle of the lines.
+
+    A basket with very many lines is gathered in pieces. Only those keep their ``name``, to be put together again.
+    """
+    salts = HotKeys(lines, "name").salts
+    gathered = lines.groupBy("name", F.pmod(F.hash("item"), salts)).agg(F.collect_set("item").alias("items"))
+    name, number = F.when(salts > 1, F.col("name")).alias("name"), F.monotonically_increasing_id().alias("basket")
+    pieces = materialize(gathered.select(name, number, "items", F.size("items").cast("bigint").alias("size")))
+    whole, split = pieces.where(F.isnull("name")), pieces.where(F.isnotnull("name"))
+    totals = materialize(split.groupBy("name").agg(F.min("basket").alias("basket"), F.sum("size").alias("size")))
+    mended = split.select("name", "items").join(totals, "name")
+    members = materialize(whole.unionByName(mended).select(F.explode("items").alias("item"), "size", "basket"))
+    count = whole.select("basket").union(totals.select("basket")).count()
+    release(pieces, totals)
+    return count, members

@@ -1,13 +1,14 @@
 """PageRank of items, linked with a weight equal to the number of baskets they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.joins import look_up
+from tillstar.operators.joins import HotKeys, look_up
 from tillstar.workspace import materialize, release
 
-LINKS_PER_CHUNK = 1024
+LINKS_PER_BLOCK = 2_000_000
+LARGEST_IN_BLOCK = 1024
 _ITERATIONS_PER_PLAN = 4
 
 
@@ -16,51 +17,48 @@ def co_occurrence_pagerank(baskets: Baskets, iterations: int, damping: float) ->
 
     No pair of items is linked. Scores go from the items to their baskets, and each item gets back
     what all items of its baskets sent, less its own contribution. An iteration is thus linear in the
-    order lines. Links are packed into chunks, so it joins few rows and a hub's links are shared out.
+    order lines. Baskets lie in blocks, and an item exchanges one number with a block, however many of
+    its baskets are there. Very large baskets lie in none, and are summed by many tasks.
     """
-    chunks = F.ceil(F.col("baskets") / LINKS_PER_CHUNK).alias("chunks")
-    node = F.struct(F.monotonically_increasing_id().alias("id"), chunks)
-    nodes = materialize(baskets.items.where(F.col("partners") > 0).withColumn("node", node))
-    links = _links(baskets, nodes)
-    outward, back = _chunked(links, "node", "basket", "share"), _chunked(links, "basket", "node", "sign")
+    sharing = baskets.items.where(F.col("partners") > 0)
+    nodes = materialize(sharing.select("item", "partners", F.monotonically_increasing_id().alias("node")))
+    members = look_up(baskets.members.where(F.col("size") > 1), nodes, "item", "inner")
+    links = materialize(members.select("basket", "node", (F.col("size") > LARGEST_IN_BLOCK).alias("large")))
+    blocks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_BLOCK + 1)
+    small = links.where(~F.col("large")).select("basket", "node", F.pmod(F.hash("basket"), blocks).alias("block"))
+    large = links.where("large").drop("large")
+    any_large, hot = not large.isEmpty(), HotKeys(large, "basket", ["node"])
+    reached = small.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    senders = materialize(nodes.drop("item").join(reached, "node", "left"))
     even_share = 1 / max(nodes.count(), 1)
 
-    scores = stored = materialize(nodes.select("node.*", F.lit(even_share).alias("amount")))
+    scores = stored = materialize(nodes.select("node", F.lit(even_share).alias("score")))
     for done in range(1, iterations + 1):
-        received = _passed(_passed(scores, outward), back)
-        scores = received.withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
-        if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
+        shares = senders.join(scores.hint("shuffle_hash"), "node")
+        shares = shares.select("node", "blocks", (F.col("score") / F.col("partners")).alias("share"))
+        summed = _summed_in_blocks(small, shares, blocks)
+        if any_large:
+            summed = summed.unionByName(_summed_across_tasks(large, shares, hot))
+        received = F.sum(F.col("total") - F.col("share"))
+        scores = summed.groupBy("node").agg(((1 - damping) * even_share + damping * received).alias("score"))
+        # Large baskets read the scores again, so each further iteration would multiply the plan.
+        if any_large or done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             scores = materialize(scores)
             release(stored)
             stored = scores
-    release(outward, back)
-    named = nodes.select("item", "node.id").join(scores, "id").select("item", F.col("amount").alias("score"))
-    return baskets.neighbour_counts().join(named, "item")
+    release(links, senders)
+    return baskets.neighbour_counts().join(nodes.join(scores, "node").select("item", "score"), "item")
 
 
-def _links(baskets: Baskets, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of its score that a ``node`` sends to a ``basket``, and the ``sign`` with which it gets the total.
-
-    Every node also has a basket of its own, under a negative id, that takes back what it sends to itself.
-    """
-    members = look_up(baskets.members, nodes, "item", "inner")
-    basket = F.struct(F.col("basket").alias("id"), F.ceil(F.col("size") / LINKS_PER_CHUNK).alias("chunks"))
-    own_basket = F.struct((-1 - F.col("node.id")).alias("id"), F.lit(1).alias("chunks"))
-    shared = members.select("node", basket, 1 / F.col("partners"), F.lit(1.0))
-    own = nodes.select("node", own_basket, F.col("baskets") / F.col("partners"), F.lit(-1.0))
-    return shared.union(own).toDF("node", "basket", "share", "sign")
-
-
-def _chunked(links: DataFrame, sender: str, receiver: str, weight: str) -> DataFrame:
-    """Per sender's ``id`` and ``chunk``, some of its ``links``: a receiver and its ``weight``."""
-    chunk = F.pmod(F.xxhash64(f"{receiver}.id"), f"{sender}.chunks").alias("chunk")
-    link = F.col(receiver).withField("weight", F.col(weight))
-    return materialize(links.groupBy(f"{sender}.id", chunk).agg(F.collect_list(link).alias("links")))
+def _summed_in_blocks(links: DataFrame, shares: DataFrame, blocks: int) -> DataFrame:
+    """Each link's ``node`` and its ``share``, with the ``total`` of the shares in its basket."""
+    sent = shares.select("node", "share", F.explode("blocks").alias("block")).repartitionById(blocks, "block")
+    met = links.repartitionById(blocks, "block").join(sent.hint("shuffle_hash"), ["block", "node"])
+    return met.select("node", "share", F.sum("share").over(Window.partitionBy("basket", "block")).alias("total"))
 
 
-def _passed(amounts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """What each receiver gets when every sender passes its ``amount`` along its links."""
-    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    senders = chunks.join(amounts.select("id", "amount", chunk).hint("shuffle_hash"), ["id", "chunk"])
-    received = senders.select("amount", F.inline("links"))
-    return received.groupBy("id", "chunks").agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
+def _summed_across_tasks(links: DataFrame, shares: DataFrame, hot: HotKeys) -> DataFrame:
+    """As ``_summed_in_blocks``, for baskets that no one task should hold."""
+    met = links.join(shares.select("node", "share"), "node")
+    totals = met.groupBy("basket").agg(F.sum("share").alias("total"))
+    return look_up(met, totals, "basket", "inner", hot).select("node", "share", "total")

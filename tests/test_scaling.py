@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of, shuffled_rows, shuffles_of
 from tests.conftest import AS_IF_LARGE
-from tests.made_up import order, product, sale, write_tables
+from tests.made_up import card, order, product, sale, sale_id, store, user, write_tables
 from tillstar import Star
 from tillstar.analytics.products import revenue_at_historic_prices
 from tillstar.analytics.revenue import peak_trading_hours, revenue_rollup
@@ -24,6 +24,7 @@ from tillstar.operators.similar_text import similar_pairs
 from tillstar.paths import StoragePath
 from tillstar.plans.building import WIDE_ATTRIBUTES, enrich_orders
 from tillstar.plans.publishing import publish_star
+from tillstar.plans.sql import PUBLISHED_STAR_SIZES
 from tillstar.reports import business
 from tillstar.reports.sql import WIDE_ORDERS
 from tillstar.schemas import LANDED
@@ -48,6 +49,31 @@ def test_published_dimensions_are_not_deduplicated_again(spark, tiny_shop, tmp_p
     assert "Exchange" not in final_plan(Star.open(spark, tmp_path / "star").sale_times())
 
 
+def test_publishing_checks_five_keys_with_one_shuffle_of_the_orders(spark, tmp_path, many_partitions, monkeypatch):
+    shuffles = []
+
+    def counted(rows: DataFrame) -> DataFrame:
+        shuffles.append(shuffles_of(rows, "product_quantity"))
+        return materialize(rows)
+
+    monkeypatch.setattr("tillstar.plans.publishing.materialize", counted)
+    sound = order(1, "S", "P", 1, user_uuid=user()["user_uuid"], card_number=int(card()["card_number"]))
+    unknown = order(9, "?", "?", 10**6, user_uuid=sale_id(9), card_number=9)
+    landed = write_tables(
+        tmp_path,
+        legacy_orders=[sound, *[sound | {name: value} for name in unknown for value in (unknown[name], None)]],
+        legacy_users=[user()],
+        legacy_card_details=[card()],
+        legacy_store_details=[store("S")],
+        legacy_products=[product("P")],
+        legacy_dates=[sale(1, "2021-1-1 12:00:00")],
+    )
+    counts = publish_star(spark, landed)
+    assert sum(shuffles) == 1
+    assert ("orders_table", 1, 0, 5, 7) in rows_of(counts)
+    assert_matches_sql(counts, PUBLISHED_STAR_SIZES, landed)
+
+
 @pytest.fixture
 def hot_facts(spark) -> DataFrame:
     """A third of the rows have the key 7 and a third have none."""

@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.made_up import order, product, sale, store, write_tables
-from tillstar import Catalog
+from tillstar import Catalog, Star
 from tillstar.plans.building import build_star
 from tillstar.plans.publishing import publish_star
 from tillstar.reports import business
@@ -57,6 +57,14 @@ def test_reports_on_a_star_in_a_catalog(spark, tiny_shop):
     assert all_reports(spark, Catalog(spark, "shop")) == BY_HAND
 
 
+def test_a_star_opened_in_a_catalog_can_be_published_in_its_place(spark, tiny_shop):
+    spark.sql("CREATE NAMESPACE in_place")
+    catalog = Catalog(spark, "in_place")
+    build_star(spark, tiny_shop, catalog)
+    publish_star(spark, Star.open(spark, catalog), catalog)
+    assert rows_of(business.top_months(spark, catalog)) == BY_HAND[business.top_months]
+
+
 def test_sql_over_the_star_agrees_with_the_reports(spark, tiny_shop):
     sql = """SELECT sum(product_quantity * product_price), month
              FROM orders_table JOIN dim_products USING (product_code) JOIN dim_date_times USING (date_uuid)

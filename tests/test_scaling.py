@@ -1,5 +1,6 @@
 """Properties of the plans that decide how they behave on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ from tillstar.reports import business
 from tillstar.reports.sql import WIDE_ORDERS
 from tillstar.schemas import LANDED
 from tillstar.streaming.monthly_revenue import stream_monthly_revenue
-from tillstar.streaming.sql import MONTHLY_REVENUE
+from tillstar.streaming.orders import stream_orphan_orders
+from tillstar.streaming.sql import MONTHLY_REVENUE, ORPHAN_ORDERS
 from tillstar.workspace import materialize, materialize_alone, shared_folder
 
 
@@ -74,6 +76,56 @@ def test_publishing_checks_five_keys_with_one_shuffle_of_the_orders(spark, tmp_p
     assert_matches_sql(counts, PUBLISHED_STAR_SIZES, landed)
 
 
+@pytest.fixture
+def mostly_sound(tmp_path) -> Path:
+    """2,000 sound sales of one order each, beside a corrected and a bad sale time, four orphans and a bad order."""
+    time = "2021-1-1 12:00:00"
+    faulty = [*[order(2000, "S", "P", 1, row_index=-1)] * 2, order(1, "?", "?", 1), order(1, "P", None, 1)]
+    return write_tables(
+        tmp_path / "landed",
+        legacy_orders=[*[order(n, "S", "P", 1) for n in range(2000)], *faulty, order(1, "S", "P", 10**6)],
+        legacy_dates=[*[sale(n, time) for n in (*range(2000), 7)], sale(8, time, sale_year="20211")],
+        legacy_store_details=[store("S")],
+        legacy_products=[product("P")],
+    )
+
+
+def test_publishing_stores_only_doubtful_rows_on_the_way(spark, mostly_sound, many_partitions):
+    stored = StoragePath(spark, f"{shared_folder(spark)}/intermediate-*")
+    before = set(stored.matching_names())
+    counts = rows_of(publish_star(spark, mostly_sound))
+    assert {("dim_date_times", 1, 1, 0, 2000), ("orders_table", 1, 0, 4, 2000)} <= set(counts)
+    made = set(stored.matching_names()) - before
+    assert 0 < sum(spark.read.parquet(f"{shared_folder(spark)}/{name}").count() for name in made) < 100
+
+
+def test_a_full_filter_changes_no_verdict(spark, mostly_sound, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.screening.FILTER_BLOCKS", 1)
+    monkeypatch.setattr("tillstar.operators.screening._mask", lambda _: F.lit(-1).cast("bigint"))
+    assert Star.open(spark, mostly_sound).screened()[0].isEmpty()
+    assert_matches_sql(publish_star(spark, mostly_sound), PUBLISHED_STAR_SIZES, mostly_sound)
+
+
+def test_unknown_keys_are_found_without_shuffling_a_key_per_order(spark, mostly_sound, monkeypatch):
+    shuffled = {}
+
+    def counted(rows: DataFrame) -> DataFrame:
+        shuffled[rows.columns[0]] = shuffled_rows(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("tillstar.star.materialize", counted)
+    passed, doubtful = Star.open(spark, mostly_sound).screened()
+    assert (passed.count(), doubtful.orders.count()) == (2001, 4)
+    assert 0 < shuffled["store_code"] < 10
+
+
+def test_the_orphan_stream_keeps_no_table_of_a_finished_batch(spark, mostly_sound):
+    stored = StoragePath(spark, f"{shared_folder(spark)}/intermediate-*")
+    before = set(stored.matching_names())
+    assert_matches_sql(stream_orphan_orders(spark, mostly_sound), ORPHAN_ORDERS, mostly_sound)
+    assert set(stored.matching_names()) == before
+
+
 @pytest.fixture
 def hot_facts(spark) -> DataFrame:
     """A third of the rows have the key 7 and a third have none."""

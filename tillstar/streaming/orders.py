@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.cleaning.rules import cleaner_for
 from tillstar.functions.numbers import whole_quotient
+from tillstar.operators.rows import union_by_name
 from tillstar.reports.business import channel_totals
 from tillstar.schemas import DIMENSIONS, FACT
 from tillstar.sinks.batched import BatchedTable, BlockedTable, RunningSummary
@@ -15,7 +16,7 @@ from tillstar.sources.folder import Folder
 from tillstar.sources.locations import FolderPath, open_folder
 from tillstar.star import PRIMARY_KEY, Star
 from tillstar.streaming.arrivals import DRAIN, Pace, arriving, run_batches
-from tillstar.workspace import in_parallel, materialize, release
+from tillstar.workspace import in_parallel, materialize_alone, release
 
 # Block numbers wrap around, so that scattered labels cannot make a folder each.
 LABELS_PER_BLOCK = 1 << 22
@@ -78,8 +79,12 @@ def stream_orphan_orders(
     accepted = BatchedTable(target, "accepted_orders", orders.schema)
     orphans = BatchedTable(target, "orphan_orders", orders.withColumn("failed_links", F.lit("")).schema)
 
+    def check(batch: DataFrame) -> DataFrame:
+        passed, doubtful = star_of(batch).screened()
+        return union_by_name(passed, doubtful.orders_with_failed_links())
+
     def divert(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(star_of(batch).orders_with_failed_links())
+        checked = materialize_alone(lambda: check(batch))
         accepted.write(checked.where(F.isnull("failed_links")), batch_id)
         orphans.write(checked.where(F.isnotnull("failed_links")), batch_id)
         release(checked)
